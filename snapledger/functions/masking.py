@@ -1,0 +1,43 @@
+"""Keyed substitutes for confidential values.
+
+Equal values get equal substitutes and different values different ones, so keys stay keys and
+changes stay detectable. This is pseudonymisation: whoever holds the secret can test guesses.
+Only keys derived from the secret enter a query plan, never the secret itself.
+"""
+
+from __future__ import annotations
+
+import hmac
+from math import isqrt
+
+_FEISTEL_PASSES = 8
+
+
+def _derive(secret: str, purpose: str) -> bytes:
+    return hmac.digest(secret.encode(), purpose.encode(), "sha256")
+
+
+def mask_text(text: str, secret: str, field: str) -> str:
+    """A keyed SHA-256 digest of the whole text, in hex. Null stays null."""
+    key = _derive(secret, f"text/{field}")[:16]
+    return f"sha2(concat(X'{key.hex()}', CAST({text} AS BINARY)), 256)"
+
+
+def mask_integer(number: str, low: int, high: int, secret: str, field: str) -> str:
+    """A keyed permutation of the integers from ``low`` to ``high``; null outside that range.
+
+    It is a Feistel network on the two digits of a mixed radix, so it needs neither a lookup
+    table nor a shuffle. The few values beyond the radix's rectangle sit a pass out, and the
+    rotation that ends each pass brings them back in.
+    """
+    size = high - low + 1
+    height = isqrt(size)
+    width = size // height
+    keys = (_derive(secret, f"integer/{field}/{step}") for step in range(_FEISTEL_PASSES))
+    key_array = ", ".join(f"{int.from_bytes(key[:7], 'big')}L" for key in keys)
+    mixed = f"""pmod(x DIV {width} + pmod(xxhash64(k, x % {width}), {height}), {height})
+                + x % {width} * {height}"""
+    one_pass = f"(IF(x < {height * width}, {mixed}, x) + k) % {size}"
+    start = f"CAST({number} AS BIGINT) - ({low})"
+    permuted = f"aggregate(array({key_array}), {start}, (x, k) -> {one_pass}) + ({low})"
+    return f"IF({number} BETWEEN {low} AND {high}, {permuted}, NULL)"
