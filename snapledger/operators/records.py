@@ -196,28 +196,26 @@ def change_intervals(changes: DataFrame, layout: Layout) -> DataFrame:
     delete closes it. A busy key would overload one window, so it runs twice: first within
     short slices of time, then per key over only the rows at the edges of the slices.
     """
-    keys = [quoted(key) for key in layout.keys]
 
-    def drop_repeats(rows: DataFrame, group: str) -> tuple[DataFrame, str]:
-        over = f"OVER (PARTITION BY {layout.key_list}, {group} ORDER BY changed_at, change_id)"
-        repeats = f"row_number() {over} > 1 AND image <=> lag(image) {over} AS _repeats"
-        return rows.selectExpr("*", repeats).where("NOT _repeats").drop("_repeats"), over
+    def within(group: str) -> str:
+        return f"OVER (PARTITION BY {layout.key_list}, {group} ORDER BY changed_at, change_id)"
 
-    sliced = changes.selectExpr(
-        *keys,
-        *CHANGE_ORDER,
-        f"{image_after(layout)} AS image",
-        f"{time_slot('changed_at', _SLICE_MINUTES)} AS _slice",
-    )
-    in_slice, over = drop_repeats(sliced, "_slice")
-    # A slice's first row may yet turn out to be a repeat, so its second row is an edge too.
-    at_edge = f"row_number() {over} <= 2 OR lead(changed_at) {over} IS NULL"
-    marked = in_slice.selectExpr(
-        "*", f"lead(changed_at) {over} AS _next", f"IF({at_edge}, NULL, _slice) AS _inner_slice"
-    )
-    stitched, over = drop_repeats(marked, "_inner_slice")
+    in_slice, stitched = within("_slice"), within("_inner_slice")
     return (
-        stitched.selectExpr("*", f"coalesce(_next, lead(changed_at) {over}) AS known_to")
+        changes.selectExpr(
+            *map(quoted, layout.keys),
+            *CHANGE_ORDER,
+            f"{image_after(layout)} AS image",
+            f"{time_slot('changed_at', _SLICE_MINUTES)} AS _slice",
+        )
+        .selectExpr("*", f"lag(struct(image)) {in_slice} <=> struct(image) AS _repeats")
+        .where("NOT _repeats")
+        .selectExpr("*", f"row_number() {in_slice} AS _place", f"lead(changed_at) {in_slice} AS _next")
+        # A slice's first row may yet turn out to be a repeat, so its second row is an edge too.
+        .selectExpr("*", "IF(_place <= 2 OR _next IS NULL, NULL, _slice) AS _inner_slice")
+        .selectExpr("*", f"_place = 1 AND lag(image) {stitched} <=> image AS _continues")
+        .where("NOT _continues")
+        .selectExpr("*", f"coalesce(_next, lead(changed_at) {stitched}) AS known_to")
         .where("image IS NOT NULL")
         .selectExpr("change_id", *layout.unpack("image"), "changed_at AS known_from", "known_to")
     )
