@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+
+from snapledger.functions.sql import quoted
+
+FINGERPRINT = "lower(concat(lpad(hex(bit_xor(_high)), 16, '0'), lpad(hex(bit_xor(_low)), 16, '0')))"
+"""The aggregate of :func:`hash_halves` over a set of rows. A row that is added twice cancels out."""
 
 
 def row_hash(values: Iterable[str], seed: int = 0) -> str:
@@ -13,3 +18,9 @@ def row_hash(values: Iterable[str], seed: int = 0) -> str:
     """
     parts = ", ".join(f"{value} IS NULL, {value}" for value in values)
     return f"xxhash64({seed}, {parts})"
+
+
+def hash_halves(columns: Sequence[str]) -> list[str]:
+    """A 128-bit hash of a row, as the columns ``_high`` and ``_low``."""
+    values = [quoted(name) for name in columns]
+    return [f"{row_hash(values, seed=1)} AS _high", f"{row_hash(reversed(values), seed=2)} AS _low"]

@@ -16,7 +16,6 @@ from math import log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.hashing import row_hash
 from snapledger.functions.sql import all_of, array_of, count_of, exprs, quoted
 from snapledger.functions.text import folded
 from snapledger.operators.series import SnapshotSeries, last_per_group
@@ -37,6 +36,37 @@ def _agreement(old: str, new: str, field: str) -> str:
                     ELSE {_DIFFERENT} END"""
 
 
+def _pattern(old: str, new: str, fields: Sequence[str]) -> str:
+    return f"array({', '.join(_agreement(old, new, field) for field in fields)})"
+
+
+def evidence(series: SnapshotSeries, fields: Sequence[str]) -> DataFrame:
+    """All that learning and matching need, from one pass over the snapshots.
+
+    A row that vanished or is new, a *mover*, comes as ``position``, ``number``, ``is_new`` and
+    ``person``. The keys that stayed are only counted, by their ``pattern`` of agreement.
+    """
+    (key,) = map(quoted, series.layout.keys)
+    stayed = "present AND before IS NOT NULL"
+    mover = f"struct(position, {key} AS number, present AS is_new, coalesce(after, before) AS person)"
+    return (
+        series.narrowed(*fields)
+        .steps("position > 0")
+        .groupBy(
+            F.expr(f"IF({stayed}, NULL, {mover}) AS mover"),
+            F.expr(f"IF({stayed}, {_pattern('before', 'after', fields)}, NULL) AS pattern"),
+        )
+        .count()
+        .selectExpr("mover.*", "pattern", "count")
+    )
+
+
+def _movers(found: DataFrame) -> DataFrame:
+    return found.where("number IS NOT NULL").selectExpr(
+        "position", "number", "is_new", "person", "xxhash64(number) AS lot"
+    )
+
+
 @dataclass(frozen=True)
 class LinkageModel:
     """For each field and level of agreement, the log odds that it adds for 'same person'."""
@@ -44,14 +74,13 @@ class LinkageModel:
     weights: dict[str, tuple[float, ...]]
 
     @classmethod
-    def fit(cls, series: SnapshotSeries, fields: Sequence[str]) -> LinkageModel:
-        """Count the agreement patterns of all keys that stayed, and of pairs of strangers."""
-        narrowed = series.narrowed(*fields)
-        stayed = narrowed.appearances().where("NOT arrives")
-        same = stayed.selectExpr("true AS same", "last_image AS old", "image AS new")
-        strangers = _strangers(narrowed)
-        levels = ", ".join(_agreement("old", "new", field) for field in fields)
-        patterns = same.unionByName(strangers).groupBy("same", F.expr(f"array({levels})")).count()
+    def fit(cls, found: DataFrame, fields: Sequence[str]) -> LinkageModel:
+        """Weigh the patterns of the keys that stayed in :func:`evidence` against those of strangers."""
+        stayers = found.where("pattern IS NOT NULL").selectExpr("true AS same", "pattern", "count")
+        strangers = _strangers(_movers(found)).groupBy(
+            *exprs("false AS same", f"{_pattern('old', 'new', fields)} AS pattern")
+        )
+        patterns = stayers.unionByName(strangers.count())
 
         seen: Counter = Counter()
         pairs: Counter = Counter()
@@ -77,87 +106,75 @@ class LinkageModel:
         )
 
 
-def _strangers(series: SnapshotSeries) -> DataFrame:
-    """Rows of different keys from consecutive dates, one pair per date and hash bucket.
+def _strangers(moved: DataFrame) -> DataFrame:
+    """A vanished and a new row per date and hash bucket.
 
     The pairing is as good as random, yet repeatable, and takes a single small aggregation.
     """
-    keys = [quoted(key) for key in series.layout.keys]
-    position = series.calendar.position_of("snapshot_date")
     return (
-        series.rows.where(series.layout.has_key)
-        .selectExpr(
-            f"{row_hash(keys)} AS lot",
-            f"{series.layout.image} AS image",
-            f"stack(2, {position}, true, {position} + 1, false) AS (position, is_new)",
-        )
-        .groupBy(F.expr(f"pmod(lot, {_STRANGER_BUCKETS})"), "position")
+        moved.groupBy(F.expr(f"pmod(lot, {_STRANGER_BUCKETS})"), "position")
         .agg(
             *exprs(
-                "min(IF(is_new, NULL, struct(lot, image))) AS old",
-                "max(IF(is_new, struct(lot, image), NULL)) AS new",
+                "min_by(person, lot) FILTER (WHERE NOT is_new) AS old",
+                "max_by(person, lot) FILTER (WHERE is_new) AS new",
             )
         )
-        .where("old.lot <> new.lot")
-        .selectExpr("false AS same", "old.image AS old", "new.image AS new")
+        .where("old IS NOT NULL AND new IS NOT NULL")
     )
 
 
-def movers(series: SnapshotSeries, fields: Sequence[str]) -> DataFrame:
-    """The rows that vanished or are new: ``position``, ``number``, ``is_new`` and ``person``."""
-    (key,) = map(quoted, series.layout.keys)
-    return (
-        series.narrowed(*fields)
-        .steps("arrives AND position > 0")
-        .selectExpr(
-            "position", f"{key} AS number", "present AS is_new", "coalesce(after, before) AS person"
-        )
-    )
-
-
-def candidate_pairs(moved: DataFrame, fields: Sequence[str], min_agreeing: int) -> DataFrame:
+def _candidate_pairs(moved: DataFrame, fields: Sequence[str], min_agreeing: int) -> DataFrame:
     """The vanished and new rows that are alone in sharing some ``min_agreeing`` or more fields.
 
     Every such set of fields is tried. A pair that is never alone has a rival that agrees in
     all that the pair agrees in, so the data does not single it out. Large blocks thus need no
-    pairs at all: they collapse to a count, and their members meet in the finer blocks.
+    pairs at all: they collapse to a count, and their members meet in the finer blocks. Blocks
+    and rows travel as hashes, and only the pairs found get their values back.
     """
 
     def block(chosen: Sequence[str]) -> str:
         filled = all_of(f"person.{quoted(field)} IS NOT NULL" for field in chosen)
-        values = (f"person.{quoted(field)}" if field in chosen else "NULL" for field in fields)
-        return f"IF({filled}, array({', '.join(values)}), NULL)"
+        return f"IF({filled}, {' ^ '.join(f'hash_{fields.index(field)}' for field in chosen)}, NULL)"
+
+    def side(name: str, condition: str) -> DataFrame:
+        columns = "position", f"lot AS {name}_lot", f"struct(number, person) AS {name}"
+        return moved.where(condition).selectExpr(*columns)
 
+    hashes = (f"xxhash64({n}, person.{quoted(field)}) AS hash_{n}" for n, field in enumerate(fields))
     sizes = range(min_agreeing, len(fields) + 1)
     blocks = ", ".join(block(chosen) for size in sizes for chosen in combinations(fields, size))
     return (
-        moved.selectExpr("*", f"explode(array({blocks})) AS block")
+        moved.selectExpr("*", *hashes)
+        .selectExpr("*", f"explode(array({blocks})) AS block")
         .where("block IS NOT NULL")
-        .groupBy(F.expr("xxhash64(block)"), "position", "block")
+        .groupBy("position", "block")
         .agg(
             *exprs(
                 "count(*) AS members",
-                "any_value(IF(is_new, NULL, struct(number, person)), true) AS old",
-                "any_value(IF(is_new, struct(number, person), NULL), true) AS new",
+                "max(IF(is_new, NULL, lot)) AS old_lot",
+                "max(IF(is_new, lot, NULL)) AS new_lot",
             )
         )
-        .where("members = 2 AND old IS NOT NULL AND new IS NOT NULL")
-        .select("position", "old", "new")
+        .where("members = 2")
+        .select("position", "old_lot", "new_lot")
+        .distinct()
+        .join(side("old", "NOT is_new"), ["position", "old_lot"])
+        .join(side("new", "is_new"), ["position", "new_lot"])
     )
 
 
-def match_movers(moved: DataFrame, model: LinkageModel, min_agreeing: int = 3) -> DataFrame:
-    """Each vanished ``old_number`` with its ``new_number`` and ``score``, or nulls.
+def match_movers(found: DataFrame, model: LinkageModel, min_agreeing: int = 3) -> DataFrame:
+    """Each vanished ``old_number`` in :func:`evidence` with its ``new_number`` and ``score``, or nulls.
 
     A vanished row proposes its best candidate and a new row takes its best proposal. The score
     starts from the odds of picking the right one of the date's new rows by chance. A pair that
     differs in at most one field is always kept; others need a score of one half.
     """
-    fields = list(model.weights)
+    moved, fields = _movers(found), list(model.weights)
     agreeing = count_of(f"old.person.{name} = new.person.{name}" for name in map(quoted, fields))
     arrivals = moved.where("is_new").groupBy("position").agg(F.expr("count(*) AS arrivals"))
     scored = (
-        join_lookup(candidate_pairs(moved, fields, min_agreeing), arrivals, ["position"])
+        join_lookup(_candidate_pairs(moved, fields, min_agreeing), arrivals, ["position"])
         .selectExpr(
             "position",
             "old.number AS old_number",

@@ -80,23 +80,31 @@ def look_up(log: RowLog, requests: DataFrame) -> DataFrame:
     )
 
 
+def origins(log: RowLog) -> DataFrame:
+    """Each distinct current row with its ``copies`` and the commit since which it has been held.
+
+    A commit that merely rewrites a row does not count; one that brings it back does.
+    """
+    commits = len(log.history.commits)
+    since = f"""max(IF(_held_before = 0, _stop, NULL))
+                    OVER ({log.along_row("_stop")} ROWS UNBOUNDED PRECEDING)"""
+    current = (
+        log.holdings(range(commits))
+        .selectExpr("*", f"{since} AS ordinal")
+        .where(f"_next_stop = {commits} AND _held > 0")
+    )
+    return join_lookup(current, log.history.frame(log.spark), ["ordinal"], "inner").selectExpr(
+        *log.columns, "_held AS copies", "snapshot_id", "ordinal", "made_current_at AS held_since"
+    )
+
+
 def check_integrity(raw: DataFrame, log: RowLog) -> DataFrame:
     """Per write: whether it committed, its log rows, and its DELETEs of rows not held before."""
     before = f"""sum(_added - _removed) OVER ({log.along_row("_change_ordinal")}
                                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    unmatched = (
-        log.hot.cluster(log.feed)
-        .groupBy(*log.columns, "_change_ordinal", "_commit_snapshot_id")
-        .agg(
-            *exprs(
-                "count_if(_change_type = 'INSERT') AS _added",
-                "count_if(_change_type = 'DELETE') AS _removed",
-            )
-        )
-        .selectExpr(
-            "_commit_snapshot_id AS snapshot_id",
-            f"greatest(_removed - greatest({before}, 0), 0) AS _unmatched",
-        )
+    unmatched = log.moves().selectExpr(
+        "_commit_snapshot_id AS snapshot_id",
+        f"greatest(_removed - greatest({before}, 0), 0) AS _unmatched",
     )
     commits = log.history.frame(log.spark).selectExpr("snapshot_id", "0L AS _unmatched")
     return (

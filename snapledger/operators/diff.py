@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.compare import Comparison
-from snapledger.functions.sql import all_of, quoted
+from snapledger.functions.sql import all_of, exprs, quoted
 from snapledger.layout import Layout
 from snapledger.operators.skew import HotKeys, join_lookup, join_salted, repeat_rows
+from snapledger.sources.workspace import Workspace
 
 
 def change_log(
@@ -66,16 +69,23 @@ def _compare_hot_keys(old: DataFrame, new: DataFrame, hot: HotKeys, differs: str
     )
 
 
-def row_difference(target: DataFrame, source: DataFrame, *, spread: bool = True) -> DataFrame:
+def per_distinct_row(rows: DataFrame, layout: Layout, *totals: str, within: Sequence[str] = ()) -> DataFrame:
+    """Aggregate the copies of each row: the table's columns, the ``within`` columns and ``totals``.
+
+    Spark hashes one struct markedly faster than the same values as a dozen columns.
+    """
+    grouped = rows.groupBy(*exprs(*layout.pack("_image"), *within)).agg(*exprs(*totals))
+    return grouped.selectExpr(*layout.unpack("_image"), f"* EXCEPT ({layout.key_list}, _image)")
+
+
+def row_difference(target: DataFrame, source: DataFrame, layout: Layout, *, spread: bool = True) -> DataFrame:
     """The fewest whole rows to delete from and insert into ``target`` to make it ``source``.
 
     Copies count, and keys play no part, so this also repairs repeated and missing keys.
     Returns the table's columns and ``_change_type``.
     """
     signed = target.selectExpr("*", "-1 AS _sign").unionByName(source.selectExpr("*", "1 AS _sign"))
-    columns = [quoted(name) for name in target.columns]
-    net = signed.groupBy(*columns).agg(F.expr("sum(_sign) AS _net"))
-    return net_as_changes(net, spread=spread)
+    return net_as_changes(per_distinct_row(signed, layout, "sum(_sign) AS _net"), spread=spread)
 
 
 def net_as_changes(rows: DataFrame, *, spread: bool) -> DataFrame:
@@ -111,24 +121,29 @@ def vanished_keys(target: DataFrame, source: DataFrame, keys: list[str]) -> Data
     return stored.distinct().join(source.select(*names).distinct(), keys, "left_anti")
 
 
-def key_problems(rows: DataFrame, layout: Layout, sequence: str = "record_id") -> DataFrame:
-    """The missing and repeated keys of each snapshot.
+def repeated_keys(rows: DataFrame, layout: Layout, sequence: str = "record_id") -> DataFrame:
+    """The keys that a snapshot repeats, and its missing key: ``row_count`` and ``last_<sequence>``."""
+    return (
+        rows.groupBy("snapshot_date", *map(quoted, layout.keys))
+        .agg(*exprs("count(*) AS row_count", f"max({sequence}) AS last_{sequence}"))
+        .where(f"row_count > 1 OR NOT {layout.has_key}")
+    )
+
 
-    Equal rows are counted first, which spreads a key that has many different rows.
+def key_problems(rows: DataFrame, layout: Layout, workspace: Workspace) -> DataFrame:
+    """:func:`repeated_keys` with ``distinct_rows`` and ``problem``: null_key, repeated or conflicting.
+
+    The suspects are found from the key columns alone, so only their rows are compared in full.
     """
-    keys = ["snapshot_date", *map(quoted, layout.keys)]
-    last = f"last_{sequence}"
+    cell = ["snapshot_date", *layout.keys]
+    counts = ("row_count", "last_record_id")
+    suspects = workspace.write(repeated_keys(rows, layout), "repeated_keys")
+    their_rows = join_lookup(rows, suspects, cell, "inner", null_safe=True)
     problem = f"""CASE WHEN NOT {layout.has_key} THEN 'null_key'
-                       WHEN distinct_rows = 1 THEN 'repeated' ELSE 'conflicting' END"""
+                       WHEN distinct_rows = 1 THEN 'repeated' ELSE 'conflicting' END AS problem"""
     return (
-        rows.groupBy(*keys, *map(quoted, layout.attributes))
-        .agg(F.expr("count(*) AS _copies"), F.expr(f"max({sequence}) AS {last}"))
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(_copies) AS row_count"),
-            F.expr("count(*) AS distinct_rows"),
-            F.expr(f"max({last}) AS {last}"),
-        )
-        .where(f"row_count > 1 OR NOT {layout.has_key}")
-        .selectExpr("*", f"{problem} AS problem")
+        per_distinct_row(their_rows, layout, "count(*) AS _copies", within=("snapshot_date", *counts))
+        .groupBy(*map(quoted, cell), *counts)
+        .agg(F.expr("count(*) AS distinct_rows"))
+        .selectExpr(*map(quoted, cell), "row_count", "distinct_rows", "last_record_id", problem)
     )

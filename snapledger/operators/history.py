@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.functions.times import tag_of
-from snapledger.operators.ordering import with_rank
 from snapledger.sources.small import collect_metadata, local_frame
-from snapledger.sources.workspace import Workspace
 
 Version = str | int | datetime | None
 """A tag name, a snapshot id, a moment in UTC, or None for the latest version."""
@@ -99,21 +97,15 @@ class History:
         return local_frame(spark, list(self.tag_ordinals().items()), "tag_name STRING, ordinal INT")
 
 
-def list_versions(commits: DataFrame, tags: DataFrame, workspace: Workspace) -> DataFrame:
+def list_versions(history: History, tags: DataFrame) -> DataFrame:
     """The commits with their ordinal, their tags, and the first and the latest marked."""
     names = tags.groupBy("snapshot_id").agg(
         F.expr("array_join(sort_array(collect_list(tag_name)), ',') AS tag_names")
     )
     return (
-        with_rank(commits, COMMIT_ORDER, "place", workspace)
+        history.frame(tags.sparkSession)
+        .selectExpr("*", "ordinal = 0 AS is_first", f"ordinal = {history.latest} AS is_latest")
         .join(names, "snapshot_id", "left")
-        .selectExpr(
-            *Commit._fields,
-            "CAST(place - 1 AS INT) AS ordinal",
-            "place = 1 AS is_first",
-            f"place = {commits.count()} AS is_latest",
-            "tag_names",
-        )
         .orderBy("ordinal")
     )
 

@@ -22,21 +22,13 @@ def renumberings(series: SnapshotSeries, identity: Sequence[str], scratch: Scrat
     from following each link through all later ones.
     """
     (key,) = map(quoted, series.layout.keys)
-    links = (
+    identified = (
         series.narrowed(*identity)
         .steps("arrives AND position > 0")
         .selectExpr(key, "position", "present", "coalesce(after, before) AS person")
         .where(all_of(f"person.{quoted(name)} IS NOT NULL" for name in identity))
-        .groupBy("position", "person")
-        .agg(
-            *exprs(
-                "count(*) AS key_count",
-                f"max(IF(present, NULL, {key})) AS old_number",
-                f"max(IF(present, {key}, NULL)) AS new_number",
-            )
-        )
-        .where("key_count = 2 AND old_number IS NOT NULL AND new_number IS NOT NULL")
     )
+    links = _lone_pairs(identified, key, "person")
     # A number takes part in at most one link per date, as its old or its new end.
     ends = links.selectExpr(
         "position",
@@ -65,6 +57,33 @@ def renumberings(series: SnapshotSeries, identity: Sequence[str], scratch: Scrat
     )
 
 
+def reformattings(series: SnapshotSeries) -> DataFrame:
+    """The deletes and inserts of one date whose keys differ only in outer spaces or leading zeros.
+
+    Returns ``snapshot_date``, ``old_number`` and ``new_number`` wherever exactly one spelling of
+    a number goes and one comes.
+    """
+    (key,) = map(quoted, series.layout.keys)
+    moved = series.narrowed().steps("arrives AND position > 0")
+    bare = moved.selectExpr("*", f"trim(LEADING '0' FROM trim({key})) AS bare")
+    return _lone_pairs(bare, key, "bare").selectExpr(series.dated(), "old_number", "new_number")
+
+
+def _lone_pairs(moved: DataFrame, key: str, trait: str) -> DataFrame:
+    """The vanished and the new key of a ``position`` that no third one shares the trait with."""
+    return (
+        moved.groupBy("position", trait)
+        .agg(
+            *exprs(
+                "count(*) AS key_count",
+                f"max(IF(present, NULL, {key})) AS old_number",
+                f"max(IF(present, {key}, NULL)) AS new_number",
+            )
+        )
+        .where("key_count = 2 AND old_number IS NOT NULL AND new_number IS NOT NULL")
+    )
+
+
 def linked_groups(
     rows: DataFrame, key: str, rules: Sequence[Sequence[str]], scratch: Scratch
 ) -> DataFrame:

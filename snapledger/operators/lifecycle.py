@@ -66,6 +66,31 @@ def cosmetic_updates(series: SnapshotSeries) -> DataFrame:
     )
 
 
+def misplaced_values(series: SnapshotSeries) -> DataFrame:
+    """The values that an update took out of one column and put into another.
+
+    Each changed column that received such a value is listed with the first column that lost it,
+    and as ``swapped`` if that column got its old value in return.
+    """
+    cells = differing_cells("before", "after", series.layout.attributes)
+    source = "get(_cells, CAST(array_position(_cells.old_value, _cell.new_value) AS INT) - 1)"
+    return (
+        series.updates()
+        .selectExpr(series.dated(), *_keys(series), f"{cells} AS _cells")
+        .selectExpr("*", "explode(IF(size(_cells) > 1, _cells, NULL)) AS _cell")
+        .selectExpr("*", f"{source} AS _source")
+        .where("_source IS NOT NULL AND _cell.new_value <> ''")
+        .selectExpr(
+            "snapshot_date",
+            *_keys(series),
+            "_source.column_name AS from_column",
+            "_cell.column_name AS to_column",
+            "_cell.new_value AS moved_value",
+            "coalesce(_source.new_value = _cell.old_value, false) AS swapped",
+        )
+    )
+
+
 def validity_intervals(series: SnapshotSeries) -> DataFrame:
     """A type 2 history: each unbroken run of one row, with the dates between which it was known."""
     over = f"OVER ({series.along_key})"

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.hashing import row_hash
-from snapledger.functions.sql import cells_of, exprs, quoted
+from snapledger.functions.hashing import FINGERPRINT, hash_halves
+from snapledger.functions.sql import cells_of, exprs, literal, quoted
 from snapledger.operators.series import Calendar, SnapshotSeries, last_per_group
 from snapledger.operators.skew import join_lookup
 
@@ -120,21 +120,18 @@ def fingerprints(series: SnapshotSeries, group: str) -> DataFrame:
     distinct, so XOR combines their hashes in any order without any of them cancelling.
     """
     layout, name = series.layout, quoted(group)
-    columns = [quoted(column) for column in layout.columns]
     hashed = series.rows.where(layout.has_key).selectExpr(
         *map(quoted, layout.keys),
         f"{series.calendar.position_of('snapshot_date')} AS position",
         f"{series.sequence} AS _seq",
         f"{name} AS _group",
-        f"{row_hash(columns, seed=1)} AS _high",
-        f"{row_hash(reversed(columns), seed=2)} AS _low",
+        *hash_halves(layout.columns),
     )
-    halves = ", ".join(f"lpad(hex(bit_xor({half})), 16, '0')" for half in ("_high", "_low"))
     previous = "lag(struct(position + 1, fingerprint)) OVER (PARTITION BY _group ORDER BY position)"
     return (
         last_per_group(hashed, [*layout.keys, "position"], ["_seq"])
         .groupBy("position", "_group")
-        .agg(*exprs("count(*) AS key_count", f"lower(concat({halves})) AS fingerprint"))
+        .agg(*exprs("count(*) AS key_count", f"{FINGERPRINT} AS fingerprint"))
         .selectExpr(
             series.dated(),
             f"_group AS {name}",
@@ -149,7 +146,7 @@ def file_inventory(files: DataFrame, columns: Sequence[str], *carried: str) -> D
     """One row per data file behind a file read: path, size, rows, null counts and column bounds."""
 
     def per_column(aggregate: str) -> str:
-        pairs = (f"'{name}', {aggregate.format(quoted(name))}" for name in columns)
+        pairs = (f"{literal(name)}, {aggregate.format(quoted(name))}" for name in columns)
         return f"map({', '.join(pairs)})"
 
     return files.groupBy(

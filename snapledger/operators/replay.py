@@ -16,6 +16,7 @@ from snapledger.functions.sql import quoted
 from snapledger.layout import Layout
 from snapledger.operators.series import SnapshotSeries
 from snapledger.operators.skew import join_lookup
+from snapledger.sources.workspace import Scratch
 
 # A stored row that the first snapshot lacks is deleted by it.
 _EVENTS_OF_STORED_KEY = """
@@ -26,48 +27,26 @@ _EVENTS_OF_STORED_KEY = """
 _FIRST_DEPARTURE = "coalesce(nullif(array_position(events.present, false), 0), size(events))"
 
 
-def timelines(series: SnapshotSeries) -> DataFrame:
-    """Per key, ``events``: its arrivals, changes and departures in order, at most one per date."""
-    events = "sort_array(collect_list(struct(position, present, after AS image))) AS events"
-    return series.changes().groupBy(*map(quoted, series.layout.keys)).agg(F.expr(events))
+def replay(series: SnapshotSeries, comparison: Comparison) -> DataFrame:
+    """Play a series onto its ``opening`` rows, or onto an empty table.
+
+    Returns the keys, ``position``, and the stored row's images ``before`` and ``after`` each event.
+    """
+    if comparison is Comparison.EXACT and series.withheld == "false":
+        return series.changes()
+    return _steps(_fold(_timelines(series), series.layout, comparison), series.layout)
 
 
-def replay(
-    events: DataFrame,
-    layout: Layout,
-    comparison: Comparison,
-    stored: DataFrame | None = None,
-    *,
-    unique_keys: bool = False,
+def replay_onto_rows(
+    series: SnapshotSeries, comparison: Comparison, stored: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """Play :func:`timelines` onto the ``stored`` rows, or onto an empty table.
+    """Like :func:`replay`, for ``stored`` rows whose keys may be repeated or missing.
 
-    Returns the keys, ``position``, and the stored row's images ``before`` and ``after`` each
-    event. Repeated stored rows are each treated on their own; those without a key are deleted.
+    Each stored row follows its key's events on its own until the key first leaves. If the key
+    returns, it does so as one row. Stored rows without a key are deleted.
     """
-    if stored is None:
-        starts = events.selectExpr("*", "get(events, -1).image AS stored")
-    elif unique_keys:
-        packed = stored.selectExpr(*layout.pack("stored"))
-        starts = packed.join(events, list(layout.keys), "full").withColumn(
-            "events", F.expr(f"IF(stored IS NULL, events, {_EVENTS_OF_STORED_KEY})")
-        )
-    else:
-        starts = _starts_with_repeated_keys(events, stored, layout)
-    return (
-        _fold(starts, layout, comparison)
-        .selectExpr("*", "posexplode(events.position) AS (_index, position)")
-        .selectExpr(
-            *map(quoted, layout.keys),
-            "position",
-            "kept[_index] AS before",
-            "kept[_index + 1] AS after",
-        )
-    )
-
-
-def _starts_with_repeated_keys(events: DataFrame, stored: DataFrame, layout: Layout) -> DataFrame:
-    """Stored rows follow their key until it first leaves. If it returns, it does so as one row."""
+    layout = series.layout
+    events = scratch.write(_timelines(series).drop("stored"))
     packed = stored.selectExpr(*layout.pack("stored"))
     until_departure = (
         join_lookup(packed, events, layout.keys)
@@ -81,7 +60,27 @@ def _starts_with_repeated_keys(events: DataFrame, stored: DataFrame, layout: Lay
         .withColumn("events", F.expr(f"IF(_known AND events[0].position = 0, {rest}, events)"))
         .drop("_known")
     )
-    return until_departure.unionByName(afterwards, allowMissingColumns=True)
+    starts = until_departure.unionByName(afterwards, allowMissingColumns=True)
+    return _steps(_fold(starts, layout, comparison), layout)
+
+
+def _timelines(series: SnapshotSeries) -> DataFrame:
+    """Per key that changes: the image ``stored`` at the start, and ``events``, at most one per date."""
+    # Without opening rows every key starts absent, so earlier images need not be collected.
+    opening = "IF(false, before, NULL)" if series.opening is None else "before"
+    event = f"struct(struct(position, present, after AS image) AS event, {opening} AS before)"
+    return (
+        series.changes()
+        .groupBy(*map(quoted, series.layout.keys))
+        .agg(F.expr(f"sort_array(collect_list({event})) AS _steps"))
+        .selectExpr("* EXCEPT (_steps)", "_steps.event AS events", "_steps[0].before AS stored")
+    )
+
+
+def _steps(folded: DataFrame, layout: Layout) -> DataFrame:
+    return folded.selectExpr("*", "posexplode(events.position) AS (_index, position)").selectExpr(
+        *map(quoted, layout.keys), "position", "kept[_index] AS before", "kept[_index + 1] AS after"
+    )
 
 
 def _fold(starts: DataFrame, layout: Layout, comparison: Comparison) -> DataFrame:
@@ -104,8 +103,7 @@ def stale_rows(series: SnapshotSeries) -> DataFrame:
     Returns the keys, ``stale_columns`` and ``stale_since``, from when on they never matched.
     """
     layout = series.layout
-    changed = timelines(series).where("size(events) > 1 AND element_at(events, -1).present")
-    starts = changed.selectExpr("*", "get(events, -1).image AS stored")
+    starts = _timelines(series).where("size(events) > 1 AND element_at(events, -1).present")
     last_match = """array_max(transform(events, (event, index) ->
                         IF(kept[index + 1] <=> event.image, index, NULL)))"""
     stored, latest = "element_at(kept, -1)", "element_at(events, -1).image"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.sql import exprs, listed, quoted
 from snapledger.layout import Layout
-from snapledger.operators.diff import net_as_changes
+from snapledger.operators.diff import net_as_changes, per_distinct_row
 from snapledger.operators.history import History, Version
 from snapledger.operators.skew import HotKeys, join_lookup, repeat_rows, with_group_totals
 from snapledger.sources.small import local_frame
@@ -26,6 +26,7 @@ from snapledger.sources.small import local_frame
 COMMIT_COLUMNS = ("_change_ordinal", "_commit_snapshot_id")
 FEED_COLUMNS = ("_change_type", *COMMIT_COLUMNS)
 SIGN = "IF(_change_type = 'INSERT', 1, -1)"
+MOVES = ("count_if(_change_type = 'INSERT') AS _added", "count_if(_change_type = 'DELETE') AS _removed")
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,14 @@ class RowLog:
         """The table at a version, one row per copy held."""
         return self._repeat(self.balances(version), "_net")
 
+    def as_upserts(self) -> DataFrame:
+        """A log with unique keys in the form of :attr:`SnapshotSeries.opening`, without a shuffle."""
+        return self.feed.selectExpr(
+            *map(quoted, self.layout.keys),
+            f"3L * _change_ordinal + {SIGN} AS _seq",
+            f"IF(_change_type = 'INSERT', {self.layout.image}, NULL) AS image",
+        )
+
     def read_tags(self) -> DataFrame:
         """The table at every tag, from one pass: ``tag_name``, ``ordinal`` and the columns."""
         stops = sorted(set(self.history.tag_ordinals().values()))
@@ -173,30 +182,26 @@ class RowLog:
         def held(ordinal: int) -> str:
             return f"greatest(sum(IF(_change_ordinal <= {ordinal}, {SIGN}, 0)), 0)"
 
-        return (
-            self._range(-1, max(first, second))
-            .groupBy(*self.columns)
-            .agg(F.expr(f"{held(second)} - {held(first)} AS _net"))
-            .where("_net <> 0")
-        )
+        gained = f"{held(second)} - {held(first)} AS _net"
+        entries = self._range(-1, max(first, second))
+        return per_distinct_row(entries, self.layout, gained).where("_net <> 0")
 
     def changes_to_restore(self, version: Version) -> DataFrame:
         """The rows that one more commit must delete and insert to bring a version back."""
         return net_as_changes(self.net_difference(None, version), spread=bool(self.hot))
 
+    def moves(self) -> DataFrame:
+        """Per commit and distinct row, how often it was ``_added`` and ``_removed``."""
+        return per_distinct_row(self.hot.cluster(self.feed), self.layout, *MOVES, within=COMMIT_COLUMNS)
+
     def details(self) -> DataFrame:
         """Per commit: rows added, removed and carried over, and keys inserted, updated, deleted."""
         keys = [quoted(key) for key in self.layout.keys]
-        counts = exprs(
-            "count_if(_change_type = 'INSERT') AS _added",
-            "count_if(_change_type = 'DELETE') AS _removed",
-        )
         if self.unique_keys:
-            per_key = self.feed.groupBy("_change_ordinal", *keys).agg(*counts, F.expr("0 AS _carried"))
+            per_key = self.feed.groupBy("_change_ordinal", *keys).agg(*exprs(*MOVES, "0 AS _carried"))
         else:
-            per_row = self.hot.cluster(self.feed).groupBy("_change_ordinal", *self.columns)
             per_key = (
-                per_row.agg(*counts)
+                self.moves()
                 .groupBy("_change_ordinal", *keys)
                 .agg(
                     *exprs(
@@ -235,7 +240,7 @@ class RowLog:
         return self.feed.where(f"_change_ordinal > {after} AND _change_ordinal <= {through}")
 
     def _net(self, entries: DataFrame, *group: str) -> DataFrame:
-        return entries.groupBy(*self.columns, *group).agg(F.expr(f"sum({SIGN}) AS _net"))
+        return per_distinct_row(entries, self.layout, f"sum({SIGN}) AS _net", within=group)
 
     def _repeat(self, rows: DataFrame, copies: str) -> DataFrame:
         if self.unique_keys:

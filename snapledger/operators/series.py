@@ -10,15 +10,16 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from snapledger.functions.compare import change_code
 from snapledger.functions.sql import array_of, listed, literal, quoted
 from snapledger.layout import Layout
-from snapledger.operators.skew import MAX_HOT_KEYS, SAMPLE_HITS, HotKeys, probe_fraction
-from snapledger.sources.small import MAX_METADATA_ROWS, collect_metadata
+from snapledger.operators.skew import HotKeys
+from snapledger.sources.small import collect_metadata
+from snapledger.sources.workspace import side_by_side
 
 
 @dataclass(frozen=True)
@@ -29,8 +30,10 @@ class Calendar:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str = "snapshot_date") -> Calendar:
-        found = collect_metadata(rows.select(column).distinct(), "dates")
-        return cls(tuple(sorted(row[0] for row in found)))
+        dates = [row[0] for row in collect_metadata(rows.select(column).distinct(), "dates")]
+        if None in dates:
+            raise ValueError(f"{column} must be filled in every row")
+        return cls(tuple(sorted(dates)))
 
     def __len__(self) -> int:
         return len(self.dates)
@@ -73,30 +76,19 @@ class SnapshotSeries:
     sequence: str = "record_id"
     withheld: str = "false"
     """A condition on rows that show their key to be present, but whose values must not be used."""
+    opening: DataFrame | None = None
+    """What the first state is compared with, if not an empty table: the keys, ``_seq`` and ``image``.
+
+    Per key the entry with the greatest ``_seq`` counts, and a null image means that the key is gone.
+    """
 
     @classmethod
     def of(cls, rows: DataFrame, layout: Layout, sequence: str = "record_id") -> SnapshotSeries:
-        """Find the dates and the hot keys in one scan of the date and key columns."""
-        probed = f"rand(1) < {probe_fraction(rows.sparkSession)}"
-        found = collect_metadata(
-            rows.selectExpr("snapshot_date", *map(quoted, layout.keys), f"{probed} AS _probed")
-            .selectExpr("*", "explode(IF(_probed, array(false, true), array(false))) AS _as_key")
-            .groupBy(
-                F.expr("IF(_as_key, NULL, snapshot_date) AS day"),
-                F.expr(f"IF(_as_key, {HotKeys.hash_of(layout.keys)}, NULL) AS key_hash"),
-            )
-            .count()
-            .where(f"key_hash IS NULL OR count >= {SAMPLE_HITS}")
-            .orderBy(F.expr("key_hash IS NOT NULL"), F.expr("-count"))
-            .limit(MAX_METADATA_ROWS),
-            "dates",
+        """Find the dates and the hot keys, reading only the date and key columns."""
+        calendar, hot = side_by_side(
+            rows.sparkSession, partial(Calendar.of, rows), partial(HotKeys.find, rows, layout.keys)
         )
-        dates = [row.day for row in found if row.key_hash is None]
-        if None in dates or len(dates) > MAX_METADATA_ROWS - MAX_HOT_KEYS:
-            raise ValueError("snapshot_date must be filled and name a limited number of snapshots")
-        hashes = [row.key_hash for row in found if row.key_hash is not None]
-        hot = HotKeys(layout.keys, tuple(hashes[:MAX_HOT_KEYS]))
-        return cls(rows, layout, Calendar(tuple(sorted(dates))), hot, sequence)
+        return cls(rows, layout, calendar, hot, sequence)
 
     def only(self, dates: Iterable[date]) -> SnapshotSeries:
         """The series of just these dates, which become each other's neighbours."""
@@ -126,7 +118,8 @@ class SnapshotSeries:
         """All states, clustered by key: the keys, ``position`` and ``image``.
 
         Hot keys are cut down to one row per date before the shuffle, so no key brings a task
-        more than the larger of the hot-key threshold and the number of dates.
+        more than the larger of the hot-key threshold and the number of dates. The ``opening``
+        rows go through the same shuffle, as position -1.
         """
         keys = self.layout.keys
         keyed = self.rows.where(self.layout.has_key).selectExpr(
@@ -136,10 +129,12 @@ class SnapshotSeries:
             f"IF({self.withheld}, NULL, {self.layout.image}) AS image",
         )
         even = self.hot.shrink(keyed, lambda hot: last_per_group(hot, [*keys, "position"], ["_seq"]))
+        if self.opening is not None:
+            even = even.unionByName(self.opening.selectExpr("*", "-1 AS position"))
         by_key = f"OVER (PARTITION BY {self.layout.key_list} ORDER BY position, _seq)"
         return (
             even.selectExpr("*", f"lead(position) {by_key} <=> position AS _superseded")
-            .where("NOT _superseded")
+            .where("NOT _superseded AND (position >= 0 OR image IS NOT NULL)")
             .drop("_seq", "_superseded")
         )
 
@@ -159,7 +154,7 @@ class SnapshotSeries:
             "*",
             f"lag(position) {over} AS last_position",
             f"lag(image) {over} AS last_image",
-            f"lag(position, 1, -2) {over} < position - 1 AS arrives",
+            f"lag(position, 1, -3) {over} < position - 1 AS arrives",
             f"lead(position, 1, {len(self.calendar)}) {over} > position + 1 AS leaves",
         )
 
@@ -169,7 +164,8 @@ class SnapshotSeries:
         Columns: the keys, ``position``, ``present``, and the images ``before`` and ``after``.
         Departures are always listed; appearances only if they meet the condition ``wanted``.
         """
-        presence = f"""CASE WHEN ({wanted}) THEN IF(leaves, array(true, false), array(true))
+        presence = f"""CASE WHEN position >= 0 AND ({wanted})
+                                THEN IF(leaves, array(true, false), array(true))
                             WHEN leaves THEN array(false) END"""
         return (
             self.appearances()

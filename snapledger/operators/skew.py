@@ -18,19 +18,16 @@ from snapledger import settings
 from snapledger.functions.sql import all_of, exprs, listed, quoted
 
 MAX_HOT_KEYS = 1000
-SAMPLE_HITS = 20
-"""How often a key of just the critical size is expected to show up in the probe."""
 
+_SAMPLE_HITS = 20
+"""How often a key of just the critical size is expected to show up in the probe."""
+_BYTES_PER_VALUE = 16
 _MAX_SALTS = 4096
 _COPIES_PER_CHUNK = 10_000
 _MIN_BYTES_PER_TASK = 256 * 1024
 _MAX_BYTES_TO_WIDEN = 16 * 1024 * 1024
 
 
-def probe_fraction(spark: SparkSession) -> float:
-    return min(1.0, SAMPLE_HITS / settings.hot_key_rows(spark))
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of the biggest keys of a table. False if there are none."""
@@ -40,13 +37,19 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Probe the key columns. A null key is a key like any other."""
+        """Probe the key columns. A null key is a key like any other.
+
+        An input that is about as small as a single hot key is not worth the probe.
+        """
+        critical = settings.hot_key_rows(rows.sparkSession)
+        if estimated_bytes(rows) <= critical * len(rows.columns) * _BYTES_PER_VALUE:
+            return cls(tuple(keys))
         biggest = (
             rows.selectExpr(f"{cls.hash_of(keys)} AS key_hash")
-            .sample(probe_fraction(rows.sparkSession), seed=1)
+            .sample(min(1.0, _SAMPLE_HITS / critical), seed=1)
             .groupBy("key_hash")
             .count()
-            .where(f"count >= {SAMPLE_HITS}")
+            .where(f"count >= {min(_SAMPLE_HITS, critical)}")
             .orderBy(F.expr("-count"))
             .limit(MAX_HOT_KEYS)
         )
@@ -96,6 +99,11 @@ def will_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= session.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def worth_narrowing(rows: DataFrame, wanted: DataFrame) -> bool:
+    """Whether to cut big ``rows`` down to a few ``wanted`` keys, by broadcast, ahead of a shuffle."""
+    return not will_broadcast(rows) and will_broadcast(wanted)
+
+
 def widen(rows: DataFrame, unique_column: str) -> DataFrame:
     """Spread an input of only a few splits over the cores, ahead of heavy work per row."""
     size = estimated_bytes(rows)

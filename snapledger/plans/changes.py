@@ -71,9 +71,15 @@ def change_log_ignoring_cosmetics(spark: SparkSession, data_dir: str) -> DataFra
     return lifecycle.cosmetic_updates(customer_series(spark, data_dir))
 
 
+def misplaced_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updates that swap two fields or let a value slip into another: faults of the extract."""
+    return lifecycle.misplaced_values(customer_series(spark, data_dir))
+
+
 def key_guard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated numbers of each snapshot, which would lose or double rows in a merge."""
-    return diff.key_problems(read_input(spark, data_dir, "customer_snapshots"), CUSTOMER)
+    rows = read_input(spark, data_dir, "customer_snapshots")
+    return diff.key_problems(rows, CUSTOMER, Workspace(spark, "key_guard_report"))
 
 
 def entity_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,16 @@ _CELLS = each(
 
 COLUMN_LEVEL_CHANGES = f"WITH {PAIRS} {_CELLS}"
 
+MISPLACED_VALUE_CHANGES = f"""
+WITH {PAIRS}, cells AS MATERIALIZED ({_CELLS})
+SELECT snapshot_date, customer_number, lost.column_name AS from_column, got.column_name AS to_column,
+       got.new_value AS moved_value, coalesce(lost.new_value = got.old_value, false) AS swapped
+FROM cells got JOIN cells lost USING (snapshot_date, customer_number)
+WHERE got.new_value = lost.old_value AND got.new_value <> ''
+QUALIFY row_number() OVER (PARTITION BY snapshot_date, customer_number, to_column
+                           ORDER BY list_position([{each("'{0}'")}], from_column)) = 1
+"""
+
 STALE_ROWS_AUDIT = f"""
 WITH RECURSIVE {STATES}, {loaded()},
 compared AS (

@@ -73,6 +73,11 @@ def renumbering_chains(spark: SparkSession, data_dir: str) -> DataFrame:
         return Workspace(spark, "renumbering_chains").write(chains, "chains")
 
 
+def reformatted_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The false deletes and inserts that arise when a number is padded or loses its leading zeros."""
+    return identity.reformattings(customer_series(spark, data_dir))
+
+
 def same_person_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the numbers of one person across moves, changes of name and all snapshots."""
     snapshots = read_input(spark, data_dir, "customer_snapshots")

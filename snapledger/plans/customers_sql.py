@@ -130,6 +130,14 @@ SELECT * EXCLUDE (reached_on) FROM chains
 QUALIFY row_number() OVER (PARTITION BY snapshot_date, old_number ORDER BY hops DESC) = 1
 """
 
+REFORMATTED_NUMBERS = f"""
+WITH {PAIRS}
+SELECT snapshot_date, min(number) FILTER (cdc = 'D') AS old_number,
+       min(number) FILTER (cdc = 'I') AS new_number
+FROM pairs GROUP BY snapshot_date, ltrim(trim(number, ' '), '0')
+HAVING count(*) FILTER (cdc = 'D') = 1 AND count(*) FILTER (cdc = 'I') = 1
+"""
+
 _FOLDED = "nullif(lower(replace(trim({0}, ' '), chr(304), 'i' || chr(775))), '') AS {0}"
 
 SAME_PERSON_GROUPS = f"""

@@ -31,9 +31,8 @@ def match_renumbered_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each vanished number with the new number of the same person, despite typos and moves."""
     series = customer_series(spark, data_dir)
     workspace = Workspace(spark, "match_renumbered_customers")
-    model = linkage.LinkageModel.fit(series, MATCH_FIELDS)
-    moved = workspace.write(linkage.movers(series, MATCH_FIELDS), "movers")
-    matches = linkage.match_movers(moved, model)
+    found = workspace.write(linkage.evidence(series, MATCH_FIELDS), "evidence")
+    matches = linkage.match_movers(found, linkage.LinkageModel.fit(found, MATCH_FIELDS))
     return matches.selectExpr(series.dated(), "old_number", "new_number", "score")
 
 

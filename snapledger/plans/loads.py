@@ -48,7 +48,7 @@ def monthly_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     files = workspace.path("files")
     lines = read_input(spark, data_dir, "customer_lines")
     delimited.lay_out_snapshot_lines(lines, files, "|".join(CUSTOMER.columns))
-    loading.load_files(table, files, workspace.path("key_problems"), Comparison.PLAIN, line_end="\n")
+    loading.load_files(table, files, Comparison.PLAIN, line_end="\n")
 
     first_tag = min(table.history.tags, default=None)
     side_by_side(
@@ -157,7 +157,7 @@ def validated_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     validator = customer_validator(spark, data_dir)
     checks = [c for c in validator.field_checks if c.validation in ("nullable", "length")]
 
-    quarantine = workspace.write(gate.quarantined_rows(series, validator, checks), "quarantine")
+    quarantine = gate.quarantine_rows(series, validator, checks, workspace)
     verdicts = gate.date_verdicts(series, quarantine, validator.spec.failure_threshold)
     accepted = workspace.write(verdicts, "dates").where("NOT skipped")
     dates = [row.snapshot_date for row in collect_metadata(accepted, "dates")]
@@ -185,6 +185,14 @@ def soft_delete_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace(spark, "soft_delete_load").write(rows, "customers")
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load by plain comparison, and check per date and entity that the table holds what was delivered."""
+    series = customer_series(spark, data_dir)
+    table = empty_customer_table(spark, Workspace(spark, "load_reconciliation"))
+    loading.load_snapshots(table, series, Comparison.PLAIN)
+    return reports.reconciliation(table, series, "entity_id")
+
+
 def data_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the snapshots and list the table's files with rows, size, nulls and column bounds."""
     table = _loaded_table(spark, data_dir, Workspace(spark, "data_file_inventory"), Comparison.EXACT)

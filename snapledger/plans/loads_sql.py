@@ -108,3 +108,14 @@ SELECT {COLUMNS}, min(s.snapshot_date) OVER (PARTITION BY customer_number) AS fi
 FROM states s LEFT JOIN days d ON d.pos = s.pos + 1
 QUALIFY row_number() OVER (PARTITION BY customer_number ORDER BY s.pos DESC) = 1
 """
+
+LOAD_RECONCILIATION = f"""
+WITH RECURSIVE {STATES}, {loaded()},
+compared AS (
+    SELECT pos, {COLUMNS}, sum(delivered) AS delivered, sum(1 - delivered) AS stored
+    FROM (SELECT pos, {COLUMNS}, 1 AS delivered FROM states UNION ALL SELECT *, 0 FROM loaded)
+    GROUP BY ALL)
+SELECT snapshot_date, entity_id, sum(delivered)::BIGINT AS delivered_rows,
+       sum(stored)::BIGINT AS stored_rows, bool_and(delivered = stored) AS in_sync
+FROM compared JOIN days USING (pos) GROUP BY ALL
+"""

@@ -15,7 +15,8 @@ from snapledger.functions.compare import Comparison
 from snapledger.functions.sql import exprs
 from snapledger.layout import CUSTOMER, CUSTOMER_SCHEMA
 from snapledger.operators import records
-from snapledger.operators.merge import delete_keys, merge, reconcile, replace_keys
+from snapledger.operators.diff import change_log
+from snapledger.operators.merge import apply_change_log, delete_keys, merge, reconcile, replace_keys
 from snapledger.operators.skew import repeat_rows
 from snapledger.plans.common import customer_series, stored_customer_table
 from snapledger.sources.inputs import read_input
@@ -48,6 +49,21 @@ def delete_flagged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def merge_written_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the change log against the earliest snapshot, then merge that log as one commit.
+
+    This is the monthly load in two halves, for teams that review or ship the log in between.
+    Like that load it compares plainly; stored rows without a number are left alone.
+    """
+    workspace = Workspace(spark, "merge_written_change_log")
+    table = stored_customer_table(spark, data_dir, workspace)
+    state = workspace.write(customer_series(spark, data_dir).first().state_rows(), "snapshot")
+    changes = change_log(table.read(), state, CUSTOMER, Comparison.PLAIN).distinct()
+    written = workspace.write(changes, "change_log")
+    table.apply(apply_change_log(table.read(), written, CUSTOMER, unique_source=True).changes())
+    return table.read()
+
+
 def merge_sync_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synchronise one country with the earliest snapshot, deleting only inside that country.
 

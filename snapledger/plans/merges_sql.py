@@ -1,7 +1,7 @@
 """The results of the merge jobs in DuckDB's SQL."""
 
 from snapledger.layout import CUSTOMER
-from snapledger.plans.common_sql import CHANGES, COLUMNS, STATES, each, row_with, same
+from snapledger.plans.common_sql import CHANGES, COLUMNS, STATES, each, plainly_differs, row_with, same
 
 MERGE_UPSERT = f"""
 WITH {CHANGES}
@@ -15,6 +15,18 @@ DELETE_FLAGGED_CUSTOMERS = """
 FROM customer_master ANTI JOIN (FROM customer_deltas WHERE cdc = 'D') USING (customer_number)
 """
 
+MERGE_WRITTEN_CHANGE_LOG = f"""
+WITH {STATES}, state AS (SELECT {COLUMNS} FROM states WHERE pos = 0),
+updated AS (
+    SELECT DISTINCT customer_number FROM customer_master m JOIN state s USING (customer_number)
+    WHERE {plainly_differs("m", "s")})
+SELECT s.* FROM customer_master JOIN state s USING (customer_number) JOIN updated USING (customer_number)
+UNION ALL
+FROM customer_master SEMI JOIN state USING (customer_number) ANTI JOIN updated USING (customer_number)
+UNION ALL FROM customer_master WHERE customer_number IS NULL
+UNION ALL FROM state ANTI JOIN customer_master USING (customer_number)
+"""
+
 MERGE_SYNC_SCOPED = f"""
 WITH {STATES}, source AS (FROM states WHERE pos = 0 AND country_code = 'DE')
 SELECT {each("CASE WHEN s.pos IS NULL THEN m.{0} ELSE s.{0} END AS {0}")},

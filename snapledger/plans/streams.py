@@ -14,7 +14,7 @@ from snapledger.operators.history import History
 from snapledger.quality.portfolio import COMPANY, INDICATOR, MODIFIED, PORTFOLIO, SECOND_NUMBER
 from snapledger.quality.spec import FieldSpec
 from snapledger.quality.validation import Check, Validator
-from snapledger.sources.inputs import input_path, read_input
+from snapledger.sources.inputs import read_input
 from snapledger.sources.workspace import Workspace
 from snapledger.streaming import changes, feeds
 
@@ -32,8 +32,7 @@ def stream_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert late and repeated change records into the stored table, keeping delete markers."""
     root = Workspace(spark, "stream_apply_changes").root
-    master = input_path(data_dir, "customer_master")
-    job = changes.Upserter(spark, root, CUSTOMER_SCHEMA, CUSTOMER, master)
+    job = changes.Upserter(spark, root, read_input(spark, data_dir, "customer_master"), CUSTOMER)
     job.replay(read_input(spark, data_dir, "customer_deltas"), "sent_at")
     return job.read()
 

@@ -32,9 +32,8 @@ logger = logging.getLogger(__name__)
 
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions in commit order, with their tags and the first and the latest marked."""
-    commits = read_input(spark, data_dir, "table_commits")
-    tags = read_input(spark, data_dir, "table_tags")
-    return list_versions(commits, tags, Workspace(spark, "version_history"))
+    history = History.read(read_input(spark, data_dir, "table_commits"))
+    return list_versions(history, read_input(spark, data_dir, "table_tags"))
 
 
 def version_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +70,11 @@ def point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.look_up(_customer_log(spark, data_dir), requests)
 
 
+def current_row_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each row of the current table, the load that put it there, looking past mere rewrites."""
+    return audit.origins(_customer_log(spark, data_dir))
+
+
 def change_feed_first_rows(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFrame:
     """The first page of the raw change feed, by last name and version."""
     order = ["last_name", "_change_ordinal", "_change_type", *CUSTOMER.columns]

@@ -102,6 +102,15 @@ SELECT request_id, snapshot_id, a.customer_number IS NOT NULL AS found, {row_wit
 FROM requests LEFT JOIN answers a USING (request_id) LEFT JOIN commits ON ordinal = asked
 """
 
+CURRENT_ROW_ORIGINS = f"""
+WITH {_LOG},
+balances AS (SELECT *, sum(n) OVER (PARTITION BY {COLUMNS} ORDER BY ordinal) AS held FROM net)
+SELECT {COLUMNS}, copies, snapshot_id, ordinal, made_current_at AS held_since
+FROM (SELECT {COLUMNS}, sum(n)::BIGINT AS copies, max(ordinal) FILTER (held > 0 AND held <= n) AS ordinal
+      FROM balances GROUP BY {COLUMNS} HAVING sum(n) > 0)
+JOIN commits USING (ordinal)
+"""
+
 CHANGE_FEED_FIRST_ROWS = f"""
 WITH {_LOG}
 SELECT row_number() OVER (

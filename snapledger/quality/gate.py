@@ -11,27 +11,28 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.sql import array_of, exprs, quoted
 from snapledger.layout import Layout
+from snapledger.operators.diff import repeated_keys
 from snapledger.operators.series import SnapshotSeries
 from snapledger.operators.skew import join_lookup
 from snapledger.quality.validation import Check, Validator
+from snapledger.sources.workspace import Workspace
 
 
-def quarantined_rows(series: SnapshotSeries, validator: Validator, checks: Sequence[Check]) -> DataFrame:
-    """The raw rows that a load will not use, with ``reason``: no_key, superseded or bad_row."""
-    cell = ["snapshot_date", *series.layout.keys]
-    repeated = (
-        series.rows.groupBy(*map(quoted, cell))
-        .agg(*exprs("count(*) AS _rows", f"max({series.sequence}) AS _last"))
-        .where("_rows > 1")
-    )
-    reason = f"""CASE WHEN NOT {series.layout.has_key} THEN array('no_key')
-                      WHEN {series.sequence} < _last THEN array('superseded')
+def quarantine_rows(
+    series: SnapshotSeries, validator: Validator, checks: Sequence[Check], workspace: Workspace
+) -> DataFrame:
+    """Write the raw rows that a load will not use, with ``reason``: no_key, superseded or bad_row."""
+    layout, sequence = series.layout, series.sequence
+    repeated = workspace.write(repeated_keys(series.rows, layout, sequence), "repeated_keys")
+    reason = f"""CASE WHEN NOT {layout.has_key} THEN array('no_key')
+                      WHEN {sequence} < last_{sequence} THEN array('superseded')
                       WHEN {validator.fails_any(checks)} THEN array('bad_row') END"""
-    return (
-        join_lookup(series.rows, repeated, cell)
-        .selectExpr("* EXCEPT (_rows, _last)", f"explode({reason}) AS reason")
+    unused = (
+        join_lookup(series.rows, repeated, ["snapshot_date", *layout.keys])
+        .selectExpr(*map(quoted, series.rows.columns), f"explode({reason}) AS reason")
         .selectExpr("*", f"{validator.violation_array(checks)} AS violations")
     )
+    return workspace.write(unused, "quarantine")
 
 
 def date_verdicts(series: SnapshotSeries, quarantine: DataFrame, limit: float) -> DataFrame:

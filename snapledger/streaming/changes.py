@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapledger.functions.sql import exprs, quoted
+from snapledger.functions.sql import exprs, literal, quoted
 from snapledger.functions.times import slot_start
 from snapledger.layout import Layout
 from snapledger.operators import records
-from snapledger.operators.diff import row_difference
-from snapledger.operators.skew import join_lookup
+from snapledger.operators.diff import images_as_changes, row_difference
+from snapledger.operators.skew import join_lookup, will_broadcast, worth_narrowing
 from snapledger.sources.small import local_frame
-from snapledger.sources.workspace import Scratch, side_by_side
+from snapledger.sources.workspace import side_by_side
 from snapledger.streaming.inbox import StreamJob
 from snapledger.tables.partitioned import PartitionedTable
 from snapledger.tables.versioned import VersionedTable
@@ -24,11 +24,16 @@ from snapledger.tables.versioned import VersionedTable
 def land_once(landed: PartitionedTable, batch: DataFrame, batch_id: int) -> DataFrame:
     """Store and return the batch's records whose ``change_id`` has never been landed.
 
-    Of the earlier batches only the ids are read.
+    Of the earlier batches only the ids are read, and only those in the range of this batch's.
+    As ids rise with time, Parquet's statistics skip most of a long history.
     """
     fresh = batch.distinct()
     if landed.parts:
-        fresh = fresh.join(landed.read().select("change_id"), "change_id", "left_anti")
+        seen = landed.read().select("change_id")
+        if not will_broadcast(seen):
+            low, high = batch.selectExpr("min(change_id)", "max(change_id)").first()
+            seen = seen.where(f"change_id BETWEEN {literal(low)} AND {literal(high)}")
+        fresh = fresh.join(seen, "change_id", "left_anti")
     return landed.add(f"batch {batch_id}", fresh.selectExpr(*map(quoted, batch.columns)))
 
 
@@ -124,7 +129,8 @@ class EditBursts(ChangeJob):
         touched = arrived.groupBy(*map(quoted, self.layout.keys)).agg(F.expr(reach))
         stored = self.table.read_matching(touched, self.layout.keys, "last_changed_at >= _since")
         united = records.unite_bursts(stored.unionByName(arrived), self.layout, self.gap_minutes)
-        commit_batch(self.table, row_difference(stored, united, spread=False), batch_id)
+        changes = row_difference(stored, united, self.table.layout, spread=False)
+        commit_batch(self.table, changes, batch_id)
 
 
 class IntervalHistory(ChangeJob):
@@ -158,53 +164,56 @@ class IntervalHistory(ChangeJob):
             .selectExpr(*columns, "changed_at", "cdc")
         )
         intervals = records.change_intervals(spanning.unionByName(later), self.layout)
-        changes = row_difference(stored.drop("_since"), intervals, spread=False)
+        changes = row_difference(stored.drop("_since"), intervals, self.table.layout, spread=False)
         commit_batch(self.table, changes, batch_id)
 
 
 class Upserter(StreamJob):
-    """Merges changes into a table that starts as the Parquet files ``initial``; the last one wins.
+    """Merges changes into a table that starts as the rows ``initial``; the last change wins.
 
-    Each row remembers the change that made it, and a delete leaves a marker, so that an older
-    change arriving later can neither overwrite nor revive it.
+    The initial rows may be far too many to scan for every batch. So batches are merged into
+    ``changed``, a table with one row per key that ever changed, which takes precedence on read.
+    Each row there remembers the change that made it, and a delete leaves a marker, so that an
+    older change arriving later can neither overwrite nor revive it.
     """
 
     _STAMP = "changed_at TIMESTAMP_NTZ, change_id BIGINT, is_deleted BOOLEAN"
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, layout: Layout, initial: str | None
-    ):
+    def __init__(self, spark: SparkSession, root: str, initial: DataFrame, layout: Layout):
         super().__init__(spark, root)
+        self.initial = initial
         self.layout = layout
-        stamped = StructType([*schema, *StructType.fromDDL(self._STAMP)])
-        self.table = VersionedTable.create(
-            spark, f"{self.root}/table", stamped, layout.keys, adopt=initial
+        stamped = StructType([*StructType.fromDDL(self._STAMP), *initial.schema])
+        self.changed = VersionedTable.create(
+            spark, f"{self.root}/changed", stamped, layout.keys, unique_keys=True
         )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        keys = [quoted(key) for key in self.layout.keys]
-        stamp = "struct(changed_at, change_id)"
-        latest = records.last_changes(batch, self.layout).selectExpr(
-            *self.layout.unpack(records.image_after(self.layout)),
+        stamped = self.changed.layout
+        keys = [quoted(key) for key in stamped.keys]
+        offered = records.usable(batch, self.layout).selectExpr(
             *records.CHANGE_ORDER,
             "cdc = 'D' AS is_deleted",
+            *self.layout.unpack(records.image_after(self.layout)),
         )
-        # A key's stamp only ever rises, so the greatest one in the log is the stored one.
-        stamped = self.table.replay_log().feed.where("change_id IS NOT NULL")
-        stored = stamped.groupBy(*keys).agg(F.expr(f"max({stamp}) AS _stored"))
-        newer = latest.join(stored, list(self.layout.keys), "left").where(
-            f"_stored IS NULL OR {stamp} > _stored"
+        logged = self.changed.replay_log().feed.where("_change_type = 'INSERT'")
+        touched = offered.select(*keys).distinct()
+        if worth_narrowing(logged, touched):
+            logged = join_lookup(logged, touched, stamped.keys, "left_semi")
+        # Images start with their stamp, which only ever rises: a key's greatest one is its latest.
+        steps = (
+            logged.selectExpr(*stamped.pack("image"), "true AS stored")
+            .unionByName(offered.selectExpr(*stamped.pack("image"), "false AS stored"))
+            .groupBy(*keys)
+            .agg(*exprs("max(image) FILTER (WHERE stored) AS before", "max(image) AS after"))
         )
-        with Scratch(self.spark) as scratch:
-            winners = scratch.write(newer.drop("_stored"))
-            outdated = self.table.read_matching(winners.select(*keys), self.layout.keys)
-            changes = outdated.selectExpr("*", "'DELETE' AS _change_type").unionByName(
-                winners.selectExpr("*", "'INSERT' AS _change_type")
-            )
-            commit_batch(self.table, changes, batch_id)
+        commit_batch(self.changed, images_as_changes(steps, stamped), batch_id)
 
     def read(self) -> DataFrame:
         """The table's columns, ``change_id`` (null in untouched rows) and ``is_deleted``."""
-        return self.table.read().selectExpr(
-            *map(quoted, self.layout.columns), "change_id", "is_deleted <=> true AS is_deleted"
+        columns, keys = list(map(quoted, self.layout.columns)), self.layout.keys
+        touched = self.changed.replay_log().feed.select(*map(quoted, keys)).distinct()
+        untouched = join_lookup(self.initial, touched, keys, "left_anti").selectExpr(
+            *columns, "CAST(NULL AS BIGINT) AS change_id", "false AS is_deleted"
         )
+        return untouched.unionByName(self.changed.read().drop("changed_at"))

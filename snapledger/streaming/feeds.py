@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from snapledger.functions.sql import array_of, exprs, literal, quoted
+from snapledger.functions.times import tag_of
 from snapledger.operators.diff import net_as_changes
-from snapledger.operators.history import History, tag_name
+from snapledger.operators.history import History
 from snapledger.operators.rowlog import RowLog
 from snapledger.operators.series import SnapshotSeries
 from snapledger.quality.validation import Check, Validator
@@ -18,7 +19,7 @@ from snapledger.sources.small import local_frame
 from snapledger.sources.workspace import side_by_side
 from snapledger.streaming.changes import commit_batch
 from snapledger.streaming.inbox import StreamJob
-from snapledger.tables.loading import load_snapshots, loaded_dates
+from snapledger.tables.loading import date_loaded_at, load_snapshots
 from snapledger.tables.partitioned import PartitionedTable
 from snapledger.tables.versioned import VersionedTable
 
@@ -37,8 +38,7 @@ class SnapshotLoader(StreamJob):
     def read(self) -> DataFrame:
         """The current rows with ``changed_tag``, when they last changed, and ``change_count``."""
         layout = self.table.layout
-        tags = {ordinal: tag_name(day) for day, ordinal in loaded_dates(self.table).items()}
-        tag_array = array_of(map(tags.get, range(len(self.table.labels))), "STRING")
+        changed_on = date_loaded_at(self.table, "_last._change_ordinal")
         last = f"max(struct(_change_ordinal, _change_type, {layout.image} AS image)) AS _last"
         changes = "CAST(count_if(_change_type = 'INSERT' OR NOT _is_update) AS INT) AS change_count"
         return (
@@ -48,7 +48,7 @@ class SnapshotLoader(StreamJob):
             .where("_last._change_type = 'INSERT'")
             .selectExpr(
                 *layout.unpack("_last.image"),
-                f"get({tag_array}, _last._change_ordinal) AS changed_tag",
+                f"{tag_of(changed_on)} AS changed_tag",
                 "change_count",
             )
         )

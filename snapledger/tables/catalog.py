@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from snapledger.functions.sql import literal, quoted
-from snapledger.sources.files import Folder, unique_name
+from snapledger.sources.files import Folder, TemporaryFolder, unique_name
 from snapledger.tables.versioned import VersionedTable
 
 _OWN_NAMESPACE = "created by snapledger"
@@ -28,16 +28,18 @@ class CatalogEntry:
 
     def create(self, schema: StructType, root: str) -> None:
         """Create the namespace and the still empty table, each only if it is missing."""
-        home = Folder(self.spark, f"{root}/{unique_name('catalog')}")
-        home.make("empty")
+        # Dropping a namespace deletes its folder, so this one is left without any.
+        with TemporaryFolder(self.spark, root) as home:
+            self.spark.sql(
+                f"""CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)}
+                    COMMENT '{_OWN_NAMESPACE}' LOCATION {literal(home.address)}"""
+            )
+        empty = Folder(self.spark, f"{root}/{unique_name('empty')}")
+        empty.make()
         columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema)
-        self.spark.sql(
-            f"""CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)}
-                COMMENT '{_OWN_NAMESPACE}' LOCATION {literal(home.address + "/namespace")}"""
-        )
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} ({columns})
-                USING parquet LOCATION {literal(home.address + "/empty")}"""
+                USING parquet LOCATION {literal(empty.address)}"""
         )
 
     def drop(self) -> None:

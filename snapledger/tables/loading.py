@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -13,11 +14,12 @@ from snapledger.functions.sql import array_of, exprs, quoted
 from snapledger.layout import Layout
 from snapledger.operators.diff import images_as_changes, row_difference
 from snapledger.operators.history import tag_name
-from snapledger.operators.replay import replay, timelines
+from snapledger.operators.replay import replay, replay_onto_rows
 from snapledger.operators.series import Calendar, SnapshotSeries
 from snapledger.operators.skew import HotKeys
 from snapledger.sources.delimited import file_dates, read_delimited
 from snapledger.sources.workspace import Scratch, side_by_side
+from snapledger.tables.partitioned import PartitionedTable
 from snapledger.tables.versioned import StagedVersion, VersionedTable
 
 _LABEL = "snapshot "
@@ -32,6 +34,12 @@ def loaded_dates(table: VersionedTable) -> dict[date, int]:
     }
 
 
+def date_loaded_at(table: VersionedTable, ordinal: str) -> str:
+    """An expression for the date that a version loaded; null if it was no load."""
+    days = {at: day for day, at in loaded_dates(table).items()}
+    return f"get({array_of(map(days.get, range(len(table.labels))), 'DATE')}, {ordinal})"
+
+
 def pending_dates(table: VersionedTable, dates: Sequence[date]) -> list[date]:
     """The dates still to load. One older than the table would turn it back, and is refused."""
     loaded = loaded_dates(table)
@@ -62,55 +70,62 @@ def load_snapshots(
 
 
 def load_files(
-    table: VersionedTable,
-    folder: str,
-    problems_path: str,
-    comparison: Comparison = Comparison.EXACT,
-    **read_options: object,
+    table: VersionedTable, folder: str, comparison: Comparison = Comparison.EXACT, **read_options: object
 ) -> list[date]:
     """Load the dated delimited files in ``folder`` that the table lacks, and return their dates.
 
     Equal rows count once. Rows without a key are not loaded, and a key with differing rows on
-    one date stays as it was; both are reported at ``problems_path``. The text is parsed once.
+    one date stays as it was; both are kept in :func:`key_problem_log`. The text is parsed once,
+    and files of dates that are loaded already are not opened.
     """
     rows = read_delimited(table.spark, folder, table.schema, **read_options)
     dates = pending_dates(table, file_dates(rows))
-    pending = rows.where(f"array_contains({array_of(dates, 'DATE')}, file_date)")
-    with Scratch(table.spark) as scratch:
-        screened = scratch.write(
-            screen_keys(pending.withColumnRenamed("file_date", "snapshot_date"), table.layout)
-        )
-        series = SnapshotSeries(
-            screened,
-            table.layout,
-            Calendar(tuple(dates)),
-            HotKeys(table.layout.keys),
-            sequence="row_count",
-            withheld="problem IS NOT NULL",
-        )
-        side_by_side(
-            table.spark,
-            partial(screened.where("problem IS NOT NULL").write.parquet, problems_path),
-            partial(load_snapshots, table, series, comparison),
-        )
+    if dates:
+        pending = rows.where(f"array_contains({array_of(dates, 'DATE')}, file_date)")
+        dated = pending.withColumnRenamed("file_date", "snapshot_date")
+        with Scratch(table.spark) as scratch:
+            screened = scratch.write(screen_keys(dated, table.layout))
+            series = SnapshotSeries(
+                screened,
+                table.layout,
+                Calendar(tuple(dates)),
+                HotKeys(table.layout.keys),
+                sequence="row_count",
+                withheld="problem IS NOT NULL",
+            )
+            problems = screened.where(series.withheld)
+            staged, _ = side_by_side(
+                table.spark,
+                partial(stage_snapshots, table, series, comparison),
+                partial(key_problem_log(table).replace_dates, problems, "snapshot_date", dates),
+            )
+        commit_snapshots(table, staged)
+    tag_loaded_dates(table)
     return dates
 
 
+def key_problem_log(table: VersionedTable) -> PartitionedTable:
+    """The rows that :func:`load_files` could not use, with one part per date."""
+    return PartitionedTable(table.spark, f"{table.root}/key_problems")
+
+
 def stage_snapshots(
     table: VersionedTable, series: SnapshotSeries, comparison: Comparison
 ) -> list[tuple[date, StagedVersion]]:
     """Compute and write the changes of all dates at once. Readers see none of it yet."""
     if not series.calendar:
         return []
-    with Scratch(table.spark) as scratch:
-        stored = table.read() if table.history.commits else None
-        events = timelines(series)
-        if stored is not None and not table.unique_keys:
-            events = scratch.write(events)
-        steps = replay(events, series.layout, comparison, stored, unique_keys=table.unique_keys)
+
+    def stage(steps: DataFrame) -> list[tuple[date, StagedVersion]]:
         changes = images_as_changes(steps, series.layout, "position")
-        staged = table.stage(changes, len(series.calendar), "position")
-    return list(zip(series.calendar.dates, staged))
+        return list(zip(series.calendar.dates, table.stage(changes, len(series.calendar), "position")))
+
+    if not table.history.commits:
+        return stage(replay(series, comparison))
+    if table.unique_keys:
+        return stage(replay(replace(series, opening=table.replay_log().as_upserts()), comparison))
+    with Scratch(table.spark) as scratch:
+        return stage(replay_onto_rows(series, comparison, table.read(), scratch))
 
 
 def commit_snapshots(table: VersionedTable, staged: Sequence[tuple[date, StagedVersion]]) -> None:
@@ -136,7 +151,7 @@ def synchronise(table: VersionedTable, state: DataFrame, day: date) -> None:
     Unlike a load, this also removes surplus copies of a key. A repeat changes nothing.
     """
     if pending_dates(table, [day]):
-        changes = row_difference(table.read(), state, spread=bool(table.replay_log().hot))
+        changes = row_difference(table.read(), state, table.layout, spread=bool(table.replay_log().hot))
         table.apply(changes, label=f"{_LABEL}{day}")
     tag_loaded_dates(table)
 
@@ -147,14 +162,12 @@ def change_reports(table: VersionedTable, since: int = 0) -> DataFrame:
     It is read off the committed rows, so it needs no second comparison and cannot disagree
     with the table. A delete carries only its key.
     """
-    days = {ordinal: day for day, ordinal in loaded_dates(table).items()}
-    dates = array_of(map(days.get, range(len(table.labels))), "DATE")
     layout = table.layout
     return (
         table.changes(since)
         .where("_change_type = 'INSERT' OR NOT _is_update")
         .selectExpr(
-            f"get({dates}, _change_ordinal) AS snapshot_date",
+            f"{date_loaded_at(table, '_change_ordinal')} AS snapshot_date",
             *layout.unpack(f"IF(_change_type = 'INSERT', {layout.image}, NULL)"),
             "CASE WHEN _is_update THEN 'U' WHEN _change_type = 'INSERT' THEN 'I' ELSE 'D' END AS cdc",
         )

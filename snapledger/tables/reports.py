@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from snapledger.functions.hashing import FINGERPRINT, hash_halves
 from snapledger.functions.sql import exprs, quoted
-from snapledger.operators.profiling import file_inventory
-from snapledger.operators.rowlog import FEED_COLUMNS
+from snapledger.operators.profiling import file_inventory, fingerprints
+from snapledger.operators.rowlog import FEED_COLUMNS, SIGN
+from snapledger.operators.series import SnapshotSeries
+from snapledger.tables.loading import date_loaded_at
 from snapledger.tables.versioned import VersionedTable
 
 
@@ -43,3 +46,36 @@ def storage_log(table: VersionedTable) -> DataFrame:
             "coalesce(_bytes, 0) AS added_bytes",
         )
     )
+
+
+def reconciliation(table: VersionedTable, series: SnapshotSeries, group: str) -> DataFrame:
+    """Per loaded date and group: ``delivered_rows``, ``stored_rows`` and whether they are ``in_sync``.
+
+    No version is rebuilt. An INSERT and a DELETE of one row cancel in a fingerprint, so each
+    version's follows from those of the commits so far. The table must have unique keys.
+    """
+    if not table.unique_keys:
+        raise ValueError("fingerprints cannot tell how many copies of a row a table holds")
+    name = quoted(group)
+    stored = (
+        table.changes()
+        .selectExpr(name, "_change_ordinal", f"{SIGN} AS _sign", *hash_halves(table.layout.columns))
+        .groupBy(name, "_change_ordinal")
+        .agg(*exprs("sum(_sign) AS _net", "bit_xor(_high) AS _high", "bit_xor(_low) AS _low"))
+        .selectExpr("*", f"explode(sequence(_change_ordinal, {table.history.latest})) AS _version")
+        .groupBy(*exprs(f"{date_loaded_at(table, '_version')} AS snapshot_date", name))
+        .agg(*exprs("sum(_net) AS stored_rows", f"{FINGERPRINT} AS _stored"))
+        .where("stored_rows > 0 AND snapshot_date IS NOT NULL")
+    )
+    return (
+        fingerprints(series, group)
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy("snapshot_date", name)
+        .agg(
+            *exprs(
+                "coalesce(sum(key_count), 0) AS delivered_rows",
+                "coalesce(sum(stored_rows), 0) AS stored_rows",
+                "max(fingerprint) <=> max(_stored) AS in_sync",
+            )
+        )
+    )

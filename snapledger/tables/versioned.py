@@ -15,7 +15,7 @@ from snapledger.layout import Layout
 from snapledger.operators.diff import net_as_changes
 from snapledger.operators.history import Commit, History, Version, tag_name
 from snapledger.operators.rowlog import FEED_COLUMNS, RowLog
-from snapledger.operators.skew import join_lookup
+from snapledger.operators.skew import join_lookup, worth_narrowing
 from snapledger.sources.files import Folder, unique_name
 from snapledger.sources.workspace import read_folders
 from snapledger.tables.journal import Journal
@@ -96,12 +96,27 @@ class VersionedTable:
         return self._read(self._folders)
 
     def read(self, version: Version = None) -> DataFrame:
-        """The rows at a tag, snapshot id or moment; by default the current ones."""
+        """The rows at a tag, snapshot id or moment; by default the current ones.
+
+        If only few keys have changed since the last base, all others are read straight from it.
+        """
         base, later = self._folders_until(self.history.resolve(version))
+        start, since = self._log_of([base]), self._log_of(later)
+
+        def held(entries: DataFrame) -> DataFrame:
+            return entries.where("_change_type = 'INSERT'").selectExpr(*start.columns)
+
         if not later:
-            rows = self._log_of([base]).feed.where("_change_type = 'INSERT'")
-            return rows.selectExpr(*map(quoted, self.layout.columns))
-        return self._log_of([base, *later]).read(version)
+            return held(start.feed)
+        touched = since.feed.select(*map(quoted, self.layout.keys)).distinct()
+        if not worth_narrowing(start.feed, touched):
+            return self._log_of([base, *later]).read(version)
+        affected, untouched = (
+            join_lookup(start.feed, touched, self.layout.keys, how, null_safe=True)
+            for how in ("left_semi", "left_anti")
+        )
+        replayed = replace(since, feed=affected.unionByName(since.feed)).read(version)
+        return held(untouched).unionByName(replayed)
 
     def read_matching(
         self, wanted: DataFrame, keys: Sequence[str], where: str = "true", carried: Sequence[str] = ()
@@ -159,7 +174,10 @@ class VersionedTable:
         """
         if staged.ordinal != len(self.history.commits):
             raise ValueError("the table has moved on since this version was staged")
-        self._record({"commits": [self._commit_record(staged, operation, label)]})
+        entry = {"commits": [self._commit_record(staged, operation, label)]}
+        if self.unique_keys and staged.ordinal == 0 and staged.folder:
+            entry["base"] = [0, staged.folder]
+        self._record(entry)
         return staged.snapshot_id
 
     def apply(self, changes: DataFrame, operation: str = "overwrite", label: str | None = None) -> int:
