@@ -173,18 +173,16 @@ def match_movers(found: DataFrame, model: LinkageModel, min_agreeing: int = 3) -
     moved, fields = _movers(found), list(model.weights)
     agreeing = count_of(f"old.person.{name} = new.person.{name}" for name in map(quoted, fields))
     arrivals = moved.where("is_new").groupBy("position").agg(F.expr("count(*) AS arrivals"))
-    scored = (
-        join_lookup(_candidate_pairs(moved, fields, min_agreeing), arrivals, ["position"])
-        .selectExpr(
-            "position",
-            "old.number AS old_number",
-            "new.number AS new_number",
-            f"{agreeing} AS agreeing",
-            f"1 / (1 + arrivals * exp(-({model.log_odds('old.person', 'new.person')}))) AS score",
-        )
-        .where(f"agreeing >= {len(fields) - 1} OR score >= 0.5")
+    candidates = join_lookup(_candidate_pairs(moved, fields, min_agreeing), arrivals, ["position"])
+    scored = candidates.selectExpr(
+        "position",
+        "old.number AS old_number",
+        "new.number AS new_number",
+        f"{agreeing} AS agreeing",
+        f"1 / (1 + arrivals * exp(-({model.log_odds('old.person', 'new.person')}))) AS score",
     )
-    proposed = last_per_group(scored, ["position", "old_number"], ["agreeing", "score", "new_number"])
+    best = last_per_group(scored, ["position", "old_number"], ["agreeing", "score", "new_number"])
+    proposed = best.where(f"agreeing >= {len(fields) - 1} OR score >= 0.5")
     matched = last_per_group(proposed, ["position", "new_number"], ["agreeing", "score", "old_number"])
     vanished = moved.where("NOT is_new").selectExpr("position", "number AS old_number")
     return vanished.join(matched.drop("agreeing"), ["position", "old_number"], "left")

@@ -20,7 +20,7 @@ class MergeResult:
     """What a merge does to each stored row, and the rows that it inserts."""
 
     outcome: DataFrame
-    """The keys, the images ``before`` and ``after``, and ``action``."""
+    """The keys, the whole rows ``before`` and ``after`` as structs, and ``action``."""
     layout: Layout
 
     def rows(self) -> DataFrame:
@@ -66,18 +66,17 @@ def merge(
     stored = target.selectExpr(*keys, f"{struct_of(layout.columns)} AS target")
     offered = source.selectExpr(*keys, "struct(*) AS source")
 
-    def image(side: str, overrides: Mapping[str, str] | None = None) -> str:
-        values = {name: f"{side}.{quoted(name)}" for name in layout.attributes} | {**(overrides or {})}
-        return f"named_struct({', '.join(f'{literal(n)}, {v}' for n, v in values.items())})"
+    def source_row(overrides: Mapping[str, str]) -> str:
+        values = (f"{overrides.get(n, f'source.{quoted(n)}')} AS {quoted(n)}" for n in layout.columns)
+        return f"struct({', '.join(values)})"
 
     action = f"""CASE WHEN source IS NULL THEN IF({delete_unmatched}, 'deleted', 'kept')
                       WHEN {delete} THEN 'deleted' WHEN {update} THEN 'updated' ELSE 'kept' END"""
-    after = f"""CASE action WHEN 'kept' THEN {image("target")}
-                            WHEN 'updated' THEN {image("source", assignments)} END"""
+    after = f"CASE action WHEN 'kept' THEN target WHEN 'updated' THEN {source_row(assignments or {})} END"
     outcome = (
         _match(stored, offered, layout.keys, unique_source)
         .selectExpr("*", f"{action} AS action")
-        .selectExpr(*keys, f"{image('target')} AS before", f"{after} AS after", "action")
+        .selectExpr(*keys, "target AS before", f"{after} AS after", "action")
     )
     if insert != "false":
         inserted = join_lookup(
@@ -86,7 +85,7 @@ def merge(
             layout.keys,
             "left_anti",
             hot=HotKeys(layout.keys) if unique_source else None,
-        ).selectExpr(*keys, f"{image('source')} AS after", "'inserted' AS action")
+        ).selectExpr(*keys, f"{source_row({})} AS after", "'inserted' AS action")
         outcome = outcome.unionByName(inserted, allowMissingColumns=True)
     return MergeResult(outcome, layout)
 

@@ -116,7 +116,7 @@ def monthly_load_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_step_on_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored table exactly in line with the earliest snapshot; return that commit."""
-    table = stored_customer_table(spark, data_dir, Workspace(spark, "monthly_step"))
+    table = stored_customer_table(spark, data_dir, Workspace(spark, "monthly_step_on_stored_table"))
     first = customer_series(spark, data_dir).first()
     tag = None
     for day in first.calendar.dates:
@@ -135,7 +135,7 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     nothing to do.
     """
     series = customer_series(spark, data_dir)
-    table = empty_customer_table(spark, Workspace(spark, "load_restart"))
+    table = empty_customer_table(spark, Workspace(spark, "load_restart_after_stop"))
     staged = loading.stage_snapshots(table, series.only(series.calendar.dates[:3]), Comparison.EXACT)
     loading.commit_snapshots(table, staged[:-1])
     for _ in range(2):

@@ -171,8 +171,8 @@ def three_way_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     ).selectExpr("*", "outcome IN ('conflict', 'ambiguous') AS unresolved")
     sides = "IF(unresolved, struct(base, local, remote), NULL) AS sides"
     written = Workspace(spark, "three_way_merge").write(
-        reconciled.selectExpr(*CUSTOMER.unpack("merged"), "outcome", sides, "unresolved"),
+        reconciled.selectExpr(*CUSTOMER.keys, "merged", "outcome", sides, "unresolved"),
         "outcomes",
         ["unresolved"],
     )
-    return written.where("outcome <> 'ambiguous'").drop("sides", "unresolved")
+    return written.where("outcome <> 'ambiguous'").selectExpr(*CUSTOMER.unpack("merged"), "outcome")

@@ -15,14 +15,14 @@ from snapledger.sources.workspace import Workspace
 def snapshot_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, bounds, length and the commonest value of every column and date."""
     rows = read_input(spark, data_dir, "customer_snapshots")
-    return profiling.column_profile(widen(rows, "customer_number"), Calendar.of(rows), CUSTOMER.columns)
+    return profiling.column_profile(widen(rows, "record_id"), Calendar.of(rows), CUSTOMER.columns)
 
 
 def snapshot_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each column's values shift per entity between snapshots, to catch a broken extract."""
     rows = read_input(spark, data_dir, "customer_snapshots")
     columns = [name for name in CUSTOMER.attributes if name != "entity_id"]
-    return profiling.value_drift(widen(rows, "customer_number"), Calendar.of(rows), columns, "entity_id")
+    return profiling.value_drift(widen(rows, "record_id"), Calendar.of(rows), columns, "entity_id")
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small summary per date, and estimate from these how alike any two snapshots are."""
     summaries = sketches.snapshot_summaries(read_input(spark, data_dir, "customer_snapshots"), CUSTOMER)
-    return sketches.overlaps(Workspace(spark, "snapshot_overlap").write(summaries, "summaries"))
+    return sketches.overlaps(Workspace(spark, "approx_snapshot_overlap").write(summaries, "summaries"))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

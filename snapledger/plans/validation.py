@@ -125,7 +125,7 @@ def spec_masked_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the snapshots renamed, reduced and masked as the spec says; return the manifest."""
     validator = customer_validator(spark, data_dir)
     rows = read_input(spark, data_dir, "customer_snapshots")
-    parsed = validator.parse(widen(rows, "customer_number"))
+    parsed = validator.parse(widen(rows, "record_id"))
     masked = export.published(validator, parsed, settings.masking_secret(spark), "snapshot_date")
     written = Workspace(spark, "spec_masked_export").write(masked, "export")
     return export.manifest(written, validator.spec, Calendar.of(rows))

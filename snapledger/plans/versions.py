@@ -144,7 +144,7 @@ def log_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def erase_customers_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log without the customers who asked to be erased; verify it; return the receipt."""
-    workspace = Workspace(spark, "erase_customers")
+    workspace = Workspace(spark, "erase_customers_from_history")
     requests = read_input(spark, data_dir, "customer_requests").where("kind = 'erase'")
     raw = read_input(spark, data_dir, "customer_log")
     removed, kept = split_by_keys(raw, requests, CUSTOMER.keys)

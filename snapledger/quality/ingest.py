@@ -8,17 +8,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapledger.functions.sql import array_of, literal, quoted
+from snapledger.functions.sql import array_of, exprs, literal, quoted
 from snapledger.operators.skew import join_lookup
 from snapledger.quality.deliveries import key_fields, verdicts, with_key
 from snapledger.quality.export import published
-from snapledger.quality.spec import DEFAULT_SEVERITY, WARNING, FeedSpec
+from snapledger.quality.spec import DEFAULT_SEVERITY, FeedSpec
 from snapledger.quality.validation import Check, Validator
 from snapledger.sources.delimited import read_records
 from snapledger.sources.small import collect_metadata, local_frame
 from snapledger.sources.workspace import Workspace, side_by_side
 from snapledger.tables.partitioned import PartitionedTable
 
+_FIELD_COUNT = Check(None, "fieldCount", DEFAULT_SEVERITY, "_misshapen")
+_PRIMARY_KEY = Check(None, "primaryKey", DEFAULT_SEVERITY, "_duplicate")
+
 
 @dataclass(frozen=True)
 class Ingested:
@@ -49,15 +52,19 @@ def ingest(lines: DataFrame, spec: FeedSpec, root: str, secret: str) -> Ingested
     with too many rejected lines publishes nothing. Ingesting a delivery again replaces it.
     """
     spark = lines.sparkSession
-    validator = Validator(spark, replace(spec, empty_is_null=True), "delivery_date")
-    checked = Workspace(spark, "ingest").write(_check_lines(validator, lines), "checked")
+    validator = Validator(spark, replace(spec, empty_is_null=False), "delivery_date")
+    workspace = Workspace(spark, "ingest")
+    checked = workspace.write(_check_lines(validator, lines), "checked")
 
     judgement = verdicts(validator, checked)
-    judged = collect_metadata(judgement, "deliveries")
+    judged, marked = side_by_side(
+        spark,
+        partial(collect_metadata, judgement, "deliveries"),
+        partial(_mark_rejected, spec, checked, workspace),
+    )
     dates = [row.delivery_date for row in judged]
     refused = array_of((row.delivery_date for row in judged if row.verdict == "failed"), "DATE")
 
-    marked = _mark_duplicates(validator, checked)
     accepted = marked.where(f"NOT rejected AND NOT array_contains({refused}, delivery_date)")
     result = Ingested(
         accepted=accepted.selectExpr("delivery_date", *validator.renamed),
@@ -70,10 +77,9 @@ def ingest(lines: DataFrame, spec: FeedSpec, root: str, secret: str) -> Ingested
             if field.metrics
         },
     )
-    findings = marked.selectExpr("delivery_date", "line_text", "rejected", "inline(_violations)")
     outputs = [
         (result.target, published(validator, accepted, secret, "delivery_date")),
-        (result.quarantine, findings),
+        (result.quarantine, _findings(validator, marked)),
         (result.verdicts, local_frame(spark, judged, judgement.schema)),
     ]
     for field in spec.fields:
@@ -87,31 +93,36 @@ def ingest(lines: DataFrame, spec: FeedSpec, root: str, secret: str) -> Ingested
 
 
 def _check_lines(validator: Validator, lines: DataFrame) -> DataFrame:
-    """Split and parse each line, and add ``_violations``, ``_invalid`` and ``_key``."""
+    """Split and parse each line, and add ``_misshapen``, ``_warned``, ``_invalid`` and ``_key``."""
     spec = validator.spec
     width = len(spec.fields)
     cells = f"split(line_text, {literal(re.escape(spec.field_delimiter))}, {width + 1})"
     records = lines.selectExpr("delivery_date", "line_text", f"{cells} AS _cells").selectExpr(
-        "*", *(f"get(_cells, {index}) AS {quoted(f.name)}" for index, f in enumerate(spec.fields))
+        "* EXCEPT (_cells)",
+        f"size(_cells) <> {width} AS _misshapen",
+        *(f"nullif(get(_cells, {n}), '') AS {quoted(field.name)}" for n, field in enumerate(spec.fields)),
     )
-    # Once the fields have slipped, their own checks would only add noise.
-    misshapen = Check(None, "fieldCount", DEFAULT_SEVERITY, f"size(_cells) <> {width}")
-    violations = f"""IF({misshapen.fails}, {validator.violation_array([misshapen])},
-                        {validator.violation_array(validator.checks)})"""
-    checked = validator.parse(records).selectExpr("*", f"{violations} AS _violations")
-    invalid = f"size(array_remove(_violations.severity, '{WARNING}')) > 0"
-    return with_key(validator, checked.drop("_cells"), invalid)
-
-
-def _mark_duplicates(validator: Validator, checked: DataFrame) -> DataFrame:
-    """Add ``rejected``, and a violation to every line whose key is repeated in its delivery."""
-    if not key_fields(validator.spec):
-        return checked.selectExpr("*", "_invalid AS rejected")
+    warned = validator.fails_any(check for check in validator.checks if not check.rejects)
+    parsed = validator.parse(records).selectExpr("*", f"{warned} AS _warned")
+    return with_key(validator, parsed, f"_misshapen OR {validator.rejected}")
+
+
+def _mark_rejected(spec: FeedSpec, checked: DataFrame, workspace: Workspace) -> DataFrame:
+    """Add ``_duplicate``, for a line whose key is repeated in its delivery, and ``rejected``."""
+    if not key_fields(spec):
+        return checked.selectExpr("*", "false AS _duplicate", "_invalid AS rejected")
     key = ["delivery_date", "_key"]
-    repeated = checked.where("_key IS NOT NULL").groupBy(*key).count().where("count > 1")
-    duplicate = Check(None, "primaryKey", DEFAULT_SEVERITY, "_records IS NOT NULL")
-    return join_lookup(checked, repeated.withColumnRenamed("count", "_records"), key).selectExpr(
-        "* EXCEPT (_violations)",
-        f"concat(_violations, {validator.violation_array([duplicate])}) AS _violations",
-        f"_invalid OR {duplicate.fails} AS rejected",
+    counts = checked.where("_key IS NOT NULL").groupBy(*key).agg(*exprs("count(*) AS _records"))
+    repeated = workspace.write(counts.where("_records > 1"), "repeated_keys")
+    return join_lookup(checked, repeated, key).selectExpr(
+        "*", "_records IS NOT NULL AS _duplicate", "_invalid OR _records IS NOT NULL AS rejected"
     )
+
+
+def _findings(validator: Validator, marked: DataFrame) -> DataFrame:
+    """One row per line and failed check. Only the few lines with a fault are looked at again."""
+    # Once the fields have slipped, their own checks would only add noise.
+    violations = f"""IF(_misshapen, {validator.violation_array([_FIELD_COUNT])},
+                        {validator.violation_array([*validator.checks, _PRIMARY_KEY])})"""
+    faulty = marked.where("rejected OR _warned")
+    return faulty.selectExpr("delivery_date", "line_text", "rejected", f"inline({violations})")

@@ -18,6 +18,7 @@ WARNING = "WARNING"
 DEFAULT_SEVERITY = "FATAL"
 
 _TYPES = ("string", "number", "date")
+_METRICS = ("count", "mean", "stddev", "min", "max")
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,8 @@ class FieldSpec:
     def __post_init__(self) -> None:
         if self.type not in _TYPES:
             raise ValueError(f"the type of {self.name} must be one of {_TYPES}, not {self.type!r}")
+        if any(metric.lower() not in _METRICS for metric in self.metrics):
+            raise ValueError(f"the metrics of {self.name} must be among {_METRICS}, not {self.metrics}")
 
     @property
     def export_name(self) -> str:

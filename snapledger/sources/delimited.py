@@ -20,13 +20,13 @@ from snapledger.functions.times import tag_of
 from snapledger.layout import Layout
 from snapledger.sources.files import Folder
 
-LINES_PER_FILE = 500_000
+LINES_PER_FILE = 100_000
 
 _LAST_DATE_IN_PATH = ".*([0-9]{4}[_-][0-9]{2}[_-][0-9]{2})"
 _FILE_DATE = f"""CAST(replace(regexp_extract(_metadata.file_path, {literal(_LAST_DATE_IN_PATH)}),
                               '_', '-') AS DATE)"""
 # Spark's way of switching quoting off makes NUL the quote. A Unicode noncharacter is safer.
-_NO_QUOTE = "￿"
+_NO_QUOTE = "\uffff"
 _LOSSLESS = {
     "header": True,
     "lineSep": "\n",

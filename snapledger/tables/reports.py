@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame
 
 from snapledger.functions.hashing import FINGERPRINT, hash_halves
 from snapledger.functions.sql import exprs, quoted
+from snapledger.operators.history import list_versions
 from snapledger.operators.profiling import file_inventory, fingerprints
 from snapledger.operators.rowlog import FEED_COLUMNS, SIGN
 from snapledger.operators.series import SnapshotSeries
+from snapledger.sources.small import local_frame
 from snapledger.tables.loading import date_loaded_at
 from snapledger.tables.versioned import VersionedTable
 
 
+def versions(table: VersionedTable) -> DataFrame:
+    """The commits in order, with their tags and the first and the latest marked."""
+    tags = local_frame(table.spark, list(table.history.tags.items()), "tag_name STRING, snapshot_id BIGINT")
+    return list_versions(table.history, tags)
+
+
 def change_feed(table: VersionedTable, order_by: str) -> DataFrame:
     """Every row ever deleted or inserted, sorted by a column and then by version."""
     order = [quoted(order_by), "_change_ordinal", *map(quoted, table.layout.keys), "_change_type"]

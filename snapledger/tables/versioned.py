@@ -59,6 +59,10 @@ class VersionedTable:
         for entry in entries:
             self._apply(entry)
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        return bool(Journal(spark, root).entries)
+
     @classmethod
     def create(
         cls,
@@ -75,12 +79,13 @@ class VersionedTable:
         ``adopt`` names existing Parquet files that become the first version where they lie,
         without being copied. They must not change afterwards.
         """
+        keys = Layout(tuple(schema.names), tuple(keys)).keys
         journal = Journal(spark, root)
         if not journal.entries:
             journal.append({"schema": schema.jsonValue(), "keys": keys, "unique_keys": unique_keys})
         table = cls(spark, root)
-        if table.schema.simpleString() != schema.simpleString():
-            raise ValueError(f"the table at {root} has other columns: {table.schema.simpleString()}")
+        if (table.schema.simpleString(), table.layout.keys) != (schema.simpleString(), keys):
+            raise ValueError(f"the table at {root} has other columns or another key")
         if adopt and not table.history.commits:
             files = Folder(spark, adopt).address
             first = table._commit_record(StagedVersion(0, 1, files), "append", None)

@@ -17,6 +17,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Tests run thousands of tiny stages, for which the optimising compiler never pays off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -55,6 +57,13 @@ def at_scale(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(params=["small", "huge"])
+def either_scale(request) -> None:
+    """Run a test twice: with the plans for small tables and with those for huge ones."""
+    if request.param == "huge":
+        request.getfixturevalue("at_scale")
+
+
 @pytest.fixture
 def output_dir(spark, tmp_path):
     """The folder under which the jobs of one test write."""

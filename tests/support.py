@@ -1,15 +1,23 @@
-"""Comparing Spark's results with DuckDB's and with plain Python."""
+"""A small example table, and comparing Spark's results with DuckDB's and with plain Python."""
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
+
+from snapledger import Layout, SnapshotSeries, VersionedTable
+from snapledger.sources.small import local_frame
+
+PEOPLE = Layout(("id", "name", "city"), ("id",))
+PEOPLE_SCHEMA = StructType([StructField(name, StringType()) for name in PEOPLE.columns])
 
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -22,6 +30,25 @@ _DUCKDB_TYPES = {
 }
 
 
+def people(spark: SparkSession, rows: Sequence[tuple], *extra: str) -> DataFrame:
+    """Rows of the example table, with the ``extra`` column declarations after its own."""
+    return local_frame(spark, rows, ", ".join(["id STRING, name STRING, city STRING", *extra]))
+
+
+def people_table(spark: SparkSession, root: Path, **options: object) -> VersionedTable:
+    return VersionedTable.create(spark, str(root), PEOPLE_SCHEMA, PEOPLE.keys, **options)
+
+
+def people_series(spark: SparkSession, snapshots: Mapping[date, Sequence[tuple]]) -> SnapshotSeries:
+    dated = [(*row, day) for day, rows in snapshots.items() for row in rows]
+    numbered = [(*row, number) for number, row in enumerate(dated)]
+    return SnapshotSeries.of(people(spark, numbered, "snapshot_date DATE", "record_id BIGINT"), PEOPLE)
+
+
+def month(number: int) -> date:
+    return date(2024, number, 1)
+
+
 @contextmanager
 def configured(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -16,14 +16,14 @@ def _statement(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-STATED = [name for name in JOBS if _statement(name)]
+STATEMENTS = {name: statement for name in JOBS if (statement := _statement(name))}
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, _statement(name))
+    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_on_awkward_tables_with_the_plans_for_huge_ones(spark, awkward_dir, at_scale, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, _statement(name))
+    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
