@@ -16,8 +16,8 @@ def row_hash(values: Iterable[str], seed: int = 0) -> str:
     ``xxhash64`` skips nulls, so on its own it cannot tell a value from the same value slipped
     into an empty neighbour. Hashing each column's null flag as well pins values to columns.
     """
-    parts = ", ".join(f"{value} IS NULL, {value}" for value in values)
-    return f"xxhash64({seed}, {parts})"
+    parts = "".join(f", {value} IS NULL, {value}" for value in values)
+    return f"xxhash64({seed}{parts})"
 
 
 def hash_halves(columns: Sequence[str]) -> list[str]:

@@ -34,6 +34,14 @@ class Layout:
     def image(self) -> str:
         return struct_of(self.attributes)
 
+    @property
+    def quoted_keys(self) -> list[str]:
+        return [quoted(name) for name in self.keys]
+
+    @property
+    def quoted_columns(self) -> list[str]:
+        return [quoted(name) for name in self.columns]
+
     @property
     def key_list(self) -> str:
         return listed(self.keys)
@@ -45,7 +53,7 @@ class Layout:
 
     def pack(self, image: str) -> list[str]:
         """Expressions for the keys and, under the given name, the image."""
-        return [*map(quoted, self.keys), f"{self.image} AS {image}"]
+        return [*self.quoted_keys, f"{self.image} AS {image}"]
 
     def unpack(self, image: str) -> list[str]:
         """Expressions for all columns in order. A null image leaves only the keys filled."""

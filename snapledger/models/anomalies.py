@@ -1,4 +1,4 @@
-"""How unusual each group's part of a new snapshot is, judged only by what was known by then."""
+"""How unusual each group's part of a new snapshot is, given only what was known by then."""
 
 from __future__ import annotations
 
@@ -24,22 +24,21 @@ def delivery_rates(series: SnapshotSeries, group: str) -> DataFrame:
     The metrics are inserts, updates, deletes, and the nulls of each attribute.
     """
     name = quoted(group)
+    others = (column for column in series.layout.attributes if column != group)
+    nulls = {f"nulls in {column}": f"{quoted(column)} IS NULL" for column in others}
     stayed = "present AND before IS NOT NULL"
     metrics = {
         "inserts": ("before IS NULL", "present AND position > 0"),
         "updates": (f"{stayed} AND NOT (before <=> after)", stayed),
         "deletes": ("NOT present", "before IS NOT NULL"),
-    } | {
-        f"nulls in {column}": (f"present AND after.{quoted(column)} IS NULL", "present")
-        for column in series.layout.attributes
-        if column != group
-    }
+    } | {metric: (f"after.{quoted(metric)}", "present") for metric in nulls}
     counts = ", ".join(
         f"struct({literal(metric)} AS metric, count_if({event}) AS events, count_if({risk}) AS trials)"
         for metric, (event, risk) in metrics.items()
     )
     return (
-        series.steps()
+        series.digested(group, **nulls)
+        .steps()
         .groupBy("position", F.expr(f"IF(present, after.{name}, before.{name}) AS {name}"))
         .agg(F.expr(f"array({counts}) AS _counts"))
         .selectExpr("position", name, "inline(_counts)")

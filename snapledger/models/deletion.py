@@ -18,27 +18,38 @@ _MIN_Z_SCORE = 3.0
 _NEWTON_STEPS = 50
 
 
-def examples(series: SnapshotSeries, valid_to: str) -> DataFrame:
-    """Per state row: the keys, ``position``, the yes-or-no ``FEATURES`` and the label ``deleted``.
+def examples(series: SnapshotSeries, valid_to: str, scored: int) -> DataFrame:
+    """The yes-or-no ``FEATURES`` and the label ``deleted`` of the states up to position ``scored``.
 
-    The features use the row, the key's past and the date of the next snapshot, never its rows.
+    That state comes key by key, marked ``to_score``. The earlier ones are for training and only
+    come as a ``key_count`` per combination. The features use the row, the key's past and the
+    date of the next snapshot, never its rows.
     """
     layout = series.layout
     next_day = f"CAST({series.calendar.date_at('position + 1')} AS STRING)"
-    keys = [quoted(key) for key in layout.keys]
+    keys = layout.quoted_keys
+    incomplete = any_of(f"{quoted(name)} IS NULL" for name in layout.attributes)
     features = (
         f"coalesce(CAST(image.{quoted(valid_to)} AS STRING) < {next_day}, false)",
         "last_position IS NULL AND position > 0",
         "last_position IS NOT NULL AND arrives",
         "NOT arrives AND NOT (image <=> last_image)",
         any_of(f"CAST({key} AS STRING) <> trim({key})" for key in keys),
-        any_of(f"image.{quoted(name)} IS NULL" for name in layout.attributes),
+        "image._incomplete",
     )
-    return series.appearances().selectExpr(
-        *keys,
-        "position",
-        *(f"{feature} AS {name}" for name, feature in zip(FEATURES, features)),
-        "leaves AS deleted",
+    return (
+        series.digested(valid_to, _incomplete=incomplete)
+        .appearances()
+        .where(f"position <= {scored}")
+        .groupBy(
+            *exprs(
+                f"position = {scored} AS to_score",
+                *(f"IF(position = {scored}, {key}, NULL) AS {key}" for key in keys),
+                *(f"{feature} AS {name}" for name, feature in zip(FEATURES, features)),
+                "leaves AS deleted",
+            )
+        )
+        .agg(*exprs("count(*) AS key_count"))
     )
 
 
@@ -56,7 +67,7 @@ class DeletionModel:
         Those counts are all that the likelihood depends on. Features without a clear effect
         are dropped one by one, since they would only shuffle the ranking.
         """
-        counts = training.groupBy(*FEATURES).agg(*exprs("count(*)", "count_if(deleted)"))
+        counts = training.groupBy(*FEATURES).agg(*exprs("sum(key_count)", "sum(IF(deleted, key_count, 0))"))
         rows = collect_metadata(counts, "feature combinations", 2 ** len(FEATURES))
         cells = np.array(sorted(rows), dtype=float).reshape(-1, len(FEATURES) + 2)
         used = list(range(len(FEATURES)))

@@ -46,7 +46,7 @@ def evidence(series: SnapshotSeries, fields: Sequence[str]) -> DataFrame:
     A row that vanished or is new, a *mover*, comes as ``position``, ``number``, ``is_new`` and
     ``person``. The keys that stayed are only counted, by their ``pattern`` of agreement.
     """
-    (key,) = map(quoted, series.layout.keys)
+    (key,) = series.layout.quoted_keys
     stayed = "present AND before IS NOT NULL"
     mover = f"struct(position, {key} AS number, present AS is_new, coalesce(after, before) AS person)"
     return (

@@ -51,7 +51,7 @@ def look_up(log: RowLog, requests: DataFrame) -> DataFrame:
     Requests for one key at one commit are one question, however many there are. Only the log
     rows of requested keys are replayed, into the spans of commits during which each was held.
     """
-    layout, keys = log.layout, [quoted(key) for key in log.layout.keys]
+    layout, keys = log.layout, log.layout.quoted_keys
     wanted = requests.select("request_id", *keys, "as_of")
     resolved = with_commit_as_of(wanted, log.history).drop("as_of")
     questions = resolved.select(*keys, "ordinal").distinct()
@@ -124,13 +124,13 @@ def check_integrity(raw: DataFrame, log: RowLog) -> DataFrame:
 
 def erasure_orders(requests: DataFrame, layout: Layout) -> DataFrame:
     """One row per key to erase, with ``request_count``."""
-    keyed = requests.where(layout.has_key).groupBy(*map(quoted, layout.keys))
+    keyed = requests.where(layout.has_key).groupBy(*layout.quoted_keys)
     return keyed.agg(F.expr("count(DISTINCT request_id) AS request_count"))
 
 
 def erasure_receipt(orders: DataFrame, removed: DataFrame, layout: Layout) -> DataFrame:
     """Each erased key with the log rows removed for it and the writes that held them."""
-    keys = [quoted(key) for key in layout.keys]
+    keys = layout.quoted_keys
     counts = removed.groupBy(*keys).agg(
         *exprs("count(*) AS _rows", "count(DISTINCT snapshot_id) AS _writes")
     )

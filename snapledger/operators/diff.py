@@ -11,7 +11,6 @@ from snapledger.functions.compare import Comparison
 from snapledger.functions.sql import all_of, exprs, quoted
 from snapledger.layout import Layout
 from snapledger.operators.skew import HotKeys, join_lookup, join_salted, repeat_rows
-from snapledger.sources.workspace import Workspace
 
 
 def change_log(
@@ -119,31 +118,3 @@ def vanished_keys(target: DataFrame, source: DataFrame, keys: list[str]) -> Data
     names = [quoted(key) for key in keys]
     stored = target.select(*names).where(all_of(f"{name} IS NOT NULL" for name in names))
     return stored.distinct().join(source.select(*names).distinct(), keys, "left_anti")
-
-
-def repeated_keys(rows: DataFrame, layout: Layout, sequence: str = "record_id") -> DataFrame:
-    """The keys that a snapshot repeats, and its missing key: ``row_count`` and ``last_<sequence>``."""
-    return (
-        rows.groupBy("snapshot_date", *map(quoted, layout.keys))
-        .agg(*exprs("count(*) AS row_count", f"max({sequence}) AS last_{sequence}"))
-        .where(f"row_count > 1 OR NOT {layout.has_key}")
-    )
-
-
-def key_problems(rows: DataFrame, layout: Layout, workspace: Workspace) -> DataFrame:
-    """:func:`repeated_keys` with ``distinct_rows`` and ``problem``: null_key, repeated or conflicting.
-
-    The suspects are found from the key columns alone, so only their rows are compared in full.
-    """
-    cell = ["snapshot_date", *layout.keys]
-    counts = ("row_count", "last_record_id")
-    suspects = workspace.write(repeated_keys(rows, layout), "repeated_keys")
-    their_rows = join_lookup(rows, suspects, cell, "inner", null_safe=True)
-    problem = f"""CASE WHEN NOT {layout.has_key} THEN 'null_key'
-                       WHEN distinct_rows = 1 THEN 'repeated' ELSE 'conflicting' END AS problem"""
-    return (
-        per_distinct_row(their_rows, layout, "count(*) AS _copies", within=("snapshot_date", *counts))
-        .groupBy(*map(quoted, cell), *counts)
-        .agg(F.expr("count(*) AS distinct_rows"))
-        .selectExpr(*map(quoted, cell), "row_count", "distinct_rows", "last_record_id", problem)
-    )

@@ -21,7 +21,7 @@ def renumberings(series: SnapshotSeries, identity: Sequence[str], scratch: Scrat
     Returns ``snapshot_date``, ``old_number``, ``new_number``, and ``final_number`` and ``hops``
     from following each link through all later ones.
     """
-    (key,) = map(quoted, series.layout.keys)
+    (key,) = series.layout.quoted_keys
     identified = (
         series.narrowed(*identity)
         .steps("arrives AND position > 0")
@@ -63,7 +63,7 @@ def reformattings(series: SnapshotSeries) -> DataFrame:
     Returns ``snapshot_date``, ``old_number`` and ``new_number`` wherever exactly one spelling of
     a number goes and one comes.
     """
-    (key,) = map(quoted, series.layout.keys)
+    (key,) = series.layout.quoted_keys
     moved = series.narrowed().steps("arrives AND position > 0")
     bare = moved.selectExpr("*", f"trim(LEADING '0' FROM trim({key})) AS bare")
     return _lone_pairs(bare, key, "bare").selectExpr(series.dated(), "old_number", "new_number")

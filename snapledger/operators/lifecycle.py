@@ -9,88 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.compare import column_differs, differing_cells, differing_names
-from snapledger.functions.sql import exprs, literal, quoted
-from snapledger.functions.text import composed, folded, squeezed
+from snapledger.functions.compare import column_differs, differing_names
+from snapledger.functions.sql import exprs, quoted
 from snapledger.layout import OPEN_END
 from snapledger.operators.series import SnapshotSeries
 
 
-def _keys(series: SnapshotSeries) -> list[str]:
-    return [quoted(key) for key in series.layout.keys]
-
-
-def changed_cells(series: SnapshotSeries) -> DataFrame:
-    """One row per update and changed column, with the old and the new value."""
-    cells = differing_cells("before", "after", series.layout.attributes)
-    return series.updates().selectExpr(series.dated(), *_keys(series), f"inline({cells})")
-
-
-def changelog_entries(series: SnapshotSeries) -> DataFrame:
-    """One line of prose for every change after the first snapshot."""
-
-    def shown(image: str, name: str) -> str:
-        return f"coalesce(CAST({image}.{quoted(name)} AS STRING), '(null)')"
-
-    edits = ", ".join(
-        f"""IF({column_differs("before", "after", name)},
-               concat({literal(name)}, ': ', {shown("before", name)}, ' -> ', {shown("after", name)}),
-               NULL)"""
-        for name in series.layout.attributes
-    )
-    entry = f"""CASE cdc WHEN 'I' THEN 'record added' WHEN 'D' THEN 'record deleted'
-                         ELSE concat_ws(', ', {edits}) END"""
-    month = "format_string('%02d-%04d', month(snapshot_date), year(snapshot_date))"
-    return (
-        series.changes()
-        .where("position > 0")
-        .selectExpr(series.dated(), *_keys(series), f"{entry} AS entry")
-        .selectExpr("snapshot_date", *_keys(series), f"{month} AS month_label", "entry")
-    )
-
-
-def cosmetic_updates(series: SnapshotSeries) -> DataFrame:
-    """Per update, how many columns changed, and how many beyond case, spacing and Unicode form."""
-    old, new = (folded(squeezed(value)) for value in ("old_value", "new_value"))
-    return (
-        changed_cells(series)
-        .withColumns({value: composed(value) for value in ("old_value", "new_value")})
-        .groupBy("snapshot_date", *_keys(series))
-        .agg(
-            *exprs(
-                "CAST(count(*) AS INT) AS changed_columns",
-                f"CAST(count_if(NOT ({old} <=> {new})) AS INT) AS real_columns",
-            )
-        )
-        .selectExpr("*", "real_columns = 0 AS is_cosmetic")
-    )
-
-
-def misplaced_values(series: SnapshotSeries) -> DataFrame:
-    """The values that an update took out of one column and put into another.
-
-    Each changed column that received such a value is listed with the first column that lost it,
-    and as ``swapped`` if that column got its old value in return.
-    """
-    cells = differing_cells("before", "after", series.layout.attributes)
-    source = "get(_cells, CAST(array_position(_cells.old_value, _cell.new_value) AS INT) - 1)"
-    return (
-        series.updates()
-        .selectExpr(series.dated(), *_keys(series), f"{cells} AS _cells")
-        .selectExpr("*", "explode(IF(size(_cells) > 1, _cells, NULL)) AS _cell")
-        .selectExpr("*", f"{source} AS _source")
-        .where("_source IS NOT NULL AND _cell.new_value <> ''")
-        .selectExpr(
-            "snapshot_date",
-            *_keys(series),
-            "_source.column_name AS from_column",
-            "_cell.column_name AS to_column",
-            "_cell.new_value AS moved_value",
-            "coalesce(_source.new_value = _cell.old_value, false) AS swapped",
-        )
-    )
-
-
 def validity_intervals(series: SnapshotSeries) -> DataFrame:
     """A type 2 history: each unbroken run of one row, with the dates between which it was known."""
     over = f"OVER ({series.along_key})"
@@ -100,7 +24,7 @@ def validity_intervals(series: SnapshotSeries) -> DataFrame:
     return (
         series.changes()
         .selectExpr(
-            *_keys(series),
+            *series.layout.quoted_keys,
             "position",
             "after",
             f"lead(position) {over} AS _end",
@@ -146,7 +70,7 @@ def attribute_ages(series: SnapshotSeries) -> DataFrame:
 
     return (
         series.appearances()
-        .groupBy(*_keys(series))
+        .groupBy(*series.layout.quoted_keys)
         .agg(*exprs("max(position) AS _last", *map(since, series.layout.attributes)))
         .where(f"_last = {series.calendar.last}")
         .drop("_last")
@@ -162,7 +86,7 @@ def reverts(series: SnapshotSeries) -> DataFrame:
         .selectExpr("*", f"{undoes} AS _undoes")
         .where("_undoes")
         .selectExpr(
-            *_keys(series),
+            *series.layout.quoted_keys,
             series.dated("position - 1", "changed_on"),
             series.dated("position", "reverted_on"),
             f"{differing_names('before', 'after', series.layout.attributes)} AS reverted_columns",
@@ -173,10 +97,11 @@ def reverts(series: SnapshotSeries) -> DataFrame:
 def returns(series: SnapshotSeries) -> DataFrame:
     """The gaps after which a key came back."""
     return (
-        series.appearances()
+        series.digested()
+        .appearances()
         .where("last_position < position - 1")
         .selectExpr(
-            *_keys(series),
+            *series.layout.quoted_keys,
             series.dated("last_position + 1", "deleted_on"),
             series.dated("position", "returned_on"),
             "position - last_position - 1 AS missed_snapshots",
@@ -190,13 +115,14 @@ def most_updated(series: SnapshotSeries, group: str, places: int) -> DataFrame:
     name = quoted(group)
     place = f"""row_number() OVER (PARTITION BY {name}
                                    ORDER BY update_count DESC, {series.layout.key_list})"""
-    updates = f"""count_if(NOT arrives AND NOT (image <=> last_image))
-                      OVER ({series.along_key} ROWS UNBOUNDED PRECEDING)"""
+    updates = f"""int(count_if(NOT arrives AND NOT (image <=> last_image))
+                          OVER ({series.along_key} ROWS UNBOUNDED PRECEDING)) AS update_count"""
     return (
-        series.appearances()
-        .selectExpr(*_keys(series), "position", f"image.{name}", f"int({updates}) AS update_count")
+        series.digested(group)
+        .appearances()
+        .selectExpr(*series.layout.quoted_keys, "position", f"image.{name}", updates)
         .where(f"position = {series.calendar.last} AND update_count > 0")
         .withColumn("place", F.expr(place))
         .where(f"place <= {places}")
-        .select(name, "place", *_keys(series), "update_count")
+        .select(name, "place", *series.layout.quoted_keys, "update_count")
     )

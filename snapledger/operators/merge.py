@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.compare import column_differs
-from snapledger.functions.sql import all_of, any_of, exprs, literal, quoted, struct_of
+from snapledger.functions.sql import all_of, any_of, exprs, quoted, struct_of
 from snapledger.layout import Layout
 from snapledger.operators.diff import images_as_changes
-from snapledger.operators.skew import HotKeys, join_lookup
+from snapledger.operators.skew import HotKeys, join_lookup, will_broadcast
 
 
 @dataclass(frozen=True)
@@ -20,7 +20,7 @@ class MergeResult:
     """What a merge does to each stored row, and the rows that it inserts."""
 
     outcome: DataFrame
-    """The keys, the whole rows ``before`` and ``after`` as structs, and ``action``."""
+    """The keys, ``action``, and as structs the row ``after`` and, unless it is kept, ``before``."""
     layout: Layout
 
     def rows(self) -> DataFrame:
@@ -29,7 +29,7 @@ class MergeResult:
 
     def changes(self) -> DataFrame:
         """The rows to delete and insert, ready to be committed."""
-        return images_as_changes(self.outcome, self.layout)
+        return images_as_changes(self.outcome.where("action <> 'kept'"), self.layout)
 
     def report(self) -> DataFrame:
         """Every row with its ``action``: kept, updated, deleted (old values) or inserted."""
@@ -59,10 +59,9 @@ def merge(
     The job fails if a stored row matches several source rows. ``unique_source`` skips that
     check for a source that has one row per key by construction.
 
-    Stored rows and inserts come from two one-sided joins, which unlike a full outer join can
-    broadcast a small source and leave the big table unshuffled.
+    A small source is broadcast, and the stored rows are then not shuffled at all.
     """
-    keys = [quoted(key) for key in layout.keys]
+    keys = layout.quoted_keys
     stored = target.selectExpr(*keys, f"{struct_of(layout.columns)} AS target")
     offered = source.selectExpr(*keys, "struct(*) AS source")
 
@@ -70,29 +69,43 @@ def merge(
         values = (f"{overrides.get(n, f'source.{quoted(n)}')} AS {quoted(n)}" for n in layout.columns)
         return f"struct({', '.join(values)})"
 
-    action = f"""CASE WHEN source IS NULL THEN IF({delete_unmatched}, 'deleted', 'kept')
+    action = f"""CASE WHEN target IS NULL THEN 'inserted'
+                      WHEN source IS NULL THEN IF({delete_unmatched}, 'deleted', 'kept')
                       WHEN {delete} THEN 'deleted' WHEN {update} THEN 'updated' ELSE 'kept' END"""
-    after = f"CASE action WHEN 'kept' THEN target WHEN 'updated' THEN {source_row(assignments or {})} END"
+    new_row = source_row(assignments or {})
+    if assignments and insert != "false":
+        new_row = f"IF(action = 'updated', {new_row}, {source_row({})})"
+    after = f"CASE action WHEN 'kept' THEN target WHEN 'deleted' THEN NULL ELSE {new_row} END"
     outcome = (
-        _match(stored, offered, layout.keys, unique_source)
+        _pair_up(stored, offered, layout.keys, insert, unique_source)
         .selectExpr("*", f"{action} AS action")
-        .selectExpr(*keys, "target AS before", f"{after} AS after", "action")
+        .selectExpr(*keys, "IF(action = 'kept', NULL, target) AS before", f"{after} AS after", "action")
     )
-    if insert != "false":
-        inserted = join_lookup(
-            offered.where(insert),
-            target.select(*keys).distinct(),
-            layout.keys,
-            "left_anti",
-            hot=HotKeys(layout.keys) if unique_source else None,
-        ).selectExpr(*keys, f"{source_row({})} AS after", "'inserted' AS action")
-        outcome = outcome.unionByName(inserted, allowMissingColumns=True)
     return MergeResult(outcome, layout)
 
 
-def _match(stored: DataFrame, offered: DataFrame, keys: Sequence[str], unique: bool) -> DataFrame:
-    if unique:
-        return join_lookup(stored, offered, keys)
+def _pair_up(
+    stored: DataFrame, offered: DataFrame, keys: tuple[str, ...], insert: str, unique: bool
+) -> DataFrame:
+    """Each stored row with its source row, if any, and the unmatched source rows to ``insert``."""
+    if not unique:
+        pairs = _join_checked(stored, offered, keys)
+    elif insert == "false" or will_broadcast(offered):
+        pairs = join_lookup(stored, offered, keys)
+    elif hot := HotKeys.find(stored, keys):
+        pairs = join_lookup(stored, offered, keys, hot=hot)
+    else:
+        # A full outer join reads each side once, but can neither broadcast nor spread a hot key.
+        return stored.join(offered, list(keys), "full").where(f"target IS NOT NULL OR ({insert})")
+    if insert == "false":
+        return pairs
+    stored_keys = stored.drop("target").distinct()
+    hot_offers = HotKeys(keys) if unique else None
+    new = join_lookup(offered.where(insert), stored_keys, keys, "left_anti", hot=hot_offers)
+    return pairs.unionByName(new, allowMissingColumns=True)
+
+
+def _join_checked(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
     counted = offered.groupBy(*map(quoted, keys)).agg(
         *exprs("any_value(source) AS source", "count(*) AS _matches")
     )
@@ -153,7 +166,7 @@ def reconcile(
 
     The three inputs are stacked and reduced in one aggregation, so each is shuffled once.
     """
-    keys = [quoted(key) for key in layout.keys]
+    keys = layout.quoted_keys
     edit = f"struct(changed_at, change_id, IF(cdc = 'D', NULL, {layout.image}) AS image) AS _edit"
     delivered = f"struct(record_id, {layout.image} AS image) AS _delivered"
     sides = (
@@ -171,9 +184,13 @@ def reconcile(
             )
         )
     )
-    pairs = (("base", "local"), ("base", "remote"), ("local", "remote"))
+    local_first = ", ".join(
+        f"IF({column_differs('base', 'local', name)}, local, remote).{quoted(name)} AS {quoted(name)}"
+        for name in layout.attributes
+    )
+    # If local edits win column by column, a clash is a remote edit that got lost.
     clash = any_of(
-        all_of(column_differs(one, other, name) for one, other in pairs)
+        all_of(column_differs("remote", other, name) for other in ("base", "_blend"))
         for name in layout.attributes
     )
     outcome = f"""CASE WHEN _ambiguous THEN 'ambiguous'
@@ -183,15 +200,12 @@ def reconcile(
                        WHEN base IS NULL OR local IS NULL OR remote IS NULL OR {clash}
                            THEN 'conflict'
                        ELSE 'merged' END"""
-    by_column = ", ".join(
-        f"IF({column_differs('base', 'local', name)}, local, remote).{quoted(name)} AS {quoted(name)}"
-        for name in layout.attributes
-    )
-    merged = f"""CASE WHEN outcome IN ('local', 'agreed') THEN local
-                      WHEN outcome = 'remote' THEN remote
-                      WHEN outcome = 'merged' THEN struct({by_column}) END"""
+    merged = """CASE WHEN outcome IN ('local', 'agreed') THEN local
+                     WHEN outcome = 'remote' THEN remote
+                     WHEN outcome = 'merged' THEN _blend END"""
     return (
         sides.where("_ambiguous OR NOT (local <=> base AND remote <=> base)")
-        .selectExpr(*keys, "base", "local", "remote", f"{outcome} AS outcome")
-        .selectExpr("*", f"{merged} AS merged")
+        .selectExpr("*", f"struct({local_first}) AS _blend")
+        .selectExpr("*", f"{outcome} AS outcome")
+        .selectExpr(*keys, "base", "local", "remote", "outcome", f"{merged} AS merged")
     )

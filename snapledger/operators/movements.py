@@ -66,7 +66,7 @@ def departures_and_stayers(series: SnapshotSeries, group: str) -> DataFrame:
 
     This is all that :func:`vanished_shares` needs, and far smaller than the snapshots.
     """
-    keys = (f"IF(present, NULL, {key}) AS {key}" for key in map(quoted, series.layout.keys))
+    keys = (f"IF(present, NULL, {key}) AS {key}" for key in series.layout.quoted_keys)
     return (
         series.narrowed(group)
         .steps("NOT arrives")
@@ -96,16 +96,17 @@ def change_totals(series: SnapshotSeries, group: str) -> DataFrame:
     name = quoted(group)
     cell = ["total_level", "snapshot_date", name, "cdc"]
     return (
-        series.changes()
+        series.digested(group)
+        .changes()
         .selectExpr("*", "explode(sequence(0, 7)) AS total_level")
         .selectExpr(
-            *map(quoted, series.layout.keys),
+            *series.layout.quoted_keys,
             "total_level",
             series.dated("IF(total_level & 4 = 0, position, NULL)"),
             f"IF(total_level & 2 = 0, IF(present, after.{name}, before.{name}), NULL) AS {name}",
             "IF(total_level & 1 = 0, cdc, NULL) AS cdc",
         )
-        .groupBy(*map(quoted, series.layout.keys), *cell)
+        .groupBy(*series.layout.quoted_keys, *cell)
         .count()
         .groupBy(*cell)
         .agg(*exprs("sum(count) AS change_count", "count(*) AS key_count"))
@@ -116,7 +117,8 @@ def retention(series: SnapshotSeries) -> DataFrame:
     """Per cohort (the keys first seen on one date) and later date: how many are left, unchanged."""
     from_start = f"OVER ({series.along_key} ROWS UNBOUNDED PRECEDING)"
     counts = (
-        series.states()
+        series.digested()
+        .states()
         .selectExpr(
             "position",
             f"min(position) {from_start} AS cohort",
@@ -156,7 +158,7 @@ def restated_counts(series: SnapshotSeries, valid_from: str, valid_to: str) -> D
     stories = (
         series.narrowed(valid_from, valid_to)
         .states()
-        .groupBy(*map(quoted, series.layout.keys))
+        .groupBy(*series.layout.quoted_keys)
         .agg(F.expr(f"sort_array(collect_list({known})) AS story"))
         .groupBy("story")
         .agg(F.expr("count(*) AS key_count"))

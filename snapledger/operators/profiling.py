@@ -8,47 +8,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.hashing import FINGERPRINT, hash_halves
-from snapledger.functions.sql import cells_of, exprs, literal, quoted
+from snapledger.functions.sql import array_of, exprs, listed, literal, quoted
 from snapledger.operators.series import Calendar, SnapshotSeries, last_per_group
 from snapledger.operators.skew import join_lookup
+from snapledger.sources.workspace import Workspace
 
 _DATES_PER_BLOCK = 8
 
 
-def value_counts(
+def value_counts(rows: DataFrame, calendar: Calendar, columns: Sequence[str]) -> DataFrame:
+    """How often each value of some text columns occurs on each date and on the date before.
+
+    Returns ``column_name``, ``value``, ``position``, ``now`` and ``earlier``, wherever one of
+    the two counts is positive.
+    """
+    return _by_position(_counters(rows, calendar, columns, ()), calendar, columns)
+
+
+def count_frequencies(
     rows: DataFrame, calendar: Calendar, columns: Sequence[str], group: Sequence[str] = ()
 ) -> DataFrame:
-    """How often each value occurs on each date and on the date before.
+    """:func:`value_counts` per group, for questions that do not need the values themselves.
+
+    Values with the same counts come as one row, with ``value_count`` and ``is_null``.
+    """
+    alike = _counters(rows, calendar, columns, group).groupBy(
+        *exprs(*map(quoted, group), "_column", "_block", "_counts", "value IS NULL AS is_null")
+    )
+    return _by_position(alike.agg(F.expr("count(*) AS value_count")), calendar, columns)
+
+
+def _block_width(calendar: Calendar) -> int:
+    return max(1, min(_DATES_PER_BLOCK, len(calendar)))
 
-    Returns the group, ``column_name``, ``value``, ``position``, ``now`` and ``earlier``,
-    wherever one of the two counts is positive.
 
-    A value gets one counter per date, in blocks of a few dates that overlap by one. That puts
-    neighbouring dates side by side in a single aggregation, with no window or self-join after
-    it, and values that recur every month are combined before the shuffle.
+def _counters(rows: DataFrame, calendar: Calendar, columns: Sequence[str], group: Sequence[str]) -> DataFrame:
+    """Give each value one counter per date, in blocks of a few dates that overlap by one.
+
+    That puts neighbouring dates side by side in a single aggregation, with no window or
+    self-join after it, and values that recur every month are combined before the shuffle.
     """
-    names = [quoted(name) for name in group]
-    width = max(1, min(_DATES_PER_BLOCK, len(calendar)))
+    names, width = [quoted(name) for name in group], _block_width(calendar)
     block = f"int(position DIV {width})"
     opens_next = f"position % {width} = {width - 1} AND position < {calendar.last}"
     blocks = f"IF({opens_next}, array({block}, {block} + 1), array({block}))"
+    cells = f"posexplode(CAST(array({listed(columns)}) AS ARRAY<STRING>)) AS (_column, value)"
     counters = ", ".join(f"count_if(_slot = {slot})" for slot in range(-1, width))
     return (
         rows.selectExpr("*", f"{calendar.position_of('snapshot_date')} AS position")
         .selectExpr("*", f"explode({blocks}) AS _block")
-        .selectExpr(
-            *names,
-            "_block",
-            f"position - _block * {width} AS _slot",
-            cells_of(columns, "column_name", "value"),
-        )
-        .groupBy(*names, "column_name", "value", "_block")
+        .selectExpr(*names, "_block", f"position - _block * {width} AS _slot", cells)
+        .groupBy(*names, "_column", "value", "_block")
         .agg(F.expr(f"array({counters}) AS _counts"))
-        .selectExpr("*", f"explode(sequence(0, {width - 1})) AS _slot")
+    )
+
+
+def _by_position(counters: DataFrame, calendar: Calendar, columns: Sequence[str]) -> DataFrame:
+    width = _block_width(calendar)
+    return (
+        counters.selectExpr("*", f"explode(sequence(0, {width - 1})) AS _slot")
         .selectExpr(
-            *names,
-            "column_name",
-            "value",
+            "* EXCEPT (_column, _block, _slot, _counts)",
+            f"{array_of(columns, 'STRING')}[_column] AS column_name",
             f"_block * {width} + _slot AS position",
             "_counts[_slot + 1] AS now",
             "_counts[_slot] AS earlier",
@@ -83,7 +104,9 @@ def column_profile(rows: DataFrame, calendar: Calendar, columns: Sequence[str])
     )
 
 
-def value_drift(rows: DataFrame, calendar: Calendar, columns: Sequence[str], group: str) -> DataFrame:
+def value_drift(
+    rows: DataFrame, calendar: Calendar, columns: Sequence[str], group: str, workspace: Workspace
+) -> DataFrame:
     """Per group and column, the total variation distance between consecutive snapshots."""
     name = quoted(group)
     over = f"OVER (PARTITION BY {name} ORDER BY position)"
@@ -95,19 +118,15 @@ def value_drift(rows: DataFrame, calendar: Calendar, columns: Sequence[str], gro
         )
         .where("size_earlier IS NOT NULL")
     )
-    # Values with the same two counts add the same distance, so only their number is kept.
-    alike = (
-        value_counts(rows, calendar, columns, [group])
-        .groupBy(name, "position", "column_name", "now", "earlier")
-        .agg(*exprs("count(*) AS _values", "sum(IF(value IS NULL, now, 0)) AS _nulls"))
-    )
+    alike = count_frequencies(rows, calendar, columns, [group])
+    written_sizes = workspace.write(sizes, "group_sizes")
     return (
-        join_lookup(alike, sizes, [group, "position"], "inner", null_safe=True)
+        join_lookup(alike, written_sizes, [group, "position"], "inner", null_safe=True)
         .groupBy(F.expr(f"{calendar.date_at('position')} AS snapshot_date"), name, "column_name")
         .agg(
             *exprs(
-                "least(sum(_values * abs(now / size_now - earlier / size_earlier)) / 2, 1) AS drift",
-                "sum(_nulls) / max(size_now) AS null_share",
+                "least(sum(value_count * abs(now / size_now - earlier / size_earlier)) / 2, 1) AS drift",
+                "sum(IF(is_null, now, 0)) / max(size_now) AS null_share",
             )
         )
     )
@@ -121,7 +140,7 @@ def fingerprints(series: SnapshotSeries, group: str) -> DataFrame:
     """
     layout, name = series.layout, quoted(group)
     hashed = series.rows.where(layout.has_key).selectExpr(
-        *map(quoted, layout.keys),
+        *layout.quoted_keys,
         f"{series.calendar.position_of('snapshot_date')} AS position",
         f"{series.sequence} AS _seq",
         f"{name} AS _group",

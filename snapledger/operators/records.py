@@ -50,7 +50,7 @@ def last_filled_values(records: DataFrame, layout: Layout) -> DataFrame:
     return (
         records.where(f"{layout.has_key} AND cdc = 'U'")
         .selectExpr("*", "struct(changed_at, change_id) AS _order")
-        .groupBy(*map(quoted, layout.keys))
+        .groupBy(*layout.quoted_keys)
         .agg(*exprs(*latest))
     )
 
@@ -60,9 +60,9 @@ def net_changes(records: DataFrame, layout: Layout) -> DataFrame:
     code = "CASE WHEN _last.cdc = 'D' THEN 'D' WHEN _first.cdc = 'I' THEN 'I' ELSE 'U' END"
     return (
         usable(records, layout)
-        .selectExpr(*CHANGE_ORDER, "cdc", *map(quoted, layout.columns))
+        .selectExpr(*CHANGE_ORDER, "cdc", *layout.quoted_columns)
         .distinct()
-        .groupBy(*map(quoted, layout.keys))
+        .groupBy(*layout.quoted_keys)
         .agg(
             *exprs(
                 "min(struct(changed_at, change_id, cdc)) AS _first",
@@ -81,12 +81,12 @@ def image_after(layout: Layout) -> str:
 
 
 def stored_counts(target: DataFrame, layout: Layout) -> DataFrame:
-    return target.groupBy(*map(quoted, layout.keys)).agg(F.expr("count(*) AS stored_rows"))
+    return target.groupBy(*layout.quoted_keys).agg(F.expr("count(*) AS stored_rows"))
 
 
 def cardinality_problems(target: DataFrame, records: DataFrame, layout: Layout) -> DataFrame:
     """The keys with several changes in one day's batch, and what a plain MERGE would make of it."""
-    keys = [quoted(key) for key in layout.keys]
+    keys = layout.quoted_keys
     repeated = (
         usable(records, layout)
         .selectExpr(BATCH_DATE, *keys, "change_id", "cdc")
@@ -134,7 +134,7 @@ def replay_daily(target: DataFrame, records: DataFrame, layout: Layout) -> DataF
         )
         .selectExpr(
             "batch_date",
-            *map(quoted, layout.columns),
+            *layout.quoted_columns,
             "cdc",
             f"IF(cdc = 'I', IF({held} = 0, 1, 0), {held}) AS affected",
         )
@@ -145,7 +145,7 @@ def replay_daily(target: DataFrame, records: DataFrame, layout: Layout) -> DataF
 def as_bursts(changes: DataFrame, layout: Layout) -> DataFrame:
     """Each change as a burst of its own, in the form that :func:`unite_bursts` takes."""
     return changes.selectExpr(
-        *map(quoted, layout.keys),
+        *layout.quoted_keys,
         "changed_at AS first_changed_at",
         "changed_at AS last_changed_at",
         "1L AS change_count",
@@ -160,7 +160,7 @@ def unite_bursts(bursts: DataFrame, layout: Layout, gap_minutes: int) -> DataFra
     Bursts that start in the same slot of the gap's length always belong together. They are
     combined first, so the window sees at most one row per slot however busy a key is.
     """
-    keys = [quoted(key) for key in layout.keys]
+    keys = layout.quoted_keys
     united = exprs(
         "min(first_changed_at) AS first_changed_at",
         "sum(change_count) AS change_count",
@@ -203,7 +203,7 @@ def change_intervals(changes: DataFrame, layout: Layout) -> DataFrame:
     in_slice, stitched = within("_slice"), within("_inner_slice")
     return (
         changes.selectExpr(
-            *map(quoted, layout.keys),
+            *layout.quoted_keys,
             *CHANGE_ORDER,
             f"{image_after(layout)} AS image",
             f"{time_slot('changed_at', _SLICE_MINUTES)} AS _slice",

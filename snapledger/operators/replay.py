@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.compare import Comparison, differing_names
-from snapledger.functions.sql import quoted
 from snapledger.layout import Layout
 from snapledger.operators.series import SnapshotSeries
 from snapledger.operators.skew import join_lookup
@@ -71,7 +70,7 @@ def _timelines(series: SnapshotSeries) -> DataFrame:
     event = f"struct(struct(position, present, after AS image) AS event, {opening} AS before)"
     return (
         series.changes()
-        .groupBy(*map(quoted, series.layout.keys))
+        .groupBy(*series.layout.quoted_keys)
         .agg(F.expr(f"sort_array(collect_list({event})) AS _steps"))
         .selectExpr("* EXCEPT (_steps)", "_steps.event AS events", "_steps[0].before AS stored")
     )
@@ -79,7 +78,7 @@ def _timelines(series: SnapshotSeries) -> DataFrame:
 
 def _steps(folded: DataFrame, layout: Layout) -> DataFrame:
     return folded.selectExpr("*", "posexplode(events.position) AS (_index, position)").selectExpr(
-        *map(quoted, layout.keys), "position", "kept[_index] AS before", "kept[_index + 1] AS after"
+        *layout.quoted_keys, "position", "kept[_index] AS before", "kept[_index + 1] AS after"
     )
 
 
@@ -110,5 +109,5 @@ def stale_rows(series: SnapshotSeries) -> DataFrame:
     finding = f"""struct({differing_names(stored, latest, layout.attributes)} AS stale_columns,
                          {series.dated(f"events[{last_match} + 1].position", "stale_since")})"""
     return _fold(starts, layout, Comparison.PLAIN).selectExpr(
-        *map(quoted, layout.keys), f"inline(IF({stored} <=> {latest}, NULL, array({finding})))"
+        *layout.quoted_keys, f"inline(IF({stored} <=> {latest}, NULL, array({finding})))"
     )

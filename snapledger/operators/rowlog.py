@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
-from itertools import pairwise
+from functools import cached_property, reduce
+from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.functions.sql import exprs, listed, quoted
+from snapledger.functions.sql import exprs, listed, literal
 from snapledger.layout import Layout
 from snapledger.operators.diff import net_as_changes, per_distinct_row
 from snapledger.operators.history import History, Version
@@ -28,6 +28,8 @@ FEED_COLUMNS = ("_change_type", *COMMIT_COLUMNS)
 SIGN = "IF(_change_type = 'INSERT', 1, -1)"
 MOVES = ("count_if(_change_type = 'INSERT') AS _added", "count_if(_change_type = 'DELETE') AS _removed")
 
+_TAGS_PER_PASS = 24
+
 
 @dataclass(frozen=True)
 class RowLog:
@@ -37,6 +39,8 @@ class RowLog:
     history: History
     unique_keys: bool = False
     """Whether every version is known to hold at most one row per key."""
+    raw: DataFrame | None = None
+    """The rows that the feed was made from, if they are cheaper to probe for hot keys."""
 
     @classmethod
     def of_raw(cls, raw: DataFrame, layout: Layout, history: History) -> RowLog:
@@ -44,12 +48,12 @@ class RowLog:
         commits = history.frame(raw.sparkSession).select("snapshot_id", "ordinal")
         typed = raw.where("change_type IN ('INSERT', 'DELETE')")
         feed = join_lookup(typed, commits, ["snapshot_id"], "inner").selectExpr(
-            *map(quoted, layout.columns),
+            *layout.quoted_columns,
             "change_type AS _change_type",
             "ordinal AS _change_ordinal",
             "snapshot_id AS _commit_snapshot_id",
         )
-        return cls(feed, layout, history)
+        return cls(feed, layout, history, raw=raw)
 
     @property
     def spark(self) -> SparkSession:
@@ -57,12 +61,13 @@ class RowLog:
 
     @property
     def columns(self) -> list[str]:
-        return [quoted(name) for name in self.layout.columns]
+        return self.layout.quoted_columns
 
     @cached_property
     def hot(self) -> HotKeys:
-        keys = self.layout.keys
-        return HotKeys(keys) if self.unique_keys else HotKeys.find(self.feed, keys)
+        if self.unique_keys:
+            return HotKeys(self.layout.keys)
+        return HotKeys.find(self.feed if self.raw is None else self.raw, self.layout.keys)
 
     def until(self, version: Version) -> RowLog:
         """The log as it stood at a version."""
@@ -81,28 +86,27 @@ class RowLog:
     def as_upserts(self) -> DataFrame:
         """A log with unique keys in the form of :attr:`SnapshotSeries.opening`, without a shuffle."""
         return self.feed.selectExpr(
-            *map(quoted, self.layout.keys),
+            *self.layout.quoted_keys,
             f"3L * _change_ordinal + {SIGN} AS _seq",
             f"IF(_change_type = 'INSERT', {self.layout.image}, NULL) AS image",
         )
 
     def read_tags(self) -> DataFrame:
-        """The table at every tag, from one pass: ``tag_name``, ``ordinal`` and the columns."""
-        stops = sorted(set(self.history.tag_ordinals().values()))
-        names: dict[int, list[str]] = {ordinal: [] for ordinal in stops}
-        for name, ordinal in self.history.tag_ordinals().items():
-            names[ordinal].append(name)
-        tags = local_frame(
-            self.spark,
-            [(stop, ordinal, names[ordinal]) for stop, ordinal in enumerate(stops)],
-            "_at INT, ordinal INT, _names ARRAY<STRING>",
-        )
-        held = self.holdings(stops).where("_held > 0")
-        at_stops = held.selectExpr("*", "explode(sequence(_stop, _next_stop - 1)) AS _at")
-        tagged = join_lookup(at_stops, tags, ["_at"], "inner").selectExpr(
-            "explode(_names) AS tag_name", "ordinal", *self.columns, "_held"
-        )
-        return self._repeat(tagged, "_held")
+        """The table at every tag: ``tag_name``, ``ordinal`` and the columns.
+
+        One aggregation of the log keeps a balance for each of two dozen tags side by side.
+        """
+
+        def at(tags: Sequence[tuple[str, int]]) -> DataFrame:
+            balances = ", ".join(
+                f"struct({literal(name)} AS tag_name, {ordinal} AS ordinal, {_held_at(ordinal)} AS _held)"
+                for name, ordinal in tags
+            )
+            rows = per_distinct_row(self._range(-1, tags[-1][1]), self.layout, f"array({balances}) AS _at")
+            return rows.selectExpr("inline(_at)", *self.columns)
+
+        in_order = sorted(self.history.tag_ordinals().items(), key=lambda tag: tag[1]) or [("", -1)]
+        return self._repeat(reduce(DataFrame.union, map(at, batched(in_order, _TAGS_PER_PASS))), "_held")
 
     def holdings(self, ordinals: Sequence[int], entries: DataFrame | None = None) -> DataFrame:
         """How often each row is held at the given ascending ordinals, the *stops*.
@@ -178,11 +182,7 @@ class RowLog:
         The versions may come in either order.
         """
         first, second = self.history.resolve(start), self.history.resolve(end)
-
-        def held(ordinal: int) -> str:
-            return f"greatest(sum(IF(_change_ordinal <= {ordinal}, {SIGN}, 0)), 0)"
-
-        gained = f"{held(second)} - {held(first)} AS _net"
+        gained = f"{_held_at(second)} - {_held_at(first)} AS _net"
         entries = self._range(-1, max(first, second))
         return per_distinct_row(entries, self.layout, gained).where("_net <> 0")
 
@@ -196,7 +196,7 @@ class RowLog:
 
     def details(self) -> DataFrame:
         """Per commit: rows added, removed and carried over, and keys inserted, updated, deleted."""
-        keys = [quoted(key) for key in self.layout.keys]
+        keys = self.layout.quoted_keys
         if self.unique_keys:
             per_key = self.feed.groupBy("_change_ordinal", *keys).agg(*exprs(*MOVES, "0 AS _carried"))
         else:
@@ -249,3 +249,8 @@ class RowLog:
 
     def _as_feed(self, net: DataFrame) -> DataFrame:
         return net_as_changes(net, spread=bool(self.hot)).selectExpr(*self.columns, *FEED_COLUMNS)
+
+
+def _held_at(ordinal: int) -> str:
+    """An aggregate over one row's log entries: how often the table holds it at a commit."""
+    return f"greatest(sum(IF(_change_ordinal <= {ordinal}, {SIGN}, 0)), 0)"

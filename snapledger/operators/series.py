@@ -10,16 +10,15 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from snapledger.functions.compare import change_code
+from snapledger.functions.hashing import hash_halves
 from snapledger.functions.sql import array_of, listed, literal, quoted
 from snapledger.layout import Layout
 from snapledger.operators.skew import HotKeys
 from snapledger.sources.small import collect_metadata
-from snapledger.sources.workspace import side_by_side
 
 
 @dataclass(frozen=True)
@@ -72,8 +71,9 @@ class SnapshotSeries:
     rows: DataFrame
     layout: Layout
     calendar: Calendar
-    hot: HotKeys
     sequence: str = "record_id"
+    hot: HotKeys | None = None
+    """The hot keys, if they are known; otherwise they are probed for when needed."""
     withheld: str = "false"
     """A condition on rows that show their key to be present, but whose values must not be used."""
     opening: DataFrame | None = None
@@ -84,11 +84,7 @@ class SnapshotSeries:
 
     @classmethod
     def of(cls, rows: DataFrame, layout: Layout, sequence: str = "record_id") -> SnapshotSeries:
-        """Find the dates and the hot keys, reading only the date and key columns."""
-        calendar, hot = side_by_side(
-            rows.sparkSession, partial(Calendar.of, rows), partial(HotKeys.find, rows, layout.keys)
-        )
-        return cls(rows, layout, calendar, hot, sequence)
+        return cls(rows, layout, Calendar.of(rows), sequence)
 
     def only(self, dates: Iterable[date]) -> SnapshotSeries:
         """The series of just these dates, which become each other's neighbours."""
@@ -105,12 +101,22 @@ class SnapshotSeries:
         """The series with only these attributes, so that no others are read or shuffled."""
         return replace(self, layout=replace(self.layout, columns=(*self.layout.keys, *attributes)))
 
+    def digested(self, *attributes: str, **derived: str) -> SnapshotSeries:
+        """Like :meth:`narrowed`, with ``derived`` values and a 128-bit hash of all attributes.
+
+        Images then still tell whether a row changed, in a third of the bytes. This is for
+        statistics; whatever gets stored is compared value by value.
+        """
+        extra = (f"{value} AS {quoted(name)}" for name, value in derived.items())
+        rows = self.rows.selectExpr("*", *extra, *hash_halves(self.layout.attributes))
+        return replace(self, rows=rows).narrowed(*attributes, *derived, "_high", "_low")
+
     def dated(self, position: str = "position", name: str = "snapshot_date") -> str:
         return f"{self.calendar.date_at(position)} AS {name}"
 
     def state_rows(self) -> DataFrame:
         """All states as plain rows: ``snapshot_date`` and the table's columns."""
-        columns = ["snapshot_date", *map(quoted, self.layout.columns)]
+        columns = ["snapshot_date", *self.layout.quoted_columns]
         keyed = self.rows.where(self.layout.has_key).selectExpr(*columns, f"{self.sequence} AS _seq")
         return last_per_group(keyed, [*self.layout.keys, "snapshot_date"], ["_seq"]).drop("_seq")
 
@@ -128,7 +134,8 @@ class SnapshotSeries:
             f"{self.sequence} AS _seq",
             f"IF({self.withheld}, NULL, {self.layout.image}) AS image",
         )
-        even = self.hot.shrink(keyed, lambda hot: last_per_group(hot, [*keys, "position"], ["_seq"]))
+        hot = HotKeys.find(self.rows.where(self.layout.has_key), keys) if self.hot is None else self.hot
+        even = hot.shrink(keyed, lambda rows: last_per_group(rows, [*keys, "position"], ["_seq"]))
         if self.opening is not None:
             even = even.unionByName(self.opening.selectExpr("*", "-1 AS position"))
         by_key = f"OVER (PARTITION BY {self.layout.key_list} ORDER BY position, _seq)"
@@ -171,7 +178,7 @@ class SnapshotSeries:
             self.appearances()
             .selectExpr("*", f"explode({presence}) AS present")
             .selectExpr(
-                *map(quoted, self.layout.keys),
+                *self.layout.quoted_keys,
                 "IF(present, position, position + 1) AS position",
                 "present",
                 "CASE WHEN NOT present THEN image WHEN NOT arrives THEN last_image END AS before",
@@ -190,7 +197,7 @@ class SnapshotSeries:
             self.appearances()
             .where("NOT arrives AND NOT (image <=> last_image)")
             .selectExpr(
-                *map(quoted, self.layout.keys), "position", "last_image AS before", "image AS after"
+                *self.layout.quoted_keys, "position", "last_image AS before", "image AS after"
             )
         )
 

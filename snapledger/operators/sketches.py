@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from snapledger.functions.hashing import row_hash
 from snapledger.functions.sql import cells_of, exprs, quoted
@@ -28,8 +27,8 @@ def _hashed(rows: DataFrame, layout: Layout, *carried: str) -> DataFrame:
     return rows.where(layout.has_key).selectExpr(
         "snapshot_date",
         *carried,
-        f"{row_hash(map(quoted, layout.keys))} AS key_hash",
-        f"{row_hash(map(quoted, layout.columns))} AS row_hash",
+        f"{row_hash(layout.quoted_keys)} AS key_hash",
+        f"{row_hash(layout.quoted_columns)} AS row_hash",
     )
 
 

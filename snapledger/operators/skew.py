@@ -22,6 +22,7 @@ MAX_HOT_KEYS = 1000
 _SAMPLE_HITS = 20
 """How often a key of just the critical size is expected to show up in the probe."""
 _BYTES_PER_VALUE = 16
+_FAR_BIGGER = 4
 _MAX_SALTS = 4096
 _COPIES_PER_CHUNK = 10_000
 _MIN_BYTES_PER_TASK = 256 * 1024
@@ -99,9 +100,12 @@ def will_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= session.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def worth_narrowing(rows: DataFrame, wanted: DataFrame) -> bool:
-    """Whether to cut big ``rows`` down to a few ``wanted`` keys, by broadcast, ahead of a shuffle."""
-    return not will_broadcast(rows) and will_broadcast(wanted)
+def few_keys_of(changes: DataFrame, keys: Sequence[str], beside: DataFrame) -> DataFrame | None:
+    """The distinct keys of ``changes``, if broadcasting them spares a far bigger table a shuffle."""
+    if will_broadcast(beside) or estimated_bytes(beside) < _FAR_BIGGER * estimated_bytes(changes):
+        return None
+    distinct = changes.select(*map(quoted, keys)).distinct()
+    return distinct if will_broadcast(distinct) else None
 
 
 def widen(rows: DataFrame, unique_column: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapledger.functions.compare import Comparison
 from snapledger.functions.times import tag_of
 from snapledger.layout import ADDRESS_COLUMNS, CUSTOMER, Layout
-from snapledger.operators import diff, lifecycle, movements
+from snapledger.operators import cells, diff, keys, movements
 from snapledger.operators.profiling import fingerprints
 from snapledger.operators.replay import stale_rows
 from snapledger.plans.common import customer_series
@@ -52,13 +52,13 @@ def stale_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each update broken down into its changed columns, with the old and the new value."""
-    return lifecycle.changed_cells(customer_series(spark, data_dir))
+    return cells.changed_cells(customer_series(spark, data_dir))
 
 
 def readable_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One readable entry per changed customer and date, also written as text, a folder per date."""
     workspace = Workspace(spark, "readable_changelog")
-    entries = workspace.write(lifecycle.changelog_entries(customer_series(spark, data_dir)), "entries")
+    entries = workspace.write(cells.changelog_entries(customer_series(spark, data_dir)), "entries")
     line = "concat(month_label, ': ', customer_number, ': ', entry)"
     one_line = rf"replace(replace({line}, '\r', '\\r'), '\n', '\\n')"
     text = entries.selectExpr(f"{tag_of('snapshot_date')} AS day", one_line)
@@ -68,18 +68,18 @@ def readable_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_log_ignoring_cosmetics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell real updates from those that only change case, spacing or Unicode form."""
-    return lifecycle.cosmetic_updates(customer_series(spark, data_dir))
+    return cells.cosmetic_updates(customer_series(spark, data_dir))
 
 
 def misplaced_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates that swap two fields or let a value slip into another: faults of the extract."""
-    return lifecycle.misplaced_values(customer_series(spark, data_dir))
+    return cells.misplaced_values(customer_series(spark, data_dir))
 
 
 def key_guard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated numbers of each snapshot, which would lose or double rows in a merge."""
     rows = read_input(spark, data_dir, "customer_snapshots")
-    return diff.key_problems(rows, CUSTOMER, Workspace(spark, "key_guard_report"))
+    return keys.key_problems(rows, CUSTOMER, Workspace(spark, "key_guard_report"))
 
 
 def entity_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def change_summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty changes per date and kind that an auditor can draw again from the written population."""
-    log = customer_series(spark, data_dir).change_log()
+    log = customer_series(spark, data_dir).digested().change_log()
     population = log.select("snapshot_date", "cdc", "customer_number")
     written = Workspace(spark, "change_audit_sample").write(population, "population")
     return movements.audit_sample(written, "customer_number", AUDIT_SAMPLE_SIZE)

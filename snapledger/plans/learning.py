@@ -18,11 +18,10 @@ def predict_customer_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     series = customer_series(spark, data_dir)
     scored = series.calendar.last - 1
-    examples = Workspace(spark, "predict_customer_deletion").write(
-        deletion.examples(series, "valid_to_date").where(f"position <= {scored}"), "examples"
-    )
-    model = deletion.DeletionModel.fit(examples.where(f"position < {scored}"))
-    return examples.where(f"position = {scored} AND position > 0").selectExpr(
+    workspace = Workspace(spark, "predict_customer_deletion")
+    examples = workspace.write(deletion.examples(series, "valid_to_date", scored), "examples")
+    model = deletion.DeletionModel.fit(examples.where("NOT to_score"))
+    return examples.where(f"to_score AND {scored} > 0").selectExpr(
         "customer_number", f"{model.score} AS score", "deleted AS was_deleted"
     )
 

@@ -21,7 +21,7 @@ from snapledger.quality import gate
 from snapledger.sources import delimited
 from snapledger.sources.inputs import read_input
 from snapledger.sources.small import collect_metadata, local_frame
-from snapledger.sources.workspace import Scratch, Workspace, side_by_side
+from snapledger.sources.workspace import Workspace, side_by_side
 from snapledger.tables import derived, loading, reports
 from snapledger.tables.catalog import CatalogEntry
 from snapledger.tables.partitioned import PartitionedTable
@@ -130,14 +130,16 @@ def monthly_step_on_stored_table(spark: SparkSession, data_dir: str) -> DataFram
 def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse recovery from a stop in mid-load, and return the history that results.
 
-    The first run ends with its third date written but not committed, and with nothing tagged.
-    Each later run opens the table afresh: the second finishes the load, the third finds
-    nothing to do.
+    The first run ends with its first date tagged, its second only committed and its third only
+    written. Each later run opens the table afresh: the second finishes the load, the third
+    finds nothing to do.
     """
     series = customer_series(spark, data_dir)
     table = empty_customer_table(spark, Workspace(spark, "load_restart_after_stop"))
     staged = loading.stage_snapshots(table, series.only(series.calendar.dates[:3]), Comparison.EXACT)
-    loading.commit_snapshots(table, staged[:-1])
+    loading.commit_snapshots(table, staged[:-2])
+    loading.tag_loaded_dates(table)
+    loading.commit_snapshots(table, staged[-2:-1])
     for _ in range(2):
         table = VersionedTable(spark, table.root)
         loading.load_snapshots(table, series)

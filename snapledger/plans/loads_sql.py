@@ -67,7 +67,7 @@ FROM days LEFT JOIN pairs USING (pos) GROUP BY ALL
 
 VALIDATED_SNAPSHOT_LOAD = f"""
 WITH {STATES},
-judged AS (
+assessed AS (
     SELECT s.*, EXISTS (
         SELECT 1
         FROM (SELECT *, CASE field_name {each("WHEN '{0}' THEN s.{0}", separator=" ")} END AS value
@@ -76,8 +76,8 @@ judged AS (
     FROM states s),
 accepted AS (
     SELECT pos FROM days
-    EXCEPT SELECT pos FROM judged GROUP BY pos HAVING count_if(bad) * 10 > count(*) * 6),
-kept AS (SELECT * FROM judged WHERE pos IN (FROM accepted)),
+    EXCEPT SELECT pos FROM assessed GROUP BY pos HAVING count_if(bad) * 10 > count(*) * 6),
+kept AS (SELECT * FROM assessed WHERE pos IN (FROM accepted)),
 last_good AS (
     SELECT * FROM kept WHERE NOT bad
     QUALIFY row_number() OVER (PARTITION BY customer_number ORDER BY pos DESC) = 1)

@@ -16,7 +16,14 @@ from snapledger.functions.sql import exprs
 from snapledger.layout import CUSTOMER, CUSTOMER_SCHEMA
 from snapledger.operators import records
 from snapledger.operators.diff import change_log
-from snapledger.operators.merge import apply_change_log, delete_keys, merge, reconcile, replace_keys
+from snapledger.operators.merge import (
+    MergeResult,
+    apply_change_log,
+    delete_keys,
+    merge,
+    reconcile,
+    replace_keys,
+)
 from snapledger.operators.skew import repeat_rows
 from snapledger.plans.common import customer_series, stored_customer_table
 from snapledger.sources.inputs import read_input
@@ -52,7 +59,7 @@ def delete_flagged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_written_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the change log against the earliest snapshot, then merge that log as one commit.
 
-    This is the monthly load in two halves, for teams that review or ship the log in between.
+    This is the monthly load in two halves, for teams that inspect or ship the log in between.
     Like that load it compares plainly; stored rows without a number are left alone.
     """
     workspace = Workspace(spark, "merge_written_change_log")
@@ -69,7 +76,8 @@ def merge_sync_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns every stored and inserted row with its ``action``.
     """
-    table = stored_customer_table(spark, data_dir, Workspace(spark, "merge_sync_scoped"))
+    workspace = Workspace(spark, "merge_sync_scoped")
+    table = stored_customer_table(spark, data_dir, workspace)
     state = customer_series(spark, data_dir).first().state_rows()
     merged = merge(
         table.read(),
@@ -80,8 +88,9 @@ def merge_sync_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
         delete_unmatched=f"target.country_code = '{SYNCED_COUNTRY}'",
         unique_source=True,
     )
-    table.apply(merged.changes())
-    return merged.report()
+    written = MergeResult(workspace.write(merged.outcome, "outcome"), CUSTOMER)
+    table.apply(written.changes())
+    return written.report()
 
 
 def apply_change_records(spark: SparkSession, data_dir: str) -> DataFrame:

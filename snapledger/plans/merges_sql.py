@@ -132,12 +132,12 @@ sides AS (
     FROM numbers LEFT JOIN base b ON b.customer_number = number
     LEFT JOIN local l ON l.customer_number = number
     LEFT JOIN remote r ON r.customer_number = number),
-judged AS (
+assessed AS (
     SELECT *, CASE WHEN {same("b", "r")} THEN 'local' WHEN {same("b", "l")} THEN 'remote'
                    WHEN {same("l", "r")} THEN 'agreed'
                    WHEN b.customer_number || l.customer_number || r.customer_number IS NOT NULL
                         AND NOT ({_CLASH}) THEN 'merged'
                    ELSE 'conflict' END AS outcome
     FROM sides WHERE NOT ({same("b", "l")} AND {same("b", "r")}))
-SELECT {row_with("number", _MERGED)}, outcome FROM judged
+SELECT {row_with("number", _MERGED)}, outcome FROM assessed
 """

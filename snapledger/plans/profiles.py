@@ -22,7 +22,8 @@ def snapshot_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each column's values shift per entity between snapshots, to catch a broken extract."""
     rows = read_input(spark, data_dir, "customer_snapshots")
     columns = [name for name in CUSTOMER.attributes if name != "entity_id"]
-    return profiling.value_drift(widen(rows, "record_id"), Calendar.of(rows), columns, "entity_id")
+    workspace = Workspace(spark, "snapshot_value_drift")
+    return profiling.value_drift(widen(rows, "record_id"), Calendar.of(rows), columns, "entity_id", workspace)
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snapledger import settings
@@ -13,7 +15,7 @@ from snapledger.plans.common import customer_validator
 from snapledger.quality import deliveries, export
 from snapledger.quality.ingest import ingest, ingest_files
 from snapledger.quality.portfolio import COMPANY, INDICATOR, MODIFIED, PORTFOLIO, SECOND_NUMBER
-from snapledger.quality.spec import unknown_fields
+from snapledger.quality.spec import FeedSpec, FieldSpec, unknown_fields
 from snapledger.quality.validation import Validator
 from snapledger.sources.delimited import lay_out_records
 from snapledger.sources.inputs import read_input
@@ -60,17 +62,11 @@ def portfolio_column_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_anonymise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records with both numbers swapped for others of their range, one for one."""
-    validator, parsed = _portfolio(spark, data_dir)
+    as_delivered = (FieldSpec(field.name, field.target_name) for field in (INDICATOR, MODIFIED))
+    spec = replace(PORTFOLIO, fields=(COMPANY, SECOND_NUMBER, *as_delivered), empty_is_null=False)
+    validator, parsed = _portfolio(spark, data_dir, spec)
     secret = settings.masking_secret(spark)
-    anonymised = parsed.selectExpr(
-        "record_id",
-        "delivery_date",
-        *(
-            f"{export.masked_value(validator, field, secret)} AS {field.export_name}"
-            for field in (COMPANY, SECOND_NUMBER)
-        ),
-        *(f"{field.name} AS {field.export_name}" for field in (INDICATOR, MODIFIED)),
-    )
+    anonymised = export.published(validator, parsed, secret, "record_id", "delivery_date")
     return Workspace(spark, "portfolio_anonymise").write(anonymised, "records")
 
 
@@ -131,8 +127,8 @@ def spec_masked_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.manifest(written, validator.spec, Calendar.of(rows))
 
 
-def _portfolio(spark: SparkSession, data_dir: str) -> tuple[Validator, DataFrame]:
-    validator = Validator(spark, PORTFOLIO, "delivery_date")
+def _portfolio(spark: SparkSession, data_dir: str, spec: FeedSpec = PORTFOLIO) -> tuple[Validator, DataFrame]:
+    validator = Validator(spark, spec, "delivery_date")
     return validator, validator.parse(read_input(spark, data_dir, "portfolio_records"))
 
 

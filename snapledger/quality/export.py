@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.masking import mask_integer, mask_text
 from snapledger.functions.sql import exprs, quoted
-from snapledger.operators.profiling import value_counts
+from snapledger.operators.profiling import count_frequencies
 from snapledger.operators.series import Calendar
+from snapledger.quality.masking import mask_integer, mask_text
 from snapledger.quality.spec import FeedSpec, FieldSpec
 from snapledger.quality.validation import Validator
 from snapledger.sources.small import local_frame
 
-_MAX_PERMUTED_RANGE = 10**18
-
 
 def export_columns(spec: FeedSpec, reserved: tuple[str, ...]) -> dict[str, FieldSpec]:
     """The exported fields by column name. A name that is empty or taken gets the field's added."""
@@ -30,29 +30,28 @@ def export_columns(spec: FeedSpec, reserved: tuple[str, ...]) -> dict[str, Field
     return columns
 
 
-def masked_value(validator: Validator, field: FieldSpec, secret: str) -> str:
-    """A whole number with both bounds stays a number in its range; all else becomes a digest."""
-    value = validator.value(field)
-    if not field.masked:
-        return value
-    if field.type == "number" and not field.decimal_places:
-        try:
-            low, high = int(field.min_value), int(field.max_value)
-        except (TypeError, ValueError):
-            low, high = 0, -1
-        if 0 <= high - low < _MAX_PERMUTED_RANGE:
-            return mask_integer(value, low, high, secret, field.name)
-    return mask_text(f"CAST({value} AS STRING)", secret, field.name)
-
-
 def published(validator: Validator, parsed: DataFrame, secret: str, *carried: str) -> DataFrame:
     """The records as they may leave. A confidentiality level travels as column metadata."""
-    columns = []
-    for name, field in export_columns(validator.spec, carried).items():
+    columns = export_columns(validator.spec, carried)
+    rows = parsed.selectExpr(*carried, *(f"{validator.value(f)} AS {quoted(n)}" for n, f in columns.items()))
+    labelled = []
+    for name, field in columns.items():
+        if field.masked:
+            rows = _mask(rows, name, field, secret)
         level = field.confidentiality_level or validator.spec.confidentiality_level
         metadata = {} if level is None else {"confidentiality_level": level}
-        columns.append(F.expr(masked_value(validator, field, secret)).alias(name, metadata=metadata))
-    return parsed.select(*carried, *columns)
+        labelled.append(F.expr(quoted(name)).alias(name, metadata=metadata))
+    return rows.select(*carried, *labelled)
+
+
+def _mask(rows: DataFrame, column: str, field: FieldSpec, secret: str) -> DataFrame:
+    """A whole number with both bounds stays a number in its range; all else becomes a digest."""
+    bounds = (field.min_value, field.max_value)
+    whole = field.type == "number" and not field.decimal_places
+    if whole and all(re.fullmatch("[+-]?[0-9]{1,18}", bound or "") for bound in bounds):
+        low, high = sorted(map(int, bounds))
+        return mask_integer(rows, column, low, high, secret, field.name)
+    return mask_text(rows, column, secret, field.name)
 
 
 def manifest(export: DataFrame, spec: FeedSpec, calendar: Calendar) -> DataFrame:
@@ -68,14 +67,14 @@ def manifest(export: DataFrame, spec: FeedSpec, calendar: Calendar) -> DataFrame
         *(f"CAST({quoted(name)} AS STRING) AS {quoted(f.name)}" for name, f in columns.items()),
     )
     counts = (
-        value_counts(by_field, calendar, [field.name for field in columns.values()])
+        count_frequencies(by_field, calendar, [field.name for field in columns.values()])
         .where("now > 0")
         .groupBy(*exprs(f"{calendar.date_at('position')} AS snapshot_date", "column_name AS field_name"))
         .agg(
             *exprs(
-                "sum(IF(value IS NULL, 0, now)) AS filled_values",
-                "count(value) AS distinct_values",
-                "count_if(value IS NOT NULL AND earlier = 0) AS new_values",
+                "sum(IF(is_null, 0, now * value_count)) AS filled_values",
+                "sum(IF(is_null, 0, value_count)) AS distinct_values",
+                "sum(IF(is_null OR earlier > 0, 0, value_count)) AS new_values",
             )
         )
     )

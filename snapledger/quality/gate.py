@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.sql import array_of, exprs, quoted
 from snapledger.layout import Layout
-from snapledger.operators.diff import repeated_keys
+from snapledger.operators.keys import repeated_keys
 from snapledger.operators.series import SnapshotSeries
 from snapledger.operators.skew import join_lookup
 from snapledger.quality.validation import Check, Validator
@@ -68,7 +68,7 @@ def with_confirmation(
     """
     bad_dates = (
         quarantine.where("reason = 'bad_row'")
-        .groupBy(*map(quoted, layout.keys))
+        .groupBy(*layout.quoted_keys)
         .agg(F.expr("collect_set(snapshot_date) AS _bad_dates"))
     )
     good_dates = f"array_except({array_of(dates, 'DATE')}, coalesce(_bad_dates, array()))"

@@ -56,14 +56,14 @@ def ingest(lines: DataFrame, spec: FeedSpec, root: str, secret: str) -> Ingested
     workspace = Workspace(spark, "ingest")
     checked = workspace.write(_check_lines(validator, lines), "checked")
 
-    judgement = verdicts(validator, checked)
-    judged, marked = side_by_side(
+    outcomes = verdicts(validator, checked)
+    decided, marked = side_by_side(
         spark,
-        partial(collect_metadata, judgement, "deliveries"),
+        partial(collect_metadata, outcomes, "deliveries"),
         partial(_mark_rejected, spec, checked, workspace),
     )
-    dates = [row.delivery_date for row in judged]
-    refused = array_of((row.delivery_date for row in judged if row.verdict == "failed"), "DATE")
+    dates = [row.delivery_date for row in decided]
+    refused = array_of((row.delivery_date for row in decided if row.verdict == "failed"), "DATE")
 
     accepted = marked.where(f"NOT rejected AND NOT array_contains({refused}, delivery_date)")
     result = Ingested(
@@ -80,7 +80,7 @@ def ingest(lines: DataFrame, spec: FeedSpec, root: str, secret: str) -> Ingested
     outputs = [
         (result.target, published(validator, accepted, secret, "delivery_date")),
         (result.quarantine, _findings(validator, marked)),
-        (result.verdicts, local_frame(spark, judged, judgement.schema)),
+        (result.verdicts, local_frame(spark, decided, outcomes.schema)),
     ]
     for field in spec.fields:
         if field.metrics:

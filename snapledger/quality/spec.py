@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from snapledger.sources.small import collect_metadata
 
 CURRENT_DATE = "CurrentDate"
-"""A bound that stands for the date of the delivery, so that a rerun judges as the first run did."""
+"""A bound that stands for the date of the delivery, so that a rerun decides as the first run did."""
 WARNING = "WARNING"
 """The one severity that lets a record through."""
 DEFAULT_SEVERITY = "FATAL"

@@ -142,8 +142,16 @@ class Validator:
 
     def metrics(self, parsed: DataFrame, field: FieldSpec) -> DataFrame:
         """A field's declared metrics per date, and under a null date for all dates together."""
-        wanted = (_METRICS[name.lower()].format(self.value(field)) for name in field.metrics)
-        return parsed.rollup(self.date_column).agg(*exprs(*wanted))
+        wanted = (_METRICS[name.lower()].format("value") for name in field.metrics)
+        values = parsed.selectExpr(self.date_column, f"{self.value(field)} AS value")
+        # A rollup of nothing has no total, so one row without a date or a value stands in.
+        padded = values.union(local_frame(self.spark, [(None, None)], "day DATE, value VOID"))
+        return (
+            padded.rollup(self.date_column)
+            .agg(*exprs(*wanted, "grouping_id() AS _level"))
+            .where(f"{self.date_column} IS NOT NULL OR _level = 1")
+            .drop("_level")
+        )
 
     def unusable_rules(self) -> DataFrame:
         schema = "field_name STRING, validation STRING, check_no INT, rule STRING"

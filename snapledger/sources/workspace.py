@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 from snapledger import settings
 from snapledger.functions.sql import quoted
 from snapledger.sources.files import TemporaryFolder, unique_name
-from snapledger.sources.small import local_frame
 
 T = TypeVar("T")
 
@@ -37,10 +36,9 @@ def read_folders(
     spark: SparkSession, folders: Sequence[str], schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
     """Read any number of folders as one table, taking nothing from the folder names."""
-    if not folders:
-        return local_frame(spark, [], schema)
     reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
-    return reader.format(file_format).load(list(folders))
+    rows = reader.format(file_format).load(list(folders))
+    return rows if folders else rows.limit(0)
 
 
 class Workspace:

@@ -13,7 +13,7 @@ from snapledger.functions.times import slot_start
 from snapledger.layout import Layout
 from snapledger.operators import records
 from snapledger.operators.diff import images_as_changes, row_difference
-from snapledger.operators.skew import join_lookup, will_broadcast, worth_narrowing
+from snapledger.operators.skew import few_keys_of, join_lookup, will_broadcast
 from snapledger.sources.small import local_frame
 from snapledger.sources.workspace import side_by_side
 from snapledger.streaming.inbox import StreamJob
@@ -21,18 +21,21 @@ from snapledger.tables.partitioned import PartitionedTable
 from snapledger.tables.versioned import VersionedTable
 
 
-def land_once(landed: PartitionedTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Store and return the batch's records whose ``change_id`` has never been landed.
+def not_before(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """Leave out the part of a long history that lies before the whole batch.
 
-    Of the earlier batches only the ids are read, and only those in the range of this batch's.
-    As ids rise with time, Parquet's statistics skip most of a long history.
+    The column rises with time, so Parquet's statistics let the scan skip that part.
     """
+    if will_broadcast(history):
+        return history
+    return history.where(f"{column} >= {literal(batch.selectExpr(f'min({column})').first()[0])}")
+
+
+def land_once(landed: PartitionedTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Store and return the batch's records whose ``change_id`` has never been landed."""
     fresh = batch.distinct()
     if landed.parts:
-        seen = landed.read().select("change_id")
-        if not will_broadcast(seen):
-            low, high = batch.selectExpr("min(change_id)", "max(change_id)").first()
-            seen = seen.where(f"change_id BETWEEN {literal(low)} AND {literal(high)}")
+        seen = not_before(landed.read().select("change_id"), batch, "change_id")
         fresh = fresh.join(seen, "change_id", "left_anti")
     return landed.add(f"batch {batch_id}", fresh.selectExpr(*map(quoted, batch.columns)))
 
@@ -126,7 +129,7 @@ class EditBursts(ChangeJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         arrived = records.as_bursts(self.new_changes(batch, batch_id), self.layout)
         reach = f"min(first_changed_at) - INTERVAL '{self.gap_minutes}' MINUTE AS _since"
-        touched = arrived.groupBy(*map(quoted, self.layout.keys)).agg(F.expr(reach))
+        touched = arrived.groupBy(*self.layout.quoted_keys).agg(F.expr(reach))
         stored = self.table.read_matching(touched, self.layout.keys, "last_changed_at >= _since")
         united = records.unite_bursts(stored.unionByName(arrived), self.layout, self.gap_minutes)
         changes = row_difference(stored, united, self.table.layout, spread=False)
@@ -154,12 +157,12 @@ class IntervalHistory(ChangeJob):
         stored = self.table.read_matching(touched, keys, reopened, carried=["_since"])
 
         # The interval that spans the cut stands in for all of the key's earlier changes.
-        columns = ["change_id", *map(quoted, self.layout.columns)]
+        columns = ["change_id", *self.layout.quoted_columns]
         spanning = stored.where("known_from < _since").selectExpr(
             *columns, "known_from AS changed_at", "'U' AS cdc"
         )
         later = (
-            join_lookup(self.accepted.read(), touched, keys, "inner")
+            join_lookup(not_before(self.accepted.read(), arrived, "changed_at"), touched, keys, "inner")
             .where("changed_at >= _since")
             .selectExpr(*columns, "changed_at", "cdc")
         )
@@ -190,15 +193,15 @@ class Upserter(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         stamped = self.changed.layout
-        keys = [quoted(key) for key in stamped.keys]
+        keys = stamped.quoted_keys
         offered = records.usable(batch, self.layout).selectExpr(
             *records.CHANGE_ORDER,
             "cdc = 'D' AS is_deleted",
             *self.layout.unpack(records.image_after(self.layout)),
         )
         logged = self.changed.replay_log().feed.where("_change_type = 'INSERT'")
-        touched = offered.select(*keys).distinct()
-        if worth_narrowing(logged, touched):
+        touched = few_keys_of(offered, stamped.keys, beside=logged)
+        if touched is not None:
             logged = join_lookup(logged, touched, stamped.keys, "left_semi")
         # Images start with their stamp, which only ever rises: a key's greatest one is its latest.
         steps = (
@@ -211,7 +214,7 @@ class Upserter(StreamJob):
 
     def read(self) -> DataFrame:
         """The table's columns, ``change_id`` (null in untouched rows) and ``is_deleted``."""
-        columns, keys = list(map(quoted, self.layout.columns)), self.layout.keys
+        columns, keys = self.layout.quoted_columns, self.layout.keys
         touched = self.changed.replay_log().feed.select(*map(quoted, keys)).distinct()
         untouched = join_lookup(self.initial, touched, keys, "left_anti").selectExpr(
             *columns, "CAST(NULL AS BIGINT) AS change_id", "false AS is_deleted"

@@ -43,7 +43,7 @@ class SnapshotLoader(StreamJob):
         changes = "CAST(count_if(_change_type = 'INSERT' OR NOT _is_update) AS INT) AS change_count"
         return (
             self.table.changes()
-            .groupBy(*map(quoted, layout.keys))
+            .groupBy(*layout.quoted_keys)
             .agg(*exprs(last, changes))
             .where("_last._change_type = 'INSERT'")
             .selectExpr(

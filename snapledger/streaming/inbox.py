@@ -16,7 +16,8 @@ from snapledger.sources.files import Folder, TemporaryFolder, unique_name
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(folder)

@@ -10,10 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from snapledger.functions.compare import Comparison
-from snapledger.functions.sql import array_of, exprs, quoted
-from snapledger.layout import Layout
+from snapledger.functions.sql import array_of
 from snapledger.operators.diff import images_as_changes, row_difference
 from snapledger.operators.history import tag_name
+from snapledger.operators.keys import screen_keys
 from snapledger.operators.replay import replay, replay_onto_rows
 from snapledger.operators.series import Calendar, SnapshotSeries
 from snapledger.operators.skew import HotKeys
@@ -89,8 +89,8 @@ def load_files(
                 screened,
                 table.layout,
                 Calendar(tuple(dates)),
-                HotKeys(table.layout.keys),
                 sequence="row_count",
+                hot=HotKeys(table.layout.keys),
                 withheld="problem IS NOT NULL",
             )
             problems = screened.where(series.withheld)
@@ -173,25 +173,3 @@ def change_reports(table: VersionedTable, since: int = 0) -> DataFrame:
         )
         .where("snapshot_date IS NOT NULL")
     )
-
-
-def screen_keys(rows: DataFrame, layout: Layout) -> DataFrame:
-    """One row per date and key, for a feed whose rows have no order that could settle a conflict.
-
-    Adds ``row_count`` and ``problem``: ``conflicting`` if the key's rows differ, ``no_key`` for
-    each distinct row without a key, and otherwise null.
-    """
-    problem = f"CASE WHEN NOT {layout.has_key} THEN 'no_key' WHEN _differ THEN 'conflicting' END"
-    keys = [quoted(key) for key in layout.keys]
-    return (
-        rows.selectExpr("snapshot_date", *layout.pack("_image"))
-        .groupBy(*exprs(*keys, "snapshot_date", f"IF({layout.has_key}, NULL, _image) AS _keyless"))
-        .agg(
-            *exprs(
-                "min(_image) AS _least",
-                "min(_image) <> max(_image) AS _differ",
-                "count(*) AS row_count",
-            )
-        )
-        .selectExpr("snapshot_date", *layout.unpack("_least"), "row_count", f"{problem} AS problem")
-    )

@@ -23,8 +23,8 @@ def versions(table: VersionedTable) -> DataFrame:
 
 def change_feed(table: VersionedTable, order_by: str) -> DataFrame:
     """Every row ever deleted or inserted, sorted by a column and then by version."""
-    order = [quoted(order_by), "_change_ordinal", *map(quoted, table.layout.keys), "_change_type"]
-    return table.changes().selectExpr(*map(quoted, table.layout.columns), *FEED_COLUMNS).orderBy(*order)
+    order = [quoted(order_by), "_change_ordinal", *table.layout.quoted_keys, "_change_type"]
+    return table.changes().selectExpr(*table.layout.quoted_columns, *FEED_COLUMNS).orderBy(*order)
 
 
 def tagged_details(table: VersionedTable) -> DataFrame:

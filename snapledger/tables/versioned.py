@@ -15,7 +15,7 @@ from snapledger.layout import Layout
 from snapledger.operators.diff import net_as_changes
 from snapledger.operators.history import Commit, History, Version, tag_name
 from snapledger.operators.rowlog import FEED_COLUMNS, RowLog
-from snapledger.operators.skew import join_lookup, worth_narrowing
+from snapledger.operators.skew import few_keys_of, join_lookup
 from snapledger.sources.files import Folder, unique_name
 from snapledger.sources.workspace import read_folders
 from snapledger.tables.journal import Journal
@@ -113,8 +113,8 @@ class VersionedTable:
 
         if not later:
             return held(start.feed)
-        touched = since.feed.select(*map(quoted, self.layout.keys)).distinct()
-        if not worth_narrowing(start.feed, touched):
+        touched = few_keys_of(since.feed, self.layout.keys, beside=start.feed)
+        if touched is None:
             return self._log_of([base, *later]).read(version)
         affected, untouched = (
             join_lookup(start.feed, touched, self.layout.keys, how, null_safe=True)
@@ -268,7 +268,7 @@ class VersionedTable:
         first_id = self.history.commits[0].snapshot_id if self.history.commits else 0
         defaults = zip((*FEED_COLUMNS, "_is_update"), ("'INSERT'", "0", f"{first_id}L", "false"))
         feed = self._read(folders).selectExpr(
-            *map(quoted, self.layout.columns),
+            *self.layout.quoted_columns,
             *(f"coalesce({name}, {default}) AS {name}" for name, default in defaults),
         )
         history = History(list(self.history.commits), dict(self.history.tags))

@@ -2,13 +2,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from snapledger import settings
 from tests.awkward import write_awkward_tables
-from tests.support import configured
+from tests.support import AT_SCALE, configured
 
 
 @pytest.fixture(scope="session")
@@ -49,11 +51,24 @@ def awkward_dir(tmp_path_factory) -> str:
     return folder
 
 
+@pytest.fixture(scope="session")
+def single_date_dir(tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("single_date"))
+    write_awkward_tables(folder, seed=2, dates=1)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory, awkward_dir) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in Path(awkward_dir).iterdir():
+        pq.write_table(pq.read_schema(table).empty_table(), folder / table.name)
+    return str(folder)
+
+
 @pytest.fixture
 def at_scale(spark) -> Iterator[None]:
-    """Plan as for huge tables: nothing is small enough to broadcast, and 20 rows make a key hot."""
-    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", settings.HOT_KEY_ROWS: "20"}
-    with configured(spark, limits):
+    with configured(spark, AT_SCALE):
         yield
 
 

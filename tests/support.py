@@ -13,9 +13,12 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from snapledger import Layout, SnapshotSeries, VersionedTable
+from snapledger import Layout, SnapshotSeries, VersionedTable, settings
 from snapledger.sources.small import local_frame
 
+AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", settings.HOT_KEY_ROWS: "20"}
+"""Plan as for huge tables: nothing is small enough to broadcast, and 20 rows make a key hot."""
+
 PEOPLE = Layout(("id", "name", "city"), ("id",))
 PEOPLE_SCHEMA = StructType([StructField(name, StringType()) for name in PEOPLE.columns])
 

@@ -108,7 +108,8 @@ def test_an_unknown_tag_ends_with_a_message(spark, loaded, capsys):
 
 
 def test_ingest_by_a_spec_file(call, tmp_path):
-    (tmp_path / "spec.json").write_text(json.dumps({"name": "t", "fields": [{"name": "n", "type": "number"}]}))
+    spec = {"name": "numbers", "fields": [{"name": "n", "type": "number"}]}
+    (tmp_path / "spec.json").write_text(json.dumps(spec))
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "2024_01_01.txt").write_text("1\n2\nthree\n")
     verdicts = call("ingest", tmp_path / "spec.json", tmp_path / "in", tmp_path / "out")

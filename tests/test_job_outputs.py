@@ -15,7 +15,6 @@ from snapledger.plans import loads, loads_sql, validation_sql, versions, version
 from snapledger.plans.catalogue import JOBS
 from snapledger.plans.common_sql import CHANGES, COLUMNS, STATES
 from snapledger.tables.loading import key_problem_log
-from snapledger.tables.partitioned import PartitionedTable
 from tests.support import assert_matches_sql, bag, configured, sql_rows
 
 MONTH_TAGS = [f"2024_{number:02d}_01" for number in range(1, 7)]

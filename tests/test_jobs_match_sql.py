@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from snapledger.plans.catalogue import JOBS
-from tests.support import assert_matches_sql
+from tests.support import AT_SCALE, assert_matches_sql, configured
+
+SCENARIOS = {
+    "sample tables": ("sample_dir", {}),
+    "awkward tables, planned as if huge": ("awkward_dir", AT_SCALE),
+    "a single date": ("single_date_dir", {}),
+    "empty tables": ("empty_dir", {}),
+}
 
 
 def _statement(name: str) -> str | None:
@@ -19,11 +27,26 @@ def _statement(name: str) -> str | None:
 STATEMENTS = {name: statement for name in JOBS if (statement := _statement(name))}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, STATEMENTS[name])
+@pytest.fixture(scope="module", params=SCENARIOS)
+def checks(request, spark):
+    """The selected jobs of a scenario, run a few at a time, since each leaves most cores idle."""
+    folder, limits = SCENARIOS[request.param]
+    data_dir = request.getfixturevalue(folder)
+
+    def check(name: str) -> None:
+        result = JOBS[name](spark, data_dir)
+        if name in STATEMENTS:
+            assert_matches_sql(result, data_dir, STATEMENTS[name])
+        else:
+            result.collect()
+
+    chosen = (item.callspec.params for item in request.session.items if item.module is request.module)
+    names = [params["name"] for params in chosen if params["checks"] == request.param]
+    with configured(spark, limits), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(check, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_with_the_plans_for_huge_ones(spark, awkward_dir, at_scale, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+@pytest.mark.parametrize("name", JOBS)
+def test_the_job_runs_and_matches_its_sql(checks, name):
+    checks[name].result()

@@ -70,3 +70,16 @@ def test_splitting_by_keys_neither_loses_nor_doubles_rows(spark, either_scale):
     rows, wanted = [ADA] * 200 + [BO] + [KEYLESS] * 50, [ADA, ADA, CY, KEYLESS]
     matched, others = split_by_keys(people(spark, rows), people(spark, wanted), PEOPLE.keys)
     assert (bag(matched), bag(others)) == ({ADA: 200}, {BO: 1, KEYLESS: 50})
+
+
+def test_assignments_apply_to_updates_but_not_to_inserts(spark, either_scale):
+    result = merge(
+        people(spark, [ADA, KEYLESS]),
+        people(spark, [("1", "Ada", "Hof"), BO, CY]),
+        PEOPLE,
+        update="true",
+        insert="source.city IS NOT NULL",
+        assignments={"city": "concat(target.city, ' and ', source.city)"},
+        unique_source=True,
+    )
+    assert bag(result.rows()) == bag([("1", "Ada", "Ulm and Hof"), KEYLESS, BO])

@@ -1,4 +1,4 @@
-"""The models, judged on outcomes that they were not shown. The people in here are made up."""
+"""The models, measured on outcomes that they were not shown. The people in here are made up."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ def test_deletion_scores_rank_as_well_as_the_end_of_validity_and_are_calibrated(
                    coalesce(old.valid_to_date < snapshot_date::VARCHAR, false) AS expired
             FROM pairs WHERE old.customer_number IS NOT NULL"""
     ).df()
-    scores = pd.DataFrame(row.asDict() for row in learning.predict_customer_deletion(spark, large_dir).collect())
+    scores = learning.predict_customer_deletion(spark, large_dir).toPandas()
     scored = scores.merge(truth[truth.held_out], how="outer", validate="1:1")
     assert scored.was_deleted.equals(scored.gone) and scored.score.between(0, 1).all()
     assert area_under_curve(scored.score, scored.gone) >= area_under_curve(scored.expired, scored.gone) - 0.02

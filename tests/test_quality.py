@@ -6,14 +6,15 @@ import json
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import numpy as np
 import pytest
 
 from snapledger import FeedSpec, FieldSpec, ingest_files
-from snapledger.functions.masking import mask_integer, mask_text
 from snapledger.functions.parsing import parse_date, parse_number
 from snapledger.functions.sql import literal
+from snapledger.quality.masking import mask_integer, mask_text
 from snapledger.quality.validation import Validator
 from snapledger.sources.small import local_frame
 from tests.support import bag, month
@@ -109,28 +110,29 @@ def test_dates_are_real_days_in_exactly_one_format(spark):
 
 
 def test_any_text_survives_as_a_literal(spark):
-    texts = ["it's", "back\\slash\\", "${spark.app.name}", "a\nb\r", "\\u0041", "%_\\%", "\U0001f600", "' OR '"]
+    texts = ["it's' OR '", "back\\slash\\", "${spark.app.name}", "a\nb\r", "\\u0041", "%_\\%", "\U0001f600"]
     assert list(spark.range(1).selectExpr(*map(literal, texts)).first()) == texts
 
 
 @pytest.mark.parametrize(("low", "high"), [(0, 99_999), (-5, 991), (3, 4), (7, 7)])
 def test_masked_integers_are_a_permutation_of_their_range(spark, low, high):
-    masked = mask_integer("id", low, high, SECRET, "field")
-    below, *inside, above = spark.range(low - 1, high + 2).selectExpr(masked).toArrow()[0].to_pylist()
+    masked = mask_integer(spark.range(low - 1, high + 2), "id", low, high, SECRET, "field")
+    below, *inside, above = masked.toArrow()[0].to_pylist()
     assert (below, sorted(inside), above) == (None, list(range(low, high + 1)), None)
     if high - low > 200:
         assert np.mean(np.arange(low, high + 1) == inside) < 0.02
         assert abs(np.corrcoef(range(len(inside)), inside)[0, 1]) < 0.1
 
 
-def test_masks_depend_on_the_secret_and_the_field(spark):
-    texts = ["1", "1", "2", None]
-    for mask in (mask_text, lambda text, *key: mask_integer(f"int({text})", 0, 10**9, *key)):
-        keys = [(SECRET, "a"), (SECRET, "b"), ("another", "a")]
-        results = [evaluated(spark, mask("text", *key), texts) for key in keys]
-        assert all(one == same != other and none is None for one, same, other, none in results)
-        assert len({result[0] for result in results}) == 3
-        assert SECRET not in mask("text", SECRET, "a")
+@pytest.mark.parametrize("mask", [mask_text, partial(mask_integer, low=1 - 10**18, high=10**18 - 1)])
+def test_masks_depend_on_the_secret_and_the_field(spark, mask):
+    rows = local_frame(spark, [(1,), (1,), (2,), (None,)], "n BIGINT")
+    keys = [(SECRET, "a"), (SECRET, "b"), ("another", "a")]
+    masked = [mask(rows, "n", secret=secret, field=field) for secret, field in keys]
+    results = [[row.n for row in frame.collect()] for frame in masked]
+    assert all(one == same != other and none is None for one, same, other, none in results)
+    assert len({result[0] for result in results}) == 3
+    assert SECRET not in masked[0]._jdf.queryExecution().toString()
 
 
 def test_rules_that_cannot_be_used_are_listed_and_fail_nothing(spark):
@@ -151,7 +153,7 @@ def test_a_feed_is_ingested_from_its_spec_alone(spark, tmp_path, either_scale):
     files = deliver(tmp_path / "in", {1: [*GOOD, "", *FAULTS], 2: GOOD, 3: [GOOD[0], "x", "y", "z"]})
     result = ingest_files(spark, files, SPEC, str(tmp_path / "out"), SECRET)
 
-    verdicts = result.verdicts.read().select("delivery_date", "invalid_records", "duplicate_records", "verdict")
+    verdicts = result.verdicts.read().drop("record_count", "rejected_share")
     assert bag(verdicts) == bag(
         [(month(1), 6, 2, "warning"), (month(2), 0, 0, "passed"), (month(3), 3, 0, "failed")]
     )

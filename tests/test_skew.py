@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from snapledger import SnapshotSeries, settings
@@ -10,7 +12,7 @@ from snapledger.operators.ordering import sorted_evenly, with_rank
 from snapledger.operators.skew import HotKeys, join_lookup, join_salted, repeat_rows
 from snapledger.sources.small import local_frame
 from snapledger.sources.workspace import Scratch, Workspace
-from tests.support import PEOPLE, bag, configured
+from tests.support import PEOPLE, bag, configured, final_plan
 
 ROWS = 30_000
 
@@ -65,9 +67,9 @@ def test_a_hot_key_reaches_the_window_with_one_row_per_date(skewed):
         "id AS record_id",
         "date_add(DATE '2024-01-01', int(id % 2)) AS snapshot_date",
     )
-    series = SnapshotSeries.of(rows, PEOPLE)
-    assert series.hot
-    hot_states = series.states().where("id = '0'").select("position", "image.name")
+    states = SnapshotSeries.of(rows, PEOPLE).states()
+    assert re.search("WindowGroupLimit .* Partial", final_plan(states))
+    hot_states = states.where("id = '0'").select("position", "image.name")
     assert bag(hot_states) == bag([(0, str(ROWS - 6)), (1, str(ROWS - 3))])
 
 
