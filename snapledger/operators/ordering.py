@@ -13,6 +13,9 @@ from snapledger.operators.skew import join_lookup
 from snapledger.sources.small import collect_metadata
 from snapledger.sources.workspace import Workspace
 
+FILE_POSITION = "xxhash64(_metadata.file_path, _metadata.row_index) AS _file_position"
+"""Tells even equal rows of a Parquet read apart, and comes out the same when a task is retried."""
+
 
 def with_rank(rows: DataFrame, order: Sequence[str], name: str, workspace: Workspace) -> DataFrame:
     """Add 1 plus the number of rows that sort strictly earlier (ascending, nulls first).
@@ -37,5 +40,5 @@ def with_rank(rows: DataFrame, order: Sequence[str], name: str, workspace: Works
 
 
 def sorted_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort, with ties broken by a hash of the row so that one common value spans many ranges."""
-    return rows.orderBy(*map(quoted, order), F.expr(f"hash({listed(rows.columns)})"))
+    """Sort rows that carry their ``FILE_POSITION``, so that one common value spans many tasks."""
+    return rows.orderBy(*map(quoted, order), "_file_position").drop("_file_position")

@@ -13,13 +13,12 @@ from snapledger.functions.sql import exprs, quoted
 from snapledger.functions.times import time_slot
 from snapledger.layout import Layout
 from snapledger.operators.series import last_per_group
+from snapledger.operators.skew import HotKeys
 
 CHANGE_ORDER = ("changed_at", "change_id")
 KNOWN_CODE = "cdc IN ('I', 'U', 'D')"
 BATCH_DATE = "CAST(sent_at AS DATE) AS batch_date"
 
-_SLICE_MINUTES = 10
-
 
 def route_of(layout: Layout) -> str:
     """``accepted`` for a usable record, else why it is not: ``no_key`` or ``bad_code``."""
@@ -189,33 +188,45 @@ def unite_bursts(bursts: DataFrame, layout: Layout, gap_minutes: int) -> DataFra
     )
 
 
-def change_intervals(changes: DataFrame, layout: Layout) -> DataFrame:
+def change_intervals(changes: DataFrame, layout: Layout, hot: HotKeys) -> DataFrame:
     """A type 2 history of distinct usable changes: ``change_id``, the row and its interval.
 
     A change opens an interval unless it repeats the row before it, and the next opening or
-    delete closes it. A busy key would overload one window, so it runs twice: first within
-    short slices of time, then per key over only the rows at the edges of the slices.
+    delete closes it.
     """
+    entries = changes.selectExpr(*layout.quoted_keys, *CHANGE_ORDER, f"{image_after(layout)} AS image")
+    cold, heavy = hot.split(entries)
+    closed = _close(cold, layout.key_list)
+    if hot:
+        closed = closed.unionByName(_close_in_slices(heavy, layout), allowMissingColumns=True)
+    return closed.where("image IS NOT NULL").selectExpr(
+        "change_id", *layout.unpack("image"), "changed_at AS known_from", "known_to"
+    )
+
 
-    def within(group: str) -> str:
-        return f"OVER (PARTITION BY {layout.key_list}, {group} ORDER BY changed_at, change_id)"
+def _in_order(group: str) -> str:
+    return f"OVER (PARTITION BY {group} ORDER BY changed_at, change_id)"
 
-    in_slice, stitched = within("_slice"), within("_inner_slice")
+
+def _close(entries: DataFrame, group: str) -> DataFrame:
+    """Drop the repeats within each group, and add ``known_to`` and the entry's ``_place``."""
+    over = _in_order(group)
     return (
-        changes.selectExpr(
-            *layout.quoted_keys,
-            *CHANGE_ORDER,
-            f"{image_after(layout)} AS image",
-            f"{time_slot('changed_at', _SLICE_MINUTES)} AS _slice",
-        )
-        .selectExpr("*", f"lag(struct(image)) {in_slice} <=> struct(image) AS _repeats")
+        entries.selectExpr("*", f"lag(struct(image)) {over} <=> struct(image) AS _repeats")
         .where("NOT _repeats")
-        .selectExpr("*", f"row_number() {in_slice} AS _place", f"lead(changed_at) {in_slice} AS _next")
+        .selectExpr("*", f"lead(changed_at) {over} AS known_to", f"row_number() {over} AS _place")
+    )
+
+
+def _close_in_slices(entries: DataFrame, layout: Layout) -> DataFrame:
+    """For keys too big for one window: close even slices, then stitch just their edges together."""
+    ranges = entries.repartitionByRange(*layout.quoted_keys, *CHANGE_ORDER)
+    stitched = _in_order(f"{layout.key_list}, _inner_slice")
+    return (
+        _close(ranges.selectExpr("*", "spark_partition_id() AS _slice"), f"{layout.key_list}, _slice")
         # A slice's first row may yet turn out to be a repeat, so its second row is an edge too.
-        .selectExpr("*", "IF(_place <= 2 OR _next IS NULL, NULL, _slice) AS _inner_slice")
+        .selectExpr("*", "IF(_place <= 2 OR known_to IS NULL, NULL, _slice) AS _inner_slice")
         .selectExpr("*", f"_place = 1 AND lag(image) {stitched} <=> image AS _continues")
         .where("NOT _continues")
-        .selectExpr("*", f"coalesce(_next, lead(changed_at) {stitched}) AS known_to")
-        .where("image IS NOT NULL")
-        .selectExpr("change_id", *layout.unpack("image"), "changed_at AS known_from", "known_to")
+        .withColumn("known_to", F.expr(f"coalesce(known_to, lead(changed_at) {stitched})"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapledger.functions.parsing import parse_date
 from snapledger.functions.sql import count_of
 from snapledger.layout import CUSTOMER, CUSTOMER_SCHEMA, OPEN_END
-from snapledger.operators.ordering import sorted_evenly, with_rank
+from snapledger.operators.ordering import FILE_POSITION, sorted_evenly, with_rank
 from snapledger.operators.skew import join_lookup
 from snapledger.plans.common import customer_series
 from snapledger.sources import delimited
@@ -66,7 +66,7 @@ def typed_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def sorted_customer_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole stored table in order of last name, with each row's ``sort_rank``."""
     workspace = Workspace(spark, "sorted_customer_listing")
-    master = read_input(spark, data_dir, "customer_master")
+    master = read_input(spark, data_dir, "customer_master").selectExpr("*", FILE_POSITION)
     ranked = with_rank(master, ["last_name"], "sort_rank", workspace)
-    listing = sorted_evenly(ranked.selectExpr("sort_rank", *CUSTOMER.columns), ["sort_rank"])
+    listing = sorted_evenly(ranked, ["sort_rank"]).selectExpr("sort_rank", *CUSTOMER.columns)
     return workspace.write(listing, "listing")

@@ -79,7 +79,7 @@ def portfolio_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     files = workspace.path("files")
     lay_out_records(read_input(spark, data_dir, "portfolio_lines"), files, PORTFOLIO.record_delimiter)
     secret = settings.masking_secret(spark)
-    return ingest_files(spark, files, PORTFOLIO, workspace.root, secret).accepted
+    return ingest_files(spark, files, PORTFOLIO, workspace.root, secret, keep_in=workspace).accepted
 
 
 def any_spec_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

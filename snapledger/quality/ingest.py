@@ -16,7 +16,7 @@ from snapledger.quality.spec import DEFAULT_SEVERITY, FeedSpec
 from snapledger.quality.validation import Check, Validator
 from snapledger.sources.delimited import read_records
 from snapledger.sources.small import collect_metadata, local_frame
-from snapledger.sources.workspace import Workspace, side_by_side
+from snapledger.sources.workspace import Scratch, Workspace, side_by_side
 from snapledger.tables.partitioned import PartitionedTable
 
 _FIELD_COUNT = Check(None, "fieldCount", DEFAULT_SEVERITY, "_misshapen")
@@ -27,8 +27,8 @@ _PRIMARY_KEY = Check(None, "primaryKey", DEFAULT_SEVERITY, "_duplicate")
 class Ingested:
     """The outcome of an ingest. Each table has one part per delivery."""
 
-    accepted: DataFrame
-    """This run's accepted records, typed and renamed, before masking."""
+    accepted: DataFrame | None
+    """This run's accepted records before masking, if a workspace was given to keep them in."""
     target: PartitionedTable
     """The accepted records as published."""
     quarantine: PartitionedTable
@@ -38,22 +38,35 @@ class Ingested:
     """The declared metrics of the accepted records, by the field's target name."""
 
 
-def ingest_files(spark: SparkSession, folder: str, spec: FeedSpec, root: str, secret: str) -> Ingested:
-    """Ingest headerless files whose paths carry their delivery date."""
+def ingest_files(
+    spark: SparkSession, folder: str, spec: FeedSpec, root: str, secret: str, keep_in: Workspace | None = None
+) -> Ingested:
+    """:func:`ingest` headerless files whose paths carry their delivery date."""
     lines = read_records(spark, folder, spec.record_delimiter, spec.encoding)
-    return ingest(lines, spec, root, secret)
+    return ingest(lines, spec, root, secret, keep_in)
 
 
-def ingest(lines: DataFrame, spec: FeedSpec, root: str, secret: str) -> Ingested:
+def ingest(
+    lines: DataFrame, spec: FeedSpec, root: str, secret: str, keep_in: Workspace | None = None
+) -> Ingested:
     """Parse, check and publish lines (``delivery_date``, ``line_text``) into tables under ``root``.
 
     A line is rejected if it has the wrong number of fields, fails a check that is more than a
     warning, or shares its primary key with another passing line of its delivery. A delivery
     with too many rejected lines publishes nothing. Ingesting a delivery again replaces it.
+    The unmasked copy made on the way is removed, unless there is a workspace to ``keep_in``.
     """
+    if keep_in:
+        return _ingest(lines, spec, root, secret, keep_in)
+    with Scratch(lines.sparkSession) as scratch:
+        return replace(_ingest(lines, spec, root, secret, scratch), accepted=None)
+
+
+def _ingest(
+    lines: DataFrame, spec: FeedSpec, root: str, secret: str, workspace: Workspace | Scratch
+) -> Ingested:
     spark = lines.sparkSession
     validator = Validator(spark, replace(spec, empty_is_null=False), "delivery_date")
-    workspace = Workspace(spark, "ingest")
     checked = workspace.write(_check_lines(validator, lines), "checked")
 
     outcomes = verdicts(validator, checked)
@@ -107,7 +120,7 @@ def _check_lines(validator: Validator, lines: DataFrame) -> DataFrame:
     return with_key(validator, parsed, f"_misshapen OR {validator.rejected}")
 
 
-def _mark_rejected(spec: FeedSpec, checked: DataFrame, workspace: Workspace) -> DataFrame:
+def _mark_rejected(spec: FeedSpec, checked: DataFrame, workspace: Workspace | Scratch) -> DataFrame:
     """Add ``_duplicate``, for a line whose key is repeated in its delivery, and ``rejected``."""
     if not key_fields(spec):
         return checked.selectExpr("*", "false AS _duplicate", "_invalid AS rejected")

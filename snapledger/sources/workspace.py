@@ -67,8 +67,8 @@ class Scratch(TemporaryFolder):
     def __init__(self, spark: SparkSession):
         super().__init__(spark, settings.shared_folder(spark))
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        return write_parquet(rows, f"{self.path}/{unique_name('step')}")
+    def write(self, rows: DataFrame, name: str = "step") -> DataFrame:
+        return write_parquet(rows, f"{self.path}/{unique_name(name)}")
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

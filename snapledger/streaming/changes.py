@@ -13,7 +13,7 @@ from snapledger.functions.times import slot_start
 from snapledger.layout import Layout
 from snapledger.operators import records
 from snapledger.operators.diff import images_as_changes, row_difference
-from snapledger.operators.skew import few_keys_of, join_lookup, will_broadcast
+from snapledger.operators.skew import HotKeys, few_keys_of, join_lookup, will_broadcast
 from snapledger.sources.small import local_frame
 from snapledger.sources.workspace import side_by_side
 from snapledger.streaming.inbox import StreamJob
@@ -144,7 +144,7 @@ class IntervalHistory(ChangeJob):
         self.table = VersionedTable.create(
             spark,
             f"{self.root}/history",
-            records.change_intervals(self._no_records, layout).schema,
+            records.change_intervals(self._no_records, layout, HotKeys(layout.keys)).schema,
             ["change_id"],
             unique_keys=True,
         )
@@ -161,12 +161,14 @@ class IntervalHistory(ChangeJob):
         spanning = stored.where("known_from < _since").selectExpr(
             *columns, "known_from AS changed_at", "'U' AS cdc"
         )
+        recent = not_before(self.accepted.read(), arrived, "changed_at")
+        hot = HotKeys.find(recent, keys)
         later = (
-            join_lookup(not_before(self.accepted.read(), arrived, "changed_at"), touched, keys, "inner")
+            join_lookup(recent, touched, keys, "inner", hot=hot)
             .where("changed_at >= _since")
             .selectExpr(*columns, "changed_at", "cdc")
         )
-        intervals = records.change_intervals(spanning.unionByName(later), self.layout)
+        intervals = records.change_intervals(spanning.unionByName(later), self.layout, hot)
         changes = row_difference(stored.drop("_since"), intervals, self.table.layout, spread=False)
         commit_batch(self.table, changes, batch_id)
 

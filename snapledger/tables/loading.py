@@ -117,8 +117,8 @@ def stage_snapshots(
         return []
 
     def stage(steps: DataFrame) -> list[tuple[date, StagedVersion]]:
-        changes = images_as_changes(steps, series.layout, "position")
-        return list(zip(series.calendar.dates, table.stage(changes, len(series.calendar), "position")))
+        changes = images_as_changes(steps, series.layout, "position AS _position")
+        return list(zip(series.calendar.dates, table.stage(changes, len(series.calendar), "_position")))
 
     if not table.history.commits:
         return stage(replay(series, comparison))

@@ -154,7 +154,7 @@ class VersionedTable:
         tells which of the new versions, from 0, a row belongs to.
         """
         first = len(self.history.commits)
-        taken = self.history.ordinals()
+        taken = {*self.history.ordinals(), *self.history.tags.values()}
         ids = list(islice((number for number in count(first + 1) if number not in taken), versions))
         folder = f"data/{unique_name('write')}"
         changes.selectExpr(

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
+from datetime import date
+from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import StructType
 
 from snapledger import Comparison, VersionedTable, load_files, load_snapshots
 from snapledger.tables import loading
@@ -119,3 +122,19 @@ def test_files_with_conflicting_and_missing_keys(spark, tmp_path):
     assert bag(loading.key_problem_log(table).read().select("snapshot_date", "id", "problem")) == bag(
         [(month(1), None, "no_key"), (month(2), "1", "conflicting"), (month(2), "3", "conflicting")]
     )
+
+
+def test_typed_columns_with_everyday_names(spark, tmp_path):
+    schema = StructType.fromDDL(
+        "`staff no` INT, site STRING, position STRING, image STRING, after DATE, count DECIMAL(5, 2)"
+    )
+    header = ";".join(schema.names)
+    table = VersionedTable.create(spark, str(tmp_path / "t"), schema, ["staff no", "site"], unique_keys=True)
+    (tmp_path / "files").mkdir()
+    for number, position in ((1, "clerk"), (2, "head; acting")):
+        line = f'07;Ulm;"{position}";;2020-01-31;1.5'
+        (tmp_path / "files" / f"{month(number)}.csv").write_text(f"{header}\n{line}")
+        load_files(table, str(tmp_path / "files"), Comparison.PLAIN, delimiter=";", quoting=True)
+    current = (7, "Ulm", "head; acting", None, date(2020, 1, 31), Decimal("1.5"))
+    assert bag(table.read()) == bag([current])
+    assert bag(loading.change_reports(table, since=1)) == bag([(month(2), *current, "U")])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -11,12 +12,13 @@ from functools import partial
 import numpy as np
 import pytest
 
-from snapledger import FeedSpec, FieldSpec, ingest_files
+from snapledger import FeedSpec, FieldSpec, ingest_files, settings
 from snapledger.functions.parsing import parse_date, parse_number
 from snapledger.functions.sql import literal
 from snapledger.quality.masking import mask_integer, mask_text
 from snapledger.quality.validation import Validator
 from snapledger.sources.small import local_frame
+from snapledger.sources.workspace import Workspace
 from tests.support import bag, month
 
 SECRET = "made-up secret"
@@ -151,7 +153,7 @@ def test_a_spec_with_an_unknown_type_or_metric_is_refused():
 
 def test_a_feed_is_ingested_from_its_spec_alone(spark, tmp_path, either_scale):
     files = deliver(tmp_path / "in", {1: [*GOOD, "", *FAULTS], 2: GOOD, 3: [GOOD[0], "x", "y", "z"]})
-    result = ingest_files(spark, files, SPEC, str(tmp_path / "out"), SECRET)
+    result = ingest_files(spark, files, SPEC, str(tmp_path / "out"), SECRET, Workspace(spark, "test"))
 
     verdicts = result.verdicts.read().drop("record_count", "rejected_share")
     assert bag(verdicts) == bag(
@@ -176,9 +178,11 @@ def test_a_feed_is_ingested_from_its_spec_alone(spark, tmp_path, either_scale):
     assert list((tmp_path / "out" / "accounts_clean").rglob("*.orc"))
 
 
-def test_ingesting_a_delivery_again_replaces_it(spark, tmp_path):
+def test_ingesting_a_delivery_again_replaces_it_and_leaves_no_unmasked_copy(spark, tmp_path):
+    shared = set(os.listdir(settings.shared_folder(spark)))
     runs = [{1: GOOD, 2: GOOD, 3: GOOD}, {2: GOOD[:1], 3: ["broken"]}]
     for number, deliveries in enumerate(runs):
         files = deliver(tmp_path / f"run {number}", deliveries)
         target = ingest_files(spark, files, SPEC, str(tmp_path / "out"), SECRET).target
     assert bag(target.read().select("delivery_date")) == {(month(1),): 3, (month(2),): 1}
+    assert set(os.listdir(settings.shared_folder(spark))) == shared

@@ -8,7 +8,8 @@ import pytest
 
 from snapledger import SnapshotSeries, settings
 from snapledger.operators.graph import connected_components, follow_chains
-from snapledger.operators.ordering import sorted_evenly, with_rank
+from snapledger.operators.ordering import FILE_POSITION, sorted_evenly, with_rank
+from snapledger.operators.records import change_intervals
 from snapledger.operators.skew import HotKeys, join_lookup, join_salted, repeat_rows
 from snapledger.sources.small import local_frame
 from snapledger.sources.workspace import Scratch, Workspace
@@ -81,14 +82,30 @@ def test_a_huge_count_of_copies_is_made_by_many_tasks(spark, skewed):
 
 
 def test_ranks_and_order_span_tasks(spark, skewed):
-    ranked = with_rank(skewed, ["k"], "place", Workspace(spark, "test"))
+    workspace = Workspace(spark, "test")
+    ranked = with_rank(skewed, ["k"], "place", workspace)
     assert bag(ranked) == bag(skewed.selectExpr("*", "rank() OVER (ORDER BY k)"))
-    ordered = sorted_evenly(skewed, ["k"])
+    copies = workspace.write(skewed.select("k"), "copies")
+    ordered = sorted_evenly(copies.selectExpr("*", FILE_POSITION), ["k"])
     keys = [-1 if row.k is None else row.k for row in ordered.collect()]
     assert keys == sorted(keys)
     assert biggest_task_share(ordered) < 0.2
 
 
+def test_intervals_of_a_key_whose_changes_mostly_share_one_moment(skewed):
+    changes = skewed.where("k IS NOT NULL").selectExpr(
+        "string(k) AS id",
+        "'Ada' AS name",
+        "IF(id BETWEEN 5000 AND 15000, 'a long run', string(hash(id) % 2)) AS city",
+        "IF(hash(id, 1) % 5 = 0 AND id > 15000, 'D', 'U') AS cdc",
+        "id AS change_id",
+        "TIMESTAMP_NTZ '2024-01-01' + INTERVAL '1' SECOND * greatest(id - 25000, 0) AS changed_at",
+    )
+    sliced = change_intervals(changes, PEOPLE, HotKeys.find(changes, PEOPLE.keys))
+    assert bag(sliced) == bag(change_intervals(changes, PEOPLE, HotKeys(PEOPLE.keys)))
+    assert biggest_task_share(sliced.where("id = '0'")) < 0.6
+
+
 def test_components_of_a_long_path_and_a_hub(spark, at_scale):
     path = [(n * 37 % 101, (n + 1) * 37 % 101) for n in range(100)]
     hub = [(900, n) for n in range(200, 500)]
