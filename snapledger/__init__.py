@@ -9,10 +9,12 @@ from snapledger.operators.rowlog import RowLog
 from snapledger.operators.series import SnapshotSeries
 from snapledger.quality.ingest import ingest, ingest_files
 from snapledger.quality.spec import FeedSpec, FieldSpec
+from snapledger.tables.catalog import CatalogEntry, create_views
 from snapledger.tables.loading import load_files, load_snapshots
 from snapledger.tables.versioned import VersionedTable
 
 __all__ = [
+    "CatalogEntry",
     "Comparison",
     "FeedSpec",
     "FieldSpec",
@@ -23,6 +25,7 @@ __all__ = [
     "VersionedTable",
     "apply_change_log",
     "change_log",
+    "create_views",
     "ingest",
     "ingest_files",
     "load_files",

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -165,7 +166,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("snapledger").setLevel(logging.INFO)
     try:
         result = args.command(SparkSession.getActiveSession() or settings.build_session(), args)
-    except (UnknownVersion, ValueError, OSError) as error:
+    except (UnknownVersion, AnalysisException, ValueError, OSError) as error:
         parser.exit(1, f"snapledger: {error}\n")
     if args.order_by:
         result = result.orderBy(*map(quoted, args.order_by))

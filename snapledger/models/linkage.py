@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from snapledger.functions.sql import all_of, array_of, count_of, exprs, quoted
 from snapledger.functions.text import folded
 from snapledger.operators.series import SnapshotSeries, last_per_group
-from snapledger.operators.skew import join_lookup
 from snapledger.sources.small import collect_metadata
 
 _MISSING, _DIFFERENT, _SIMILAR, _EQUAL = _LEVELS = range(4)
@@ -173,7 +172,8 @@ def match_movers(found: DataFrame, model: LinkageModel, min_agreeing: int = 3) -
     moved, fields = _movers(found), list(model.weights)
     agreeing = count_of(f"old.person.{name} = new.person.{name}" for name in map(quoted, fields))
     arrivals = moved.where("is_new").groupBy("position").agg(F.expr("count(*) AS arrivals"))
-    candidates = join_lookup(_candidate_pairs(moved, fields, min_agreeing), arrivals, ["position"])
+    # One row per date, and a Calendar limits their number.
+    candidates = _candidate_pairs(moved, fields, min_agreeing).join(F.broadcast(arrivals), "position")
     scored = candidates.selectExpr(
         "position",
         "old.number AS old_number",

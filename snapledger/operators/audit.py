@@ -11,6 +11,7 @@ from snapledger.operators.history import History
 from snapledger.operators.rowlog import RowLog
 from snapledger.operators.skew import HotKeys, join_lookup, join_salted
 from snapledger.sources.small import local_frame
+from snapledger.sources.workspace import Workspace
 
 
 def with_commit_as_of(requests: DataFrame, history: History) -> DataFrame:
@@ -45,7 +46,7 @@ def with_commit_as_of(requests: DataFrame, history: History) -> DataFrame:
     )
 
 
-def look_up(log: RowLog, requests: DataFrame) -> DataFrame:
+def look_up(log: RowLog, requests: DataFrame, workspace: Workspace) -> DataFrame:
     """Answer requests (``request_id``, the keys, ``as_of``) with the distinct rows held then.
 
     Requests for one key at one commit are one question, however many there are. Only the log
@@ -56,7 +57,7 @@ def look_up(log: RowLog, requests: DataFrame) -> DataFrame:
     resolved = with_commit_as_of(wanted, log.history).drop("as_of")
     questions = resolved.select(*keys, "ordinal").distinct()
 
-    entries = join_lookup(log.feed, wanted.select(*keys).distinct(), layout.keys, "left_semi")
+    entries = join_lookup(log.feed, wanted.select(*keys).distinct(), layout.keys, "left_semi", hot=log.hot)
     spans = (
         log.holdings(range(len(log.history.commits)), entries)
         .where("_held > 0")
@@ -69,11 +70,10 @@ def look_up(log: RowLog, requests: DataFrame) -> DataFrame:
     )
     answered = join_salted(
         resolved.distinct(),
-        answers,
+        workspace.write(answers, "answers"),
         [*layout.keys, "ordinal"],
         "left",
         hot_left=HotKeys.find(wanted, layout.keys),
-        hot_right=log.hot,
     )
     return answered.selectExpr(
         "request_id", "snapshot_id", "image IS NOT NULL AS found", *layout.unpack("image")

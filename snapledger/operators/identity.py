@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.sql import all_of, exprs, listed, quoted
+from snapledger.functions.sql import all_of, exprs, listed, quoted, struct_of
 from snapledger.functions.text import folded
 from snapledger.operators.graph import connected_components, follow_chains
 from snapledger.operators.series import SnapshotSeries
-from snapledger.operators.skew import join_lookup
+from snapledger.operators.skew import HotKeys, join_lookup, with_group_totals
 from snapledger.sources.workspace import Scratch
 
 
@@ -96,9 +96,9 @@ def linked_groups(
     used = dict.fromkeys(name for rule in rules for name in rule)
     cleaned = (
         rows.where(f"{quoted(key)} IS NOT NULL")
-        .selectExpr(f"{quoted(key)} AS node", *map(quoted, used))
+        .selectExpr(f"{quoted(key)} AS node", f"{struct_of(used)} AS person")
         .distinct()
-        .selectExpr("node", *(f"{folded(name)} AS {name}" for name in map(quoted, used)))
+        .selectExpr("node", *(f"{folded(f'person.{name}')} AS {name}" for name in map(quoted, used)))
     )
     people = scratch.write(cleaned)
 
@@ -109,12 +109,9 @@ def linked_groups(
     traits = people.selectExpr(
         "node", f"posexplode(array({', '.join(map(trait, rules))})) AS (rule, trait)"
     ).where("trait IS NOT NULL")
-    shared = (
-        traits.groupBy("rule", "trait")
-        .agg(*exprs("min(node) AS other", "max(node) AS greatest"))
-        .where("other < greatest")
-    )
-    roots = connected_components(join_lookup(traits, shared, ["rule", "trait"], "inner"), scratch)
+    group = ["rule", "trait"]
+    links = with_group_totals(traits, group, {"other": "min(node)"}, HotKeys.find(traits, group))
+    roots = connected_components(links, scratch)
 
     sizes = roots.groupBy(F.expr("root AS group_id")).agg(F.expr("count(*) + 1 AS members"))
     grouped = (

@@ -134,9 +134,10 @@ def split_by_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose key occurs in ``wanted``, and all others. Null keys match nothing."""
     distinct = wanted.select(*map(quoted, keys)).distinct()
+    hot = None if will_broadcast(distinct) else HotKeys.find(rows, keys)
     return (
-        join_lookup(rows, distinct, keys, "left_semi"),
-        join_lookup(rows, distinct, keys, "left_anti"),
+        join_lookup(rows, distinct, keys, "left_semi", hot=hot),
+        join_lookup(rows, distinct, keys, "left_anti", hot=hot),
     )
 
 

@@ -29,6 +29,7 @@ SIGN = "IF(_change_type = 'INSERT', 1, -1)"
 MOVES = ("count_if(_change_type = 'INSERT') AS _added", "count_if(_change_type = 'DELETE') AS _removed")
 
 _TAGS_PER_PASS = 24
+_MAX_PUSHED_COMMITS = 1000
 
 
 @dataclass(frozen=True)
@@ -39,8 +40,10 @@ class RowLog:
     history: History
     unique_keys: bool = False
     """Whether every version is known to hold at most one row per key."""
+    carry_overs: bool = True
+    """Whether a commit may delete and insert the very same row. Ruling it out saves shuffles."""
     raw: DataFrame | None = None
-    """The rows that the feed was made from, if they are cheaper to probe for hot keys."""
+    """The rows that :meth:`of_raw` made the feed from, which are cheaper to probe for hot keys."""
 
     @classmethod
     def of_raw(cls, raw: DataFrame, layout: Layout, history: History) -> RowLog:
@@ -69,15 +72,23 @@ class RowLog:
             return HotKeys(self.layout.keys)
         return HotKeys.find(self.feed if self.raw is None else self.raw, self.layout.keys)
 
+    def between(self, after: int, through: int) -> DataFrame:
+        """The feed of a range of ordinals. Naming its commits lets the scan skip all others."""
+        entries = self.feed.where(f"_change_ordinal > {after} AND _change_ordinal <= {through}")
+        commits = self.history.commits[after + 1 : through + 1]
+        if self.raw is None or not 0 < len(commits) < min(len(self.history.commits), _MAX_PUSHED_COMMITS):
+            return entries
+        return entries.where(f"_commit_snapshot_id IN ({', '.join(f'{c.snapshot_id}L' for c in commits)})")
+
     def until(self, version: Version) -> RowLog:
         """The log as it stood at a version."""
         ordinal = self.history.resolve(version)
         history = History(self.history.commits[: ordinal + 1], self.history.tags)
-        return replace(self, feed=self._range(-1, ordinal), history=history)
+        return replace(self, feed=self.between(-1, ordinal), history=history)
 
     def balances(self, version: Version = None) -> DataFrame:
         """Every distinct row with ``_net``, its INSERTs minus its DELETEs up to a version."""
-        return self._net(self._range(-1, self.history.resolve(version)))
+        return self._net(self.between(-1, self.history.resolve(version)))
 
     def read(self, version: Version = None) -> DataFrame:
         """The table at a version, one row per copy held."""
@@ -102,7 +113,7 @@ class RowLog:
                 f"struct({literal(name)} AS tag_name, {ordinal} AS ordinal, {_held_at(ordinal)} AS _held)"
                 for name, ordinal in tags
             )
-            rows = per_distinct_row(self._range(-1, tags[-1][1]), self.layout, f"array({balances}) AS _at")
+            rows = per_distinct_row(self.between(-1, tags[-1][1]), self.layout, f"array({balances}) AS _at")
             return rows.selectExpr("inline(_at)", *self.columns)
 
         in_order = sorted(self.history.tag_ordinals().items(), key=lambda tag: tag[1]) or [("", -1)]
@@ -149,8 +160,8 @@ class RowLog:
 
     def changes_between(self, start: Version, end: Version = None) -> DataFrame:
         """The feed after ``start`` up to ``end``, without rows that a commit merely rewrote."""
-        entries = self._range(self.history.resolve(start), self.history.resolve(end))
-        if self.unique_keys:
+        entries = self.between(self.history.resolve(start), self.history.resolve(end))
+        if not self.carry_overs:
             return entries.selectExpr(*self.columns, *FEED_COLUMNS)
         return self._as_feed(self._net(entries, *COMMIT_COLUMNS))
 
@@ -183,7 +194,7 @@ class RowLog:
         """
         first, second = self.history.resolve(start), self.history.resolve(end)
         gained = f"{_held_at(second)} - {_held_at(first)} AS _net"
-        entries = self._range(-1, max(first, second))
+        entries = self.between(-1, max(first, second))
         return per_distinct_row(entries, self.layout, gained).where("_net <> 0")
 
     def changes_to_restore(self, version: Version) -> DataFrame:
@@ -197,7 +208,7 @@ class RowLog:
     def details(self) -> DataFrame:
         """Per commit: rows added, removed and carried over, and keys inserted, updated, deleted."""
         keys = self.layout.quoted_keys
-        if self.unique_keys:
+        if not self.carry_overs:
             per_key = self.feed.groupBy("_change_ordinal", *keys).agg(*exprs(*MOVES, "0 AS _carried"))
         else:
             per_key = (
@@ -236,9 +247,6 @@ class RowLog:
             .selectExpr("*", net_rows)
         )
 
-    def _range(self, after: int, through: int) -> DataFrame:
-        return self.feed.where(f"_change_ordinal > {after} AND _change_ordinal <= {through}")
-
     def _net(self, entries: DataFrame, *group: str) -> DataFrame:
         return per_distinct_row(entries, self.layout, f"sum({SIGN}) AS _net", within=group)
 

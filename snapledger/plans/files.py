@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.functions.parsing import parse_date
@@ -12,23 +14,25 @@ from snapledger.operators.skew import join_lookup
 from snapledger.plans.common import customer_series
 from snapledger.sources import delimited
 from snapledger.sources.inputs import read_input
-from snapledger.sources.workspace import Workspace
+from snapledger.sources.workspace import Workspace, side_by_side
 
 _DATE_COLUMNS = ("valid_from_date", "valid_to_date", "birth_date")
 
 
 def read_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the delivered lines out as files and read them by position with the declared schema."""
-    folder = Workspace(spark, "read_snapshot_files").path("files")
+    workspace = Workspace(spark, "read_snapshot_files")
+    folder = workspace.path("files")
     lines = read_input(spark, data_dir, "customer_lines")
-    delimited.lay_out_snapshot_lines(lines, folder, "|".join(CUSTOMER.columns))
+    names = lines.select("file_name").distinct().selectExpr("*", f"{delimited.file_key('file_name')} AS file")
+    _, written_names = side_by_side(
+        spark,
+        partial(delimited.lay_out_snapshot_lines, lines, folder, "|".join(CUSTOMER.columns)),
+        partial(workspace.write, names, "file_names"),
+    )
     rows = delimited.read_delimited(spark, folder, CUSTOMER_SCHEMA, line_end="\n")
-    names = lines.select("file_name").distinct()
-    return join_lookup(
-        rows.selectExpr("*", f"{delimited.file_key_in('file_path')} AS file"),
-        names.selectExpr("*", f"{delimited.file_key('file_name')} AS file"),
-        ["file"],
-    ).selectExpr("file_date", "file_name", *CUSTOMER.columns)
+    keyed = rows.selectExpr("*", f"{delimited.file_key_in('file_path')} AS file")
+    return join_lookup(keyed, written_names, ["file"]).select("file_date", "file_name", *CUSTOMER.columns)
 
 
 def snapshot_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

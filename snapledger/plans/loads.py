@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,7 +83,8 @@ def single_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = loading.load_snapshots(table, series, Comparison.PLAIN, tag=False)
     table.tag_by_position(dates, first_new)
 
-    log = table.log()
+    # Nothing but loads has written to this table, and they never rewrite a row unchanged.
+    log = replace(table.log(), carry_overs=False)
     if table.history.latest > 0:
         log.create_changelog_view(CHANGELOG_VIEW)
     marks = "ordinal = 0 AS is_first", f"ordinal = {table.history.latest} AS is_latest"
@@ -92,7 +94,7 @@ def single_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(
             workspace.write_all,
             version_details=log.details().selectExpr("*", *marks),
-            data_files=reports.data_files(table),
+            data_files=reports.data_files(table, CUSTOMER.keys),
             version_log=table.history.frame(spark).coalesce(1),
         ),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapledger.functions.sql import listed
 from snapledger.layout import CUSTOMER, CUSTOMER_SCHEMA
 from snapledger.operators import audit
-from snapledger.operators.history import History, Version, list_versions, request_daily_tags
+from snapledger.operators.history import History, Version, list_versions, request_daily_tags, with_ordinal
 from snapledger.operators.merge import split_by_keys
 from snapledger.operators.rowlog import RowLog
 from snapledger.sources.inputs import read_input
@@ -32,8 +32,9 @@ logger = logging.getLogger(__name__)
 
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions in commit order, with their tags and the first and the latest marked."""
-    history = History.read(read_input(spark, data_dir, "table_commits"))
-    return list_versions(history, read_input(spark, data_dir, "table_tags"))
+    commits = read_input(spark, data_dir, "table_commits")
+    numbered = with_ordinal(commits, Workspace(spark, "version_history"))
+    return list_versions(numbered, read_input(spark, data_dir, "table_tags"), latest=commits.count() - 1)
 
 
 def version_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def read_all_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each audit request, what the table held for that customer at that moment."""
     requests = read_input(spark, data_dir, "customer_requests").where("kind = 'lookup'")
-    return audit.look_up(_customer_log(spark, data_dir), requests)
+    return audit.look_up(_customer_log(spark, data_dir), requests, Workspace(spark, "point_in_time_lookup"))
 
 
 def current_row_origins(spark: SparkSession, data_dir: str) -> DataFrame:

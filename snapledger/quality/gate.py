@@ -72,6 +72,6 @@ def with_confirmation(
         .agg(F.expr("collect_set(snapshot_date) AS _bad_dates"))
     )
     good_dates = f"array_except({array_of(dates, 'DATE')}, coalesce(_bad_dates, array()))"
-    return join_lookup(rows, bad_dates, layout.keys).selectExpr(
-        "* EXCEPT (_bad_dates)", f"array_max({good_dates}) AS confirmed_on"
+    return rows.join(bad_dates, list(layout.keys), "left").selectExpr(
+        *layout.quoted_columns, f"array_max({good_dates}) AS confirmed_on"
     )

@@ -16,20 +16,21 @@ HOT_KEY_ROWS = "spark.snapledger.hotKeyRows"
 MASKING_SECRET = "spark.snapledger.masking.secret"
 MASKING_SECRET_VARIABLE = "SNAPLEDGER_MASKING_SECRET"
 
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # The JVM never compiles a longer method, and wide tables or long specs generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams repeat more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 log = logging.getLogger(__name__)
 
 
 def build_session(app_name: str = "snapledger") -> SparkSession:
     """A session on whichever cluster ``spark-submit`` was pointed at."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        # The JVM never compiles a longer method, and wide tables or long specs generate them.
-        .config("spark.sql.codegen.hugeMethodLimit", "8000")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

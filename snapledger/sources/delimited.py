@@ -20,7 +20,8 @@ from snapledger.functions.times import tag_of
 from snapledger.layout import Layout
 from snapledger.sources.files import Folder
 
-LINES_PER_FILE = 100_000
+LINES_PER_PIECE = 100_000
+ROWS_PER_EXPORT_FILE = 1_000_000
 
 _LAST_DATE_IN_PATH = ".*([0-9]{4}[_-][0-9]{2}[_-][0-9]{2})"
 _FILE_DATE = f"""CAST(replace(regexp_extract(_metadata.file_path, {literal(_LAST_DATE_IN_PATH)}),
@@ -108,7 +109,7 @@ def lay_out_snapshot_lines(lines: DataFrame, folder: str, header: str) -> None:
     lines.selectExpr(
         f"{tag_of('file_date')} AS day",
         f"{file_key('file_name')} AS file",
-        f"line_no DIV {LINES_PER_FILE} AS piece",
+        f"line_no DIV {LINES_PER_PIECE} AS piece",
         "line_no",
         f"IF(line_no = 1, NULL, {text}) AS body",
     ).selectExpr(
@@ -161,7 +162,7 @@ def export_delimited(
     """
     values = [quoted(name) for name in rows.columns if name != date_column]
     rows.selectExpr(f"{tag_of(date_column)} AS day", *values).write.partitionBy("day").options(
-        sep=delimiter, maxRecordsPerFile=LINES_PER_FILE, **_LOSSLESS
+        sep=delimiter, maxRecordsPerFile=ROWS_PER_EXPORT_FILE, **_LOSSLESS
     ).csv(folder)
     export = Folder(rows.sparkSession, folder)
     for name in export.names():

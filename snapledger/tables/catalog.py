@@ -1,4 +1,4 @@
-"""Publishing a versioned table's current rows under a name that SQL users can query."""
+"""Making a versioned table available to SQL users."""
 
 from __future__ import annotations
 
@@ -9,9 +9,28 @@ from pyspark.sql.types import StructType
 
 from snapledger.functions.sql import literal, quoted
 from snapledger.sources.files import Folder, TemporaryFolder, unique_name
+from snapledger.tables import reports
 from snapledger.tables.versioned import VersionedTable
 
 _OWN_NAMESPACE = "created by snapledger"
+_ROOT_PROPERTY = "snapledger.root"
+
+
+def create_views(table: VersionedTable, name: str) -> None:
+    """Register the table as it stands as temporary views.
+
+    They are ``<name>``, ``<name>_at_<tag>`` for each tag, ``<name>_changes``, ``<name>_history``,
+    ``<name>_details`` and ``<name>_files``.
+    """
+    views = {
+        name: table.read(),
+        f"{name}_changes": table.changes(),
+        f"{name}_history": reports.versions(table),
+        f"{name}_details": table.log().details(),
+        f"{name}_files": reports.data_files(table),
+    } | {f"{name}_at_{tag}": table.read(tag) for tag in table.history.tag_ordinals()}
+    for view, rows in views.items():
+        rows.createOrReplaceTempView(quoted(view))
 
 
 @dataclass(frozen=True)
@@ -60,3 +79,12 @@ class CatalogEntry:
         """Switch the name over to the table's current version in one step."""
         location = Folder(self.spark, table.compact()).address
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(location)}")
+        root = literal(Folder(self.spark, table.root).address)
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_ROOT_PROPERTY}' = {root})")
+
+    def open(self) -> VersionedTable:
+        """The versioned table that was last published under this name."""
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        if _ROOT_PROPERTY not in properties:
+            raise ValueError(f"no versioned table has been published as {self.name}")
+        return VersionedTable(self.spark, properties[_ROOT_PROPERTY])

@@ -47,7 +47,7 @@ def advance_counts(counts: PartitionedTable, log: RowLog, group: str) -> None:
     if counts.parts and log.history.latest <= consumed:
         return
     moves = (
-        log.feed.where(f"_change_ordinal > {consumed}")
+        log.between(consumed, log.history.latest)
         .groupBy(*exprs("_commit_snapshot_id AS snapshot_id", name, "_change_ordinal AS ordinal"))
         .agg(F.expr(f"sum({SIGN}) AS net_change"))
         .where("net_change <> 0")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from snapledger.functions.hashing import FINGERPRINT, hash_halves
@@ -18,7 +20,7 @@ from snapledger.tables.versioned import VersionedTable
 def versions(table: VersionedTable) -> DataFrame:
     """The commits in order, with their tags and the first and the latest marked."""
     tags = local_frame(table.spark, list(table.history.tags.items()), "tag_name STRING, snapshot_id BIGINT")
-    return list_versions(table.history, tags)
+    return list_versions(table.history.frame(table.spark), tags, table.history.latest)
 
 
 def change_feed(table: VersionedTable, order_by: str) -> DataFrame:
@@ -32,10 +34,13 @@ def tagged_details(table: VersionedTable) -> DataFrame:
     return table.log().details().join(table.history.tag_frame(table.spark), "ordinal")
 
 
-def data_files(table: VersionedTable) -> DataFrame:
-    """Each committed file with the ``ordinal`` that wrote it, its size, rows and column bounds."""
+def data_files(table: VersionedTable, columns: Sequence[str] | None = None) -> DataFrame:
+    """Each committed file with the ``ordinal`` that wrote it, its size and its rows.
+
+    Null counts and bounds take a scan of the ``columns``, by default all.
+    """
     ordinal = "coalesce(_change_ordinal, 0) AS ordinal"
-    return file_inventory(table.data_files(), table.layout.columns, ordinal)
+    return file_inventory(table.data_files(), columns or table.layout.columns, ordinal)
 
 
 def storage_log(table: VersionedTable) -> DataFrame:

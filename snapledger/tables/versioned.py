@@ -272,7 +272,7 @@ class VersionedTable:
             *(f"coalesce({name}, {default}) AS {name}" for name, default in defaults),
         )
         history = History(list(self.history.commits), dict(self.history.tags))
-        return RowLog(feed, self.layout, history, self.unique_keys)
+        return RowLog(feed, self.layout, history, self.unique_keys, carry_overs=not self.unique_keys)
 
     def _commit_record(self, staged: StagedVersion, operation: str, label: str | None) -> dict:
         commit = Commit(staged.snapshot_id, None, datetime.now(UTC).replace(tzinfo=None), operation)

@@ -17,11 +17,11 @@ from tests.support import AT_SCALE, configured
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=settings.SESSION_DEFAULTS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         # Tests run thousands of tiny stages, for which the optimising compiler never pays off.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config(settings.CHECKPOINT_DIR, str(tmp_path_factory.mktemp("shared")))

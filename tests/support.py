@@ -88,7 +88,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     """Equal names, types and rows, in any order. Floats may differ in their last digits."""
     expected = connect(data_dir).sql(statement)
     columns = [(name, _DUCKDB_TYPES[kind]) for name, kind in result.dtypes]
-    assert columns == list(zip(expected.columns, map(str, expected.types)))
+    assert columns == list(zip(expected.columns, map(str, expected.types))), columns
 
     got, wanted = bag(result), bag(expected.fetchall())
     surplus, missing = (

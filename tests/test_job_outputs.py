@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -13,7 +14,7 @@ from snapledger import VersionedTable, settings
 from snapledger.layout import CUSTOMER
 from snapledger.plans import loads, loads_sql, validation_sql, versions, versions_sql
 from snapledger.plans.catalogue import JOBS
-from snapledger.plans.common_sql import CHANGES, COLUMNS, STATES
+from snapledger.plans.common_sql import CHANGES, COLUMNS, LINES, STATES
 from snapledger.tables.loading import key_problem_log
 from tests.support import assert_matches_sql, bag, configured, sql_rows
 
@@ -167,15 +168,41 @@ def test_the_masked_export_holds_no_excluded_field_or_clear_value(run, sample_di
     assert set(written(folder / "export", "family_name")) & clear == {None}
 
 
-def test_anonymised_numbers_stand_one_for_one(spark, run, sample_dir):
+def test_ingesting_by_the_spec_table_publishes_the_lines_that_pass_its_rules(run, sample_dir):
+    def passes(day: str, fields: list[str]) -> bool:
+        """The rules of the sample spec that are more than warnings, spelled out by hand."""
+        entity, number, start, end, _, last, first, born, country, _, _, street = fields
+        iso = re.compile("[0-9]{4}-[0-9]{2}-[0-9]{2}").fullmatch
+        rules = (
+            re.fullmatch("[0-9]{1,4}", entity) and entity >= "7000",
+            re.fullmatch("[0-9]{10}", number) and int(number),
+            iso(start) and born < start,
+            not end or (iso(end) and max(start, "2020-01-01") <= end <= "9999-12-31"),
+            last and last != first,
+            not born or ("1900-01-02" <= born <= day and born < "2010-01-01"),
+            re.fullmatch("[A-Z]{2}", country),
+            len(street) <= 120,
+        )
+        return all(rules)
+
+    result, _ = run("any_spec_ingest")
+    lines = sql_rows(sample_dir, f"WITH {LINES} SELECT file_date, fields FROM lines WHERE line_no > 1")
+    good = [(day, fields) for day, fields in lines if len(fields) == 12 and passes(str(day), fields)]
+    published = result.select("delivery_date", "owner_code", "valid_from", "town")
+    assert bag(published) == bag((day, fields[0], fields[2], fields[10] or None) for day, fields in good)
+    masked, clear = {row.customer_key for row in result.collect()}, {fields[1] for _, fields in good}
+    assert len(masked) == len(clear) and masked.isdisjoint(clear)
+
+
+def test_anonymised_numbers_stand_one_for_one(spark, run, awkward_dir):
     # The secret is made up for this test.
     with configured(spark, {settings.MASKING_SECRET: "made-up secret"}):
-        result, folder = run("portfolio_anonymise")
+        result, folder = run("portfolio_anonymise", awkward_dir)
     masked = {row.record_id: row for row in result.collect()}
     for field in ("company_code", "just_number"):
         usable = f"""WITH {validation_sql.typed_records()}
                      SELECT record_id, CASE WHEN {field} BETWEEN 0 AND 99999 THEN {field} END FROM typed"""
-        pairs = {(value, masked[record][field]) for record, value in sql_rows(sample_dir, usable)}
+        pairs = {(value, masked[record][field]) for record, value in sql_rows(awkward_dir, usable)}
         substitutes = dict(pairs)
         assert len(pairs) == len(substitutes) == len(set(substitutes.values()))
         assert substitutes.pop(None) is None

@@ -8,7 +8,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from snapledger.models import anomalies
+from snapledger.models import anomalies, deletion
 from snapledger.plans import learning
 from snapledger.plans.common_sql import LAST, PAIRS, each
 from tests.support import connect, month, people_series, sql_rows
@@ -40,6 +40,21 @@ def test_deletion_scores_rank_as_well_as_the_end_of_validity_and_are_calibrated(
     assert 0.5 <= scored.score.mean() / truth[~truth.held_out].gone.mean() <= 2
 
 
+def test_planted_deletion_rates_are_learned_despite_odd_rows(spark):
+    rng = random.Random(1)
+    # The column city holds the end of validity here.
+    chances = {"2023-12-31": 0.5, "9999-12-31": 0.05, "31.12.2023": 0.05, None: 0.05}
+    snapshots = {month(1): [(f"{n}", rng.choice(["Ada", None]), rng.choice([*chances])) for n in range(4000)]}
+    for number in (2, 3, 4):
+        snapshots[month(number)] = [r for r in snapshots[month(number - 1)] if rng.random() > chances[r[2]]]
+    dirty = {day: [*rows, *rows[:50], (None, None, "")] for day, rows in snapshots.items()}
+
+    examples = deletion.examples(people_series(spark, dirty), "city", scored=2)
+    model = deletion.DeletionModel.fit(examples.where("NOT to_score"))
+    scores = dict(examples.where("to_score").selectExpr("id", model.score).collect())
+    assert scores == pytest.approx({key: chances[end] for key, _, end in snapshots[month(3)]}, rel=0.15)
+
+
 def test_the_latest_snapshot_has_no_say_in_deletion_scores(spark, sample_dir, tmp_path):
     latest = "(SELECT max(snapshot_date) FROM customer_snapshots)"
     thinned = snapshots_where(sample_dir, f"snapshot_date < {latest} OR gender_code = 'F'", tmp_path)

@@ -49,6 +49,10 @@ def test_the_choice_of_a_snapshot_reaches_the_scan(plan_of):
     assert "EqualTo(snapshot_date,2024-01-01)" in plan_of("change_log_plain")
 
 
+def test_time_travel_scans_only_the_commits_that_it_needs(plan_of):
+    assert re.search(r"PushedFilters: .*In\(snapshot_id", plan_of("read_as_of_tag"))
+
+
 def test_a_top_list_is_trimmed_before_its_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit \[entity_id.*Partial", plan_of("most_changed_customers"))
 

@@ -7,10 +7,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql.types import StructType
 
-from snapledger import VersionedTable
+from snapledger import CatalogEntry, VersionedTable, create_views
 from snapledger.operators.history import UnknownVersion
 from snapledger.tables import reports
-from snapledger.tables.catalog import CatalogEntry
 from snapledger.tables.partitioned import PartitionedTable
 from tests.support import PEOPLE_SCHEMA, bag, configured, final_plan, month, people, people_table
 
@@ -58,6 +57,14 @@ def test_details_count_keys_and_rows(table):
     assert bag(counts) == bag([(0, 2, 0, 0, 2), (1, 0, 1, 0, 2), (2, 0, 0, 0, 2), (3, 1, 0, 1, 2)])
 
 
+def test_sql_views_show_the_table_and_its_past(spark, table):
+    table.create_tags({"start": table.history.commits[0].snapshot_id})
+    create_views(table, "folk")
+    assert bag(spark.sql("SELECT * FROM folk EXCEPT SELECT * FROM folk_at_start")) == bag([MOVED, CY])
+    sizes = {view: spark.table(f"folk_{view}").count() for view in ("changes", "history", "details", "files")}
+    assert sizes == {"changes": 6, "history": 4, "details": 4, "files": 3}
+
+
 def test_a_shortened_copy_reads_the_same_at_the_kept_versions(spark, table, tmp_path):
     table.create_tags({"second": table.history.commits[1].snapshot_id})
     copy = people_table(spark, tmp_path / "copy")
@@ -132,6 +139,7 @@ def test_the_catalog_name_follows_the_published_version(spark, tmp_path):
         table.apply(changes(spark, insert=[row]))
         entry.publish(table)
         assert bag(spark.table("example.people")) == bag(expected)
+    assert entry.open().history == table.history
     files = set(tmp_path.rglob("*"))
     for _ in range(2):
         entry.drop()
