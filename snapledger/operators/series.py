@@ -12,13 +12,14 @@ from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snapledger.functions.compare import change_code
 from snapledger.functions.hashing import hash_halves
 from snapledger.functions.sql import array_of, listed, literal, quoted
 from snapledger.layout import Layout
 from snapledger.operators.skew import HotKeys
-from snapledger.sources.small import collect_metadata
+from snapledger.sources.small import MAX_METADATA_ROWS, collect_metadata
 
 
 @dataclass(frozen=True)
@@ -123,19 +124,15 @@ class SnapshotSeries:
     def states(self) -> DataFrame:
         """All states, clustered by key: the keys, ``position`` and ``image``.
 
-        Hot keys are cut down to one row per date before the shuffle, so no key brings a task
-        more than the larger of the hot-key threshold and the number of dates. The ``opening``
-        rows go through the same shuffle, as position -1.
+        The ``opening`` rows go through the same shuffle, as position -1.
         """
-        keys = self.layout.keys
         keyed = self.rows.where(self.layout.has_key).selectExpr(
-            *map(quoted, keys),
+            *self.layout.quoted_keys,
             f"{self.calendar.position_of('snapshot_date')} AS position",
             f"{self.sequence} AS _seq",
             f"IF({self.withheld}, NULL, {self.layout.image}) AS image",
         )
-        hot = HotKeys.find(self.rows.where(self.layout.has_key), keys) if self.hot is None else self.hot
-        even = hot.shrink(keyed, lambda rows: last_per_group(rows, [*keys, "position"], ["_seq"]))
+        even = self._thin_out_hot_keys(keyed)
         if self.opening is not None:
             even = even.unionByName(self.opening.selectExpr("*", "-1 AS position"))
         by_key = f"OVER (PARTITION BY {self.layout.key_list} ORDER BY position, _seq)"
@@ -145,6 +142,22 @@ class SnapshotSeries:
             .drop("_seq", "_superseded")
         )
 
+    def _thin_out_hot_keys(self, keyed: DataFrame) -> DataFrame:
+        """Cut hot keys down to one row per date, so that all rows can be shuffled by key.
+
+        Which rows stay follows from the key columns alone, so the others are still read only once.
+        """
+        layout = self.layout
+        hot = HotKeys.find(self.rows.where(layout.has_key), layout.keys) if self.hot is None else self.hot
+        if not hot:
+            return keyed
+        if hot.overflows or len(hot.hashes) * len(self.calendar) > MAX_METADATA_ROWS:
+            return last_per_group(keyed, [*layout.keys, "position"], ["_seq"])
+        per_date = keyed.where(hot.condition).groupBy(*layout.quoted_keys, "position")
+        last = per_date.agg(F.expr("max(_seq) AS _last")).select("_last").distinct()
+        marked = keyed.join(F.broadcast(last), F.expr("_seq = _last"), "left")
+        return marked.where(f"_seq <=> _last OR NOT {hot.condition}").drop("_last")
+
     @property
     def along_key(self) -> str:
         """The window over one key's positions. It adds no shuffle to the frames made here."""

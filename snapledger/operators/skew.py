@@ -7,7 +7,7 @@ around the shuffle. Finding them only picks a plan: results never depend on what
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import isqrt
 
@@ -40,7 +40,8 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Probe the key columns. A null key is a key like any other.
 
-        An input that is about as small as a single hot key is not worth the probe.
+        A key is hot if it has the configured number of rows, and also two tasks' worth or a
+        tenth of all rows. An input about as small as a single hot key is not worth the probe.
         """
         critical = settings.hot_key_rows(rows.sparkSession)
         if estimated_bytes(rows) <= critical * len(rows.columns) * _BYTES_PER_VALUE:
@@ -48,13 +49,15 @@ class HotKeys:
         biggest = (
             rows.selectExpr(f"{cls.hash_of(keys)} AS key_hash")
             .sample(min(1.0, _SAMPLE_HITS / critical), seed=1)
-            .groupBy("key_hash")
+            .rollup("key_hash")
             .count()
             .where(f"count >= {min(_SAMPLE_HITS, critical)}")
             .orderBy(F.expr("-count"))
-            .limit(MAX_HOT_KEYS)
+            .limit(MAX_HOT_KEYS + 1)
         )
-        return cls(tuple(keys), tuple(row.key_hash for row in biggest.collect()))
+        hits = dict(biggest.collect())
+        too_many = hits.pop(None, 0) * min(0.1, 2 / _task_count(rows.sparkSession))
+        return cls(tuple(keys), tuple(key_hash for key_hash, count in hits.items() if count >= too_many))
 
     @staticmethod
     def hash_of(keys: Sequence[str]) -> str:
@@ -78,13 +81,6 @@ class HotKeys:
         hot = "true" if self.overflows else self.condition
         return rows.where(f"NOT {hot}"), rows.where(hot)
 
-    def shrink(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Apply a reduction that combines before it shuffles, but only to the hot keys."""
-        if not self:
-            return rows
-        cold, hot = self.split(rows)
-        return cold.unionByName(reduce(hot))
-
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Shuffle once by key for all finer groupings that follow, if no key is too big for it."""
         return rows if self else rows.repartition(*map(quoted, self.keys))

@@ -51,7 +51,7 @@ def output_folder(spark: SparkSession) -> str:
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """The row count from which a key is too big to be left to one task."""
+    """The row count below which a key is never too big to be left to one task."""
     return int(spark.conf.get(HOT_KEY_ROWS, "20000"))
 
 

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import re
-
 import pytest
 
 from snapledger import SnapshotSeries, settings
+from snapledger.operators import skew
 from snapledger.operators.graph import connected_components, follow_chains
 from snapledger.operators.ordering import FILE_POSITION, sorted_evenly, with_rank
 from snapledger.operators.records import change_intervals
 from snapledger.operators.skew import HotKeys, join_lookup, join_salted, repeat_rows
 from snapledger.sources.small import local_frame
 from snapledger.sources.workspace import Scratch, Workspace
-from tests.support import PEOPLE, bag, configured, final_plan
+from tests.support import PEOPLE, bag, configured
 
 ROWS = 30_000
 
@@ -42,6 +41,13 @@ def test_the_probe_finds_the_big_keys_including_null(skewed):
     assert bag(hot.select("k").distinct()) == bag([(0,), (None,)])
 
 
+def test_a_big_key_is_hot_only_if_it_outgrows_a_task(spark, skewed):
+    rows = skewed.selectExpr("IF(id % 20 = 0, 0, id) AS k")
+    for tasks, expected in (("8", False), ("100", True)):
+        with configured(spark, {"spark.sql.shuffle.partitions": tasks, settings.HOT_KEY_ROWS: "100"}):
+            assert bool(HotKeys.find(rows.coalesce(1), ["k"])) is expected
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_is_a_plain_join_with_even_tasks(spark, skewed, how):
     lookup = spark.range(0, ROWS, 4).selectExpr("int(id) AS k", "id + 1 AS found")
@@ -60,7 +66,9 @@ def test_a_salted_join_is_a_plain_join_with_even_tasks(spark, skewed, how, swapp
     assert biggest_task_share(joined) < 0.3 < biggest_task_share(plain)
 
 
-def test_a_hot_key_reaches_the_window_with_one_row_per_date(skewed):
+@pytest.mark.parametrize("listed", [1000, 1], ids=["few hot keys", "more than can be listed"])
+def test_a_hot_key_reaches_the_window_with_one_row_per_date(skewed, monkeypatch, listed):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", listed)
     rows = skewed.selectExpr(
         "string(k) AS id",
         "string(id) AS name",
@@ -68,8 +76,15 @@ def test_a_hot_key_reaches_the_window_with_one_row_per_date(skewed):
         "id AS record_id",
         "date_add(DATE '2024-01-01', int(id % 2)) AS snapshot_date",
     )
+    thin_out, shuffled = SnapshotSeries._thin_out_hot_keys, []
+
+    def recording(series, keyed):
+        shuffled.append(thin_out(series, keyed))
+        return shuffled[-1]
+
+    monkeypatch.setattr(SnapshotSeries, "_thin_out_hot_keys", recording)
     states = SnapshotSeries.of(rows, PEOPLE).states()
-    assert re.search("WindowGroupLimit .* Partial", final_plan(states))
+    assert shuffled[0].count() == states.count() == ROWS // 2 + 2
     hot_states = states.where("id = '0'").select("position", "image.name")
     assert bag(hot_states) == bag([(0, str(ROWS - 6)), (1, str(ROWS - 3))])
 
