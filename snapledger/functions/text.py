@@ -1,11 +1,5 @@
 """Text clean-up for comparisons that look past spelling variants."""
 
-import unicodedata
-
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 def without_carriage_return(line: str) -> str:
     """A line without one trailing carriage return."""
@@ -22,16 +16,11 @@ def squeezed(text: str) -> str:
     return f"regexp_replace({text}, ' {{2,}}', ' ')"
 
 
-def composed(text: str) -> Column:
+def composed(text: str) -> str:
     """Text in Unicode form NFC.
 
-    Spark has no normalisation function, so this is a pandas UDF. ASCII text is already in
-    that form and is not sent to Python.
+    Spark has no function for it, but ships the ICU library for its collations. ASCII text is
+    in that form already and is spared the call.
     """
-
-    @F.pandas_udf("string")
-    def compose(values: pd.Series) -> pd.Series:
-        return values.map(lambda value: unicodedata.normalize("NFC", value), na_action="ignore")
-
-    beyond_ascii = F.expr(f"IF(octet_length({text}) > length({text}), {text}, NULL)")
-    return F.coalesce(compose(beyond_ascii), F.expr(text))
+    normalised = f"java_method('com.ibm.icu.text.Normalizer', 'compose', {text}, false)"
+    return f"IF(octet_length({text}) > length({text}), {normalised}, {text})"

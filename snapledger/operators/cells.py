@@ -41,15 +41,15 @@ def changelog_entries(series: SnapshotSeries) -> DataFrame:
 
 def cosmetic_updates(series: SnapshotSeries) -> DataFrame:
     """Per update, how many columns changed, and how many beyond case, spacing and Unicode form."""
-    old, new = (folded(squeezed(value)) for value in ("old_value", "new_value"))
+    old, new = (folded(squeezed(composed(value))) for value in ("old_value", "new_value"))
     return (
         changed_cells(series)
-        .withColumns({value: composed(value) for value in ("old_value", "new_value")})
+        .selectExpr("*", f"NOT ({old} <=> {new}) AS _is_real")
         .groupBy("snapshot_date", *series.layout.quoted_keys)
         .agg(
             *exprs(
                 "CAST(count(*) AS INT) AS changed_columns",
-                f"CAST(count_if(NOT ({old} <=> {new})) AS INT) AS real_columns",
+                "CAST(count_if(_is_real) AS INT) AS real_columns",
             )
         )
         .selectExpr("*", "real_columns = 0 AS is_cosmetic")

@@ -65,7 +65,7 @@ def replay_onto_rows(
 
 def _timelines(series: SnapshotSeries) -> DataFrame:
     """Per key that changes: the image ``stored`` at the start, and ``events``, at most one per date."""
-    # Without opening rows every key starts absent, so earlier images need not be collected.
+    # Without opening rows every key starts absent, so a null of the image's type will do.
     opening = "IF(false, before, NULL)" if series.opening is None else "before"
     event = f"struct(struct(position, present, after AS image) AS event, {opening} AS before)"
     return (

@@ -95,7 +95,10 @@ class RowLog:
         return self._repeat(self.balances(version), "_net")
 
     def as_upserts(self) -> DataFrame:
-        """A log with unique keys in the form of :attr:`SnapshotSeries.opening`, without a shuffle."""
+        """A log with unique keys in the form of :attr:`SnapshotSeries.opening`, without a shuffle.
+
+        ``_seq`` puts the commits in order, and within one the DELETE before the INSERT.
+        """
         return self.feed.selectExpr(
             *self.layout.quoted_keys,
             f"3L * _change_ordinal + {SIGN} AS _seq",
@@ -116,6 +119,7 @@ class RowLog:
             rows = per_distinct_row(self.between(-1, tags[-1][1]), self.layout, f"array({balances}) AS _at")
             return rows.selectExpr("inline(_at)", *self.columns)
 
+        # With no tags, reading before the first commit gives no rows but the right columns.
         in_order = sorted(self.history.tag_ordinals().items(), key=lambda tag: tag[1]) or [("", -1)]
         return self._repeat(reduce(DataFrame.union, map(at, batched(in_order, _TAGS_PER_PASS))), "_held")
 

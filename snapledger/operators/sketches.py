@@ -20,7 +20,8 @@ THETA_BITS = 16
 QUANTILE_ACCURACY = 2000
 """A rank error of at most 0.05% of the rows."""
 
-_MERGE_FAN_IN = 256
+_LANE = "spark_partition_id() % 256 AS _lane"
+"""Big sketches are merged per lane first, so that no task receives one from every input split."""
 
 
 def _hashed(rows: DataFrame, layout: Layout, *carried: str) -> DataFrame:
@@ -59,16 +60,11 @@ def distinct_counts(rows: DataFrame, layout: Layout, group: str) -> DataFrame:
 
 def snapshot_summaries(rows: DataFrame, layout: Layout) -> DataFrame:
     """One theta sketch of the keys and one of the rows per date."""
-    return (
-        _hashed(rows, layout)
-        .groupBy("snapshot_date")
-        .agg(
-            *exprs(
-                f"theta_sketch_agg(key_hash, {THETA_BITS}) AS key_sketch",
-                f"theta_sketch_agg(row_hash, {THETA_BITS}) AS row_sketch",
-            )
-        )
-    )
+    kinds = ("key", "row")
+    built = (f"theta_sketch_agg({kind}_hash, {THETA_BITS}) AS {kind}_sketch" for kind in kinds)
+    merged = (f"theta_union_agg({kind}_sketch, {THETA_BITS}) AS {kind}_sketch" for kind in kinds)
+    per_lane = _hashed(rows, layout, _LANE).groupBy("snapshot_date", "_lane").agg(*exprs(*built))
+    return per_lane.groupBy("snapshot_date").agg(*exprs(*merged))
 
 
 def overlaps(summaries: DataFrame) -> DataFrame:
@@ -112,8 +108,7 @@ def delay_quantiles(records: DataFrame, group: str) -> DataFrame:
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float, error: float) -> DataFrame:
     """Every value in at least ``share`` of the rows, and none in fewer than ``share - error``.
 
-    Counts come from frequent-items sketches, which overcount by at most 3.5 / capacity of the
-    rows. Sketches are merged in two levels so that no task receives one from every input split.
+    Counts come from frequent-items sketches, which overcount by at most 3.5 / capacity of the rows.
     """
     capacity = ceil(3.5 / error)
     candidates = ceil(1 / (share - error)) + 1
@@ -122,7 +117,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float, error
     )
     merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {capacity}), {candidates})"
     return (
-        rows.selectExpr(*map(quoted, columns), f"spark_partition_id() % {_MERGE_FAN_IN} AS _lane")
+        rows.selectExpr(*map(quoted, columns), _LANE)
         .groupBy("_lane")
         .agg(*exprs("count(*) AS _rows", *sketches))
         .selectExpr("_rows", cells_of(columns, "column_name", "sketch"))

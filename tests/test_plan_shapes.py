@@ -27,6 +27,7 @@ def plan_of(spark, sample_dir):
         ("change_feed_first_rows", 0),
         ("change_log_null_safe", 1),
         ("stale_rows_audit", 1),
+        ("change_log_ignoring_cosmetics", 1),
         ("column_last_changed", 1),
         ("reverted_changes", 1),
         ("read_current_state", 1),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -15,6 +16,7 @@ import pytest
 from snapledger import FeedSpec, FieldSpec, ingest_files, settings
 from snapledger.functions.parsing import parse_date, parse_number
 from snapledger.functions.sql import literal
+from snapledger.functions.text import composed
 from snapledger.quality.masking import mask_integer, mask_text
 from snapledger.quality.validation import Validator
 from snapledger.sources.small import local_frame
@@ -111,6 +113,12 @@ def test_dates_are_real_days_in_exactly_one_format(spark):
     assert evaluated(spark, parsed, [*readable, *unreadable]) == [*readable.values(), *[None] * 7]
 
 
+def test_text_is_composed_without_losing_compatibility_forms(spark):
+    texts = ["Mu\u0308ller", "\u212b", "\u1100\u1161", "q\u0307\u0323", "\ufb01", "\U0001f600", "plain", ""]
+    expected = [unicodedata.normalize("NFC", text) for text in texts]
+    assert evaluated(spark, composed("text"), [*texts, None]) == [*expected, None]
+
+
 def test_any_text_survives_as_a_literal(spark):
     texts = ["it's' OR '", "back\\slash\\", "${spark.app.name}", "a\nb\r", "\\u0041", "%_\\%", "\U0001f600"]
     assert list(spark.range(1).selectExpr(*map(literal, texts)).first()) == texts
