@@ -73,7 +73,7 @@ def look_up(log: RowLog, requests: DataFrame, workspace: Workspace) -> DataFrame
         workspace.write(answers, "answers"),
         [*layout.keys, "ordinal"],
         "left",
-        hot_left=HotKeys.find(wanted, layout.keys),
+        hot_left=HotKeys.find(wanted, layout.keys, multiplied=True),
     )
     return answered.selectExpr(
         "request_id", "snapshot_id", "image IS NOT NULL AS found", *layout.unpack("image")

@@ -32,7 +32,7 @@ def change_log(
     def compare(left: DataFrame, right: DataFrame) -> DataFrame:
         return left.join(right, keys, "full").where(f"before IS NULL OR after IS NULL OR {differs}")
 
-    hot = HotKeys.find(old.drop("before").unionByName(new.drop("after")), keys)
+    hot = HotKeys.find(old.drop("before").unionByName(new.drop("after")), keys, multiplied=True)
     if hot:
         (cold_old, hot_old), (cold_new, hot_new) = hot.split(old), hot.split(new)
         changed = compare(cold_old, cold_new).unionByName(

@@ -37,11 +37,12 @@ class HotKeys:
     hashes: tuple[int, ...] = ()
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    def find(cls, rows: DataFrame, keys: Sequence[str], *, multiplied: bool = False) -> HotKeys:
         """Probe the key columns. A null key is a key like any other.
 
         A key is hot if it has the configured number of rows, and also two tasks' worth or a
-        tenth of all rows. An input about as small as a single hot key is not worth the probe.
+        tenth of all rows. If a join is going to multiply its rows, the number is enough.
+        An input about as small as a single hot key is not worth the probe.
         """
         critical = settings.hot_key_rows(rows.sparkSession)
         if estimated_bytes(rows) <= critical * len(rows.columns) * _BYTES_PER_VALUE:
@@ -56,7 +57,8 @@ class HotKeys:
             .limit(MAX_HOT_KEYS + 1)
         )
         hits = dict(biggest.collect())
-        too_many = hits.pop(None, 0) * min(0.1, 2 / _task_count(rows.sparkSession))
+        total = hits.pop(None, 0)
+        too_many = 0 if multiplied else total * min(0.1, 2 / _task_count(rows.sparkSession))
         return cls(tuple(keys), tuple(key_hash for key_hash, count in hits.items() if count >= too_many))
 
     @staticmethod
@@ -164,8 +166,8 @@ def join_salted(
     A side's rows of a key that is hot there are dealt over many tasks by a hash of their
     content, which a retried task repeats exactly. The other side's rows go to each of them.
     """
-    hot_left = HotKeys.find(left, keys) if hot_left is None else hot_left
-    hot_right = HotKeys.find(right, keys) if hot_right is None else hot_right
+    hot_left = HotKeys.find(left, keys, multiplied=True) if hot_left is None else hot_left
+    hot_right = HotKeys.find(right, keys, multiplied=True) if hot_right is None else hot_right
     if not hot_left and not hot_right:
         return left.join(right, list(keys), how)
     salts = min(_task_count(left.sparkSession) * 4, _MAX_SALTS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -73,3 +74,9 @@ def test_intermediate_tables_go_to_the_shared_folder_and_only_they_are_removed(s
         assert scratch.write(spark.range(3)).count() == 3
         assert set(shared.iterdir()) - before == {Path(scratch.path)}
     assert Path(workspace.root) in before == set(shared.iterdir())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=settings.CHECKPOINT_DIR):
+        settings.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

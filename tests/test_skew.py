@@ -41,11 +41,12 @@ def test_the_probe_finds_the_big_keys_including_null(skewed):
     assert bag(hot.select("k").distinct()) == bag([(0,), (None,)])
 
 
-def test_a_big_key_is_hot_only_if_it_outgrows_a_task(spark, skewed):
+def test_a_big_key_is_hot_only_if_it_outgrows_a_task_or_gets_multiplied(spark, skewed):
     rows = skewed.selectExpr("IF(id % 20 = 0, 0, id) AS k")
     for tasks, expected in (("8", False), ("100", True)):
         with configured(spark, {"spark.sql.shuffle.partitions": tasks, settings.HOT_KEY_ROWS: "100"}):
             assert bool(HotKeys.find(rows.coalesce(1), ["k"])) is expected
+            assert HotKeys.find(rows.coalesce(1), ["k"], multiplied=True)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -12,7 +13,7 @@ from snapledger.plans import streams, streams_sql
 from snapledger.sources.inputs import read_input
 from snapledger.streaming import changes
 from snapledger.streaming.inbox import StreamJob, deliver_in_waves, read_inbox
-from tests.support import PEOPLE, assert_matches_sql, bag, people
+from tests.support import PEOPLE, assert_matches_sql, bag, configured, people
 
 STREAMS = [name for name in vars(streams) if name.startswith("stream_")]
 NOON = datetime(2024, 1, 1, 12)
@@ -75,6 +76,29 @@ def test_a_late_change_splits_an_interval_and_revives_a_repeat(spark, tmp_path):
     assert bag(history) == bag([("Ulm", at(0), at(30)), ("Jena", at(30), at(60)), ("Ulm", at(60), None)])
 
 
+def test_a_small_batch_is_merged_into_many_changed_keys(spark, tmp_path):
+    many = edits(spark, (5, 30, "Ulm")).selectExpr("explode(sequence(1, 5000)) AS n", "* EXCEPT (id)")
+    older, newer = edits(spark, (4, 0, "too old")), edits(spark, (6, 60, "Hof")).replace("1", "2", "id")
+    job = changes.Upserter(spark, str(tmp_path), people(spark, [("1", "Ada", "stored")]), PEOPLE)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        job.handle(many.selectExpr("string(n) AS id", "* EXCEPT (n)"), 0)
+        job.handle(older.union(newer), 1)
+    cities = dict(job.read().select("id", "city").collect())
+    assert cities == {str(n): "Ulm" for n in range(1, 5001)} | {"2": "Hof"}
+    assert job.changed.changes(first=1).count() == 2
+
+
+def test_a_file_written_long_ago_is_taken_in_when_it_arrives(spark, tmp_path):
+    first, old = edits(spark, (1, 0, "Ulm")), edits(spark, (2, 0, "Hof"))
+    job = changes.Deduplicator(spark, str(tmp_path / "job"), first.schema, PEOPLE)
+    for name, rows in (("first", first), ("old", old)):
+        rows.write.parquet(str(tmp_path / "inbox" / name))
+        for path in tmp_path.glob("inbox/old/*.parquet"):
+            os.utime(path, (1e9, 1e9))
+        job.start(read_inbox(spark, str(tmp_path / "inbox"), first.schema)).awaitTermination()
+    assert bag(job.accepted.read()) == bag(first.union(old))
+
+
 def test_a_replay_takes_several_batches(spark, awkward_dir, tmp_path):
     deltas = read_input(spark, awkward_dir, "customer_deltas")
     job = changes.Deduplicator(spark, str(tmp_path), deltas.schema, CUSTOMER)

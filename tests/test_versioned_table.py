@@ -57,6 +57,12 @@ def test_details_count_keys_and_rows(table):
     assert bag(counts) == bag([(0, 2, 0, 0, 2), (1, 0, 1, 0, 2), (2, 0, 0, 0, 2), (3, 1, 0, 1, 2)])
 
 
+def test_more_tags_than_one_pass_takes_are_all_read(table):
+    table.create_tags({f"tag_{n}": table.history.commits[n % 4].snapshot_id for n in range(30)})
+    expected = [(f"tag_{n}", n % 4, *row) for n in range(30) for row in VERSIONS[n % 4]]
+    assert bag(table.log().read_tags()) == bag(expected)
+
+
 def test_sql_views_show_the_table_and_its_past(spark, table):
     table.create_tags({"start": table.history.commits[0].snapshot_id})
     create_views(table, "folk")
