@@ -58,7 +58,7 @@ class HotKeys:
         )
         hits = dict(biggest.collect())
         total = hits.pop(None, 0)
-        too_many = 0 if multiplied else total * min(0.1, 2 / _task_count(rows.sparkSession))
+        too_many = 0 if multiplied else total * min(0.1, 2 / task_count(rows.sparkSession))
         return cls(tuple(keys), tuple(key_hash for key_hash, count in hits.items() if count >= too_many))
 
     @staticmethod
@@ -170,7 +170,7 @@ def join_salted(
     hot_right = HotKeys.find(right, keys, multiplied=True) if hot_right is None else hot_right
     if not hot_left and not hot_right:
         return left.join(right, list(keys), how)
-    salts = min(_task_count(left.sparkSession) * 4, _MAX_SALTS)
+    salts = min(task_count(left.sparkSession) * 4, _MAX_SALTS)
 
     def fanout(own: HotKeys, other: HotKeys) -> str:
         return f"IF({own.condition}, IF({other.condition}, {isqrt(salts)}, {salts}), 1)"
@@ -196,7 +196,7 @@ def join_salted(
     return join("inner").unionByName(unmatched, allowMissingColumns=True)
 
 
-def _task_count(spark: SparkSession) -> int:
+def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -228,7 +228,7 @@ def repeat_rows(rows: DataFrame, copies: str, *, spread: bool) -> DataFrame:
     chunk = _COPIES_PER_CHUNK
     chunked = f"explode(sequence(0L, ({copies} - 1) DIV {chunk})) AS _chunk"
     if spread:
-        tasks = _task_count(rows.sparkSession)
+        tasks = task_count(rows.sparkSession)
         few = rows.where(f"{copies} BETWEEN 1 AND {chunk}").selectExpr("*", "0L AS _chunk")
         many = rows.where(f"{copies} > {chunk}").selectExpr("*", chunked)
         chunks = few.unionByName(many.repartition(tasks, "_chunk", copies))

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from snapledger import settings
+from snapledger.settings import configured
 from tests.awkward import write_awkward_tables
-from tests.support import AT_SCALE, configured
+from tests.support import AT_SCALE
 
 
 @pytest.fixture(scope="session")

@@ -15,8 +15,9 @@ from snapledger.layout import CUSTOMER
 from snapledger.plans import loads, loads_sql, validation_sql, versions, versions_sql
 from snapledger.plans.catalogue import JOBS
 from snapledger.plans.common_sql import CHANGES, COLUMNS, LINES, STATES
+from snapledger.settings import configured
 from snapledger.tables.loading import key_problem_log
-from tests.support import assert_matches_sql, bag, configured, sql_rows
+from tests.support import assert_matches_sql, bag, sql_rows
 
 MONTH_TAGS = [f"2024_{number:02d}_01" for number in range(1, 7)]
 

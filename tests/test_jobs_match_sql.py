@@ -9,7 +9,8 @@ from importlib.util import find_spec
 import pytest
 
 from snapledger.plans.catalogue import JOBS
-from tests.support import AT_SCALE, assert_matches_sql, configured
+from snapledger.settings import configured
+from tests.support import AT_SCALE, assert_matches_sql
 
 SCENARIOS = {
     "sample tables": ("sample_dir", {}),

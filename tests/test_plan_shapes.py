@@ -10,9 +10,10 @@ import pytest
 
 from snapledger import settings
 from snapledger.plans.catalogue import JOBS
+from snapledger.settings import configured
 from snapledger.sources.small import collect_metadata
 from snapledger.sources.workspace import Scratch, Workspace
-from tests.support import configured, final_plan
+from tests.support import final_plan
 
 
 @pytest.fixture

@@ -10,9 +10,10 @@ from snapledger.operators.graph import connected_components, follow_chains
 from snapledger.operators.ordering import FILE_POSITION, sorted_evenly, with_rank
 from snapledger.operators.records import change_intervals
 from snapledger.operators.skew import HotKeys, join_lookup, join_salted, repeat_rows
+from snapledger.settings import configured
 from snapledger.sources.small import local_frame
 from snapledger.sources.workspace import Scratch, Workspace
-from tests.support import PEOPLE, bag, configured
+from tests.support import PEOPLE, bag
 
 ROWS = 30_000
 

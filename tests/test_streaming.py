@@ -10,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from snapledger.layout import CUSTOMER
 from snapledger.plans import streams, streams_sql
+from snapledger.settings import configured
 from snapledger.sources.inputs import read_input
 from snapledger.streaming import changes
 from snapledger.streaming.inbox import StreamJob, deliver_in_waves, read_inbox
-from tests.support import PEOPLE, assert_matches_sql, bag, configured, people
+from tests.support import PEOPLE, assert_matches_sql, bag, people
 
 STREAMS = [name for name in vars(streams) if name.startswith("stream_")]
 NOON = datetime(2024, 1, 1, 12)

@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 
 from snapledger import CatalogEntry, VersionedTable, create_views
 from snapledger.operators.history import UnknownVersion
+from snapledger.settings import configured
 from snapledger.tables import reports
 from snapledger.tables.partitioned import PartitionedTable
-from tests.support import PEOPLE_SCHEMA, bag, configured, final_plan, month, people, people_table
+from tests.support import PEOPLE_SCHEMA, bag, final_plan, month, people, people_table
 
 ADA, MOVED, BO, CY = ("1", "Ada", "Ulm"), ("1", "Ada", None), ("2", "Bo", "Jena"), ("3", "Cy", "")
 VERSIONS = [[ADA, BO], [MOVED, BO], [MOVED, BO], [MOVED, CY]]
