@@ -1,11 +1,18 @@
 """Text clean-up for comparisons that look past spelling variants."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 
 def without_carriage_return(line: str) -> str:
     """A line without one trailing carriage return."""
     return f"IF(endswith({line}, '\\r'), left({line}, length({line}) - 1), {line})"
 
 
+def ascii_lower(text: str) -> str:
+    """Text with A to Z in lower case, and every other character as it is."""
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def folded(text: str) -> str:
     """Lower case without outer spaces; empty text becomes null."""
     return f"nullif(lower(trim({text})), '')"
