@@ -6,12 +6,11 @@ probed against it in the scan, and the few hits are verified by their words.
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.sql import array_of, literal
+from snapledger.functions.text import ascii_lower
 from snapledger.llm import documents as docs
 from snapledger.llm.staging import Staging, keep
 from snapledger.sources.small import collect_metadata
@@ -21,8 +20,7 @@ SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 MAX_BROADCAST_HASHES = 4_000_000
 
-_WORDS = f"""regexp_extract_all(translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
-                                {literal(f'[^{SEPARATORS}]+')}, 0) AS words"""
+_WORDS = f"regexp_extract_all({ascii_lower("coalesce(text, '')")}, {literal(f'[^{SEPARATORS}]+')}, 0) AS words"
 
 
 def mark_contamination(
@@ -44,7 +42,7 @@ def mark_contamination(
     found = _findings(documents, benchmark, window, max_broadcast)
     no_items = f"CAST(array() AS ARRAY<{benchmark.schema['item_id'].dataType.simpleString()}>)"
     return docs.unwrapped(
-        docs.wrapped(documents).join(found, "row_key", "left"),
+        docs.with_findings(documents, found),
         {
             "n_words": docs.word_count("document.text", SEPARATORS),
             "n_hit": docs.words_in("spans"),
@@ -59,8 +57,8 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window: int = 10, max_broadcast: int = MAX_BROADCAST_HASHES
 ) -> DataFrame:
     """The rows, unchanged, in which :func:`mark_contamination` finds no hit."""
-    found = _findings(documents, benchmark, window, max_broadcast).select("row_key")
-    return docs.unwrapped(docs.wrapped(documents).join(found, "row_key", "left_anti"), {})
+    found = _findings(documents, benchmark, window, max_broadcast)
+    return docs.unwrapped(docs.with_findings(documents, found).where("spans IS NULL"), {})
 
 
 def _findings(documents: DataFrame, benchmark: DataFrame, window: int, max_broadcast: int) -> DataFrame:

@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.sql import exprs, literal, quoted
+from snapledger.operators.bloom import FILTER_WORDS, split_by_filter
 
 ROW_KEY = "concat_ws(':', hex(xxhash64(text)), doc_id) AS row_key"
 """Never null, and equal only for rows with the same id and text, which get the same findings."""
 
 NO_SPANS = "CAST(array() AS ARRAY<STRUCT<start: INT, end: INT>>)"
 
+_FINDINGS_PER_FILTER_WORD = 24
+
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.selectExpr(ROW_KEY, "CAST(doc_id AS BIGINT) AS doc_id", "text")
@@ -24,6 +27,19 @@ def wrapped(documents: DataFrame) -> DataFrame:
     return documents.selectExpr(ROW_KEY, "struct(*) AS document")
 
 
+def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """:func:`wrapped` documents with the columns of a written table of one row per ``row_key``, or nulls.
+
+    Findings grow with the corpus and are never broadcast. A filter of fixed size lets the documents
+    that have none pass without a shuffle, for as long as there are too few findings to fill it.
+    """
+    rows, merged = wrapped(documents), findings.hint("merge")
+    if findings.count() > _FINDINGS_PER_FILTER_WORD * FILTER_WORDS:
+        return rows.join(merged, "row_key", "left")
+    suspects, clean = split_by_filter(rows, findings, ["row_key"])
+    return suspects.join(merged, "row_key", "left").unionByName(clean, allowMissingColumns=True)
+
+
 def unwrapped(rows: DataFrame, added: Mapping[str, str]) -> DataFrame:
     """The columns of ``document`` and the ``added`` expressions, which replace their namesakes."""
     own = {name.lower(): f"document.{quoted(name)}" for name in rows.schema["document"].dataType.names}

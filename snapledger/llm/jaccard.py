@@ -59,9 +59,12 @@ class JaccardJoin:
 
     def drop_near_duplicates(self, documents: DataFrame) -> DataFrame:
         """Keep one whole row of each component, that with the least id, and one of repeated rows."""
-        dropped = self._grouped(documents).where("NOT is_first").select("row_key")
-        distinct = docs.wrapped(documents).dropDuplicates(["row_key"])
-        return docs.unwrapped(distinct.join(dropped, "row_key", "left_anti"), {})
+        rows = self._grouped(documents).groupBy("row_key", "is_first").count()
+        copies = keep(rows.where("count > 1 OR NOT is_first"), "copies")
+        kept = docs.with_findings(documents, copies).where("is_first IS NULL")
+        if not (repeated := copies.where("is_first")).isEmpty():
+            kept = kept.union(docs.with_findings(documents, repeated).where("is_first").dropDuplicates(["row_key"]))
+        return docs.unwrapped(kept, {})
 
     def links(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between different sets, and the members of the sets.

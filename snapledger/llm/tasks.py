@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from snapledger import settings
 from snapledger.llm.arrays import slices_of
 from snapledger.llm.words import utf8_of
-from snapledger.sources.files import Folder, unique_name
+from snapledger.sources.shipping import ship_library
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 """What a function returns here: one sequence of values for each column of its schema."""
@@ -27,8 +21,6 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 SLICE_BYTES = 2**20
 """How much text is worked on at once. The arrays made from it are some tens of times as big."""
 
-_contexts_with_library: WeakSet[SparkContext] = WeakSet()
-
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive texts of at most ``limit`` bytes together. A longer text stands alone, whole."""
@@ -88,20 +80,5 @@ def text_struct(spark: SparkSession, function: Callable[[pa.Array], Columns], sc
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    _ship_library(spark)
+    ship_library(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, unless it came as an archive already."""
-    package = Path(__file__).resolve().parents[1]
-    if spark.sparkContext in _contexts_with_library or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder, name = Folder(spark, settings.shared_folder(spark)), f"{unique_name(package.name)}.zip"
-    folder.publish_bytes(name, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.address}/{name}")
-    _contexts_with_library.add(spark.sparkContext)

@@ -9,12 +9,11 @@ The rules are never broadcast or collected, and may be as many as the URLs.
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.sql import literal
+from snapledger.functions.text import ascii_lower
 from snapledger.llm import documents as docs
 from snapledger.llm.staging import Staging, keep
 from snapledger.operators.skew import task_count
@@ -42,7 +41,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     each judged. A rule without a path fits every path; one without a host or verdict is ignored.
     """
     parts = [f"regexp_extract(coalesce(url, ''), '{_AFTER_SCHEME}', {group})" for group in (1, 2)]
-    parsed = pages.selectExpr("struct(*) AS document", f"{_lower(parts[0])} AS host", f"{parts[1]} AS path")
+    parsed = pages.selectExpr("struct(*) AS document", f"{ascii_lower(parts[0])} AS host", f"{parts[1]} AS path")
     with Staging(pages.sparkSession) as staging:
         targets = staging.write(parsed.select("host", "path").distinct(), "targets")
         best = keep(_best_rules(targets, staging.write(_canonical(rules), "rules"), staging), "url_rules")
@@ -52,10 +51,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     )
 
 
-def _lower(text: str) -> str:
-    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
-
-
 def _host_key(host: str) -> str:
     return f"concat(array_join(reverse(split({host}, '[.]')), '.'), '.')"
 
@@ -66,7 +61,7 @@ def _canonical(rules: DataFrame) -> DataFrame:
     Rules that hold a character at which a URL's host or path ends can fit nothing and are left out.
     """
     return (
-        rules.selectExpr(f"{_lower('host')} AS host", "coalesce(path, '') AS path", "verdict")
+        rules.selectExpr(f"{ascii_lower('host')} AS host", "coalesce(path, '') AS path", "verdict")
         .where("host <> '' AND host NOT RLIKE '[/?#]' AND path NOT RLIKE '[?#]' AND verdict IS NOT NULL")
         .groupBy("host", "path")
         .agg(F.expr("max(verdict) AS verdict"))
