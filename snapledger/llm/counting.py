@@ -93,12 +93,14 @@ def _shared_totals(batches: DataFrame, extractor: Extractor) -> DataFrame:
     exploded = shares.selectExpr("*", "posexplode(ngrams) AS (i, ngram)").selectExpr(
         "part", "ngram", "batch", "first + i AS position", "counts[i] AS count"
     )
+    # Both sides of the join use every column, and so share one shuffle instead of making two.
     count_table = (
         exploded.groupBy("part", "ngram")
         .agg(*exprs("sum(count) AS total", "count(batch, position) AS places"))
         .where("places > 1")
     )
-    return exploded.join(count_table.hint("shuffle_hash"), ["part", "ngram"]).select("batch", "position", "total")
+    joined = exploded.join(count_table.hint("shuffle_hash"), ["part", "ngram"])
+    return joined.where("total > count").select("batch", "position", "total")
 
 
 def _shares(extractor: Extractor, partitions: int, stored: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
