@@ -81,7 +81,9 @@ def _repeats(passages: DataFrame, window: int, max_subtree: int, staging: Stagin
         subtrees = suffixes.where(f"siblings <= {max_subtree}").repartition("prefix").sortWithinPartitions("prefix")
         yield staging.write(map_partitions(subtrees, partial(_search_subtrees, window), _REPEATS), "repeats")
 
-        crowded = suffixes.where(f"siblings > {max_subtree}").selectExpr("*", "unhex(md5(text)) AS leaf")
+        # Texts that differ only in their spacing go on as separate leaves, and meet under the last prefix.
+        leaf = "prefix" if length == window else "unhex(md5(text))"
+        crowded = suffixes.where(f"siblings > {max_subtree}").selectExpr("*", f"{leaf} AS leaf")
         if crowded.isEmpty():
             return
         leaves = staging.write(crowded.groupBy("leaf").agg(F.expr("min(doc_id) AS source_id")), "leaves")
@@ -142,9 +144,10 @@ def _list_suffixes(window: int, length: int, passages: pa.RecordBatch, counts: C
     siblings = counts.of(sampled.prefixes)
     prefixes, heads, starts, ends, siblings = (column[siblings > 1] for column in (*sampled, siblings))
     offsets = np.searchsorted(heads, words.offsets)
-    shift = (passages["start"].to_numpy() - words.offsets[:-1])[owners_of(offsets)]
+    owners = owners_of(offsets)
+    shift = (passages["start"].to_numpy() - words.offsets[:-1])[owners]
     in_words = starts + shift, ends + shift, heads - starts
-    in_bytes = words.starts[starts] - words.text_offsets[owners_of(offsets)], words.ends[ends - 1] - words.starts[starts]
+    in_bytes = words.starts[starts] - words.text_offsets[owners], words.ends[ends - 1] - words.starts[starts]
     suffixes = pa.StructArray.from_arrays([prefixes.view(np.int64), siblings, *in_words, *in_bytes], _SUFFIX_FIELDS)
     return passages["row_key"], passages["doc_id"], passages["text"], list_array(suffixes, offsets)
 
