@@ -57,6 +57,11 @@ def sample_by_hash(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(f"pmod(xxhash64({key}), {max(rows.count(), 1)}) < {size}")
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, thinned out by :func:`sample_by_hash` before they meet in one task."""
+    return sample_by_hash(rows, key, 2 * size).orderBy(F.hash(key), key).limit(size)
+
+
 def merged_spans(hits: DataFrame, *totals: str) -> DataFrame:
     """Per ``row_key``, the word ranges [``start``, ``end``) merged into sorted, separate ``spans``.
 

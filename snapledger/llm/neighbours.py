@@ -156,7 +156,7 @@ def _distinct(embeddings: DataFrame, dimension: int) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, size: int) -> pa.Table:
-    return docs.sample_by_hash(vectors, "vec_id", 2 * size).orderBy(F.hash("vec_id"), "vec_id").limit(size).toArrow()
+    return docs.bounded_sample(vectors, "vec_id", size).toArrow()
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch, dimension: int) -> np.ndarray:

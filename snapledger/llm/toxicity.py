@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from snapledger.llm import documents as docs
 from snapledger.llm.arrays import list_array, offsets_of, sums_of
 from snapledger.llm.label_model import LabelModel, logistic
+from snapledger.llm.staging import keep
 from snapledger.llm.tasks import Columns, map_partitions, map_texts, text_slices, text_struct
 from snapledger.llm.voters import LEXICONS, PATTERNS, Voters, learn_terms, lower_words
+from snapledger.sources.small import collect_metadata
 
 _WORD_WEIGHTS = 2**18
 _WORD_SCALE = 10.0
@@ -61,14 +63,13 @@ class ToxicityModel:
         Labels other than 0 and 1, or without a document, are ignored. An id that has both is toxic.
         """
         spark = documents.sparkSession
-        known = (
+        valid = (
             labels.selectExpr("doc_id", "try_cast(toxic AS INT) AS label")
             .where("doc_id IS NOT NULL AND label IN (0, 1)")
             .groupBy("doc_id")
             .agg(F.expr("max(label) AS label"))
-            .orderBy(F.xxhash64("doc_id"))
-            .limit(max_labels)
         )
+        known = keep(docs.bounded_sample(valid, "doc_id", max_labels), "labels")
         texts = documents.selectExpr("doc_id", "make_valid_utf8(text) AS text")
         rows = texts.join(F.broadcast(known), "doc_id", "left").select("text", "label")
         voters = Voters.of(lexicons, patterns, learn_terms(rows.where("label IS NOT NULL")))
@@ -91,16 +92,18 @@ class ToxicityModel:
 
 
 def _fit_label_model(rows: DataFrame, voters: Broadcast) -> LabelModel:
-    """Only the distinct patterns of votes are collected. Their number is bounded by the voters."""
+    """Only the distinct patterns of votes are collected. Far too many voters raise a ``ValueError``."""
     width = len(voters.value.names)
 
     def vote(batch: pa.RecordBatch) -> Columns:
         votes = voters.value.vote(batch["text"], lower_words(batch["text"]))
         return list_array(votes.ravel(), np.arange(len(votes) + 1) * width), batch["label"]
 
-    patterns = map_texts(rows, vote, "votes ARRAY<BOOLEAN>, label DOUBLE").groupBy("votes", "label").count().toArrow()
-    votes = pc.list_flatten(patterns["votes"]).to_numpy().reshape(len(patterns), width)
-    return LabelModel.fit(votes, patterns["count"].to_numpy(), patterns["label"].to_numpy(), votes[:, 0])
+    counted = map_texts(rows, vote, "votes ARRAY<BOOLEAN>, label INT").groupBy("votes", "label").count()
+    patterns = collect_metadata(counted, "patterns of votes")
+    votes = np.array([row["votes"] for row in patterns], bool).reshape(len(patterns), width)
+    counts, labels = (np.array([row[name] for row in patterns], float) for name in ("count", "label"))
+    return LabelModel.fit(votes, counts, labels, votes[:, 0])
 
 
 def _fit_classifier(texts: DataFrame, voters: Broadcast, label_model: LabelModel, size: int) -> np.ndarray:
@@ -123,7 +126,8 @@ def _initial_weights(voters: Voters, label_model: LabelModel) -> np.ndarray:
 
 def _train(voters: Broadcast, label_model: LabelModel, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Logistic regression on posterior labels, by gradient descent with momentum."""
-    parts = [_Features.of(batch["text"][part], voters.value) for batch in batches for part in text_slices(batch["text"])]
+    slices = (batch["text"][part] for batch in batches for part in text_slices(batch["text"]))
+    parts = [_Features.of(texts, voters.value) for texts in slices]
     if not parts:
         return
     features = _Features(*map(np.concatenate, zip(*parts)))

@@ -123,8 +123,7 @@ def _sweep(points: DataFrame, prefixes: DataFrame) -> DataFrame:
 def _range_bounds(keys: DataFrame) -> list[bytes]:
     """Keys that cut the others into about equal ranges, from a sample of bounded size."""
     ranges = min(task_count(keys.sparkSession) * _RANGES_PER_TASK, _MAX_RANGES)
-    size = ranges * _SAMPLED_KEYS_PER_RANGE
-    sample = docs.sample_by_hash(keys, "key", size).limit(2 * size).collect()
+    sample = docs.bounded_sample(keys, "key", ranges * _SAMPLED_KEYS_PER_RANGE).collect()
     return sorted({bytes(key) for (key,) in sample})[::_SAMPLED_KEYS_PER_RANGE] or [b""]
 
 

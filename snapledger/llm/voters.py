@@ -154,6 +154,7 @@ def _count_terms(rows: pa.RecordBatch) -> Columns:
         _, first, counts = np.unique(terms + mix(owners.view(np.uint64)), return_index=True, return_counts=True)
         distinct, inverse = np.unique(terms[first], return_inverse=True)
         toxic, capped = labels[owners[first]], np.minimum(counts, _MAX_COUNT_PER_TEXT)
-        sums = (np.bincount(inverse, values).astype(np.int64) for values in (toxic, capped * toxic, capped * (1 - toxic)))
+        addends = toxic, capped * toxic, capped * (1 - toxic)
+        sums = (np.bincount(inverse, values).astype(np.int64) for values in addends)
         parts.append((np.full(len(distinct), stem), distinct.view(np.int64), *sums))
     return [np.concatenate(column) for column in zip(*parts)]
