@@ -6,6 +6,8 @@ return the columns that they were given, and every stage turns an empty table in
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.llm.decontamination import drop_contaminated
@@ -15,6 +17,7 @@ from snapledger.llm.jobs import packing_manifest
 from snapledger.llm.language import LanguageFilters
 from snapledger.llm.staging import keep
 from snapledger.llm.substrings import remove_repeats
+from snapledger.settings import build_session
 from snapledger.sources.inputs import read_input
 
 
@@ -75,3 +78,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = keep(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the places of all pieces")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
