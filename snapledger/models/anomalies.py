@@ -11,7 +11,7 @@ from snapledger.operators.skew import join_lookup
 
 ANOMALY_SCORE = 5.0
 
-_HISTORY_DATES = 12
+_EARLIER = "ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _PEER_WEIGHT = 200
 """How many of a group's own past rows it takes to outweigh its peers."""
 _MAX_EFFECTIVE_ROWS = 2000
@@ -46,21 +46,29 @@ def delivery_rates(series: SnapshotSeries, group: str) -> DataFrame:
     )
 
 
+def _peer_rates(rates: DataFrame) -> DataFrame:
+    """Per ``position`` and ``metric``, the median of the rates that all groups had on earlier dates.
+
+    A fault in the whole feed thus cannot make itself the norm. Only on a metric's first date,
+    when nothing earlier exists, are the groups measured against each other.
+    """
+    # Peers count with a limited weight each, so that one large broken group cannot set the norm.
+    weight = f"least(trials, {_PEER_WEIGHT})"
+    pooled = F.expr(f"(sum({weight} * events / trials) + 0.5) / (sum({weight}) + 1) AS pooled")
+    earlier = f"percentile(pooled, 0.5) OVER (PARTITION BY metric {_EARLIER})"
+    per_date = rates.groupBy("position", "metric").agg(pooled)
+    return per_date.selectExpr("position", "metric", f"coalesce({earlier}, pooled) AS peer_rate")
+
+
 def anomaly_scores(rates: DataFrame, group: str) -> DataFrame:
     """Score every group on every date but the first by its most surprising metric.
 
-    A metric's usual rate is the median of the group's recent rates, which one broken delivery
+    A metric's usual rate is the median of all the group's earlier rates, which one broken delivery
     does not spoil, drawn towards its peers' rate while the group's own past is thin. The score
     is the root of the binomial deviance of an excess over that rate, and reads like a z-score.
     """
     name = quoted(group)
-    # Peers count with a limited weight each, so that one large broken group cannot set the norm.
-    weight = f"least(trials, {_PEER_WEIGHT})"
-    peers = rates.groupBy("position", "metric").agg(
-        F.expr(f"(sum({weight} * events / trials) + 0.5) / (sum({weight}) + 1) AS peer_rate")
-    )
-    past = f"""OVER (PARTITION BY {name}, metric ORDER BY position
-                     ROWS BETWEEN {_HISTORY_DATES} PRECEDING AND 1 PRECEDING)"""
+    past = f"OVER (PARTITION BY {name}, metric {_EARLIER})"
     usual = f"""(coalesce(own_rate * own_trials, 0) + peer_rate * {_PEER_WEIGHT})
                 / (coalesce(own_trials, 0) + {_PEER_WEIGHT})"""
     divergence = """rate * ln(rate / usual_rate)
@@ -74,7 +82,7 @@ def anomaly_scores(rates: DataFrame, group: str) -> DataFrame:
         return f"try_divide({', '.join(sums)}) AS {alias}"
 
     return (
-        join_lookup(rates, peers, ["position", "metric"])
+        join_lookup(rates, _peer_rates(rates), ["position", "metric"])
         .selectExpr(
             "*",
             "events / trials AS rate",

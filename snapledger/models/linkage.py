@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from snapledger.functions.sql import all_of, array_of, count_of, exprs, quoted
 from snapledger.functions.text import folded
 from snapledger.operators.series import SnapshotSeries, last_per_group
+from snapledger.operators.skew import join_lookup
 from snapledger.sources.small import collect_metadata
+from snapledger.sources.workspace import Workspace
 
 _MISSING, _DIFFERENT, _SIMILAR, _EQUAL = _LEVELS = range(4)
 _MAX_TYPOS = 2
-_STRANGER_BUCKETS = 2048
+_MAX_VARIED_LENGTH = 48
 
 
 def _agreement(old: str, new: str, field: str) -> str:
@@ -73,10 +75,13 @@ class LinkageModel:
     weights: dict[str, tuple[float, ...]]
 
     @classmethod
-    def fit(cls, found: DataFrame, fields: Sequence[str]) -> LinkageModel:
-        """Weigh the patterns of the keys that stayed in :func:`evidence` against those of strangers."""
+    def fit(cls, found: DataFrame, fields: Sequence[str], stranger_pairs: int) -> LinkageModel:
+        """Weigh the patterns of all keys that stayed in :func:`evidence` against those of strangers.
+
+        There are quadratically many pairs of strangers; at most ``stranger_pairs`` per date are drawn.
+        """
         stayers = found.where("pattern IS NOT NULL").selectExpr("true AS same", "pattern", "count")
-        strangers = _strangers(_movers(found)).groupBy(
+        strangers = _strangers(_movers(found), stranger_pairs).groupBy(
             *exprs("false AS same", f"{_pattern('old', 'new', fields)} AS pattern")
         )
         patterns = stayers.unionByName(strangers.count())
@@ -105,13 +110,13 @@ class LinkageModel:
         )
 
 
-def _strangers(moved: DataFrame) -> DataFrame:
+def _strangers(moved: DataFrame, buckets: int) -> DataFrame:
     """A vanished and a new row per date and hash bucket.
 
     The pairing is as good as random, yet repeatable, and takes a single small aggregation.
     """
     return (
-        moved.groupBy(F.expr(f"pmod(lot, {_STRANGER_BUCKETS})"), "position")
+        moved.groupBy(F.expr(f"pmod(lot, {buckets})"), "position")
         .agg(
             *exprs(
                 "min_by(person, lot) FILTER (WHERE NOT is_new) AS old",
@@ -122,47 +127,94 @@ def _strangers(moved: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_pairs(moved: DataFrame, fields: Sequence[str], min_agreeing: int) -> DataFrame:
-    """The vanished and new rows that are alone in sharing some ``min_agreeing`` or more fields.
+def _candidate_pairs(
+    moved: DataFrame, fields: Sequence[str], min_agreeing: int, workspace: Workspace
+) -> DataFrame:
+    """Pairs of a vanished and a new row that share ``min_agreeing`` or more fields, in linear number.
 
-    Every such set of fields is tried. A pair that is never alone has a rival that agrees in
-    all that the pair agrees in, so the data does not single it out. Large blocks thus need no
-    pairs at all: they collapse to a count, and their members meet in the finer blocks. Blocks
-    and rows travel as hashes, and only the pairs found get their values back.
+    Every such set of fields forms blocks. A block with up to two rows a side yields all its pairs.
+    A crowded one is refined by each remaining field, under keys that survive a typo, and there
+    every row is paired with two from the other side. Those it leaves out agree with it no better.
+    Blocks and rows travel as hashes, and only the pairs found get their values back.
     """
 
-    def block(chosen: Sequence[str]) -> str:
-        filled = all_of(f"person.{quoted(field)} IS NOT NULL" for field in chosen)
-        return f"IF({filled}, {' ^ '.join(f'hash_{fields.index(field)}' for field in chosen)}, NULL)"
-
     def side(name: str, condition: str) -> DataFrame:
         columns = "position", f"lot AS {name}_lot", f"struct(number, person) AS {name}"
         return moved.where(condition).selectExpr(*columns)
 
-    hashes = (f"xxhash64({n}, person.{quoted(field)}) AS hash_{n}" for n, field in enumerate(fields))
-    sizes = range(min_agreeing, len(fields) + 1)
-    blocks = ", ".join(block(chosen) for size in sizes for chosen in combinations(fields, size))
+    members = _exact_blocks(moved, fields, min_agreeing)
+    blocks = workspace.write(_summarise_blocks(members), "blocks")
+    direct = blocks.selectExpr("*", "explode(olds) AS old_lot").selectExpr(
+        "position", "old_lot", "explode(news) AS new_lot"
+    )
+    crowded = members.join(blocks.where("is_crowded"), ["position", "block"], "left_semi")
+    refined = workspace.write(_tolerant_blocks(crowded, moved, fields), "refined_blocks")
+    similar = (
+        join_lookup(refined, _summarise_blocks(refined), ["position", "block"], "inner")
+        .selectExpr("*", "explode(IF(is_new, olds, news)) AS other")
+        .selectExpr("position", "IF(is_new, other, lot) AS old_lot", "IF(is_new, lot, other) AS new_lot")
+    )
     return (
-        moved.selectExpr("*", *hashes)
-        .selectExpr("*", f"explode(array({blocks})) AS block")
-        .where("block IS NOT NULL")
-        .groupBy("position", "block")
-        .agg(
-            *exprs(
-                "count(*) AS members",
-                "max(IF(is_new, NULL, lot)) AS old_lot",
-                "max(IF(is_new, lot, NULL)) AS new_lot",
-            )
-        )
-        .where("members = 2")
-        .select("position", "old_lot", "new_lot")
+        direct.union(similar)
         .distinct()
         .join(side("old", "NOT is_new"), ["position", "old_lot"])
         .join(side("new", "is_new"), ["position", "new_lot"])
     )
 
 
-def match_movers(found: DataFrame, model: LinkageModel, min_agreeing: int = 3) -> DataFrame:
+def _exact_blocks(moved: DataFrame, fields: Sequence[str], min_agreeing: int) -> DataFrame:
+    """Each row in a ``block`` for every set of filled fields, with the indexes of the ``remaining`` ones."""
+    indexes = range(len(fields))
+
+    def block(chosen: Sequence[int]) -> str:
+        remaining = array_of((n for n in indexes if n not in chosen), "INT")
+        return f"struct({' ^ '.join(f'hash_{n}' for n in chosen)} AS block, {remaining} AS remaining)"
+
+    values = (f"person.{quoted(field)}" for field in fields)
+    hashes = (f"IF({value} IS NULL, NULL, xxhash64({n}, {value})) AS hash_{n}" for n, value in enumerate(values))
+    sizes = range(min_agreeing, len(fields) + 1)
+    blocks = ", ".join(block(chosen) for size in sizes for chosen in combinations(indexes, size))
+    return moved.selectExpr("*", *hashes).selectExpr("*", f"inline(array({blocks}))").where("block IS NOT NULL")
+
+
+def _tolerant_blocks(members: DataFrame, moved: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Split blocks by keys of each remaining field, of which two values a typo apart share one.
+
+    The keys are the folded value without any one character, or the two ends of a very long value.
+    """
+    values = ", ".join(folded(f"person.{quoted(field)}") for field in fields)
+    end = _MAX_VARIED_LENGTH // 2
+    deletions = "transform(sequence(1, length(value) + 1), at -> overlay(value, '', at, 1))"
+    keys = f"""array_union(IF(length(value) <= {_MAX_VARIED_LENGTH + 1}, {deletions}, array()),
+                           IF(length(value) > {_MAX_VARIED_LENGTH},
+                              array(left(value, {end}), right(value, {end})), array()))"""
+    return (
+        members.select("position", "lot", "block", "remaining")
+        .join(moved, ["position", "lot"])
+        .selectExpr("*", "explode(remaining) AS field")
+        .selectExpr("*", f"array({values})[field] AS value")
+        .selectExpr("*", f"explode({keys}) AS key")
+        .selectExpr("position", "lot", "is_new", "xxhash64(block, field, key) AS block")
+    )
+
+
+def _summarise_blocks(members: DataFrame) -> DataFrame:
+    """The blocks with rows on both sides: two ``olds`` and ``news``, and whether there are more."""
+
+    def ends(side: str) -> str:
+        return f"array_distinct(array(min(IF({side}, lot, NULL)), max(IF({side}, lot, NULL))))"
+
+    crowded = "greatest(count_if(is_new), count_if(NOT is_new)) > 2 AS is_crowded"
+    return (
+        members.groupBy("position", "block")
+        .agg(*exprs(f"{ends('NOT is_new')} AS olds", f"{ends('is_new')} AS news", crowded))
+        .where("olds[0] IS NOT NULL AND news[0] IS NOT NULL")
+    )
+
+
+def match_movers(
+    found: DataFrame, model: LinkageModel, workspace: Workspace, min_agreeing: int = 3
+) -> DataFrame:
     """Each vanished ``old_number`` in :func:`evidence` with its ``new_number`` and ``score``, or nulls.
 
     A vanished row proposes its best candidate and a new row takes its best proposal. The score
@@ -172,9 +224,9 @@ def match_movers(found: DataFrame, model: LinkageModel, min_agreeing: int = 3) -
     moved, fields = _movers(found), list(model.weights)
     agreeing = count_of(f"old.person.{name} = new.person.{name}" for name in map(quoted, fields))
     arrivals = moved.where("is_new").groupBy("position").agg(F.expr("count(*) AS arrivals"))
+    candidates = _candidate_pairs(moved, fields, min_agreeing, workspace)
     # One row per date, and a Calendar limits their number.
-    candidates = _candidate_pairs(moved, fields, min_agreeing).join(F.broadcast(arrivals), "position")
-    scored = candidates.selectExpr(
+    scored = candidates.join(F.broadcast(arrivals), "position").selectExpr(
         "position",
         "old.number AS old_number",
         "new.number AS new_number",

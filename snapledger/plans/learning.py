@@ -26,12 +26,17 @@ def predict_customer_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def match_renumbered_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each vanished number with the new number of the same person, despite typos and moves."""
+def match_renumbered_customers(spark: SparkSession, data_dir: str, stranger_pairs: int = 2048) -> DataFrame:
+    """Pair each vanished number with the new number of the same person, despite typos and moves.
+
+    The model learns from all customers who kept their number, and from at most ``stranger_pairs``
+    pairs of different people per date. Every vanished and every new row is then considered.
+    """
     series = customer_series(spark, data_dir)
     workspace = Workspace(spark, "match_renumbered_customers")
     found = workspace.write(linkage.evidence(series, MATCH_FIELDS), "evidence")
-    matches = linkage.match_movers(found, linkage.LinkageModel.fit(found, MATCH_FIELDS))
+    model = linkage.LinkageModel.fit(found, MATCH_FIELDS, stranger_pairs)
+    matches = linkage.match_movers(found, model, workspace)
     return matches.selectExpr(series.dated(), "old_number", "new_number", "score")
 
 

@@ -9,10 +9,14 @@ from datetime import date
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from snapledger import Layout, SnapshotSeries, VersionedTable, settings
+from snapledger.sources.inputs import SCHEMAS
 from snapledger.sources.small import local_frame
 
 AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", settings.HOT_KEY_ROWS: "20"}
@@ -95,3 +99,25 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as it ran."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows all shuffles of a plan write when it runs."""
+    with settings.configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    total, pending = 0, [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total
+
+
+def write_inputs(folder: Path, **tables: Sequence[Mapping]) -> str:
+    """Write input tables from rows that name only their filled columns. Record ids count up."""
+    for name, rows in tables.items():
+        numbered = [{"record_id": number, **row} for number, row in enumerate(rows)]
+        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+        pq.write_table(pa.Table.from_pylist(numbered, schema), folder / f"{name}.parquet")
+    return str(folder)

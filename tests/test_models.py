@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from hashlib import md5
 
 import pandas as pd
 import pytest
@@ -11,7 +12,8 @@ import pytest
 from snapledger.models import anomalies, deletion
 from snapledger.plans import learning
 from snapledger.plans.common_sql import LAST, PAIRS, each
-from tests.support import connect, month, people_series, sql_rows
+from snapledger.sources.small import local_frame
+from tests.support import bag, connect, month, people_series, sql_rows, write_inputs
 
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -92,6 +94,37 @@ def test_clear_renumberings_are_matched_one_to_one(spark, request, folder):
     assert clear <= matches <= agreement.keys()
 
 
+@pytest.mark.parametrize("rivals", [0, 1, 30])
+def test_a_typo_is_matched_among_any_number_of_rivals(spark, tmp_path, rivals):
+    def person(day: int, number: str, first_name: str, family: str = "Meier") -> dict:
+        shared = dict.fromkeys(learning.MATCH_FIELDS, md5(family.encode()).hexdigest())
+        return shared | {"snapshot_date": month(day), "customer_number": number, "first_name": first_name}
+
+    stayers = [person(day, f"s{n}", f"Kim{'i' * day * (n < 5)}", f"s{n}") for day in (1, 2) for n in range(100)]
+    strangers = [person(day, f"x{day}{n}", "xyz" * day, f"x{day}{n}") for day in (1, 2) for n in range(100)]
+    others = [person(2, f"rival {n}", md5(bytes(n)).hexdigest()) for n in range(rivals)]
+    rows = [*stayers, *strangers, *others, person(1, "old", "Katharina"), person(2, "new", "Katarina")]
+    matches = learning.match_renumbered_customers(spark, write_inputs(tmp_path, customer_snapshots=rows), 64)
+    assert bag(matches.where("score > 0.9").select("old_number", "new_number")) == bag([("old", "new")])
+
+
+def null_rates(spark, events_by_date: list[int], groups: int, trials: int):
+    dated = enumerate(events_by_date)
+    rows = [(at, f"{n}", "nulls in name", events, trials) for at, events in dated for n in range(groups)]
+    return local_frame(spark, rows, "position INT, city STRING, metric STRING, events BIGINT, trials BIGINT")
+
+
+def test_a_fault_in_the_whole_feed_does_not_become_the_norm(spark):
+    last = anomalies.anomaly_scores(null_rates(spark, [0, 0, 0, 10], 40, 10), "city").where("position = 3").collect()
+    assert len(last) == 40 and all(row.is_anomaly and row.usual_rate < 0.01 for row in last)
+
+
+def test_the_oldest_dates_still_count_towards_the_usual_rate(spark):
+    rates = null_rates(spark, [10] * 11 + [500] * 9, groups=1, trials=1000)
+    (last,) = anomalies.anomaly_scores(rates, "city").where("position = 19").collect()
+    assert last.is_anomaly and last.usual_rate == pytest.approx(0.01, abs=1e-3)
+
+
 def test_planted_faults_and_nothing_else_are_anomalies(spark):
     rng = random.Random(1)
     names = {(f"{town} {n}", f"town {town}"): "first" for town in range(12) for n in range(150)}
