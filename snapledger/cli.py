@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -37,13 +37,11 @@ def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         schema = StructType.fromDDL(args.schema) if args.schema else CUSTOMER_SCHEMA
         table = VersionedTable.create(spark, args.table, schema, args.keys, unique_keys=True)
     first_new = len(table.history.commits)
-    options = {"delimiter": args.delimiter, "quoting": args.quoting}
+    if args.publish:
+        CatalogEntry(spark, *args.publish).publish(table)
+    options = {name: getattr(args, name) for name in ("dates", "pattern", "delimiter", "quoting")}
     loading.load_files(table, args.files, Comparison(args.comparison), **options)
     table.compact_if_due()
-    if args.publish:
-        entry = CatalogEntry(spark, *args.publish)
-        entry.create(table.schema, table.root)
-        entry.publish(table)
     return loading.change_reports(table, first_new)
 
 
@@ -91,7 +89,8 @@ def rollback(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check and publish dated deliveries as a JSON spec says, and show the verdicts."""
     spec = FeedSpec.from_json(Path(args.spec).read_text(encoding="utf-8"))
-    return ingest_files(spark, args.files, spec, args.root, settings.masking_secret(spark)).verdicts.read()
+    secret = settings.masking_secret(spark, lasting=True) if any(f.masked for f in spec.fields) else ""
+    return ingest_files(spark, args.files, spec, args.root, secret, pattern=args.pattern).verdicts.read()
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -99,6 +98,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return JOBS[args.job](spark, args.data_dir)
 
 
+def parse_day(text: str) -> date:
+    return date.fromisoformat(text.replace("_", "-"))
+
+
 def parse_version(text: str) -> Version:
     if text.isascii() and text.isdigit():
         return int(text)
@@ -128,6 +131,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub = add(load, table=table, files="a folder of files or folders named by date, as in 2024_03_01.csv")
     sub.add_argument("--schema", help="the columns of a new table, as in 'id STRING, name STRING'")
     sub.add_argument("--keys", nargs="+", default=CUSTOMER.keys, help="the key of a new table")
+    sub.add_argument("--dates", nargs="+", type=parse_day, help="load only these dates")
+    sub.add_argument("--pattern", default="*.csv", help="load only files named like this")
     sub.add_argument("--delimiter", default="|")
     sub.add_argument("--quoting", action="store_true", help="values may stand in double quotes")
     sub.add_argument(
@@ -147,7 +152,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub = add(tag, table=table, name="letters, digits and underscores")
     sub.add_argument("--version", type=parse_version, help=_VERSION_HELP)
     add(rollback, table=table).add_argument("version", type=parse_version, help=_VERSION_HELP)
-    add(ingest, spec="a local JSON file", files="a folder of dated files", root="where the tables go")
+    sub = add(ingest, spec="a local JSON file", files="a folder of dated files", root="where the tables go")
+    sub.add_argument("--pattern", default="*", help="ingest only files named like this")
     sub = add(run)
     sub.add_argument("job", choices=JOBS, metavar="JOB")
     sub.add_argument("data_dir", help="a folder with one <name>.parquet per input table")

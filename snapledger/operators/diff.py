@@ -32,11 +32,11 @@ def change_log(
     def compare(left: DataFrame, right: DataFrame) -> DataFrame:
         return left.join(right, keys, "full").where(f"before IS NULL OR after IS NULL OR {differs}")
 
-    hot = HotKeys.find(old.drop("before").unionByName(new.drop("after")), keys, multiplied=True)
-    if hot:
+    hot_in_old, hot_in_new = HotKeys.find_pairs(old, new, keys)
+    if hot := hot_in_old | hot_in_new:
         (cold_old, hot_old), (cold_new, hot_new) = hot.split(old), hot.split(new)
         changed = compare(cold_old, cold_new).unionByName(
-            _compare_hot_keys(hot_old, hot_new, hot, differs)
+            _compare_hot_keys(hot_old, hot_new, hot_in_old, hot_in_new, differs)
         )
     else:
         changed = compare(old, new)
@@ -45,7 +45,9 @@ def change_log(
     return changed.selectExpr(*layout.unpack("after"), f"{code} AS cdc")
 
 
-def _compare_hot_keys(old: DataFrame, new: DataFrame, hot: HotKeys, differs: str) -> DataFrame:
+def _compare_hot_keys(
+    old: DataFrame, new: DataFrame, hot_in_old: HotKeys, hot_in_new: HotKeys, differs: str
+) -> DataFrame:
     """The full outer join in three parts that can each be spread.
 
     Equal rows are counted first, so that copies are never paired one by one.
@@ -54,8 +56,10 @@ def _compare_hot_keys(old: DataFrame, new: DataFrame, hot: HotKeys, differs: str
     def counted(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(*map(quoted, rows.columns)).agg(F.expr(f"count(*) AS {name}"))
 
+    hot = hot_in_old | hot_in_new
+    sides = counted(new, "_new"), counted(old, "_old")
     pairs = (
-        join_salted(counted(new, "_new"), counted(old, "_old"), hot.keys)
+        join_salted(*sides, hot.keys, hot_left=hot_in_new, hot_right=hot_in_old)
         .where(differs)
         .selectExpr("* EXCEPT (_old, _new)", "_old * _new AS _copies")
     )

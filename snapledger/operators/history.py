@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.functions.times import tag_of
-from snapledger.operators.ordering import with_rank
 from snapledger.sources.small import collect_metadata, local_frame
-from snapledger.sources.workspace import Workspace
 
 Version = str | int | datetime | None
 """A tag name, a snapshot id, a moment in UTC, or None for the latest version."""
@@ -99,11 +97,6 @@ class History:
         return local_frame(spark, list(self.tag_ordinals().items()), "tag_name STRING, ordinal INT")
 
 
-def with_ordinal(commits: DataFrame, workspace: Workspace) -> DataFrame:
-    ranked = with_rank(commits, COMMIT_ORDER, "place", workspace)
-    return ranked.selectExpr(*Commit._fields, "CAST(place - 1 AS INT) AS ordinal")
-
-
 def list_versions(commits: DataFrame, tags: DataFrame, latest: int) -> DataFrame:
     """Commits that have an ``ordinal`` in order, with their tags and the first and latest marked."""
     names = tags.groupBy("snapshot_id").agg(

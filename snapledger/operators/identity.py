@@ -120,6 +120,7 @@ def linked_groups(
         .join(roots, "node", "left")
         .selectExpr("node", "coalesce(root, node) AS group_id")
     )
-    return join_lookup(grouped, sizes, ["group_id"]).selectExpr(
+    hot = HotKeys.find(roots.selectExpr("root AS group_id"), ["group_id"])
+    return join_lookup(grouped, sizes, ["group_id"], hot=hot).selectExpr(
         f"node AS {quoted(key)}", "group_id", "coalesce(members, 1) AS group_size"
     )

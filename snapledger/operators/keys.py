@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapledger.functions.hashing import row_hash
 from snapledger.functions.sql import exprs, quoted
 from snapledger.layout import Layout
 from snapledger.operators.diff import per_distinct_row
@@ -40,23 +41,20 @@ def key_problems(rows: DataFrame, layout: Layout, workspace: Workspace) -> DataF
     )
 
 
-def screen_keys(rows: DataFrame, layout: Layout) -> DataFrame:
-    """One row per date and key, for a feed whose rows have no order that could settle a conflict.
+def screen_keys(rows: DataFrame, layout: Layout, many: int) -> DataFrame:
+    """The problems of a feed whose rows have no order that could settle a conflict.
 
-    Adds ``row_count`` and ``problem``: ``conflicting`` if the key's rows differ, ``no_key`` for
-    each distinct row without a key, and otherwise null.
+    Returns ``snapshot_date``, the table's columns, ``row_count`` and ``problem``. That is ``no_key``
+    for each distinct row without a key, ``conflicting`` for a key whose rows differ, and ``repeated``
+    for one with ``many`` equal rows. Rows that have a key travel as hashes and show only that key.
     """
-    problem = f"CASE WHEN NOT {layout.has_key} THEN 'no_key' WHEN _differ THEN 'conflicting' END"
-    keys = layout.quoted_keys
+    problem = f"""CASE WHEN NOT {layout.has_key} THEN 'no_key' WHEN _differ THEN 'conflicting'
+                       WHEN row_count >= {many} THEN 'repeated' END"""
+    keyless = f"IF({layout.has_key}, NULL, {layout.image}) AS _keyless"
     return (
-        rows.selectExpr("snapshot_date", *layout.pack("_image"))
-        .groupBy(*exprs(*keys, "snapshot_date", f"IF({layout.has_key}, NULL, _image) AS _keyless"))
-        .agg(
-            *exprs(
-                "min(_image) AS _least",
-                "min(_image) <> max(_image) AS _differ",
-                "count(*) AS row_count",
-            )
-        )
-        .selectExpr("snapshot_date", *layout.unpack("_least"), "row_count", f"{problem} AS problem")
+        rows.selectExpr("*", f"{row_hash(map(quoted, layout.attributes))} AS _hash")
+        .groupBy(*exprs(*layout.quoted_keys, "snapshot_date", keyless))
+        .agg(*exprs("min(_hash) <> max(_hash) AS _differ", "count(*) AS row_count"))
+        .selectExpr("snapshot_date", *layout.unpack("_keyless"), "row_count", f"{problem} AS problem")
+        .where("problem IS NOT NULL")
     )

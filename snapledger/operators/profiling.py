@@ -159,22 +159,3 @@ def fingerprints(series: SnapshotSeries, group: str) -> DataFrame:
             f"NOT ({previous} <=> struct(position, fingerprint)) AS changed",
         )
     )
-
-
-def file_inventory(files: DataFrame, columns: Sequence[str], *carried: str) -> DataFrame:
-    """One row per data file behind a file read: path, size, rows, null counts and column bounds."""
-
-    def per_column(aggregate: str) -> str:
-        pairs = (f"{literal(name)}, {aggregate.format(quoted(name))}" for name in columns)
-        return f"map({', '.join(pairs)})"
-
-    return files.groupBy(
-        *exprs(*carried, "_metadata.file_path AS file_path", "_metadata.file_size AS file_bytes")
-    ).agg(
-        *exprs(
-            "count(*) AS row_count",
-            f"to_json({per_column('count_if({} IS NULL)')}) AS null_counts",
-            f"to_json({per_column('CAST(min({}) AS STRING)')}) AS lower_bounds",
-            f"to_json({per_column('CAST(max({}) AS STRING)')}) AS upper_bounds",
-        )
-    )

@@ -31,7 +31,7 @@ def replay(series: SnapshotSeries, comparison: Comparison) -> DataFrame:
 
     Returns the keys, ``position``, and the stored row's images ``before`` and ``after`` each event.
     """
-    if comparison is Comparison.EXACT and series.withheld == "false":
+    if comparison is Comparison.EXACT and not series.may_withhold:
         return series.changes()
     return _steps(_fold(_timelines(series), series.layout, comparison), series.layout)
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
-from itertools import batched, pairwise
+from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ FEED_COLUMNS = ("_change_type", *COMMIT_COLUMNS)
 SIGN = "IF(_change_type = 'INSERT', 1, -1)"
 MOVES = ("count_if(_change_type = 'INSERT') AS _added", "count_if(_change_type = 'DELETE') AS _removed")
 
-_TAGS_PER_PASS = 24
+_TAGS_SIDE_BY_SIDE = 24
 _MAX_PUSHED_COMMITS = 1000
 
 
@@ -42,8 +42,8 @@ class RowLog:
     """Whether every version is known to hold at most one row per key."""
     carry_overs: bool = True
     """Whether a commit may delete and insert the very same row. Ruling it out saves shuffles."""
-    raw: DataFrame | None = None
-    """The rows that :meth:`of_raw` made the feed from, which are cheaper to probe for hot keys."""
+    probed: DataFrame | None = None
+    """The stored rows that the feed is derived from, which are cheaper to probe for hot keys."""
 
     @classmethod
     def of_raw(cls, raw: DataFrame, layout: Layout, history: History) -> RowLog:
@@ -56,7 +56,7 @@ class RowLog:
             "ordinal AS _change_ordinal",
             "snapshot_id AS _commit_snapshot_id",
         )
-        return cls(feed, layout, history, raw=raw)
+        return cls(feed, layout, history, probed=raw)
 
     @property
     def spark(self) -> SparkSession:
@@ -70,13 +70,13 @@ class RowLog:
     def hot(self) -> HotKeys:
         if self.unique_keys:
             return HotKeys(self.layout.keys)
-        return HotKeys.find(self.feed if self.raw is None else self.raw, self.layout.keys)
+        return HotKeys.find(self.feed if self.probed is None else self.probed, self.layout.keys)
 
     def between(self, after: int, through: int) -> DataFrame:
         """The feed of a range of ordinals. Naming its commits lets the scan skip all others."""
         entries = self.feed.where(f"_change_ordinal > {after} AND _change_ordinal <= {through}")
         commits = self.history.commits[after + 1 : through + 1]
-        if self.raw is None or not 0 < len(commits) < min(len(self.history.commits), _MAX_PUSHED_COMMITS):
+        if self.probed is None or not 0 < len(commits) < min(len(self.history.commits), _MAX_PUSHED_COMMITS):
             return entries
         return entries.where(f"_commit_snapshot_id IN ({', '.join(f'{c.snapshot_id}L' for c in commits)})")
 
@@ -108,20 +108,29 @@ class RowLog:
     def read_tags(self) -> DataFrame:
         """The table at every tag: ``tag_name``, ``ordinal`` and the columns.
 
-        One aggregation of the log keeps a balance for each of two dozen tags side by side.
+        The log is read once. A few tags each get a balance side by side in one aggregation. With
+        more, each span of commits over which a row is held is expanded to the tags within it.
         """
-
-        def at(tags: Sequence[tuple[str, int]]) -> DataFrame:
-            balances = ", ".join(
-                f"struct({literal(name)} AS tag_name, {ordinal} AS ordinal, {_held_at(ordinal)} AS _held)"
-                for name, ordinal in tags
-            )
-            rows = per_distinct_row(self.between(-1, tags[-1][1]), self.layout, f"array({balances}) AS _at")
-            return rows.selectExpr("inline(_at)", *self.columns)
-
         # With no tags, reading before the first commit gives no rows but the right columns.
-        in_order = sorted(self.history.tag_ordinals().items(), key=lambda tag: tag[1]) or [("", -1)]
-        return self._repeat(reduce(DataFrame.union, map(at, batched(in_order, _TAGS_PER_PASS))), "_held")
+        tags = sorted(self.history.tag_ordinals().items(), key=lambda tag: tag[1]) or [("", -1)]
+        if len(tags) > _TAGS_SIDE_BY_SIDE:
+            stops = {ordinal: stop for stop, ordinal in enumerate(sorted({ordinal for _, ordinal in tags}))}
+            named = local_frame(
+                self.spark,
+                [(name, ordinal, stops[ordinal]) for name, ordinal in tags],
+                "tag_name STRING, ordinal INT, _at INT",
+            )
+            spans = self.holdings(list(stops)).where("_held > 0")
+            at_stops = spans.selectExpr("*", "explode(sequence(_stop, _next_stop - 1)) AS _at")
+            # One row per tag, and a History limits their number.
+            held = at_stops.join(F.broadcast(named), "_at")
+            return self._repeat(held.selectExpr("tag_name", "ordinal", "_held", *self.columns), "_held")
+        balances = ", ".join(
+            f"struct({literal(name)} AS tag_name, {ordinal} AS ordinal, {_held_at(ordinal)} AS _held)"
+            for name, ordinal in tags
+        )
+        rows = per_distinct_row(self.between(-1, tags[-1][1]), self.layout, f"array({balances}) AS _at")
+        return self._repeat(rows.selectExpr("inline(_at)", *self.columns), "_held")
 
     def holdings(self, ordinals: Sequence[int], entries: DataFrame | None = None) -> DataFrame:
         """How often each row is held at the given ascending ordinals, the *stops*.
@@ -202,8 +211,15 @@ class RowLog:
         return per_distinct_row(entries, self.layout, gained).where("_net <> 0")
 
     def changes_to_restore(self, version: Version) -> DataFrame:
-        """The rows that one more commit must delete and insert to bring a version back."""
-        return net_as_changes(self.net_difference(None, version), spread=bool(self.hot))
+        """The rows that one more commit must delete and insert to bring a version back.
+
+        A row that was deleted more often than inserted gets enough INSERTs to make up for that too.
+        """
+        wanted = f"{_held_at(self.history.resolve(version))} AS _wanted"
+        rows = per_distinct_row(self.feed, self.layout, wanted, f"sum({SIGN}) AS _balance")
+        differing = rows.where("_wanted <> greatest(_balance, 0)")
+        net = differing.selectExpr(*self.columns, "_wanted - _balance AS _net")
+        return net_as_changes(net, spread=bool(self.hot))
 
     def moves(self) -> DataFrame:
         """Per commit and distinct row, how often it was ``_added`` and ``_removed``."""

@@ -61,18 +61,30 @@ def last_per_group(rows: DataFrame, group: Iterable[str], order: Iterable[str])
     return rows.selectExpr("*", place).where("_place = 1").drop("_place")
 
 
+def _without_conflicts(ranked: DataFrame, in_order: str) -> DataFrame:
+    """Null the image of a date's last row if any two neighbours among that date's rows differ."""
+    differs = f"_superseded AND position >= 0 AND NOT (lead(image) OVER ({in_order}) <=> image)"
+    conflict = f"max(_differs_at) OVER ({in_order} ROWS UNBOUNDED PRECEDING) <=> position"
+    return (
+        ranked.selectExpr("*", f"IF({differs}, position, NULL) AS _differs_at")
+        .withColumn("image", F.expr(f"IF({conflict}, NULL, image)"))
+        .drop("_differs_at")
+    )
+
+
 @dataclass(frozen=True)
 class SnapshotSeries:
     """Raw snapshot rows with a ``snapshot_date``.
 
     A date's *state* holds, per key, that date's row with the greatest ``sequence``. Rows
-    without a key belong to no state, though their date still counts as a snapshot.
+    without a key belong to no state, though their date still counts as a snapshot. Where rows
+    have no ``sequence``, equal ones count once, and a key with differing ones is ``withheld``.
     """
 
     rows: DataFrame
     layout: Layout
     calendar: Calendar
-    sequence: str = "record_id"
+    sequence: str | None = "record_id"
     hot: HotKeys | None = None
     """The hot keys, if they are known; otherwise they are probed for when needed."""
     withheld: str = "false"
@@ -129,28 +141,35 @@ class SnapshotSeries:
         keyed = self.rows.where(self.layout.has_key).selectExpr(
             *self.layout.quoted_keys,
             f"{self.calendar.position_of('snapshot_date')} AS position",
-            f"{self.sequence} AS _seq",
+            f"{self.sequence or '0L'} AS _seq",
             f"IF({self.withheld}, NULL, {self.layout.image}) AS image",
         )
         even = self._thin_out_hot_keys(keyed)
         if self.opening is not None:
             even = even.unionByName(self.opening.selectExpr("*", "-1 AS position"))
-        by_key = f"OVER (PARTITION BY {self.layout.key_list} ORDER BY position, _seq)"
-        return (
-            even.selectExpr("*", f"lead(position) {by_key} <=> position AS _superseded")
-            .where("NOT _superseded AND (position >= 0 OR image IS NOT NULL)")
-            .drop("_seq", "_superseded")
-        )
+        in_order = f"PARTITION BY {self.layout.key_list} ORDER BY position, _seq"
+        ranked = even.selectExpr("*", f"lead(position) OVER ({in_order}) <=> position AS _superseded")
+        if self.sequence is None:
+            ranked = _without_conflicts(ranked, in_order)
+        return ranked.where("NOT _superseded AND (position >= 0 OR image IS NOT NULL)").drop("_seq", "_superseded")
+
+    @property
+    def may_withhold(self) -> bool:
+        return self.withheld != "false" or self.sequence is None
 
     def _thin_out_hot_keys(self, keyed: DataFrame) -> DataFrame:
         """Cut hot keys down to one row per date, so that all rows can be shuffled by key.
 
-        Which rows stay follows from the key columns alone, so the others are still read only once.
+        With a sequence, the key columns alone tell which rows stay, so the others are read only once.
         """
         layout = self.layout
         hot = HotKeys.find(self.rows.where(layout.has_key), layout.keys) if self.hot is None else self.hot
         if not hot:
             return keyed
+        if self.sequence is None:
+            cold, heavy = hot.split(keyed)
+            agreed = F.expr("IF(min(image) = max(image), min(image), NULL) AS image")
+            return cold.unionByName(heavy.groupBy(*layout.quoted_keys, "position", "_seq").agg(agreed))
         if hot.overflows or len(hot.hashes) * len(self.calendar) > MAX_METADATA_ROWS:
             return last_per_group(keyed, [*layout.keys, "position"], ["_seq"])
         per_date = keyed.where(hot.condition).groupBy(*layout.quoted_keys, "position")

@@ -22,11 +22,8 @@ MAX_HOT_KEYS = 1000
 _SAMPLE_HITS = 20
 """How often a key of just the critical size is expected to show up in the probe."""
 _BYTES_PER_VALUE = 16
-_FAR_BIGGER = 4
 _MAX_SALTS = 4096
 _COPIES_PER_CHUNK = 10_000
-_MIN_BYTES_PER_TASK = 256 * 1024
-_MAX_BYTES_TO_WIDEN = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -61,6 +58,44 @@ class HotKeys:
         too_many = 0 if multiplied else total * min(0.1, 2 / task_count(rows.sparkSession))
         return cls(tuple(keys), tuple(key_hash for key_hash, count in hits.items() if count >= too_many))
 
+    @classmethod
+    def find_pairs(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[HotKeys, HotKeys]:
+        """Probe both sides of a join for keys whose *pairs* are too many, and tell which side to deal out.
+
+        By default that takes a million pairs, such as a thousand rows on either side, or the
+        configured number of rows on one side alone. A side is dealt out unless the other dwarfs it.
+        """
+        critical = settings.hot_key_rows(left.sparkSession)
+        sides = (
+            rows.selectExpr(f"{cls.hash_of(keys)} AS key_hash", f"{is_left} AS is_left")
+            for rows, is_left in ((left, True), (right, False))
+        )
+        biggest = (
+            DataFrame.union(*sides)
+            .sample(min(1.0, _SAMPLE_HITS**2 / critical), seed=1)
+            .groupBy("key_hash")
+            .agg(*exprs("count_if(is_left) + 1 AS lefts", "count_if(NOT is_left) + 1 AS rights"))
+            .where(f"1D * lefts * rights >= {min(_SAMPLE_HITS**2, critical)}")
+            .orderBy(F.expr("-1D * lefts * rights"))
+            .limit(MAX_HOT_KEYS)
+            .collect()
+        )
+
+        def dealt(own: str, other: str) -> HotKeys:
+            chosen = (row for row in biggest if len(biggest) == MAX_HOT_KEYS or row[own] ** 2 >= row[other])
+            return cls(tuple(keys), tuple(row.key_hash for row in chosen))
+
+        return dealt("lefts", "rights"), dealt("rights", "lefts")
+
+    @classmethod
+    def among(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """The keys of these rows, which an exact count has already shown to be hot."""
+        hashes = rows.selectExpr(cls.hash_of(keys)).distinct().limit(MAX_HOT_KEYS)
+        return cls(tuple(keys), tuple(key_hash for (key_hash,) in hashes.collect()))
+
+    def __or__(self, other: HotKeys) -> HotKeys:
+        return HotKeys(self.keys, tuple(dict.fromkeys(self.hashes + other.hashes)))
+
     @staticmethod
     def hash_of(keys: Sequence[str]) -> str:
         return f"xxhash64({listed(keys)})"
@@ -98,23 +133,6 @@ def will_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= session.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def few_keys_of(changes: DataFrame, keys: Sequence[str], beside: DataFrame) -> DataFrame | None:
-    """The distinct keys of ``changes``, if broadcasting them spares a far bigger table a shuffle."""
-    if will_broadcast(beside) or estimated_bytes(beside) < _FAR_BIGGER * estimated_bytes(changes):
-        return None
-    distinct = changes.select(*map(quoted, keys)).distinct()
-    return distinct if will_broadcast(distinct) else None
-
-
-def widen(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Spread an input of only a few splits over the cores, ahead of heavy work per row."""
-    size = estimated_bytes(rows)
-    tasks = min(size // _MIN_BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    if tasks < 2 or size > _MAX_BYTES_TO_WIDEN:
-        return rows
-    return rows.repartition(tasks, unique_column)
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -128,7 +146,8 @@ def join_lookup(
 
     A small lookup is broadcast by Spark. Otherwise the ordinary keys are shuffled, while the
     rows of hot keys stay where they are and meet a broadcast of just those keys' lookup rows,
-    of which there are at most ``MAX_HOT_KEYS``.
+    of which there are fewer than ``MAX_HOT_KEYS``. With more hot keys than that, all rows are
+    salted, and each lookup row is copied to the salts that its key's rows have.
 
     ``how`` is inner, left, left_semi or left_anti. Pass ``hot`` if it is already known.
     """
@@ -144,6 +163,12 @@ def join_lookup(
     hot = HotKeys.find(rows, keys) if hot is None else hot
     if not hot:
         return join(rows, lookup)
+    if hot.overflows:
+        salted = rows.selectExpr("*", f"pmod(hash({listed(rows.columns)}), {_salt_count(rows)}) AS _salt")
+        in_use = salted.selectExpr(*map(quoted, keys), "_salt AS _lookup_salt").distinct()
+        copies = in_use.join(lookup.withColumnsRenamed(aliases), condition).drop(*keys)
+        joined = salted.join(copies, condition & F.expr("_salt = _lookup_salt"), how)
+        return joined.drop("_salt", "_lookup_salt", *aliases.values())
     # Hashes depend on the type, so both sides must hash their keys as the same types.
     typed = {key: F.col(quoted(key)).try_cast(rows.schema[key].dataType) for key in keys}
     hot_lookup = F.broadcast(lookup.withColumns(typed).where(hot.condition))
@@ -170,25 +195,30 @@ def join_salted(
     hot_right = HotKeys.find(right, keys, multiplied=True) if hot_right is None else hot_right
     if not hot_left and not hot_right:
         return left.join(right, list(keys), how)
-    salts = min(task_count(left.sparkSession) * 4, _MAX_SALTS)
+    salts = _salt_count(left)
 
     def fanout(own: HotKeys, other: HotKeys) -> str:
         return f"IF({own.condition}, IF({other.condition}, {isqrt(salts)}, {salts}), 1)"
 
     fanouts = {"_left_salt": fanout(hot_left, hot_right), "_right_salt": fanout(hot_right, hot_left)}
+    sides = left, right
+    if (hot := hot_left | hot_right).overflows:
+        fanouts = {"_left_salt": "_left_fanout", "_right_salt": "_right_fanout"}
+        counted = _counted_fanouts(left, right, keys, salts)
+        sides = [join_lookup(rows, counted, keys, "inner", null_safe=True, hot=hot) for rows in sides]
 
     def salted(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
         return rows.selectExpr(
             "*",
-            f"pmod(hash({listed(rows.columns)}), {fanouts[dealt]}) AS {dealt}",
-            f"explode(sequence(0, {fanouts[copied]} - 1)) AS {copied}",
-        )
+            f"pmod(xxhash64({listed(rows.columns)}), {fanouts[dealt]}) AS {dealt}",
+            f"explode(sequence(0L, {fanouts[copied]} - 1)) AS {copied}",
+        ).drop("_left_fanout", "_right_fanout")
 
     def join(kind: str) -> DataFrame:
-        sides = salted(left, "_left_salt", "_right_salt"), salted(right, "_right_salt", "_left_salt")
-        return sides[0].join(sides[1], [*keys, *fanouts], kind).drop(*fanouts)
+        one, other = salted(sides[0], *fanouts), salted(sides[1], *reversed(fanouts))
+        return one.join(other, [*keys, *fanouts], kind).drop(*fanouts)
 
-    if how == "inner" or not hot_right:
+    if how == "inner" or not (hot_right or hot.overflows):
         return join(how)
     # A copied left row can miss in one task and match in another, so misses are found apart.
     matched_keys = right.select(*map(quoted, keys)).distinct()
@@ -196,6 +226,26 @@ def join_salted(
     return join("inner").unionByName(unmatched, allowMissingColumns=True)
 
 
+def _counted_fanouts(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: int) -> DataFrame:
+    """For every key, into how many parts to deal each side, for when hot keys are too many to list."""
+    names = [quoted(key) for key in keys]
+    part_rows = max(settings.hot_key_rows(left.sparkSession) // _SAMPLE_HITS, 1)
+
+    def fanout(own: str, other: str) -> str:
+        share = f"sqrt({salts} * count_if({own}) / greatest(count_if({other}), 1))"
+        return f"greatest(least(ceil(count_if({own}) / {part_rows}), ceil({share}), {salts}), 1)"
+
+    sides = left.selectExpr(*names, "true AS _is_left").union(right.selectExpr(*names, "false"))
+    return sides.groupBy(*names).agg(
+        F.expr(f"{fanout('_is_left', 'NOT _is_left')} AS _left_fanout"),
+        F.expr(f"{fanout('NOT _is_left', '_is_left')} AS _right_fanout"),
+    )
+
+
+def _salt_count(rows: DataFrame) -> int:
+    return min(task_count(rows.sparkSession) * 4, _MAX_SALTS)
+
+
 def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapledger.plans import (
     changes,
     customers,
+    evolution,
     files,
     learning,
     loads,
@@ -20,7 +21,19 @@ from snapledger.plans import (
     versions,
 )
 
-_MODULES = (loads, files, changes, merges, versions, customers, profiles, learning, validation, streams)
+_MODULES = (
+    loads,
+    files,
+    evolution,
+    changes,
+    merges,
+    versions,
+    customers,
+    profiles,
+    learning,
+    validation,
+    streams,
+)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: job

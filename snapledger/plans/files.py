@@ -13,6 +13,7 @@ from snapledger.operators.ordering import FILE_POSITION, sorted_evenly, with_ran
 from snapledger.operators.skew import join_lookup
 from snapledger.plans.common import customer_series
 from snapledger.sources import delimited
+from snapledger.sources.deliveries import Deliveries
 from snapledger.sources.inputs import read_input
 from snapledger.sources.workspace import Workspace, side_by_side
 
@@ -30,7 +31,7 @@ def read_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(delimited.lay_out_snapshot_lines, lines, folder, "|".join(CUSTOMER.columns)),
         partial(workspace.write, names, "file_names"),
     )
-    rows = delimited.read_delimited(spark, folder, CUSTOMER_SCHEMA, line_end="\n")
+    rows = delimited.read_delimited(Deliveries.find(spark, folder), CUSTOMER_SCHEMA, line_end="\n")
     keyed = rows.selectExpr("*", f"{delimited.file_key_in('file_path')} AS file")
     return join_lookup(keyed, written_names, ["file"]).select("file_date", "file_name", *CUSTOMER.columns)
 

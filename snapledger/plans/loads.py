@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,7 @@ from snapledger.plans.common import (
 )
 from snapledger.quality import gate
 from snapledger.sources import delimited
+from snapledger.sources.files import unique_name
 from snapledger.sources.inputs import read_input
 from snapledger.sources.small import collect_metadata, local_frame
 from snapledger.sources.workspace import Workspace, side_by_side
@@ -43,7 +44,6 @@ def monthly_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "monthly_file_load")
     entry = CatalogEntry(spark, "common", "customers")
     entry.drop()
-    entry.create(CUSTOMER_SCHEMA, workspace.root)
     table = empty_customer_table(spark, workspace)
 
     files = workspace.path("files")
@@ -75,7 +75,6 @@ def single_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace(spark, "single_merge_load")
     entry = CatalogEntry(spark, "merged", "customers")
-    entry.create(CUSTOMER_SCHEMA, workspace.root)
     table = stored_customer_table(spark, data_dir, workspace)
 
     first_new = len(table.history.commits)
@@ -90,11 +89,11 @@ def single_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     marks = "ordinal = 0 AS is_first", f"ordinal = {table.history.latest} AS is_latest"
     side_by_side(
         spark,
-        partial(entry.publish, table),
+        partial(entry.publish, table, take_over=True),
         partial(
             workspace.write_all,
             version_details=log.details().selectExpr("*", *marks),
-            data_files=reports.data_files(table, CUSTOMER.keys),
+            data_files=reports.file_sizes(table),
             version_log=table.history.frame(spark).coalesce(1),
         ),
     )
@@ -102,6 +101,33 @@ def single_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read_tags().selectExpr("tag_name", position, *CUSTOMER.columns)
 
 
+def named_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what one published name reads through a load, a rollback, another load, and in the past.
+
+    The name is published once, while the table is still empty. All dates but the last are loaded,
+    the first is restored, and the last is loaded onto that. Each step knows only the name.
+    """
+    workspace = Workspace(spark, "named_table_lifecycle")
+    entry = CatalogEntry(spark, "lifecycle", unique_name("customers").replace("-", "_"))
+    entry.publish(empty_customer_table(spark, workspace))
+    series = customer_series(spark, data_dir)
+    dates = series.calendar.dates
+
+    def reading(stage: str, tag: str | None = None) -> DataFrame:
+        table = entry.open()
+        rows = spark.table(entry.name) if tag is None else table.read(tag)
+        return rows.selectExpr(f"'{stage}' AS reading", f"{table.history.resolve(tag)} AS ordinal", "*")
+
+    if len(dates) < 2:
+        return reading("loaded")
+    loading.load_snapshots(entry.open(), series.only(dates[:-1]), Comparison.PLAIN)
+    loaded = reading("loaded")
+    entry.open().roll_back(tag_name(dates[0]))
+    rolled_back = reading("rolled_back")
+    loading.load_snapshots(entry.open(), series, Comparison.PLAIN)
+    return reduce(DataFrame.union, [loaded, rolled_back, reading("reloaded"), reading("past", tag_name(dates[-2]))])
+
+
 def monthly_change_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the load by plain comparison inserts, updates and deletes on each date."""
     workspace = Workspace(spark, "monthly_change_reports")

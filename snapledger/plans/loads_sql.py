@@ -8,6 +8,7 @@ from snapledger.plans.common_sql import (
     STATES,
     each,
     loaded,
+    plainly_differs,
     row_with,
     same,
 )
@@ -31,6 +32,17 @@ WITH RECURSIVE {STATES}, {loaded("SELECT * FROM customer_master")}
 SELECT tag_name, pos AS tag_position, {COLUMNS} FROM loaded JOIN days USING (pos)
 """
 
+_RELOADED = f"if(t.customer_number IS NULL OR {plainly_differs('t', 's')}, s.{{0}}, t.{{0}})"
+NAMED_TABLE_LIFECYCLE = f"""
+WITH RECURSIVE {STATES}, {loaded()}
+FROM (SELECT unnest(['loaded', 'past']) AS reading, pos AS ordinal, {COLUMNS} FROM loaded WHERE pos = {LAST} - 1
+      UNION ALL SELECT 'rolled_back', {LAST}, {COLUMNS} FROM loaded WHERE pos = 0
+      UNION ALL SELECT 'reloaded', {LAST} + 1, {each(_RELOADED)}
+      FROM states s LEFT JOIN (FROM loaded WHERE pos = 0) t ON s.customer_number = t.customer_number
+      WHERE s.pos = {LAST})
+WHERE {LAST} > 0
+"""
+
 MONTHLY_CHANGE_REPORTS = f"""
 WITH RECURSIVE {STATES}, {loaded()}
 SELECT d.snapshot_date, {row_with("coalesce(n.customer_number, o.customer_number)", "n.{0}")},

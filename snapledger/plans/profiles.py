@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from snapledger.layout import CUSTOMER
 from snapledger.operators import profiling, sketches
 from snapledger.operators.series import Calendar
-from snapledger.operators.skew import widen
 from snapledger.sources.inputs import read_input
 from snapledger.sources.workspace import Workspace
 
@@ -15,7 +14,7 @@ from snapledger.sources.workspace import Workspace
 def snapshot_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, bounds, length and the commonest value of every column and date."""
     rows = read_input(spark, data_dir, "customer_snapshots")
-    return profiling.column_profile(widen(rows, "record_id"), Calendar.of(rows), CUSTOMER.columns)
+    return profiling.column_profile(rows, Calendar.of(rows), CUSTOMER.columns)
 
 
 def snapshot_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +22,7 @@ def snapshot_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_input(spark, data_dir, "customer_snapshots")
     columns = [name for name in CUSTOMER.attributes if name != "entity_id"]
     workspace = Workspace(spark, "snapshot_value_drift")
-    return profiling.value_drift(widen(rows, "record_id"), Calendar.of(rows), columns, "entity_id", workspace)
+    return profiling.value_drift(rows, Calendar.of(rows), columns, "entity_id", workspace)
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,5 +45,5 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in at least 0.3% of the rows of a column: hot keys, placeholders and defaults."""
-    rows = widen(read_input(spark, data_dir, "customer_snapshots"), "record_id")
+    rows = read_input(spark, data_dir, "customer_snapshots")
     return sketches.frequent_values(rows, CUSTOMER.columns, share=0.003, error=0.0008)

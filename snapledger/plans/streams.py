@@ -32,7 +32,7 @@ def stream_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert late and repeated change records into the stored table, keeping delete markers."""
     root = Workspace(spark, "stream_apply_changes").root
-    job = changes.Upserter(spark, root, read_input(spark, data_dir, "customer_master"), CUSTOMER)
+    job = changes.Upserter.create(spark, root, read_input(spark, data_dir, "customer_master"), CUSTOMER.keys)
     job.replay(read_input(spark, data_dir, "customer_deltas"), "sent_at")
     return job.read()
 

@@ -10,12 +10,11 @@ from snapledger import settings
 from snapledger.functions.text import without_carriage_return
 from snapledger.layout import CUSTOMER
 from snapledger.operators.series import Calendar
-from snapledger.operators.skew import widen
 from snapledger.plans.common import customer_validator
 from snapledger.quality import deliveries, export
 from snapledger.quality.ingest import ingest, ingest_files
 from snapledger.quality.portfolio import COMPANY, INDICATOR, MODIFIED, PORTFOLIO, SECOND_NUMBER
-from snapledger.quality.spec import FeedSpec, FieldSpec, unknown_fields
+from snapledger.quality.spec import FeedSpec, unknown_fields
 from snapledger.quality.validation import Validator
 from snapledger.sources.delimited import lay_out_records
 from snapledger.sources.inputs import read_input
@@ -62,7 +61,7 @@ def portfolio_column_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_anonymise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records with both numbers swapped for others of their range, one for one."""
-    as_delivered = (FieldSpec(field.name, field.target_name) for field in (INDICATOR, MODIFIED))
+    as_delivered = (replace(field, type="string", formats=()) for field in (INDICATOR, MODIFIED))
     spec = replace(PORTFOLIO, fields=(COMPANY, SECOND_NUMBER, *as_delivered), empty_is_null=False)
     validator, parsed = _portfolio(spark, data_dir, spec)
     secret = settings.masking_secret(spark)
@@ -70,6 +69,18 @@ def portfolio_anonymise(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace(spark, "portfolio_anonymise").write(anonymised, "records")
 
 
+def portfolio_confidentiality_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all records with their confidentiality levels, and list how much data each level covers.
+
+    The register is read from the written table alone, as an auditor without the spec would.
+    """
+    validator, parsed = _portfolio(spark, data_dir)
+    records = export.published(validator, parsed, settings.masking_secret(spark), "record_id", "delivery_date")
+    path = Workspace(spark, "portfolio_confidentiality_register").path("records")
+    records.write.parquet(path)
+    return export.confidentiality_register(spark.read.parquet(path), "delivery_date")
+
+
 def portfolio_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the tab-delimited deliveries; return the accepted records as before masking.
 
@@ -90,7 +101,7 @@ def any_spec_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "any_spec_ingest")
     spec = customer_validator(spark, data_dir).spec
     lines = (
-        widen(read_input(spark, data_dir, "customer_lines"), "line_id")
+        read_input(spark, data_dir, "customer_lines")
         .where("line_no <> 1")
         .selectExpr(
             "file_date AS delivery_date", f"{without_carriage_return('line_text')} AS line_text"
@@ -104,7 +115,7 @@ def spec_driven_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the snapshots against the rules in ``field_specs``, and report unusable rules."""
     validator = customer_validator(spark, data_dir)
     _report_unusable(validator, data_dir, "spec_driven_violations")
-    rows = widen(read_input(spark, data_dir, "customer_snapshots"), "record_id")
+    rows = read_input(spark, data_dir, "customer_snapshots")
     violations = validator.violations(validator.parse(rows), validator.field_checks, "record_id")
     return violations.drop("check_no", "raw_value")
 
@@ -121,7 +132,7 @@ def spec_masked_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the snapshots renamed, reduced and masked as the spec says; return the manifest."""
     validator = customer_validator(spark, data_dir)
     rows = read_input(spark, data_dir, "customer_snapshots")
-    parsed = validator.parse(widen(rows, "record_id"))
+    parsed = validator.parse(rows)
     masked = export.published(validator, parsed, settings.masking_secret(spark), "snapshot_date")
     written = Workspace(spark, "spec_masked_export").write(masked, "export")
     return export.manifest(written, validator.spec, Calendar.of(rows))

@@ -181,3 +181,21 @@ LEFT JOIN counted earlier
     ON earlier.pos = c.pos - 1 AND earlier.field_name = c.field_name AND earlier.value = c.value
 GROUP BY ALL
 """
+
+PORTFOLIO_CONFIDENTIALITY_REGISTER = f"""
+WITH {typed_records()},
+cells AS (
+    SELECT delivery_date,
+           unnest(['record_id', 'delivery_date', 'company_code', 'just_number', 'portfolio_indicator',
+                   'modification_date']) AS column_name,
+           unnest([3, 3, 4, 4, 4, 4]) AS confidentiality_level,
+           unnest([record_id::VARCHAR, delivery_date::VARCHAR,
+                   if(company_code BETWEEN 0 AND 99999, company_code::VARCHAR, NULL),
+                   if(just_number BETWEEN 0 AND 99999, just_number::VARCHAR, NULL),
+                   portfolio_indicator, modification_date::VARCHAR]) AS value
+    FROM typed)
+SELECT delivery_date, column_name, 3 AS table_level, confidentiality_level,
+       column_name IN ('company_code', 'just_number') AS anonymised,
+       count(value) AS filled_values, count(DISTINCT value) AS distinct_values
+FROM cells GROUP BY ALL
+"""

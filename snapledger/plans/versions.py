@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapledger.functions.sql import listed
 from snapledger.layout import CUSTOMER, CUSTOMER_SCHEMA
 from snapledger.operators import audit
-from snapledger.operators.history import History, Version, list_versions, request_daily_tags, with_ordinal
+from snapledger.operators.history import History, Version, list_versions, request_daily_tags
 from snapledger.operators.merge import split_by_keys
 from snapledger.operators.rowlog import RowLog
 from snapledger.sources.inputs import read_input
@@ -32,9 +32,8 @@ logger = logging.getLogger(__name__)
 
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions in commit order, with their tags and the first and the latest marked."""
-    commits = read_input(spark, data_dir, "table_commits")
-    numbered = with_ordinal(commits, Workspace(spark, "version_history"))
-    return list_versions(numbered, read_input(spark, data_dir, "table_tags"), latest=commits.count() - 1)
+    history = History.read(read_input(spark, data_dir, "table_commits"))
+    return list_versions(history.frame(spark), read_input(spark, data_dir, "table_tags"), history.latest)
 
 
 def version_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,16 +112,14 @@ def net_changes_between_tags(
 def rollback_to_tag(spark: SparkSession, data_dir: str, tag: str = QUARTER_END_TAG) -> DataFrame:
     """Restore a tag by one new commit on a copy of the table, and return that commit's rows.
 
-    The copy reads the same at every version but has no surplus DELETEs, which would otherwise
-    swallow some of the restoring INSERTs.
+    The copy holds the committed log rows as they are, surplus DELETEs included, so the new commit
+    also makes up for those.
     """
     log = _customer_log(spark, data_dir, with_tags=True)
     commits = len(log.history.commits)
-    table = _copy(log, range(commits), Workspace(spark, "rollback_to_tag"))
+    table = _copy(log, Workspace(spark, "rollback_to_tag"))
     if _resolvable(log, tag):
         table.roll_back(tag)
-        if not table.log().net_difference(tag, None).isEmpty():
-            raise RuntimeError(f"after the rollback the table does not read as at {tag}")
     return table.changes(commits).selectExpr(*CUSTOMER.columns, "_change_type", "_change_ordinal")
 
 
@@ -131,7 +128,7 @@ def expire_old_versions(spark: SparkSession, data_dir: str, recent: int = 10) ->
     log = _customer_log(spark, data_dir, with_tags=True)
     commits = len(log.history.commits)
     keep = {*log.history.tag_ordinals().values(), *range(max(commits - recent, 0), commits)}
-    table = _copy(log, sorted(keep), Workspace(spark, "expire_old_versions"))
+    table = _copy(log, Workspace(spark, "expire_old_versions"), sorted(keep))
     return table.changes().selectExpr(
         "_commit_snapshot_id AS snapshot_id", "_change_type AS change_type", *CUSTOMER.columns
     )
@@ -180,7 +177,7 @@ def _resolvable(log: RowLog, *tags: str) -> bool:
     return not unknown
 
 
-def _copy(log: RowLog, keep: Sequence[int], workspace: Workspace) -> VersionedTable:
+def _copy(log: RowLog, workspace: Workspace, keep: Sequence[int] | None = None) -> VersionedTable:
     root = workspace.path("customers")
     table = VersionedTable.create(log.spark, root, CUSTOMER_SCHEMA, CUSTOMER.keys)
     table.copy_history(log, keep)

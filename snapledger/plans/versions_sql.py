@@ -145,9 +145,13 @@ FROM {_gained(_tag("2024_01_01"), _tag("2024_04_01"))}
 """
 
 ROLLBACK_TO_TAG = f"""
-WITH {_LOG}
-SELECT {COLUMNS}, {_TYPE} AS _change_type, {_LATEST} + 1 AS _change_ordinal
-FROM {_copies(_gained(_LATEST, _tag("2024_04_01")))}
+WITH {_LOG},
+balances AS (
+    SELECT {COLUMNS}, sum(sign) AS balance,
+           greatest(sum(if(ordinal <= {_tag("2024_04_01")}, sign, 0)), 0) AS wanted
+    FROM entries WHERE {_tag("2024_04_01")} IS NOT NULL GROUP BY ALL),
+restoring AS (SELECT *, (wanted - balance)::BIGINT AS n FROM balances WHERE wanted <> greatest(balance, 0))
+SELECT {COLUMNS}, {_TYPE} AS _change_type, {_LATEST} + 1 AS _change_ordinal FROM {_copies("restoring")}
 """
 
 EXPIRE_OLD_VERSIONS = f"""

@@ -15,6 +15,8 @@ from snapledger.quality.spec import FeedSpec, FieldSpec
 from snapledger.quality.validation import Validator
 from snapledger.sources.small import local_frame
 
+_LABELS = ("table_level", "confidentiality_level", "anonymised")
+
 
 def export_columns(spec: FeedSpec, reserved: tuple[str, ...]) -> dict[str, FieldSpec]:
     """The exported fields by column name. A name that is empty or taken gets the field's added."""
@@ -31,17 +33,43 @@ def export_columns(spec: FeedSpec, reserved: tuple[str, ...]) -> dict[str, Field
 
 
 def published(validator: Validator, parsed: DataFrame, secret: str, *carried: str) -> DataFrame:
-    """The records as they may leave. A confidentiality level travels as column metadata."""
-    columns = export_columns(validator.spec, carried)
+    """The records as they may leave. Every column says in its metadata how confidential it is.
+
+    That is the ``table_level``, its own ``confidentiality_level`` (by default the table's) and
+    whether it is ``anonymised``. Parquet files keep this, so it travels with the data.
+    """
+    columns, table_level = export_columns(validator.spec, carried), validator.spec.confidentiality_level
     rows = parsed.selectExpr(*carried, *(f"{validator.value(f)} AS {quoted(n)}" for n, f in columns.items()))
     labelled = []
-    for name, field in columns.items():
+    for name, field in ({name: FieldSpec(name) for name in carried} | columns).items():
         if field.masked:
             rows = _mask(rows, name, field, secret)
-        level = field.confidentiality_level or validator.spec.confidentiality_level
-        metadata = {} if level is None else {"confidentiality_level": level}
-        labelled.append(F.expr(quoted(name)).alias(name, metadata=metadata))
-    return rows.select(*carried, *labelled)
+        level = table_level if field.confidentiality_level is None else field.confidentiality_level
+        labels = zip(_LABELS, (table_level, level, field.masked))
+        labelled.append(F.expr(quoted(name)).alias(name, metadata={k: v for k, v in labels if v is not None}))
+    return rows.select(*labelled)
+
+
+def confidentiality_register(table: DataFrame, date_column: str) -> DataFrame:
+    """Per date and column of a published table: its labels, and its filled and distinct values.
+
+    It needs no spec, so it also serves for tables that others have published.
+    """
+    labels = local_frame(
+        table.sparkSession,
+        [(index, field.name, *map(field.metadata.get, _LABELS)) for index, field in enumerate(table.schema)],
+        "_column INT, column_name STRING, table_level INT, confidentiality_level INT, anonymised BOOLEAN",
+    )
+    day, values = quoted(date_column), ", ".join(f"CAST({quoted(name)} AS STRING)" for name in table.columns)
+    return (
+        table.selectExpr(day, f"posexplode(array({values})) AS (_column, _value)")
+        .groupBy(day, "_column", "_value")
+        .agg(F.expr("count(_value) AS _filled"))
+        .groupBy(day, "_column")
+        .agg(*exprs("sum(_filled) AS filled_values", "count(_value) AS distinct_values"))
+        .join(labels, "_column")
+        .select(day, *labels.columns[1:], "filled_values", "distinct_values")
+    )
 
 
 def _mask(rows: DataFrame, column: str, field: FieldSpec, secret: str) -> DataFrame:

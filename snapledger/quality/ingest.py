@@ -15,6 +15,7 @@ from snapledger.quality.export import published
 from snapledger.quality.spec import DEFAULT_SEVERITY, FeedSpec
 from snapledger.quality.validation import Check, Validator
 from snapledger.sources.delimited import read_records
+from snapledger.sources.deliveries import Deliveries
 from snapledger.sources.small import collect_metadata, local_frame
 from snapledger.sources.workspace import Scratch, Workspace, side_by_side
 from snapledger.tables.partitioned import PartitionedTable
@@ -39,10 +40,16 @@ class Ingested:
 
 
 def ingest_files(
-    spark: SparkSession, folder: str, spec: FeedSpec, root: str, secret: str, keep_in: Workspace | None = None
+    spark: SparkSession,
+    folder: str,
+    spec: FeedSpec,
+    root: str,
+    secret: str,
+    keep_in: Workspace | None = None,
+    pattern: str = "*",
 ) -> Ingested:
-    """:func:`ingest` headerless files whose paths carry their delivery date."""
-    lines = read_records(spark, folder, spec.record_delimiter, spec.encoding)
+    """:func:`ingest` the dated, headerless files in a folder that are named like ``pattern``."""
+    lines = read_records(Deliveries.find(spark, folder, pattern), spec.record_delimiter, spec.encoding)
     return ingest(lines, spec, root, secret, keep_in)
 
 

@@ -2,7 +2,10 @@
 
 Equal values get equal substitutes and different values different ones, so keys stay keys and
 changes stay detectable. This is pseudonymisation: whoever holds the secret can test guesses.
-Only keys derived from the secret enter a query plan, never the secret itself.
+
+The secret stays in this process, but each field's keys stand in the query plan as literals. Whoever
+can read plans, in an event log or on Spark's web page, can undo the mask of numbers and test guesses
+at texts. Guard those as you do the unmasked data.
 """
 
 from __future__ import annotations

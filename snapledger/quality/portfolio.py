@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from snapledger.quality.spec import CURRENT_DATE, FeedSpec, FieldSpec
 
-# The feed's field names, bounds, formats and severities, as agreed with its source.
+# The feed's field names, bounds, formats, severities and confidentiality levels, as agreed
+# with its source.
 _CONFIDENTIAL_CODE = {
     "type": "number",
     "nullable": False,
     "min_value": "0",
     "max_value": "99999",
     "masked": True,
+    "confidentiality_level": 4,
 }
 COMPANY = FieldSpec(
     "gs07_idempr",
@@ -29,6 +31,7 @@ INDICATOR = FieldSpec(
     formats=("[a-zA-Z0-9 !@#$%^&*()_+~]+",),
     max_length=2,
     severity="ERROR",
+    confidentiality_level=4,
 )
 MODIFIED = FieldSpec(
     "gs07_fecmodi",
@@ -40,6 +43,7 @@ MODIFIED = FieldSpec(
     consistency_checks=">= 2011-01-02; <= 2018-01-02",
     severity="ERROR",
     severities={"format": "WARNING"},
+    confidentiality_level=4,
 )
 PORTFOLIO = FeedSpec(
     "portfolio",
@@ -50,4 +54,5 @@ PORTFOLIO = FeedSpec(
     severities={"maxValue": "ERROR"},
     warning_threshold=0.0,
     failure_threshold=0.6,
+    confidentiality_level=3,
 )

@@ -73,9 +73,15 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "20000"))
 
 
-def masking_secret(spark: SparkSession) -> str:
-    """The configured secret, or else a random one that lasts as long as this process."""
+def masking_secret(spark: SparkSession, *, lasting: bool = False) -> str:
+    """The configured secret, or else a random one that lasts as long as this process.
+
+    That is enough for a one-off export. A table that later runs add to needs a ``lasting`` secret,
+    or one value would get several substitutes in it.
+    """
     configured = spark.conf.get(MASKING_SECRET, None) or os.environ.get(MASKING_SECRET_VARIABLE)
+    if lasting and not configured:
+        raise ValueError(f"masking needs a secret: set {MASKING_SECRET} or {MASKING_SECRET_VARIABLE}")
     return configured or _process_secret()
 
 

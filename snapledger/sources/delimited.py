@@ -1,7 +1,4 @@
-"""Delimited text files whose path carries the date of the delivery.
-
-A delivery is a file such as ``2024_03_01.csv``, or a folder of files named after the date.
-"""
+"""Reading and writing delimited text files, which are dated as described in ``deliveries``."""
 
 from __future__ import annotations
 
@@ -18,16 +15,23 @@ from snapledger.functions.sql import exprs, literal, quoted
 from snapledger.functions.text import without_carriage_return
 from snapledger.functions.times import tag_of
 from snapledger.layout import Layout
+from snapledger.sources.deliveries import Deliveries
 from snapledger.sources.files import Folder
 
-LINES_PER_PIECE = 100_000
 ROWS_PER_EXPORT_FILE = 1_000_000
 
-_LAST_DATE_IN_PATH = ".*([0-9]{4}[_-][0-9]{2}[_-][0-9]{2})"
-_FILE_DATE = f"""CAST(replace(regexp_extract(_metadata.file_path, {literal(_LAST_DATE_IN_PATH)}),
-                              '_', '-') AS DATE)"""
-# Spark's way of switching quoting off makes NUL the quote. A Unicode noncharacter is safer.
-_NO_QUOTE = "\uffff"
+_EXPORT_DATE = "CAST(replace(element_at(split(_metadata.file_path, '/'), -2), '_', '-') AS DATE)"
+# Spark's CSV source can skip or write a header but cannot do without quoting. No line holds a line
+# feed, so with that as every special character it passes whole lines through as a single column.
+_WHOLE_LINES = {
+    "header": True,
+    "sep": "\n\n",
+    "quote": "\n",
+    "escape": "\n",
+    "comment": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _LOSSLESS = {
     "header": True,
     "lineSep": "\n",
@@ -39,52 +43,37 @@ _LOSSLESS = {
 
 
 def read_delimited(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    delimiter: str = "|",
-    *,
-    line_end: str | None = None,
-    quoting: bool = False,
+    files: Deliveries, schema: StructType, delimiter: str = "|", *, line_end: str | None = None, quoting: bool = False
 ) -> DataFrame:
-    """Read dated files that have a header, by position: ``file_date``, ``file_path``, the schema.
+    """Read files that have a header, by position: ``file_date``, ``file_path`` and the schema.
 
-    Blank lines are skipped, empty and missing fields are null and extra fields are dropped.
-    Without ``line_end``, a line ends at LF, CR or CRLF.
+    Lines of only blanks and control characters are skipped, and each file's first other line is its
+    header. Empty, missing and unreadable fields are null, and any number of extra ones are dropped.
+    Without ``quoting`` no character but the delimiter is special. Without ``line_end``, a line ends
+    at LF, CR or CRLF.
     """
-    options = {"sep": delimiter, "header": True, "recursiveFileLookup": True}
-    if line_end:
-        options["lineSep"] = line_end
-    if not quoting:
-        options |= {"quote": _NO_QUOTE, "escape": _NO_QUOTE}
-    rows = spark.read.schema(schema).options(**options).csv(folder)
-    return rows.selectExpr(f"{_FILE_DATE} AS file_date", "_metadata.file_path AS file_path", "*")
+    if quoting:
+        return files.read("csv", schema, sep=delimiter, header=True, lineSep=line_end)
+    fields = (
+        f"try_cast(nullif(get(_fields, {n}), '') AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+        for n, field in enumerate(schema)
+    )
+    return (
+        files.read("csv", "line STRING", lineSep=line_end, **_WHOLE_LINES)
+        .selectExpr("*", f"split(line, {literal(re.escape(delimiter))}, {len(schema) + 1}) AS _fields")
+        .selectExpr("file_date", "file_path", *fields)
+    )
 
 
-def read_records(
-    spark: SparkSession, folder: str, delimiter: str = "\n", encoding: str = "UTF-8"
-) -> DataFrame:
-    """The non-empty records of dated, headerless files: ``delivery_date`` and ``line_text``."""
+def read_records(files: Deliveries, delimiter: str = "\n", encoding: str = "UTF-8") -> DataFrame:
+    """The non-empty records of headerless files: ``delivery_date`` and ``line_text``."""
     if delimiter.encode(encoding) != delimiter.encode():
         raise ValueError(f"files in {encoding} cannot be split at {delimiter!r}")
     text = "value"
     if codecs.lookup(encoding).name != "utf-8":
         text = f"decode(CAST(value AS BINARY), {literal(encoding)})"
-    records = spark.read.text(folder, lineSep=delimiter, recursiveFileLookup=True)
-    return records.where("value <> ''").selectExpr(
-        f"{_FILE_DATE} AS delivery_date", f"{text} AS line_text"
-    )
-
-
-def file_dates(rows: DataFrame) -> list[date]:
-    """The dates of the files behind a read, including files without any row."""
-    days = set()
-    for path in rows.inputFiles():
-        found = re.match(_LAST_DATE_IN_PATH, path)
-        if not found:
-            raise ValueError(f"no date in the path of {path}")
-        days.add(date.fromisoformat(found[1].replace("_", "-")))
-    return sorted(days)
+    records = files.read("text", "value STRING", lineSep=delimiter).where("value <> ''")
+    return records.selectExpr("file_date AS delivery_date", f"{text} AS line_text")
 
 
 def file_key(file_name: str) -> str:
@@ -99,22 +88,44 @@ def file_key_in(path: str) -> str:
 def lay_out_snapshot_lines(lines: DataFrame, folder: str, header: str) -> None:
     """Write a table of numbered lines back out as UTF-8 files with LF line ends.
 
-    A long file becomes several pieces, each with the header, so that no task writes all of it.
+    Nothing is shuffled: each task writes its share of a file as a piece with a header of its own.
     """
-    text = without_carriage_return("line_text")
-    # The CSV reader takes a line of tabs for blank. One more empty field keeps it a record.
+    # A reader takes a line of tabs for blank. One more empty field keeps it a record.
     looks_blank = matches_whole("body", " *[\\x00-\\x1f][\\x00-\\x20]*")
-    body = f"IF({looks_blank}, concat(body, '|'), body)"
-    first = "row_number() OVER (PARTITION BY day, file, piece ORDER BY line_no) = 1"
     lines.selectExpr(
         f"{tag_of('file_date')} AS day",
         f"{file_key('file_name')} AS file",
-        f"line_no DIV {LINES_PER_PIECE} AS piece",
-        "line_no",
-        f"IF(line_no = 1, NULL, {text}) AS body",
+        f"coalesce(nullif(IF(line_no <> 1, {without_carriage_return('line_text')}, ''), ''), ' ') AS body",
     ).selectExpr(
-        "day", "file", "piece", f"concat_ws('\\n', IF({first}, {literal(header)}, NULL), {body})"
-    ).write.partitionBy("day", "file", "piece").text(folder)
+        "day", "file", f"IF({looks_blank}, concat(body, '|'), body) AS {quoted(header)}"
+    ).write.partitionBy("day", "file").options(lineSep="\n", **_WHOLE_LINES).csv(folder)
+
+
+def lay_out_numbered_lines(lines: DataFrame, folder: str) -> None:
+    """Write a table of lines as UTF-8 files in which each line starts with its id and its number.
+
+    This keeps what plain files lose when they are cut into pieces: headers, and the order of delivery.
+    """
+    lines.selectExpr(
+        f"{tag_of('file_date')} AS day",
+        f"{file_key('file_name')} AS file",
+        "concat_ws(' ', line_id, line_no, line_text)",
+    ).write.partitionBy("day", "file").text(folder, lineSep="\n")
+
+
+def read_numbered_lines(files: Deliveries) -> DataFrame:
+    """Read what :func:`lay_out_numbered_lines` wrote. Each ``file_name`` comes back as its key."""
+    return (
+        files.read("text", "value STRING", lineSep="\n")
+        .selectExpr("*", "split(value, ' ', 3) AS parts")
+        .selectExpr(
+            "CAST(parts[0] AS BIGINT) AS line_id",
+            "file_date",
+            f"{file_key_in('file_path')} AS file_name",
+            "CAST(parts[1] AS INT) AS line_no",
+            "parts[2] AS line_text",
+        )
+    )
 
 
 def lay_out_records(lines: DataFrame, folder: str, delimiter: str = "\n") -> None:
@@ -176,4 +187,4 @@ def read_export(
 ) -> DataFrame:
     """Read what :func:`export_delimited` wrote. Only empty text changes: it comes back as null."""
     reader = spark.read.schema(schema).options(sep=delimiter, recursiveFileLookup=True, **_LOSSLESS)
-    return reader.csv(folder).selectExpr(f"{_FILE_DATE} AS {date_column}", "*")
+    return reader.csv(folder).selectExpr(f"{_EXPORT_DATE} AS {date_column}", "*")

@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 import uuid
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
+FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+"""The schema of Spark's binaryFile source. As long as ``content`` is not used, no file is opened."""
+
 
 def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:16]}"
 
 
+def is_visible(name: str) -> bool:
+    """Spark's readers pass over names that start with a dot or an underscore, but not over partitions."""
+    return not name.startswith(".") and (not name.startswith("_") or "=" in name)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
@@ -30,12 +39,25 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._at(name))
 
-    def names(self) -> list[str]:
-        """The sorted names of the visible entries; none if the folder is missing."""
+    def entries(self) -> dict[str, bool]:
+        """For each name in order, whether it is a folder; nothing if this folder is missing."""
         if not self.exists():
-            return []
-        found = (status.getPath().getName() for status in self._system.listStatus(self._at("")))
-        return sorted(name for name in found if not name.startswith((".", "_")))
+            return {}
+        found = self._system.listStatus(self._at(""))
+        return dict(sorted((status.getPath().getName(), status.isDirectory()) for status in found))
+
+    def names(self) -> list[str]:
+        """The sorted names of the visible entries."""
+        return list(filter(is_visible, self.entries()))
+
+    def holds_file(self, pattern: str) -> bool:
+        """Whether any visible file at any depth has a name like that. The search stops at the first."""
+        files = self._system.listFiles(self._at(""), True)
+        while files.hasNext():
+            name = files.next().getPath().getName()
+            if is_visible(name) and fnmatchcase(name, pattern):
+                return True
+        return False
 
     def make(self, name: str = "") -> None:
         self._system.mkdirs(self._at(name))

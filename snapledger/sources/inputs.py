@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from snapledger.layout import CUSTOMER
 
 _CUSTOMER = ", ".join(f"{name} STRING" for name in CUSTOMER.columns)
+_LINES = "line_id BIGINT, file_date DATE, file_name STRING, line_no INT, line_text STRING"
 
 SCHEMAS = {
     "customer_snapshots": f"record_id BIGINT, snapshot_date DATE, {_CUSTOMER}",
-    "customer_lines": """
-        line_id BIGINT, file_date DATE, file_name STRING, line_no INT, line_text STRING""",
+    "customer_lines": _LINES,
+    "evolving_lines": _LINES,
     "customer_master": _CUSTOMER,
     "customer_deltas": f"""
         change_id BIGINT, changed_at TIMESTAMP_NTZ, sent_at TIMESTAMP_NTZ, cdc STRING,

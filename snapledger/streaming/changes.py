@@ -1,42 +1,46 @@
-"""Jobs on a stream of change records that arrive late, twice and in any order."""
+"""Jobs on a stream of change records that arrive late, twice and in any order.
+
+Their state is filed by day or by key bucket, and a batch reads only the parts that it touches.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapledger.functions.sql import exprs, literal, quoted
-from snapledger.functions.times import slot_start
+from snapledger.functions.sql import exprs, quoted
+from snapledger.functions.times import slot_start, time_slot
 from snapledger.layout import Layout
 from snapledger.operators import records
-from snapledger.operators.diff import images_as_changes, row_difference
-from snapledger.operators.skew import HotKeys, few_keys_of, join_lookup, will_broadcast
+from snapledger.operators.diff import net_as_changes, per_distinct_row, row_difference
+from snapledger.operators.rowlog import SIGN
+from snapledger.operators.skew import HotKeys, join_lookup, with_group_totals
 from snapledger.sources.small import local_frame
 from snapledger.sources.workspace import side_by_side
 from snapledger.streaming.inbox import StreamJob
-from snapledger.tables.partitioned import PartitionedTable
-from snapledger.tables.versioned import VersionedTable
+from snapledger.tables.sharded import ShardedTable
+from snapledger.tables.versioned import Bucketing, VersionedTable
 
+KEY_BUCKETS = 16
+"""The default for new state tables. Choose enough buckets that a typical batch touches few of them."""
 
-def not_before(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """Leave out the part of a long history that lies before the whole batch.
 
-    The column rises with time, so Parquet's statistics let the scan skip that part.
-    """
-    if will_broadcast(history):
-        return history
-    return history.where(f"{column} >= {literal(batch.selectExpr(f'min({column})').first()[0])}")
+def _day_of(moment: str) -> str:
+    return time_slot(moment, 24 * 60)
 
 
-def land_once(landed: PartitionedTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Store and return the batch's records whose ``change_id`` has never been landed."""
-    fresh = batch.distinct()
-    if landed.parts:
-        seen = not_before(landed.read().select("change_id"), batch, "change_id")
-        fresh = fresh.join(seen, "change_id", "left_anti")
+def land_once(landed: ShardedTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Store and return the batch's records whose ``change_id`` has never been landed.
+
+    Copies of a record are equal, so an earlier one can only be in the same shard.
+    """
+    seen = landed.read_beside(batch).select("change_id")
+    fresh = batch.distinct().join(seen, "change_id", "left_anti")
     return landed.add(f"batch {batch_id}", fresh.selectExpr(*map(quoted, batch.columns)))
 
 
@@ -48,10 +52,12 @@ def commit_batch(table: VersionedTable, changes: DataFrame, batch_id: int) -> No
 class ChangeJob(StreamJob):
     """A job on change records of the given ``schema`` for a table of the given ``layout``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, layout: Layout):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, layout: Layout, shard: str = _day_of("changed_at")
+    ):
         super().__init__(spark, root)
         self.layout = layout
-        self.accepted = PartitionedTable(spark, f"{self.root}/accepted").declare(schema)
+        self.accepted = ShardedTable(spark, f"{self.root}/accepted", schema, shard)
         self._no_records = local_frame(spark, [], schema)
 
     def new_changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -63,8 +69,8 @@ class Deduplicator(ChangeJob):
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, layout: Layout):
         super().__init__(spark, root, schema, layout)
-        self.unusable = PartitionedTable(spark, f"{self.root}/unusable")
-        self.unusable.declare(records.unusable(self._no_records, layout).schema)
+        routed = records.unusable(self._no_records, layout).schema
+        self.unusable = ShardedTable(spark, f"{self.root}/unusable", routed, _day_of("changed_at"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         side_by_side(
@@ -85,8 +91,8 @@ class ChangeRate(ChangeJob):
     def __init__(self, spark: SparkSession, root: str, schema: StructType, layout: Layout, group: str):
         super().__init__(spark, root, schema, layout)
         self.group = quoted(group)
-        self.counts = PartitionedTable(spark, f"{self.root}/counts")
-        self.counts.declare(self._count(self._no_records).schema)
+        counted = self._count(self._no_records).schema
+        self.counts = ShardedTable(spark, f"{self.root}/counts", counted, _day_of("hour_start"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.add(f"batch {batch_id}", self._count(self.new_changes(batch, batch_id)))
@@ -114,7 +120,13 @@ class EditBursts(ChangeJob):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, layout: Layout, gap_minutes: int = 30
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        layout: Layout,
+        gap_minutes: int = 30,
+        buckets: int = KEY_BUCKETS,
     ):
         super().__init__(spark, root, schema, layout)
         self.gap_minutes = gap_minutes
@@ -124,13 +136,14 @@ class EditBursts(ChangeJob):
             records.as_bursts(self._no_records, layout).schema,
             [*layout.keys, "first_changed_at"],
             unique_keys=True,
+            bucketing=Bucketing(layout.keys, buckets),
         )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         arrived = records.as_bursts(self.new_changes(batch, batch_id), self.layout)
         reach = f"min(first_changed_at) - INTERVAL '{self.gap_minutes}' MINUTE AS _since"
         touched = arrived.groupBy(*self.layout.quoted_keys).agg(F.expr(reach))
-        stored = self.table.read_matching(touched, self.layout.keys, "last_changed_at >= _since")
+        stored = self.table.log_matching(touched, self.layout.keys, "last_changed_at >= _since").read()
         united = records.unite_bursts(stored.unionByName(arrived), self.layout, self.gap_minutes)
         changes = row_difference(stored, united, self.table.layout, spread=False)
         commit_batch(self.table, changes, batch_id)
@@ -139,32 +152,35 @@ class EditBursts(ChangeJob):
 class IntervalHistory(ChangeJob):
     """Keeps a type 2 history. A batch reworks each key only from its earliest new change on."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, layout: Layout):
-        super().__init__(spark, root, schema, layout)
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, layout: Layout, buckets: int = KEY_BUCKETS
+    ):
         self.table = VersionedTable.create(
             spark,
-            f"{self.root}/history",
-            records.change_intervals(self._no_records, layout, HotKeys(layout.keys)).schema,
+            f"{root}/history",
+            records.change_intervals(local_frame(spark, [], schema), layout, HotKeys(layout.keys)).schema,
             ["change_id"],
             unique_keys=True,
+            bucketing=Bucketing(layout.keys, buckets),
         )
+        super().__init__(spark, root, schema, layout, self.table.bucketing.bucket)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         keys = self.layout.keys
         arrived = self.new_changes(batch, batch_id)
         touched = arrived.groupBy(*map(quoted, keys)).agg(F.expr("min(changed_at) AS _since"))
         reopened = "known_to IS NULL OR known_to >= _since"
-        stored = self.table.read_matching(touched, keys, reopened, carried=["_since"])
+        stored = self.table.log_matching(touched, keys, reopened, carried=["_since"]).read()
 
         # The interval that spans the cut stands in for all of the key's earlier changes.
         columns = ["change_id", *self.layout.quoted_columns]
         spanning = stored.where("known_from < _since").selectExpr(
             *columns, "known_from AS changed_at", "'U' AS cdc"
         )
-        recent = not_before(self.accepted.read(), arrived, "changed_at")
-        hot = HotKeys.find(recent, keys)
+        landed = self.accepted.read_beside(arrived)
+        hot = HotKeys.find(landed, keys)
         later = (
-            join_lookup(recent, touched, keys, "inner", hot=hot)
+            join_lookup(landed, touched, keys, "inner", hot=hot)
             .where("changed_at >= _since")
             .selectExpr(*columns, "changed_at", "cdc")
         )
@@ -174,51 +190,46 @@ class IntervalHistory(ChangeJob):
 
 
 class Upserter(StreamJob):
-    """Merges changes into a table that starts as the rows ``initial``; the last change wins.
+    """Merges changes into the versioned table ``<root>/table``; the last change of a key wins.
 
-    The initial rows may be far too many to scan for every batch. So batches are merged into
-    ``changed``, a table with one row per key that ever changed, which takes precedence on read.
-    Each row there remembers the change that made it, and a delete leaves a marker, so that an
+    Each merged row remembers the change that made it, and a delete leaves a marker, so that an
     older change arriving later can neither overwrite nor revive it.
     """
 
     _STAMP = "changed_at TIMESTAMP_NTZ, change_id BIGINT, is_deleted BOOLEAN"
 
-    def __init__(self, spark: SparkSession, root: str, initial: DataFrame, layout: Layout):
+    def __init__(self, spark: SparkSession, root: str):
+        """Open the job that exists at ``root``."""
         super().__init__(spark, root)
-        self.initial = initial
-        self.layout = layout
-        stamped = StructType([*StructType.fromDDL(self._STAMP), *initial.schema])
-        self.changed = VersionedTable.create(
-            spark, f"{self.root}/changed", stamped, layout.keys, unique_keys=True
-        )
+        self.table = VersionedTable(spark, f"{self.root}/table")
+
+    @classmethod
+    def create(
+        cls, spark: SparkSession, root: str, initial: DataFrame, keys: Sequence[str], buckets: int = KEY_BUCKETS
+    ) -> Upserter:
+        """Open the job, first copying the rows ``initial`` into key buckets as version 0 if it is new."""
+        stamped = StructType([*initial.schema, *StructType.fromDDL(cls._STAMP)])
+        table = VersionedTable.create(spark, f"{root}/table", stamped, keys, bucketing=Bucketing(keys, buckets))
+        unchanged = "NULL AS changed_at", "NULL AS change_id", "false AS is_deleted", "'INSERT' AS _change_type"
+        table.apply(initial.selectExpr("*", *unchanged), "append", label="initial rows")
+        return cls(spark, root)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        stamped = self.changed.layout
-        keys = stamped.quoted_keys
-        offered = records.usable(batch, self.layout).selectExpr(
-            *records.CHANGE_ORDER,
-            "cdc = 'D' AS is_deleted",
-            *self.layout.unpack(records.image_after(self.layout)),
-        )
-        logged = self.changed.replay_log().feed.where("_change_type = 'INSERT'")
-        touched = few_keys_of(offered, stamped.keys, beside=logged)
-        if touched is not None:
-            logged = join_lookup(logged, touched, stamped.keys, "left_semi")
-        # Images start with their stamp, which only ever rises: a key's greatest one is its latest.
-        steps = (
-            logged.selectExpr(*stamped.pack("image"), "true AS stored")
-            .unionByName(offered.selectExpr(*stamped.pack("image"), "false AS stored"))
-            .groupBy(*keys)
-            .agg(*exprs("max(image) FILTER (WHERE stored) AS before", "max(image) AS after"))
+        stamped = self.table.layout
+        plain = replace(stamped, columns=stamped.columns[:-3])
+        offered = records.usable(batch, plain).selectExpr(
+            *plain.unpack(records.image_after(plain)), *records.CHANGE_ORDER, "cdc = 'D' AS is_deleted"
         )
-        commit_batch(self.changed, images_as_changes(steps, stamped), batch_id)
+        stored = self.table.log_matching(offered.select(*plain.quoted_keys).distinct(), plain.keys)
+        hot = stored.hot | HotKeys.find(offered, plain.keys)
+        both = stored.feed.selectExpr(*stored.columns, f"{SIGN} AS _sign").union(offered.selectExpr("*", "0"))
+        rows = per_distinct_row(hot.cluster(both), stamped, "sum(_sign) AS _held")
+        # A key's row with the latest stamp is to be held once, and every other not at all.
+        stamp = "struct(changed_at, change_id)"
+        ranked = with_group_totals(rows, plain.keys, {"_latest": f"max({stamp})"}, hot)
+        net = ranked.selectExpr(*stored.columns, f"IF({stamp} = _latest, 1, 0) - _held AS _net")
+        commit_batch(self.table, net_as_changes(net, spread=bool(hot)), batch_id)
 
     def read(self) -> DataFrame:
         """The table's columns, ``change_id`` (null in untouched rows) and ``is_deleted``."""
-        columns, keys = self.layout.quoted_columns, self.layout.keys
-        touched = self.changed.replay_log().feed.select(*map(quoted, keys)).distinct()
-        untouched = join_lookup(self.initial, touched, keys, "left_anti").selectExpr(
-            *columns, "CAST(NULL AS BIGINT) AS change_id", "false AS is_deleted"
-        )
-        return untouched.unionByName(self.changed.read().drop("changed_at"))
+        return self.table.read().drop("changed_at")

@@ -19,20 +19,32 @@ from snapledger.sources.small import local_frame
 from snapledger.sources.workspace import side_by_side
 from snapledger.streaming.changes import commit_batch
 from snapledger.streaming.inbox import StreamJob
+from snapledger.tables.journal import Journal
 from snapledger.tables.loading import date_loaded_at, load_snapshots
 from snapledger.tables.partitioned import PartitionedTable
 from snapledger.tables.versioned import VersionedTable
 
 
 class SnapshotLoader(StreamJob):
-    """Commits and tags one version per date from snapshots that arrive whole and in order."""
+    """Commits and tags one version per date from snapshots that arrive whole and in order.
+
+    Rows of a date that an earlier batch has committed stop the stream with a ``ValueError``: that
+    version lacks them, and loading on as if nothing had happened would hide the loss.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]):
         super().__init__(spark, root)
         self.table = VersionedTable.create(spark, f"{self.root}/table", schema, keys, unique_keys=True)
+        self._arrivals = Journal(spark, f"{self.root}/arrivals")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        load_snapshots(self.table, SnapshotSeries.of(batch, self.table.layout))
+        series = SnapshotSeries.of(batch, self.table.layout)
+        days = list(map(str, series.calendar.dates))
+        earlier = {day for seen in self._arrivals.entries if seen["batch"] != batch_id for day in seen["dates"]}
+        if split := sorted(earlier.intersection(days)):
+            raise ValueError(f"more rows of {', '.join(split)} arrived after that snapshot was committed")
+        self._arrivals.append({"batch": batch_id, "dates": days})
+        load_snapshots(self.table, series)
         self.table.compact_if_due()
 
     def read(self) -> DataFrame:

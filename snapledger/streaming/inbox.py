@@ -13,13 +13,13 @@ from snapledger.functions.sql import array_of, count_of, literal
 from snapledger.sources.files import Folder, TemporaryFolder, unique_name
 
 
-def read_inbox(
-    spark: SparkSession, folder: str, schema: StructType, max_files_per_batch: int | None = None
-) -> DataFrame:
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+def read_inbox(spark: SparkSession, folder: str, schema: StructType, remember_days: int = 36_500) -> DataFrame:
+    """Every batch takes all files that have arrived, so a delivery that lands at once is never split.
+
+    Spark remembers the name of each file up to ``remember_days`` older than the newest, and ignores
+    older ones. The default loses no file. Lower it to bound that memory where files are never late.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=f"{remember_days}d")
     return reader.parquet(folder)
 
 

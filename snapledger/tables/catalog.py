@@ -5,15 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from snapledger.functions.sql import literal, quoted
 from snapledger.sources.files import Folder, TemporaryFolder, unique_name
-from snapledger.tables import reports
+from snapledger.tables import names, reports
 from snapledger.tables.versioned import VersionedTable
 
 _OWN_NAMESPACE = "created by snapledger"
-_ROOT_PROPERTY = "snapledger.root"
 
 
 def create_views(table: VersionedTable, name: str) -> None:
@@ -35,7 +33,11 @@ def create_views(table: VersionedTable, name: str) -> None:
 
 @dataclass(frozen=True)
 class CatalogEntry:
-    """An external Parquet table in the session's catalog. Dropping it never touches data."""
+    """A name in the session's catalog for a versioned table. Dropping it never touches data.
+
+    It is an external Parquet table of the current rows, which every later load, merge and rollback
+    keeps current. :meth:`open` leads from the name to the table's past.
+    """
 
     spark: SparkSession
     namespace: str
@@ -45,46 +47,62 @@ class CatalogEntry:
     def name(self) -> str:
         return f"{quoted(self.namespace)}.{quoted(self.table)}"
 
-    def create(self, schema: StructType, root: str) -> None:
-        """Create the namespace and the still empty table, each only if it is missing."""
-        # Dropping a namespace deletes its folder, so this one is left without any.
-        with TemporaryFolder(self.spark, root) as home:
-            self.spark.sql(
-                f"""CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)}
-                    COMMENT '{_OWN_NAMESPACE}' LOCATION {literal(home.address)}"""
-            )
-        empty = Folder(self.spark, f"{root}/{unique_name('empty')}")
-        empty.make()
-        columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema)
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.name} ({columns})
-                USING parquet LOCATION {literal(empty.address)}"""
-        )
+    def publish(self, table: VersionedTable, *, take_over: bool = False) -> None:
+        """Create the namespace and the name, each only if it is missing, and bind the name to the table.
+
+        A name that is in use is refused, unless it stands for another versioned table with the
+        same columns and ``take_over`` is set.
+        """
+        if table.bucketing:
+            raise ValueError("a bucketed table cannot be published; use create_views")
+        root = Folder(self.spark, table.root).address
+        if not self.spark.catalog.tableExists(self.name):
+            self._create(table, root)
+        elif self._owner() != root:
+            if not take_over:
+                raise ValueError(f"{self.name} belongs to the table at {self._owner()}")
+            if self.spark.table(self.name).schema.simpleString() != table.schema.simpleString():
+                raise ValueError(f"{self.name} has other columns")
+            self.spark.sql(f"ALTER TABLE {self.name} SET {_ownership(root)}")
+        table.add_name(self.name)
 
     def drop(self) -> None:
-        """Forget the table, and its namespace if :meth:`create` made it and it is empty now."""
+        """Forget the name, and its namespace if :meth:`publish` made it and it is empty now."""
         catalog = self.spark.catalog
         if not catalog.databaseExists(quoted(self.namespace)):
             return
-        if catalog.tableExists(self.name):
-            if catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} is not external; dropping it would delete its data")
+        if catalog.tableExists(self.name) and self._owner():
             self.spark.sql(f"DROP TABLE {self.name}")
         if catalog.getDatabase(quoted(self.namespace)).description == _OWN_NAMESPACE:
             tables = self.spark.sql(f"SHOW TABLES IN {quoted(self.namespace)}").collect()
             if all(table.isTemporary for table in tables):
                 self.spark.sql(f"DROP NAMESPACE {quoted(self.namespace)}")
 
-    def publish(self, table: VersionedTable) -> None:
-        """Switch the name over to the table's current version in one step."""
-        location = Folder(self.spark, table.compact()).address
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(location)}")
-        root = literal(Folder(self.spark, table.root).address)
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_ROOT_PROPERTY}' = {root})")
-
     def open(self) -> VersionedTable:
-        """The versioned table that was last published under this name."""
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        if _ROOT_PROPERTY not in properties:
-            raise ValueError(f"no versioned table has been published as {self.name}")
-        return VersionedTable(self.spark, properties[_ROOT_PROPERTY])
+        """The versioned table behind the name, with its tags, history and changes."""
+        return VersionedTable(self.spark, self._owner())
+
+    def _owner(self) -> str:
+        owner = names.owner_of(self.spark, self.name)
+        if owner is None:
+            raise ValueError(f"{self.name} is not the name of a versioned table, and is left alone")
+        return owner
+
+    def _create(self, table: VersionedTable, root: str) -> None:
+        # Dropping a namespace deletes its folder, so this one is left without any.
+        with TemporaryFolder(self.spark, root) as home:
+            self.spark.sql(
+                f"""CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)}
+                    COMMENT '{_OWN_NAMESPACE}' LOCATION {literal(home.address)}"""
+            )
+        empty = Folder(self.spark, f"{root}/{unique_name('empty')}")
+        empty.make()
+        columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in table.schema)
+        self.spark.sql(
+            f"""CREATE TABLE {self.name} ({columns})
+                USING parquet LOCATION {literal(empty.address)} {_ownership(root)}"""
+        )
+
+
+def _ownership(root: str) -> str:
+    return f"TBLPROPERTIES ('{names.ROOT_PROPERTY}' = {literal(root)})"

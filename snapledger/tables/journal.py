@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from snapledger.sources.files import Folder
 
+_PAGE_ENTRIES = 100
+
 
 class Journal:
     """Numbered JSON files, each published by one rename.
@@ -15,12 +17,22 @@ class Journal:
     Data is always written to a new folder first and only counts once an entry names it. A job
     that stops midway therefore leaves nothing half visible, and no file is ever overwritten.
     A table has one writer at a time; one that has fallen behind fails with FileExistsError.
+    Every hundred entries are also copied into one page, so that opening a table reads few files.
     """
 
     def __init__(self, spark: SparkSession, table_root: str):
         self._folder = Folder(spark, f"{table_root}/journal")
-        self.entries = [json.loads(self._folder.read_text(name)) for name in self._folder.names()]
+        self.entries: list[dict] = []
+        while self._folder.exists(page := f"pages/{len(self.entries):010d}.json"):
+            self.entries += json.loads(self._folder.read_text(page))
+        self._paged = len(self.entries)
+        while self._folder.exists(name := f"{len(self.entries):010d}.json"):
+            self.entries.append(json.loads(self._folder.read_text(name)))
 
     def append(self, entry: dict) -> None:
         self._folder.publish_text(f"{len(self.entries):010d}.json", json.dumps(entry))
         self.entries.append(entry)
+        while len(page := self.entries[self._paged : self._paged + _PAGE_ENTRIES]) == _PAGE_ENTRIES:
+            self._folder.make("pages")
+            self._folder.publish_text(f"pages/{self._paged:010d}.json", json.dumps(page))
+            self._paged += _PAGE_ENTRIES

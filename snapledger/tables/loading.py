@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
+from snapledger import settings
 from snapledger.functions.compare import Comparison
 from snapledger.functions.sql import array_of
 from snapledger.operators.diff import images_as_changes, row_difference
@@ -17,8 +17,9 @@ from snapledger.operators.keys import screen_keys
 from snapledger.operators.replay import replay, replay_onto_rows
 from snapledger.operators.series import Calendar, SnapshotSeries
 from snapledger.operators.skew import HotKeys
-from snapledger.sources.delimited import file_dates, read_delimited
-from snapledger.sources.workspace import Scratch, side_by_side
+from snapledger.sources.delimited import read_delimited
+from snapledger.sources.deliveries import Deliveries
+from snapledger.sources.workspace import Scratch
 from snapledger.tables.partitioned import PartitionedTable
 from snapledger.tables.versioned import StagedVersion, VersionedTable
 
@@ -70,38 +71,38 @@ def load_snapshots(
 
 
 def load_files(
-    table: VersionedTable, folder: str, comparison: Comparison = Comparison.EXACT, **read_options: object
+    table: VersionedTable,
+    folder: str,
+    comparison: Comparison = Comparison.EXACT,
+    *,
+    dates: Iterable[date] | None = None,
+    pattern: str = "*.csv",
+    **read_options: object,
 ) -> list[date]:
     """Load the dated delimited files in ``folder`` that the table lacks, and return their dates.
 
-    Equal rows count once. Rows without a key are not loaded, and a key with differing rows on
-    one date stays as it was; both are kept in :func:`key_problem_log`. The text is parsed once,
-    and files of dates that are loaded already are not opened.
+    Only files named like ``pattern`` count, and only those of the given ``dates``, if any. All others
+    are never opened, and undated or unmatched ones are reported in the log.
+
+    Equal rows count once. Rows without a key are not loaded, and a key with differing rows on one
+    date stays as it was; both are noted in :func:`key_problem_log`. That takes a pass which shuffles
+    only keys and hashes, and which also finds the hot keys. The rows themselves are shuffled once.
     """
-    rows = read_delimited(table.spark, folder, table.schema, **read_options)
-    dates = pending_dates(table, file_dates(rows))
-    if dates:
-        pending = rows.where(f"array_contains({array_of(dates, 'DATE')}, file_date)")
-        dated = pending.withColumnRenamed("file_date", "snapshot_date")
-        with Scratch(table.spark) as scratch:
-            screened = scratch.write(screen_keys(dated, table.layout))
-            series = SnapshotSeries(
-                screened,
-                table.layout,
-                Calendar(tuple(dates)),
-                sequence="row_count",
-                hot=HotKeys(table.layout.keys),
-                withheld="problem IS NOT NULL",
-            )
-            problems = screened.where(series.withheld)
-            staged, _ = side_by_side(
-                table.spark,
-                partial(stage_snapshots, table, series, comparison),
-                partial(key_problem_log(table).replace_dates, problems, "snapshot_date", dates),
-            )
-        commit_snapshots(table, staged)
+    found = Deliveries.find(table.spark, folder, pattern)
+    pending = pending_dates(table, (found if dates is None else found.only(dates)).dates)
+    staged = []
+    if pending:
+        layout, many = table.layout, settings.hot_key_rows(table.spark)
+        rows = read_delimited(found.only(pending), table.schema, **read_options)
+        rows = rows.withColumnRenamed("file_date", "snapshot_date")
+        problems = key_problem_log(table)
+        problems.replace_dates(screen_keys(rows, layout, many), "snapshot_date", pending)
+        hot = HotKeys.among(problems.read(pending).where(f"{layout.has_key} AND row_count >= {many}"), layout.keys)
+        series = SnapshotSeries(rows, layout, Calendar(tuple(pending)), sequence=None, hot=hot)
+        staged = stage_snapshots(table, series, comparison)
+    commit_snapshots(table, staged)
     tag_loaded_dates(table)
-    return dates
+    return pending
 
 
 def key_problem_log(table: VersionedTable) -> PartitionedTable:
@@ -131,6 +132,7 @@ def stage_snapshots(
 def commit_snapshots(table: VersionedTable, staged: Sequence[tuple[date, StagedVersion]]) -> None:
     for day, version in staged:
         table.commit(version, "overwrite" if version.ordinal else "append", f"{_LABEL}{day}")
+    table.refresh_names()
 
 
 def tag_loaded_dates(table: VersionedTable) -> None:

@@ -5,17 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from snapledger.functions.hashing import FINGERPRINT, hash_halves
 from snapledger.functions.sql import exprs, quoted
 from snapledger.operators.history import list_versions
-from snapledger.operators.profiling import file_inventory, fingerprints
+from snapledger.operators.profiling import fingerprints
 from snapledger.operators.rowlog import FEED_COLUMNS, SIGN
 from snapledger.operators.series import SnapshotSeries
+from snapledger.sources.deliveries import Deliveries
+from snapledger.sources.inventory import describe_files, list_files
 from snapledger.sources.small import local_frame
 from snapledger.tables.loading import date_loaded_at
 from snapledger.tables.versioned import VersionedTable
 
+# A version's files lie in a folder named after it. Adopted files lie elsewhere and are version 0.
+_ORDINAL = """CAST(coalesce(nullif(regexp_extract(file_path, '/write-[0-9a-f]+/_version=([0-9]+)/'), ''), '0')
+                   AS INT) AS ordinal"""
+
 
 def versions(table: VersionedTable) -> DataFrame:
     """The commits in order, with their tags and the first and the latest marked."""
@@ -34,19 +41,21 @@ def tagged_details(table: VersionedTable) -> DataFrame:
     return table.log().details().join(table.history.tag_frame(table.spark), "ordinal")
 
 
-def data_files(table: VersionedTable, columns: Sequence[str] | None = None) -> DataFrame:
-    """Each committed file with the ``ordinal`` that wrote it, its size and its rows.
+def file_sizes(table: VersionedTable) -> DataFrame:
+    """Each committed file with the ``ordinal`` that wrote it and its size. None is opened."""
+    return list_files(table.spark, table.data_folders()).selectExpr(_ORDINAL, "*")
 
-    Null counts and bounds take a scan of the ``columns``, by default all.
-    """
-    ordinal = "coalesce(_change_ordinal, 0) AS ordinal"
-    return file_inventory(table.data_files(), columns or table.layout.columns, ordinal)
+
+def data_files(table: VersionedTable, columns: Sequence[str] | None = None) -> DataFrame:
+    """:func:`file_sizes` with each footer's rows, and nulls and bounds of the ``columns``, by default all."""
+    chosen = StructType([table.schema[name] for name in columns or table.layout.columns])
+    return describe_files(table.spark, table.data_folders(), chosen).selectExpr(_ORDINAL, "*")
 
 
 def storage_log(table: VersionedTable) -> DataFrame:
     """Per tagged version: its rows, its changed keys, and the files and bytes that it added."""
     sizes = exprs("count(*) AS _files", "sum(file_bytes) AS _bytes")
-    added = data_files(table).groupBy("ordinal").agg(*sizes)
+    added = file_sizes(table).groupBy("ordinal").agg(*sizes)
     return (
         tagged_details(table)
         .join(added, "ordinal", "left")
@@ -61,6 +70,22 @@ def storage_log(table: VersionedTable) -> DataFrame:
     )
 
 
+def delivery_account(table: VersionedTable, found: Deliveries) -> DataFrame:
+    """Account for every file in a folder: ``file_date``, ``file_path`` and ``status``.
+
+    A file is ``loaded``, ``not_chosen`` or, if it is no delivery, ``ignored``. A loaded one carries
+    the keys that its date inserted, updated and deleted, and the table's ``total_rows`` afterwards.
+    """
+    loads = table.log().details().selectExpr(
+        f"{date_loaded_at(table, 'ordinal')} AS file_date", "inserted", "updated", "deleted", "net_rows AS total_rows"
+    )
+    status = "IF(total_rows IS NULL, 'not_chosen', 'loaded') AS status"
+    files = found.files().join(loads, "file_date", "left")
+    dated = files.selectExpr("file_date", "file_path", status, *loads.columns[1:])
+    strays = local_frame(table.spark, [(path, "ignored") for path in found.ignored], "file_path STRING, status STRING")
+    return dated.unionByName(strays, allowMissingColumns=True)
+
+
 def reconciliation(table: VersionedTable, series: SnapshotSeries, group: str) -> DataFrame:
     """Per loaded date and group: ``delivered_rows``, ``stored_rows`` and whether they are ``in_sync``.
 

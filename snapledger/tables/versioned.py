@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, date, datetime, timedelta
+from functools import reduce
 from itertools import count, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from snapledger.functions.sql import array_of, quoted
+from snapledger.functions.sql import array_of, listed, quoted
 from snapledger.layout import Layout
+from snapledger.operators.bloom import split_by_filter, worth_filtering
 from snapledger.operators.diff import net_as_changes
 from snapledger.operators.history import Commit, History, Version, tag_name
 from snapledger.operators.rowlog import FEED_COLUMNS, RowLog
-from snapledger.operators.skew import few_keys_of, join_lookup
+from snapledger.operators.skew import join_lookup
 from snapledger.sources.files import Folder, unique_name
+from snapledger.sources.small import collect_metadata
 from snapledger.sources.workspace import read_folders
+from snapledger.tables import names
 from snapledger.tables.journal import Journal
 
 _LOG_FIELDS = """_change_type STRING, _change_ordinal INT, _commit_snapshot_id BIGINT,
@@ -33,6 +37,18 @@ class StagedVersion:
     folder: str | None
 
 
+@dataclass(frozen=True)
+class Bucketing:
+    """Rows are filed by a hash of some columns, so that a read of a few keys opens only their files."""
+
+    columns: Sequence[str]
+    count: int
+
+    @property
+    def bucket(self) -> str:
+        return f"pmod(xxhash64({listed(self.columns)}), {self.count})"
+
+
 class VersionedTable:
     """A version writes only the rows that it deletes and inserts; reads are those of a RowLog.
 
@@ -51,11 +67,14 @@ class VersionedTable:
         self.schema = StructType.fromJson(definition["schema"])
         self.layout = Layout(tuple(self.schema.names), tuple(definition["keys"]))
         self.unique_keys: bool = definition["unique_keys"]
+        self.bucketing = Bucketing(**definition["bucketing"]) if definition.get("bucketing") else None
         self.history = History()
         self.labels: list[str | None] = []
         self._folders: list[str | None] = []
         self._bases: dict[int, str] = {}
-        self._file_schema = StructType([*self.schema, *StructType.fromDDL(_LOG_FIELDS)])
+        self._held: dict[int, str] = {}
+        self._names: list[str] = []
+        self._log_fields = StructType.fromDDL(_LOG_FIELDS)
         for entry in entries:
             self._apply(entry)
 
@@ -73,6 +92,7 @@ class VersionedTable:
         *,
         unique_keys: bool = False,
         adopt: str | None = None,
+        bucketing: Bucketing | None = None,
     ) -> VersionedTable:
         """Open the table at ``root``, creating it only if it is missing.
 
@@ -80,61 +100,55 @@ class VersionedTable:
         without being copied. They must not change afterwards.
         """
         keys = Layout(tuple(schema.names), tuple(keys)).keys
+        if adopt and bucketing:
+            raise ValueError("adopted files are not in buckets; commit their rows instead")
         journal = Journal(spark, root)
         if not journal.entries:
-            journal.append({"schema": schema.jsonValue(), "keys": keys, "unique_keys": unique_keys})
+            definition = {"schema": schema.jsonValue(), "keys": keys, "unique_keys": unique_keys}
+            journal.append(definition | {"bucketing": bucketing and asdict(bucketing)})
         table = cls(spark, root)
         if (table.schema.simpleString(), table.layout.keys) != (schema.simpleString(), keys):
             raise ValueError(f"the table at {root} has other columns or another key")
         if adopt and not table.history.commits:
             files = Folder(spark, adopt).address
             first = table._commit_record(StagedVersion(0, 1, files), "append", None)
-            table._record({"commits": [first], "base": [0, files]})
+            table._record({"commits": [first], "base": [0, files], "held": files})
         return table
 
     def log(self) -> RowLog:
         """All committed changes. ``_is_update`` marks the two halves of an update."""
         return self._log_of(self._folders)
 
-    def data_files(self) -> DataFrame:
-        """The committed files as they are on disk, for questions about ``_metadata``."""
-        return self._read(self._folders)
+    def data_folders(self) -> list[str]:
+        """The folders that hold the committed changes."""
+        return [self._locate(folder) for folder in self._folders if folder]
 
     def read(self, version: Version = None) -> DataFrame:
-        """The rows at a tag, snapshot id or moment; by default the current ones.
-
-        If only few keys have changed since the last base, all others are read straight from it.
-        """
-        base, later = self._folders_until(self.history.resolve(version))
-        start, since = self._log_of([base]), self._log_of(later)
-
-        def held(entries: DataFrame) -> DataFrame:
-            return entries.where("_change_type = 'INSERT'").selectExpr(*start.columns)
-
-        if not later:
-            return held(start.feed)
-        touched = few_keys_of(since.feed, self.layout.keys, beside=start.feed)
-        if touched is None:
-            return self._log_of([base, *later]).read(version)
-        affected, untouched = (
-            join_lookup(start.feed, touched, self.layout.keys, how, null_safe=True)
-            for how in ("left_semi", "left_anti")
-        )
-        replayed = replace(since, feed=affected.unionByName(since.feed)).read(version)
-        return held(untouched).unionByName(replayed)
-
-    def read_matching(
+        """The rows at a tag, snapshot id or moment; by default the current ones."""
+        untouched, log = self._split_at(self.history.resolve(version))
+        parts = [] if log is None else [log.read(version)]
+        if untouched is not None:
+            parts.append(untouched.where("_change_type = 'INSERT'").selectExpr(*self.layout.quoted_columns))
+        return reduce(DataFrame.union, parts)
+
+    def log_matching(
         self, wanted: DataFrame, keys: Sequence[str], where: str = "true", carried: Sequence[str] = ()
-    ) -> DataFrame:
-        """The current rows that match a row of ``wanted``, which has one row per key.
+    ) -> RowLog:
+        """The part of :meth:`replay_log` that matches a row of ``wanted``, which has one row per key.
 
-        The match comes before the replay, so only the matching part of the log is shuffled.
+        Only that part is shuffled, and of a bucketed table only the buckets of those keys are read.
         ``where`` may use the columns of both; those ``carried`` are taken over from ``wanted``.
         """
-        log = self.replay_log()
+        base, later = self._folders_until(self.history.latest)
+        folders = [base, *later]
+        if self.bucketing and set(self.bucketing.columns) <= set(keys):
+            buckets = wanted.selectExpr(self.bucketing.bucket).distinct()
+            touched = [bucket for (bucket,) in collect_metadata(buckets, "buckets", self.bucketing.count)]
+            folders = self._bucket_folders(folders, touched)
+        log = self._log_of(folders)
         matching = join_lookup(log.feed, wanted, keys, "inner").where(where)
         layout = replace(self.layout, columns=(*self.layout.columns, *carried))
-        return replace(log, feed=matching, layout=layout).read()
+        return replace(log, feed=matching, layout=layout, probed=log.feed)
 
     def replay_log(self) -> RowLog:
         """The shortest log that gives the current rows: the latest base and what followed it."""
@@ -156,41 +170,57 @@ class VersionedTable:
         first = len(self.history.commits)
         taken = {*self.history.ordinals(), *self.history.tags.values()}
         ids = list(islice((number for number in count(first + 1) if number not in taken), versions))
-        folder = f"data/{unique_name('write')}"
-        changes.selectExpr(
+        rows = changes.selectExpr(
             *(f"CAST({quoted(f.name)} AS {f.dataType.simpleString()})" for f in self.schema),
             "_change_type",
             f"{first} + {position} AS _change_ordinal",
             f"get({array_of(ids, 'BIGINT')}, {position}) AS _commit_snapshot_id",
             "_is_update" if "_is_update" in changes.columns else "false AS _is_update",
-            f"{first} + {position} AS _version",
-        ).write.partitionBy("_version").parquet(f"{self.root}/{folder}")
-        table = Folder(self.spark, self.root)
-        folders = (f"{folder}/_version={ordinal}" for ordinal in range(first, first + versions))
-        return [
-            StagedVersion(first + index, ids[index], name if table.exists(name) else None)
-            for index, name in enumerate(folders)
-        ]
+        )
+        ordinals = range(first, first + versions)
+        return list(map(StagedVersion, ordinals, ids, self._write_versions(rows, ordinals)))
 
     def commit(self, staged: StagedVersion, operation: str, label: str | None = None) -> int:
         """Make a staged version current, all at once, and return its snapshot id.
 
-        The ``label`` names what was loaded, so that a restarted job can tell what is done.
+        The ``label`` names what was loaded, so that a restarted job can tell what is done. Call
+        :meth:`refresh_names` after the last of a series of commits.
         """
         if staged.ordinal != len(self.history.commits):
             raise ValueError("the table has moved on since this version was staged")
         entry = {"commits": [self._commit_record(staged, operation, label)]}
         if self.unique_keys and staged.ordinal == 0 and staged.folder:
-            entry["base"] = [0, staged.folder]
+            entry |= {"base": [0, staged.folder], "held": staged.folder if operation == "append" else None}
         self._record(entry)
         return staged.snapshot_id
 
     def apply(self, changes: DataFrame, operation: str = "overwrite", label: str | None = None) -> int:
         """Stage and commit one version. A label that is already committed changes nothing."""
         if label is not None and label in self.labels:
-            return self.history.commits[self.labels.index(label)].snapshot_id
-        (staged,) = self.stage(changes)
-        return self.commit(staged, operation, label)
+            snapshot_id = self.history.commits[self.labels.index(label)].snapshot_id
+        else:
+            snapshot_id = self.commit(*self.stage(changes), operation, label)
+        self.refresh_names()
+        return snapshot_id
+
+    def add_columns(self, fields: Sequence[StructField]) -> None:
+        """Append columns, which are null in all rows so far. No file is rewritten."""
+        taken = [name.lower() for name in (*self.layout.columns, *(field.name for field in fields))]
+        if len(set(taken)) < len(taken) or self._names:
+            raise ValueError("columns need new names, and cannot be added once the table is published")
+        self._record({"columns": StructType(list(fields)).jsonValue()})
+
+    def add_name(self, name: str) -> None:
+        """Keep a catalog name that belongs to this table at its current rows, from now on."""
+        if name not in self._names:
+            self._record({"name": name})
+        self.refresh_names()
+
+    def refresh_names(self) -> None:
+        """Point the table's catalog names at its current rows, which are written out for that."""
+        for name in self._names:
+            if names.owner_of(self.spark, name) == Folder(self.spark, self.root).address:
+                names.point(self.spark, name, Folder(self.spark, self.compact()).address)
 
     def create_tags(self, versions: Mapping[str | date, Version]) -> None:
         """Name versions, all or none. A tag that exists is refused and never moves."""
@@ -203,53 +233,109 @@ class VersionedTable:
             commits = self.history.commits
             self._record({"tags": {name: commits[at].snapshot_id for name, at in tags.items()}})
 
-    def tag_by_position(self, names: Sequence[str | date], first: int = 0) -> None:
+    def tag_by_position(self, tags: Sequence[str | date], first: int = 0) -> None:
         """Give the i-th name to the i-th version from ordinal ``first`` on."""
         commits = self.history.commits[first:]
-        if len(commits) != len(names):
-            raise ValueError(f"cannot tag {len(commits)} versions with {len(names)} names")
-        self.create_tags({name: commit.snapshot_id for name, commit in zip(names, commits)})
+        if len(commits) != len(tags):
+            raise ValueError(f"cannot tag {len(commits)} versions with {len(tags)} names")
+        self.create_tags({name: commit.snapshot_id for name, commit in zip(tags, commits)})
 
     def compact(self) -> str:
-        """Write the current rows out as a *base* from which later reads start; return its path.
+        """Write out a *base* from which later reads start; return the folder of just the current rows.
 
-        The history stays as it is. Deletes that still wait for their insert are kept too.
+        The history stays as it is. Deletes that still wait for their insert are kept beside them.
         """
         latest = self.history.latest
-        if latest not in self._bases:
-            log = self.replay_log()
+        if latest not in self._held:
             folder = f"data/{unique_name('base')}"
-            rows = net_as_changes(log.balances(), spread=bool(log.hot))
-            rows.write.parquet(f"{self.root}/{folder}")
-            self._record({"base": [latest, folder]})
-        return self._locate(self._bases[latest])
+            if self.history.commits:
+                untouched, log = self._split_at(latest)
+                parts = [] if log is None else [net_as_changes(log.balances(), spread=bool(log.hot))]
+                if untouched is not None:
+                    parts.append(untouched.selectExpr(*self.layout.quoted_columns, "_change_type"))
+                self._write(reduce(DataFrame.union, parts), folder, "_change_type", "_type")
+            held = f"{folder}/_type=INSERT"
+            Folder(self.spark, self.root).make(held)
+            self._record({"base": [latest, folder], "held": held})
+        return self._locate(self._held[latest])
 
     def compact_if_due(self, every: int = 50) -> None:
         """Keep the number of versions that a read replays below ``every``."""
         if self.history.latest - max(self._bases, default=-1) >= every:
             self.compact()
 
-    def copy_history(self, source: RowLog, keep: Sequence[int]) -> None:
-        """Fill this empty table with the given commits of another log, and all its tags.
+    def copy_history(self, source: RowLog, keep: Sequence[int] | None = None) -> None:
+        """Fill this empty table with the commits and tags of another log, in one journal entry.
 
-        The commits in between are folded into the kept ones. One journal entry publishes it all.
+        With the ordinals to ``keep``, the other commits are folded into those. Without, every
+        committed log row is copied as it is.
         """
         if self.history.commits:
             raise ValueError("only an empty table can take over a history")
-        folder = f"data/{unique_name('write')}"
-        folded = source.folded(keep).sortWithinPartitions("_change_ordinal")
-        kept = [source.history.commits[ordinal] for ordinal in sorted(set(keep))]
-        folded.write.parquet(f"{self.root}/{folder}")
+        kept, feed = source.history.commits, source.feed
+        if keep is not None:
+            kept, feed = [kept[ordinal] for ordinal in sorted(set(keep))], source.folded(keep)
+        folders = self._write_versions(feed.hint("rebalance", "_change_ordinal"), range(len(kept)))
         parents = [None, *(commit.snapshot_id for commit in kept)]
         commits = [
             _as_record(commit._replace(parent_id=parent), folder, None)
-            for commit, parent in zip(kept, parents)
+            for commit, parent, folder in zip(kept, parents, folders)
         ]
         self._record({"commits": commits, "tags": source.history.tags})
+        self.refresh_names()
 
     def roll_back(self, version: Version) -> int:
-        """Bring a version back with a new commit. Everything in between stays readable."""
-        return self.apply(self.log().changes_to_restore(version))
+        """Bring a version back with a new commit. Everything in between stays readable.
+
+        The written commit is checked first, and only made current if it does restore the version.
+        """
+        log = self.log()
+        (staged,) = self.stage(log.changes_to_restore(version))
+        trial = self._log_of([*self._folders, staged.folder])
+        trial.history.commits.append(Commit(staged.snapshot_id, None, datetime.max, "overwrite"))
+        if not trial.net_difference(version, None).isEmpty():
+            raise RuntimeError(f"the rollback would not restore {version!r} and was not committed")
+        self.commit(staged, "overwrite")
+        self.refresh_names()
+        return staged.snapshot_id
+
+    def _split_at(self, ordinal: int) -> tuple[DataFrame | None, RowLog | None]:
+        """A version as the entries of its base that nothing later touches, and a log of all the rest.
+
+        While the changes since the base are few, most of the base thus passes without a shuffle.
+        """
+        base, later = self._folders_until(ordinal)
+        whole = self._log_of([base, *later])
+        if not later:
+            return whole.feed, None
+        if not base or not worth_filtering(self._read([base]), self._read(later)):
+            return None, whole
+        since = self._log_of(later).feed
+        suspects, untouched = split_by_filter(self._log_of([base]).feed, since, self.layout.keys)
+        return untouched, replace(whole, feed=suspects.unionByName(since), probed=whole.feed)
+
+    def _write_versions(self, feed: DataFrame, ordinals: Sequence[int]) -> list[str | None]:
+        """Write a folder per version in one job, and return them; None for a version without rows."""
+        folder, table = f"data/{unique_name('write')}", Folder(self.spark, self.root)
+        self._write(feed, folder, "_change_ordinal", "_version")
+        folders = (f"{folder}/_version={ordinal}" for ordinal in ordinals)
+        return [name if table.exists(name) else None for name in folders]
+
+    def _write(self, rows: DataFrame, folder: str, column: str, subfolder: str) -> None:
+        rows, subfolders = rows.selectExpr("*", f"{column} AS {subfolder}"), [subfolder]
+        if self.bucketing:
+            rows = rows.selectExpr("*", f"{self.bucketing.bucket} AS _bucket").hint("rebalance", "_bucket")
+            subfolders.append("_bucket")
+        rows.write.partitionBy(*subfolders).parquet(f"{self.root}/{folder}")
+
+    def _bucket_folders(self, folders: Sequence[str | None], buckets: Sequence[int]) -> list[str]:
+        """Those subfolders of versions and bases that exist for the given buckets."""
+        wanted, found = {f"_bucket={bucket}" for bucket in buckets}, []
+        for folder in filter(None, folders):
+            inside = Folder(self.spark, self._locate(folder)).names()
+            found += [f"{folder}/{name}" for name in inside if name in wanted]
+            found += self._bucket_folders([f"{folder}/{n}" for n in inside if n.startswith("_type=")], buckets)
+        return found
 
     def _folders_until(self, ordinal: int) -> tuple[str | None, list[str]]:
         start = max((base for base in self._bases if base <= ordinal), default=-1)
@@ -261,7 +347,7 @@ class VersionedTable:
 
     def _read(self, folders: Sequence[str | None]) -> DataFrame:
         paths = [self._locate(folder) for folder in dict.fromkeys(folders) if folder]
-        return read_folders(self.spark, paths, self._file_schema)
+        return read_folders(self.spark, paths, StructType([*self.schema, *self._log_fields]))
 
     def _log_of(self, folders: Sequence[str | None]) -> RowLog:
         # Adopted files and bases lack some log columns. Their rows count from the start.
@@ -298,6 +384,13 @@ class VersionedTable:
         if "base" in entry:
             ordinal, folder = entry["base"]
             self._bases[ordinal] = folder
+            if entry.get("held"):
+                self._held[ordinal] = entry["held"]
+        if "columns" in entry:
+            self.schema = StructType([*self.schema, *StructType.fromJson(entry["columns"])])
+            self.layout = replace(self.layout, columns=tuple(self.schema.names))
+        if "name" in entry:
+            self._names.append(entry["name"])
 
 
 def _as_record(commit: Commit, folder: str | None, label: str | None) -> dict:

@@ -62,15 +62,8 @@ def write_awkward_tables(folder: str, seed: int, dates: int = 10) -> None:
 
     snapshots = _numbered(_snapshots(rng, people, days))
     write("customer_snapshots", snapshots, record_id=big, snapshot_date=day, **texts)
-    write(
-        "customer_lines",
-        _numbered(_lines(rng, people, days)),
-        line_id=big,
-        file_date=day,
-        file_name=text,
-        line_no=pa.int32(),
-        line_text=text,
-    )
+    line_columns = {"line_id": big, "file_date": day, "file_name": text, "line_no": pa.int32(), "line_text": text}
+    write("customer_lines", _numbered(_lines(rng, people, days)), **line_columns)
     write("customer_master", _master(rng, people), **texts)
     deltas = _deltas(rng, people)
     write("customer_deltas", deltas, change_id=big, changed_at=moment, sent_at=moment, cdc=text, **texts)
@@ -98,6 +91,7 @@ def write_awkward_tables(folder: str, seed: int, dates: int = 10) -> None:
         is_excluded=pa.bool_(),
         anonymization_strategy=text,
     )
+    write("evolving_lines", _numbered(_evolving_lines(rng, days)), **line_columns)
 
 
 def _numbered(rows: list[tuple]) -> list[tuple]:
@@ -154,6 +148,27 @@ def _lines(rng: random.Random, people: dict, days: list[date]) -> list[tuple]:
         body = [] if day in days[5:6] else lines
         for line_no, line in enumerate([first, *body], start=1):
             rows.append((day, name, line_no, line + rng.choice(["\r", ""])))
+    unusual = ["7100|u1|\uffffx|b|F|Meier", "7100|u2" + "|f" * 21_000, '"7100|u3|\x00', "#7100|u4|\\"]
+    return rows + [(days[-1], names[0], 1000 + n, line) for n, line in enumerate(unusual)]
+
+
+def _evolving_lines(rng: random.Random, days: list[date]) -> list[tuple]:
+    """Columns that come, go and return, in files whose lines are interleaved."""
+    pool = ["city", "Town", " e.mail ", "É", "é", "`it's`", "", "city", "c0", "line_id", "${x}"]
+    values = {(number, name): rng.choice(["", "a", "b", " "]) for number in _NUMBERS for name in pool}
+    rows = []
+    for position, day in enumerate(days):
+        shown, lines = rng.sample(pool, 0 if position == 6 else 6), []
+        for name in ("a.csv", "ü/b"):
+            header = [*shown[rng.randint(0, 1) :], "other" if (position, name) == (3, "a.csv") else "Customer_Number"]
+            rng.shuffle(header)
+            lines += [(day, name, 1, rng.choice(["", "\ufeff"]) + "|".join(header) + "\r")] * (position != 8)
+            for line_no, number in enumerate(rng.choices([*_NUMBERS, *[HOT_NUMBER] * 20], k=70), start=2):
+                values[number, rng.choice(pool)] = rng.choice(["", "a", "b"])
+                fields = [values.get((number, column), number) for column in header]
+                lines.append((day, name, line_no, "|".join([*fields, "extra"][: rng.choice([0, 3, *[7, 8] * 9])])))
+        rng.shuffle(lines)
+        rows += [*lines, *[(day, "a.csv", 1, "a second|header")] * (position != 8)]
     return rows
 
 

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from snapledger import cli
+from snapledger import cli, settings
 from snapledger.layout import CUSTOMER
 from snapledger.plans.catalogue import JOBS
 from tests.support import bag, month
@@ -88,11 +88,11 @@ def test_reports_on_versions_and_files(call, loaded):
     assert dict(rows.collect()) == {0: 3, 1: 2, 2: 2, 4: 3, 5: 2}
 
 
-def test_rolling_back_and_tagging(call, loaded):
+def test_rolling_back_and_tagging(spark, call, loaded):
     call("rollback", loaded[0], "2024_02_01")
     listed = call("tag", loaded[0], "restored").where("is_latest").select("ordinal", "tag_names")
     assert bag(listed) == bag([(6, "restored")])
-    assert bag(call("read", loaded[0])) == bag(MONTHS[2])
+    assert bag(call("read", loaded[0])) == bag(spark.table("crm.people")) == bag(MONTHS[2])
 
 
 def test_rows_are_printed_in_the_order_asked_for(spark, loaded, capsys):
@@ -116,6 +116,15 @@ def test_ingest_by_a_spec_file(call, tmp_path):
     assert bag(verdicts.select("record_count", "invalid_records", "verdict")) == bag([(3, 1, "warning")])
 
 
+def test_masking_without_a_secret_is_refused(call, tmp_path, monkeypatch, capsys):
+    monkeypatch.delenv(settings.MASKING_SECRET_VARIABLE, raising=False)
+    spec = {"name": "names", "fields": [{"name": "n", "anonymizationStrategy": "Random"}]}
+    (tmp_path / "spec.json").write_text(json.dumps(spec))
+    with pytest.raises(SystemExit, match="1"):
+        call("ingest", tmp_path / "spec.json", tmp_path, tmp_path / "out")
+    assert "masking needs a secret" in capsys.readouterr().err
+
+
 def test_jobs_are_listed_and_run_by_name(call, sample_dir, capsys):
     cli.main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

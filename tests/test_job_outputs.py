@@ -15,6 +15,7 @@ from snapledger.layout import CUSTOMER
 from snapledger.plans import loads, loads_sql, validation_sql, versions, versions_sql
 from snapledger.plans.catalogue import JOBS
 from snapledger.plans.common_sql import CHANGES, COLUMNS, LINES, STATES
+from snapledger.quality.portfolio import PORTFOLIO
 from snapledger.settings import configured
 from snapledger.tables.loading import key_problem_log
 from tests.support import assert_matches_sql, bag, sql_rows
@@ -209,3 +210,22 @@ def test_anonymised_numbers_stand_one_for_one(spark, run, awkward_dir):
         assert substitutes.pop(None) is None
         assert sum(old == new for old, new in substitutes.items()) < 0.02 * len(substitutes)
     assert not any(b"made-up secret" in path.read_bytes() for path in folder.rglob("*.parquet"))
+
+
+def test_the_ingested_portfolio_carries_its_confidentiality_levels(spark, run):
+    _, folder = run("portfolio_file_ingest")
+    schema = spark.read.parquet(str(next((folder / PORTFOLIO.target_name).rglob("*.parquet")))).schema
+    assert {field.name: field.metadata["confidentiality_level"] for field in schema} == {
+        "delivery_date": 3,
+        **{field.export_name: 4 for field in PORTFOLIO.fields},
+    }
+    assert [field.name for field in schema if field.metadata["anonymised"]] == ["company_code", "just_number"]
+
+
+def test_the_rollback_appends_to_an_unchanged_copy_of_the_log(spark, run, awkward_dir):
+    _, folder = run("rollback_to_tag", awkward_dir)
+    table = VersionedTable(spark, str(folder / "customers"))
+    earlier = table.changes(last=table.history.latest - 1)
+    copied = earlier.select("_commit_snapshot_id", "_change_type", *CUSTOMER.columns)
+    committed = "FROM customer_log SEMI JOIN table_commits USING (snapshot_id) WHERE change_type <> 'insert'"
+    assert bag(copied) == bag(sql_rows(awkward_dir, committed))

@@ -6,13 +6,19 @@ import random
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
 from snapledger import Comparison, VersionedTable, load_files, load_snapshots
+from snapledger.plans.evolution_sql import SCHEMA_EVOLUTION_LOAD
+from snapledger.sources.headed import HeadedFeed
+from snapledger.sources.inputs import read_input
+from snapledger.sources.workspace import Workspace
 from snapledger.tables import loading
-from tests.support import bag, month, people, people_series, people_table
+from snapledger.tables.evolving import EvolvingTable
+from tests.support import assert_matches_sql, bag, final_plan, month, people, people_series, people_table
 
 BAD = "bad"
 
@@ -102,6 +108,62 @@ def test_synchronising_removes_surplus_copies_once(spark, tmp_path):
     assert (bag(table.read(first)), bag(table.read("2024_01_01"))) == ({ada: 3}, bag([ada, bo]))
 
 
+def deliver(folder: Path, files: dict[str, list[str]]) -> str:
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("\r\n".join(["any|header", *lines]), encoding="utf-8")
+    return str(folder)
+
+
+def test_only_the_chosen_dates_of_a_mixed_folder_are_loaded(spark, tmp_path, caplog):
+    snapshots = {f"2024_{n:02d}_01 [final].csv": [f"{n}|Ada|Ulm"] for n in range(1, 7)}
+    strays = ["notes.txt", "spec.json", "2024_02_01.txt", "2024_13_45.csv", "backup 2024-08-01/notes.txt"]
+    folder = deliver(tmp_path / "drop_2024-07-15", snapshots | dict.fromkeys(strays, ["9|Stray|"]))
+    table = people_table(spark, tmp_path / "table", unique_keys=True)
+
+    assert load_files(table, folder, dates=map(month, (1, 2, 3, 4, 9))) == list(map(month, (1, 2, 3, 4)))
+    assert at_all_tags(table) == bag((f"2024_0{n}_01", str(n), "Ada", "Ulm") for n in range(1, 5))
+    assert "no files of 2024-09-01" in caplog.text
+    assert all(stray.partition("/")[0] in caplog.text for stray in strays)
+    assert load_files(table, folder) == [month(5), month(6)]
+    assert bag(table.read()) == bag([("6", "Ada", "Ulm")])
+
+
+def test_no_character_quotes_and_no_line_is_too_wide(spark, tmp_path):
+    lines = ["1|\uffffx|b|F", '2|"x|y"', "3|wide" + "|f" * 21_000, "#4|\x00|\\"]
+    table = people_table(spark, tmp_path / "table", unique_keys=True)
+    load_files(table, deliver(tmp_path / "files", {"2024/2024_01_01.csv": lines}))
+    expected = [("1", "\uffffx", "b"), ("2", '"x', 'y"'), ("3", "wide", "f"), ("#4", "\x00", "\\")]
+    assert bag(table.read()) == bag(expected)
+
+
+def test_files_reach_the_table_through_a_single_shuffle(spark, tmp_path, monkeypatch):
+    table, stage, plans = people_table(spark, tmp_path / "table", unique_keys=True), VersionedTable.stage, []
+
+    def recording(table, changes, *arguments):
+        plans.append(final_plan(changes))
+        return stage(table, changes, *arguments)
+
+    monkeypatch.setattr(VersionedTable, "stage", recording)
+    for name in ("2024_01_01.csv", "2024_02_01.csv"):
+        load_files(table, deliver(tmp_path / "files", {name: ["1|Ada|Ulm", f"2|Bo|{name}"]}), Comparison.PLAIN)
+    assert [(plan.count("Exchange "), plan.count("SortAggregate")) for plan in plans] == [(1, 0), (1, 0)]
+
+
+def test_hot_keys_in_files_count_once_or_conflict(spark, tmp_path, at_scale):
+    files = {
+        "2024_01_01.csv": ["1|Ada|Ulm", "2|Bo|Jena"],
+        "2024_02_01.csv": [*["1|Ada|"] * 50, *(f"2|Bo|{n}" for n in range(50)), *["||Hof"] * 50],
+    }
+    table = people_table(spark, tmp_path / "table", unique_keys=True)
+    load_files(table, deliver(tmp_path / "files", files))
+    assert bag(table.read()) == bag([("1", "Ada", None), ("2", "Bo", "Jena")])
+    problems = loading.key_problem_log(table).read().select("id", "city", "row_count", "problem")
+    assert bag(problems) == bag(
+        [("1", None, 50, "repeated"), ("2", None, 50, "conflicting"), (None, "Hof", 50, "no_key")]
+    )
+
+
 def test_files_with_conflicting_and_missing_keys(spark, tmp_path):
     deliveries = {
         "2024_01_01.csv": ["1|Ada|Ulm", "1|Ada|Ulm", "2|Bo", "|Nobody|Hof"],
@@ -109,10 +171,7 @@ def test_files_with_conflicting_and_missing_keys(spark, tmp_path):
         "2024-02-01/b.csv": ["1|Ada|Gera", "3|Cy|"],
         "2024_03_01.csv": [],
     }
-    for name, lines in deliveries.items():
-        path = tmp_path / "files" / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text("\r\n".join(["any|header", *lines]))
+    deliver(tmp_path / "files", deliveries)
     table = people_table(spark, tmp_path / "table", unique_keys=True)
 
     assert load_files(table, str(tmp_path / "files")) == [month(1), month(2), month(3)]
@@ -138,3 +197,16 @@ def test_typed_columns_with_everyday_names(spark, tmp_path):
     current = (7, "Ulm", "head; acting", None, date(2020, 1, 31), Decimal("1.5"))
     assert bag(table.read()) == bag([current])
     assert bag(loading.change_reports(table, since=1)) == bag([(month(2), *current, "U")])
+
+
+def test_changing_columns_load_alike_in_several_runs_and_rewrite_nothing(spark, awkward_dir, tmp_path):
+    lines, versions, files = read_input(spark, awkward_dir, "evolving_lines"), {}, set()
+    for day in ("2024-01-15", "2024-04-15", "2024-12-31", "2024-12-31"):
+        table = EvolvingTable(spark, str(tmp_path), "customer_number")
+        feed = HeadedFeed.of(lines.where(f"file_date < '{day}'"), table.key, Workspace(spark, "test"))
+        table.load(feed)
+        assert table.read().columns == [table.key, *feed.columns[max(feed.columns)]]
+        assert files <= (files := set(tmp_path.rglob("*.parquet")))
+        versions[max(table.table.history.tags)] = bag(table.read())
+    assert {tag: bag(table.read(tag)) for tag in versions} == versions
+    assert_matches_sql(table.cells(), awkward_dir, SCHEMA_EVOLUTION_LOAD)

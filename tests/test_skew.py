@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from snapledger import SnapshotSeries, settings
+from snapledger import SnapshotSeries, change_log, settings
 from snapledger.operators import skew
 from snapledger.operators.graph import connected_components, follow_chains
 from snapledger.operators.ordering import FILE_POSITION, sorted_evenly, with_rank
@@ -31,6 +31,11 @@ def skewed(spark):
         yield spark.range(0, ROWS, 1, 8).selectExpr("id", key)
 
 
+@pytest.fixture(params=[1000, 1], ids=["few hot keys", "more than can be listed"])
+def listed(request, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", request.param)
+
+
 def biggest_task_share(rows) -> float:
     """The greatest share of the rows that one task of the last stage produces."""
     tasks = rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
@@ -51,7 +56,7 @@ def test_a_big_key_is_hot_only_if_it_outgrows_a_task_or_gets_multiplied(spark, s
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_join_is_a_plain_join_with_even_tasks(spark, skewed, how):
+def test_a_lookup_join_is_a_plain_join_with_even_tasks(spark, skewed, listed, how):
     lookup = spark.range(0, ROWS, 4).selectExpr("int(id) AS k", "id + 1 AS found")
     joined, plain = join_lookup(skewed, lookup, ["k"], how), skewed.join(lookup, "k", how)
     assert bag(joined.select(plain.columns)) == bag(plain)
@@ -60,7 +65,7 @@ def test_a_lookup_join_is_a_plain_join_with_even_tasks(spark, skewed, how):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("swapped", [False, True], ids=["hot left", "hot right"])
-def test_a_salted_join_is_a_plain_join_with_even_tasks(spark, skewed, how, swapped):
+def test_a_salted_join_is_a_plain_join_with_even_tasks(spark, skewed, listed, how, swapped):
     twice = spark.range(0, ROWS, 2).selectExpr("id - id % 4 AS k", "id AS other")
     left, right = (twice, skewed) if swapped else (skewed, twice)
     joined, plain = join_salted(left, right, ["k"], how), left.join(right, "k", how)
@@ -68,9 +73,19 @@ def test_a_salted_join_is_a_plain_join_with_even_tasks(spark, skewed, how, swapp
     assert biggest_task_share(joined) < 0.3 < biggest_task_share(plain)
 
 
-@pytest.mark.parametrize("listed", [1000, 1], ids=["few hot keys", "more than can be listed"])
+def test_a_key_with_many_pairs_is_salted_under_default_settings(spark):
+    def version(name: str):
+        key = "string(IF(id < 9000, 0, id)) AS id"
+        return spark.range(12_000).selectExpr(key, f"'{name}' AS name", "string(id) AS city")
+
+    assert all(HotKeys.find_pairs(version("old"), version("new"), PEOPLE.keys))
+    plan = change_log(version("old"), version("new"), PEOPLE)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_left_salt" in plan and "_right_salt" in plan
+    unique = version("old").where("id <> '0'")
+    assert not any(HotKeys.find_pairs(unique, unique, PEOPLE.keys))
+
+
 def test_a_hot_key_reaches_the_window_with_one_row_per_date(skewed, monkeypatch, listed):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", listed)
     rows = skewed.selectExpr(
         "string(k) AS id",
         "string(id) AS name",

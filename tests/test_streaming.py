@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import os
 from datetime import datetime, timedelta
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from snapledger.layout import CUSTOMER
 from snapledger.plans import streams, streams_sql
 from snapledger.settings import configured
 from snapledger.sources.inputs import read_input
-from snapledger.streaming import changes
+from snapledger.sources.workspace import read_folders
+from snapledger.streaming import changes, feeds
 from snapledger.streaming.inbox import StreamJob, deliver_in_waves, read_inbox
-from tests.support import PEOPLE, assert_matches_sql, bag, people
+from snapledger.tables import sharded, versioned
+from tests.support import PEOPLE, PEOPLE_SCHEMA, assert_matches_sql, bag, month, people, people_series
 
 STREAMS = [name for name in vars(streams) if name.startswith("stream_")]
 NOON = datetime(2024, 1, 1, 12)
@@ -80,13 +85,68 @@ def test_a_late_change_splits_an_interval_and_revives_a_repeat(spark, tmp_path):
 def test_a_small_batch_is_merged_into_many_changed_keys(spark, tmp_path):
     many = edits(spark, (5, 30, "Ulm")).selectExpr("explode(sequence(1, 5000)) AS n", "* EXCEPT (id)")
     older, newer = edits(spark, (4, 0, "too old")), edits(spark, (6, 60, "Hof")).replace("1", "2", "id")
-    job = changes.Upserter(spark, str(tmp_path), people(spark, [("1", "Ada", "stored")]), PEOPLE)
+    job = changes.Upserter.create(spark, str(tmp_path), people(spark, [("1", "Ada", "stored")]), PEOPLE.keys)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
         job.handle(many.selectExpr("string(n) AS id", "* EXCEPT (n)"), 0)
         job.handle(older.union(newer), 1)
     cities = dict(job.read().select("id", "city").collect())
     assert cities == {str(n): "Ulm" for n in range(1, 5001)} | {"2": "Hof"}
-    assert job.changed.changes(first=1).count() == 2
+    assert job.table.changes(first=2).count() == 2
+
+
+def test_a_new_process_reads_the_whole_upserted_table_from_its_root(spark, tmp_path):
+    untouched = [("2", "Bo", "Jena")] * 2 + [(None, "Nobody", None)]
+    initial = people(spark, [("1", "Ada", "Ulm"), ("1", "Ada", "Kiel"), *untouched])
+    changes.Upserter.create(spark, str(tmp_path), initial, PEOPLE.keys).handle(edits(spark, (7, 0, "Hof")), 0)
+    expected = [("1", "Ada", "Hof", 7, False), *((*row, None, False) for row in untouched)]
+    assert bag(changes.Upserter(spark, str(tmp_path)).read()) == bag(expected)
+
+
+@pytest.mark.parametrize(
+    "create",
+    [
+        changes.Deduplicator,
+        partial(changes.ChangeRate, group="city"),
+        changes.EditBursts,
+        changes.IntervalHistory,
+        lambda spark, root, schema, layout: changes.Upserter.create(spark, root, people(spark, []), layout.keys),
+    ],
+    ids=["deduplicator", "rate", "bursts", "intervals", "upserter"],
+)
+def test_a_small_batch_with_a_very_late_row_reads_only_the_parts_it_touches(spark, tmp_path, monkeypatch, create):
+    spread = {"id": "string(n)", "change_id": "bigint(n)", "changed_at": "changed_at + make_dt_interval(n % 20)"}
+    numbered = edits(spark, (0, 0, "Ulm")).selectExpr("explode(sequence(1, 200)) AS n", "*")
+    history = numbered.withColumns({name: F.expr(value) for name, value in spread.items()}).drop("n")
+    job, opened = create(spark, str(tmp_path), history.schema, PEOPLE), set()
+    job.handle(history, 0)
+
+    def recording(*arguments):
+        rows = read_folders(*arguments)
+        opened.update(Path(path).parent.name.partition("=")[2] for path in rows.inputFiles())
+        return rows
+
+    for module in (sharded, versioned):
+        monkeypatch.setattr(module, "read_folders", recording)
+    job.handle(edits(spark, (-1, 0, "very late"), (500, 19 * 24 * 60, "recent")), 1)
+    assert 1 <= len(opened) <= 3, "two of the twenty days, and one of the sixteen buckets"
+
+
+def test_a_shard_of_many_small_batches_is_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharded, "MAX_FOLDERS_PER_SHARD", 2)
+    for batch in (0, 1, 2, 2):
+        table = sharded.ShardedTable(spark, str(tmp_path), spark.range(0).schema, "id % 2")
+        assert table.add(f"batch {batch}", spark.range(10 * batch, 10 * batch + 10)).count() == 10
+    assert bag(table.read()) == bag(spark.range(30))
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_a_snapshot_that_is_split_over_batches_stops_the_stream(spark, tmp_path):
+    job = feeds.SnapshotLoader(spark, str(tmp_path), PEOPLE_SCHEMA, PEOPLE.keys)
+    first, rest = (people_series(spark, {month(1): [(key, "Ada", "Ulm")]}).rows for key in "12")
+    for _ in range(2):
+        job.handle(first, 0)
+    with pytest.raises(ValueError, match="more rows of 2024-01-01"):
+        feeds.SnapshotLoader(spark, str(tmp_path), PEOPLE_SCHEMA, PEOPLE.keys).handle(rest, 1)
 
 
 def test_a_file_written_long_ago_is_taken_in_when_it_arrives(spark, tmp_path):
@@ -104,5 +164,5 @@ def test_a_replay_takes_several_batches(spark, awkward_dir, tmp_path):
     deltas = read_input(spark, awkward_dir, "customer_deltas")
     job = changes.Deduplicator(spark, str(tmp_path), deltas.schema, CUSTOMER)
     job.replay(deltas, "sent_at")
-    assert len(job.accepted.parts) == len(job.unusable.parts) == 3
+    assert len(job.accepted.labels) == len(job.unusable.labels) == 3
     assert bag(job.accepted.read()) + bag(job.unusable.read().drop("route")) == bag(deltas.distinct())

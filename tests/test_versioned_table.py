@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+import json
+from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql.types import StructType
 
-from snapledger import CatalogEntry, VersionedTable, create_views
+from snapledger import CatalogEntry, RowLog, VersionedTable, create_views
 from snapledger.operators.history import UnknownVersion
 from snapledger.settings import configured
+from snapledger.sources import inventory
+from snapledger.sources.files import Folder
+from snapledger.sources.small import local_frame
 from snapledger.tables import reports
+from snapledger.tables.journal import Journal
 from snapledger.tables.partitioned import PartitionedTable
-from tests.support import PEOPLE_SCHEMA, bag, final_plan, month, people, people_table
+from tests.support import PEOPLE_SCHEMA, bag, final_plan, month, people, people_table, shuffled_rows
 
 ADA, MOVED, BO, CY = ("1", "Ada", "Ulm"), ("1", "Ada", None), ("2", "Bo", "Jena"), ("3", "Cy", "")
 VERSIONS = [[ADA, BO], [MOVED, BO], [MOVED, BO], [MOVED, CY]]
@@ -58,10 +64,11 @@ def test_details_count_keys_and_rows(table):
     assert bag(counts) == bag([(0, 2, 0, 0, 2), (1, 0, 1, 0, 2), (2, 0, 0, 0, 2), (3, 1, 0, 1, 2)])
 
 
-def test_more_tags_than_one_pass_takes_are_all_read(table):
+def test_many_tags_are_read_from_one_scan(table):
     table.create_tags({f"tag_{n}": table.history.commits[n % 4].snapshot_id for n in range(30)})
     expected = [(f"tag_{n}", n % 4, *row) for n in range(30) for row in VERSIONS[n % 4]]
     assert bag(table.log().read_tags()) == bag(expected)
+    assert final_plan(table.log().read_tags()).count("FileScan") == 1
 
 
 def test_sql_views_show_the_table_and_its_past(spark, table):
@@ -78,6 +85,21 @@ def test_a_shortened_copy_reads_the_same_at_the_kept_versions(spark, table, tmp_
     copy.copy_history(table.log(), [1, 3])
     assert all_versions(copy) == [bag(VERSIONS[1]), bag(VERSIONS[3])]
     assert bag(copy.read("second")) == bag(VERSIONS[1])
+    listed = reports.data_files(copy).collect()
+    assert sum(row.file_bytes for row in listed) == sum(p.stat().st_size for p in tmp_path.glob("copy/**/*.parquet"))
+    assert sorted((row.ordinal, row.row_count) for row in listed) == [(0, 2), (1, 2)]
+
+
+def test_footers_and_a_scan_describe_files_alike(spark, tmp_path, monkeypatch):
+    columns = "id INT, name STRING, born DATE, rate DECIMAL(5, 2), seen TIMESTAMP, nothing STRING"
+    rows = [(1, "é" * 9000, month(2), Decimal("1.5"), datetime(2024, 1, 1), None), (2, "Bo", *[None] * 4)]
+    table = VersionedTable.create(spark, str(tmp_path / "a table"), StructType.fromDDL(columns), ["id"])
+    table.apply(local_frame(spark, rows, columns).selectExpr("*", "'INSERT' AS _change_type").coalesce(1))
+    assert "FileScan parquet" not in final_plan(reports.data_files(table))
+    (described,) = reports.data_files(table).collect()
+    assert json.loads(described.upper_bounds)["name"] == rows[0][1]
+    monkeypatch.setattr(inventory, "_arrow_can_open", lambda _: False)
+    assert reports.data_files(table).collect() == [described]
 
 
 def test_tags_never_move_and_are_created_all_or_none(spark, tmp_path):
@@ -126,40 +148,82 @@ def test_a_table_is_not_reopened_with_other_columns_or_keys(spark, tmp_path):
             VersionedTable.create(spark, str(tmp_path), schema, [key])
 
 
-def test_a_small_commit_does_not_make_reads_shuffle_the_adopted_files(spark, tmp_path):
+def test_a_read_after_a_small_commit_shuffles_only_the_touched_rows(spark, tmp_path):
     keyless = (None, "Di", None)
-    rows = [(f"k{n}", f"name {n}", f"town {n}") for n in range(5000)] + [ADA, ADA, keyless, keyless]
+    rows = [(f"k{n}", f"name {n}", f"town {n}") for n in range(20_000)] + [ADA, ADA, keyless, keyless]
+    deleted = [*rows[:200], ADA, keyless]
     people(spark, rows).write.parquet(str(tmp_path / "files"))
     table = people_table(spark, tmp_path / "table", adopt=str(tmp_path / "files"))
-    table.apply(changes(spark, [ADA, keyless], [BO]))
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        assert "LeftAnti" in final_plan(table.read())
-        assert bag(table.read()) == bag(rows) - bag([ADA, keyless]) + bag([BO])
+    table.apply(changes(spark, deleted, [BO]))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(table.read()) < len(rows) / 20
+        assert bag(table.read()) == bag(rows) - bag(deleted) + bag([BO])
+        assert bag(spark.read.parquet(table.compact()).drop("_change_type")) == bag(table.read())
 
 
-def test_the_catalog_name_follows_the_published_version(spark, tmp_path):
+def test_the_catalog_name_follows_every_writer(spark, tmp_path):
     table, entry = people_table(spark, tmp_path), CatalogEntry(spark, "example", "people")
     for _ in range(2):
-        entry.create(PEOPLE_SCHEMA, table.root)
-    assert not bag(spark.table("example.people"))
-    for row, expected in ((ADA, [ADA]), (BO, [ADA, BO])):
-        table.apply(changes(spark, insert=[row]))
         entry.publish(table)
-        assert bag(spark.table("example.people")) == bag(expected)
-    assert entry.open().history == table.history
+    assert not bag(spark.table("example.people"))
+    first = entry.open().apply(changes(spark, insert=[ADA, BO]))
+    assert bag(spark.table("example.people")) == bag([ADA, BO])
+    entry.open().apply(changes(spark, delete=[ADA, ADA]))
+    assert bag(spark.table("example.people")) == bag(entry.open().read()) == bag([BO])
+    entry.open().roll_back(first)
+    assert bag(spark.table("example.people")) == bag(entry.open().read()) == bag([ADA, BO])
+
     files = set(tmp_path.rglob("*"))
     for _ in range(2):
         entry.drop()
     assert not spark.catalog.databaseExists("example")
     assert set(tmp_path.rglob("*")) == files
+    VersionedTable(spark, table.root).apply(changes(spark, insert=[CY]))
+    assert not spark.catalog.databaseExists("example")
 
 
-def test_a_managed_table_is_never_dropped(spark):
-    spark.sql("CREATE NAMESPACE foreign_owned")
-    people(spark, [ADA]).write.saveAsTable("foreign_owned.people")
-    with pytest.raises(ValueError, match="would delete its data"):
-        CatalogEntry(spark, "foreign_owned", "people").drop()
-    assert bag(spark.table("foreign_owned.people")) == bag([ADA])
+@pytest.mark.parametrize("kind", ["managed", "external"])
+def test_a_foreign_table_is_neither_taken_over_nor_dropped(spark, tmp_path, kind):
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS foreign_owned")
+    location = {"path": str(tmp_path / "theirs")} if kind == "external" else {}
+    people(spark, [ADA]).write.saveAsTable(f"foreign_owned.{kind}", **location)
+    entry, table = CatalogEntry(spark, "foreign_owned", kind), people_table(spark, tmp_path / "ours")
+    for attempt in (entry.drop, entry.open, lambda: entry.publish(table, take_over=True)):
+        with pytest.raises(ValueError, match="not the name of a versioned table"):
+            attempt()
+    assert bag(spark.table(entry.name)) == bag([ADA])
+
+
+def test_a_name_passes_to_another_table_only_when_asked_and_with_the_same_columns(spark, tmp_path):
+    entry = CatalogEntry(spark, "contested", "people")
+    first, second = (people_table(spark, tmp_path / name) for name in ("first", "second"))
+    narrow = VersionedTable.create(spark, str(tmp_path / "narrow"), StructType.fromDDL("id STRING"), ["id"])
+    entry.publish(first)
+    with pytest.raises(ValueError, match="belongs to the table at"):
+        entry.publish(second)
+    with pytest.raises(ValueError, match="other columns"):
+        entry.publish(narrow, take_over=True)
+    entry.publish(second, take_over=True)
+    second.apply(changes(spark, insert=[BO]))
+    first.apply(changes(spark, insert=[ADA]))
+    assert bag(spark.table(entry.name)) == bag([BO])
+
+
+def test_a_rollback_that_would_not_restore_its_version_is_not_committed(spark, table, monkeypatch):
+    monkeypatch.setattr(RowLog, "changes_to_restore", lambda *_: changes(spark, insert=[BO]))
+    with pytest.raises(RuntimeError, match="not committed"):
+        table.roll_back(table.history.commits[0].snapshot_id)
+    assert all_versions(table) == list(map(bag, VERSIONS))
+
+
+def test_a_long_journal_opens_from_a_few_pages(spark, tmp_path, monkeypatch):
+    journal, opened = Journal(spark, str(tmp_path)), []
+    for number in range(203):
+        journal.append({"number": number})
+    read_text = Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: opened.append(name) or read_text(folder, name))
+    assert Journal(spark, str(tmp_path)).entries == journal.entries
+    assert len(opened) == 5
 
 
 def test_replacing_parts_leaves_other_parts_and_running_readers_alone(spark, tmp_path):
