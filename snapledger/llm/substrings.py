@@ -34,7 +34,7 @@ SEPARATORS = r"\x20\x09-\x0D"
 _SUFFIX_FIELDS = ("prefix", "siblings", "start", "end", "lead", "first_byte", "bytes")
 _SUFFIXES = f"""row_key STRING, doc_id BIGINT, text BINARY,
                 suffixes ARRAY<STRUCT<{', '.join(f'{name}: BIGINT' for name in _SUFFIX_FIELDS)}>>"""
-_REPEATS = "row_key STRING, start INT, end INT, source_id BIGINT"
+_REPEATS = "row_key STRING, start INT, end INT"
 
 
 def remove_repeats(documents: DataFrame, window: int = 50, max_subtree: int = 1024) -> DataFrame:
@@ -44,9 +44,8 @@ def remove_repeats(documents: DataFrame, window: int = 50, max_subtree: int = 10
     judged on the input, so the first document to hold a passage keeps it, however often it does.
     ``max_subtree`` is the most suffixes under one prefix; it bounds memory and changes no result.
 
-    Returns every row with ``text`` cut, ``n_words`` (before), ``n_removed``, ``repeats`` (the
-    maximal word ranges removed) and ``first_source_id`` (the least id that it repeats, or null).
-    These replace columns of the same names; all others pass through.
+    Returns every row with ``text`` cut, ``n_words`` (before), ``n_removed`` and ``repeats``, the
+    maximal word ranges removed. These replace columns of the same names; all others pass through.
 
     Null, empty and short texts stay as they are. Rows with the same id are each judged by their
     own text and remove nothing from each other. A row without an id neither loses nor removes words.
@@ -56,7 +55,7 @@ def remove_repeats(documents: DataFrame, window: int = 50, max_subtree: int = 10
     passages = docs.keyed_texts(documents).where("doc_id IS NOT NULL").selectExpr("*", "0 AS start")
     with Staging(documents.sparkSession) as staging:
         repeats = reduce(DataFrame.union, _repeats(passages, window, max_subtree, staging))
-        found = keep(docs.merged_spans(repeats, "min(source_id) AS source_id"), "repeats")
+        found = keep(docs.merged_spans(repeats), "repeats")
     return docs.unwrapped(
         docs.wrapped(documents).join(found, "row_key", "left"),
         {
@@ -64,7 +63,6 @@ def remove_repeats(documents: DataFrame, window: int = 50, max_subtree: int = 10
             "n_words": docs.word_count("document.text", SEPARATORS),
             "n_removed": docs.words_in("spans"),
             "repeats": f"coalesce(spans, {docs.NO_SPANS})",
-            "first_source_id": "source_id",
         },
     )
 
@@ -86,10 +84,10 @@ def _repeats(passages: DataFrame, window: int, max_subtree: int, staging: Stagin
         crowded = suffixes.where(f"siblings > {max_subtree}").selectExpr("*", f"{leaf} AS leaf")
         if crowded.isEmpty():
             return
-        leaves = staging.write(crowded.groupBy("leaf").agg(F.expr("min(doc_id) AS source_id")), "leaves")
+        leaves = staging.write(crowded.groupBy("leaf").agg(F.expr("min(doc_id) AS first_id")), "leaves")
         merged = crowded.join(leaves, "leaf")
-        yield merged.where("doc_id > source_id").select("row_key", "start", "end", "source_id")
-        passages = merged.where("doc_id = source_id").select("row_key", "doc_id", "text", "start")
+        yield merged.where("doc_id > first_id").select("row_key", "start", "end")
+        passages = merged.where("doc_id = first_id").select("row_key", "doc_id", "text", "start")
 
 
 class _Suffixes(NamedTuple):
@@ -193,7 +191,6 @@ def _deep_repeats(suffixes: pa.RecordBatch, window: int) -> Columns:
     heads, depths = words.offsets[:-1] + leads, words.counts - leads
     forward, backward = _Tree(words.hashes, heads, depths, 1), _Tree(words.hashes, heads - 1, leads, -1)
 
-    sources = ids.copy()
     least_lead, most_lead = np.full(len(ids), window), np.full(len(ids), -1)
     for lead in range(leads.max() + 1):
         members = np.flatnonzero((leads >= lead) & (depths >= window - lead))
@@ -202,10 +199,9 @@ def _deep_repeats(suffixes: pa.RecordBatch, window: int) -> Columns:
         earliest = np.full(len(nodes), np.iinfo(np.int64).max)
         np.minimum.at(earliest, node_of, ids[members])
         repeated = members[ids[members] > earliest[node_of]]
-        sources[members] = np.minimum(sources[members], earliest[node_of])
         least_lead[repeated], most_lead[repeated] = np.minimum(least_lead[repeated], lead), lead
 
     # All windows of a suffix hold its first word, so together they cover a single range.
     found = np.flatnonzero(most_lead >= 0)
     covered = starts + leads - most_lead, starts + leads - least_lead + window
-    return suffixes["row_key"].take(found), *(bound[found] for bound in covered), sources[found]
+    return suffixes["row_key"].take(found), *(bound[found] for bound in covered)

@@ -18,10 +18,10 @@ def removed_by_hand(rows, window: int) -> list[tuple]:
     for doc_id, text in rows:
         words = words_of(text)
         passages = [] if doc_id is None else windows_of(words, window)
-        sources = {start: earliest[passage] for start, passage in enumerate(passages) if earliest[passage] < doc_id}
-        removed = {start + step for start in sources for step in range(window)}
+        repeated = (start for start, passage in enumerate(passages) if earliest[passage] < doc_id)
+        removed = {start + step for start in repeated for step in range(window)}
         kept = tuple(word for place, word in enumerate(words) if place not in removed)
-        results.append((doc_id, len(words), len(removed), min(sources.values(), default=None), kept))
+        results.append((doc_id, len(words), len(removed), kept))
     return results
 
 
@@ -35,7 +35,7 @@ def test_exactly_the_covered_words_are_removed(spark, window, vocabulary, max_su
     rows = [*tangled_corpus(window, 150, vocabulary, 3 * window + 9), *periodic, *ODD_DOCUMENTS]
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
         result = remove_repeats(documents(spark, rows), window, max_subtree).collect()
-    found = [(r.doc_id, r.n_words, r.n_removed, r.first_source_id, tuple(words_of(r.text))) for r in result]
+    found = [(r.doc_id, r.n_words, r.n_removed, tuple(words_of(r.text))) for r in result]
     assert bag(found) == bag(removed_by_hand(rows, window))
 
 
