@@ -25,7 +25,7 @@ from snapledger.functions.sql import exprs
 from snapledger.llm.arrays import list_array, run_offsets
 from snapledger.llm.staging import Staging
 from snapledger.llm.tasks import Columns, map_cogroups, map_partitions, map_texts
-from snapledger.operators.skew import estimated_bytes
+from snapledger.operators.skew import estimated_bytes, task_count
 
 Extractor = Callable[[pa.Array], np.ndarray]
 """Turns texts into the unsigned 64-bit hashes of the n-grams to be counted, one per occurrence."""
@@ -33,6 +33,8 @@ Extractor = Callable[[pa.Array], np.ndarray]
 BATCH_BYTES = 4 * 2**20
 _STORED_BYTES_PER_PARTITION = 2**20
 """Compressed text that yields about half a million n-grams: a count table of some 50 MB."""
+_MAX_PARTITIONS = 2**15
+"""Beyond this, or the session's own number, partitions grow instead and are joined by a sort that can spill."""
 
 
 class CorpusCounts:
@@ -83,8 +85,9 @@ def map_with_counts(
 
 def _shared_totals(batches: DataFrame, extractor: Extractor) -> DataFrame:
     """For each n-gram in each ``batch`` that others hold too: its ``position`` there and ``total``."""
-    cores = batches.sparkSession.sparkContext.defaultParallelism
-    partitions = max(cores, estimated_bytes(batches) // _STORED_BYTES_PER_PARTITION)
+    spark = batches.sparkSession
+    in_memory = max(spark.sparkContext.defaultParallelism, estimated_bytes(batches) // _STORED_BYTES_PER_PARTITION)
+    partitions = min(in_memory, max(_MAX_PARTITIONS, task_count(spark)))
     shares = map_partitions(
         batches,
         partial(_shares, extractor, partitions),
@@ -99,7 +102,7 @@ def _shared_totals(batches: DataFrame, extractor: Extractor) -> DataFrame:
         .agg(*exprs("sum(count) AS total", "count(batch, position) AS places"))
         .where("places > 1")
     )
-    joined = exploded.join(count_table.hint("shuffle_hash"), ["part", "ngram"])
+    joined = exploded.join(count_table.hint("shuffle_hash" if partitions == in_memory else "merge"), ["part", "ngram"])
     return joined.where("total > count").select("batch", "position", "total")
 
 

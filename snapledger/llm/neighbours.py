@@ -26,6 +26,7 @@ from snapledger.llm.staging import keep
 from snapledger.llm.tasks import Columns, map_cogroups, map_partitions
 from snapledger.sources.small import collect_metadata, local_frame
 
+_PROBES = "vec_id BIGINT, vector ARRAY<DOUBLE>, shard BIGINT, leaves ARRAY<INT>"
 _CANDIDATES = "query_id BIGINT, vec_id BIGINT, score DOUBLE, leaf INT"
 _QUERIES_AT_ONCE = 256
 _WIDENING = 1.1
@@ -96,19 +97,15 @@ class VectorIndex:
         asked = keep(_distinct(queries, self._dimension), "queries")
         visits = self._calibrated_visits(_sample(asked, calibration_size), k, recall)
         shards = _Shards.of(self.leaf_rows, block_rows)
-        blocks = asked.count() // block_rows + 1
-
         walk = partial(_probes, self.tree, spark.sparkContext.broadcast(shards), visits, k)
-        probes = map_partitions(asked, walk, "vec_id BIGINT, vector ARRAY<DOUBLE>, shard BIGINT, leaves ARRAY<INT>")
-        layout = zip(range(len(self.leaf_rows)), shards.firsts.tolist(), shards.counts.tolist())
-        stored = self.rows.join(F.broadcast(local_frame(spark, list(layout), "leaf INT, first INT, count INT")), "leaf")
+        probes = keep(map_partitions(asked, walk, _PROBES), "probes")
+
+        # A shard is copied once for each block of the queries that visit it, and not at all for none.
+        blocks = keep(probes.groupBy("shard").agg(F.expr(f"ceil(count(*) / {block_rows}) AS blocks")), "blocks")
+        stored = shards.assign(self.rows).join(blocks, "shard")
         candidates = map_cogroups(
-            probes.selectExpr("*", f"pmod(xxhash64(vec_id), {blocks}) AS block"),
-            stored.selectExpr(
-                *self.rows.columns,
-                "first + pmod(xxhash64(vec_id), count) AS shard",
-                f"explode(sequence(0L, {blocks - 1})) AS block",
-            ),
+            probes.join(blocks, "shard").selectExpr("*", "pmod(xxhash64(vec_id), blocks) AS block"),
+            stored.selectExpr("*", "explode(sequence(0L, blocks - 1)) AS block"),
             ["shard", "block"],
             partial(_search_shard, k, self._dimension),
             _CANDIDATES,
@@ -184,6 +181,13 @@ class _Shards:
             used += counts[neighbours].max()
         return cls(leaf_rows, firsts, counts)
 
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``shard``. The layout has a row per node, and the tree's sample bounds those."""
+        nodes = list(zip(range(len(self.firsts)), self.firsts.tolist(), self.counts.tolist()))
+        layout = local_frame(rows.sparkSession, nodes, "leaf INT, first INT, count INT")
+        shard = "first + pmod(xxhash64(vec_id), count) AS shard"
+        return rows.join(F.broadcast(layout), "leaf").selectExpr(*rows.columns, shard)
+
 
 def _probes(
     tree: Broadcast, layout: Broadcast, visits: int, k: int, batches: Iterator[pa.RecordBatch]

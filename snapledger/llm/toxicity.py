@@ -110,7 +110,7 @@ def _fit_classifier(texts: DataFrame, voters: Broadcast, label_model: LabelModel
     """Train on parts of the sample side by side, and average the weights (Mann et al., 2009)."""
     trainers = max(min(texts.count(), size) // _ROWS_PER_TRAINER, 1)
     sample = docs.sample_by_hash(texts.select("text"), "text", size).distinct()
-    parts = sample.repartition("text").coalesce(trainers).sortWithinPartitions("text")
+    parts = sample.repartitionById(trainers, F.expr(f"pmod(hash(text), {trainers})")).sortWithinPartitions("text")
     trained = map_partitions(parts, partial(_train, voters, label_model), "rows INT, weights ARRAY<DOUBLE>").toArrow()
     if not len(trained):
         return _initial_weights(voters.value, label_model)

@@ -29,9 +29,11 @@ def scored_by_hand(rows, order: int) -> list[tuple]:
     return [(doc_id, len(words), round(total(words), 5)) for (doc_id, _), words in zip(rows, texts)]
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_scores_use_the_counts_of_all_batches(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "partition_bytes"), [(4, 2**20), (1, 1)], ids=["hash join", "spilling join"])
+def test_scores_use_the_counts_of_all_batches(spark, monkeypatch, order, partition_bytes):
     monkeypatch.setattr(counting, "BATCH_BYTES", 1000)
+    monkeypatch.setattr(counting, "_STORED_BYTES_PER_PARTITION", partition_bytes)
+    monkeypatch.setattr(counting, "_MAX_PARTITIONS", 64)
     rows = [*tangled_corpus(order, 200, 60, 30), (9100, "the very " * 30_000), *ODD_DOCUMENTS]
     scores = backoff_scores(documents(spark, rows), order).collect()
     assert bag((r.doc_id, r.n_words, round(r.log10_score, 5)) for r in scores) == bag(scored_by_hand(rows, order))
