@@ -52,13 +52,15 @@ class ToxicityModel:
         lexicons: Mapping[str, Sequence[str]] = LEXICONS,
         patterns: Mapping[str, str] = PATTERNS,
         max_labels: int = 20_000,
+        max_terms: int = 50_000,
         training_rows: int = 16_384,
     ) -> ToxicityModel:
         """Learn from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``), which may be empty.
 
-        At most ``max_labels`` labels are used, and broadcast. The label model is fitted on the
-        votes of all documents. The classifier is trained on about ``training_rows`` distinct texts,
-        in parts whose weights are averaged. Both samples are chosen by hash and repeat exactly.
+        At most ``max_labels`` labels are used, and broadcast; they add at most ``max_terms`` words and
+        stems to the voters. The label model is fitted on the votes of all documents. The classifier is
+        trained on about ``training_rows`` distinct texts, in parts whose weights are averaged. Both
+        samples are chosen by hash and repeat exactly.
 
         Labels other than 0 and 1, or without a document, are ignored. An id that has both is toxic.
         """
@@ -72,7 +74,7 @@ class ToxicityModel:
         known = keep(docs.bounded_sample(valid, "doc_id", max_labels), "labels")
         texts = documents.selectExpr("doc_id", "make_valid_utf8(text) AS text")
         rows = texts.join(F.broadcast(known), "doc_id", "left").select("text", "label")
-        voters = Voters.of(lexicons, patterns, learn_terms(rows.where("label IS NOT NULL")))
+        voters = Voters.of(lexicons, patterns, learn_terms(rows.where("label IS NOT NULL"), max_terms))
         shared_voters = spark.sparkContext.broadcast(voters)
         label_model = _fit_label_model(rows, shared_voters)
         return cls(voters, label_model, _fit_classifier(texts, shared_voters, label_model, training_rows))

@@ -37,8 +37,6 @@ PATTERNS = {
     "exclaiming": r"[!?]{3}",
 }
 
-MAX_LEARNED_TERMS = 50_000
-
 _STEM_BYTES = (0, 4, 5, 6)
 """Terms are learned as whole words (0), and as word beginnings of so many bytes to cover inflections."""
 _MIN_TOXIC_TEXTS = 3
@@ -108,12 +106,12 @@ class Voters:
         return np.column_stack([dense, hits > 0, *(match.to_numpy(zero_copy_only=False) for match in matches)])
 
 
-def learn_terms(labelled: DataFrame) -> dict[int, np.ndarray]:
+def learn_terms(labelled: DataFrame, max_terms: int) -> dict[int, np.ndarray]:
     """For each stem length, the terms that are far more frequent where ``label`` is 1 than where it is 0.
 
     A term must be in several toxic texts and pass a likelihood-ratio test. Copies and most near
     copies count as one text, or all words of a much-copied text would pass. The strongest
-    ``MAX_LEARNED_TERMS`` are kept.
+    ``max_terms`` are kept.
     """
     with Staging(labelled.sparkSession) as staging:
         described = map_texts(labelled, _describe, "text STRING, label INT, family BIGINT, n_words BIGINT")
@@ -130,7 +128,7 @@ def learn_terms(labelled: DataFrame) -> dict[int, np.ndarray]:
             .where(f"texts >= {_MIN_TOXIC_TEXTS} AND {strength} >= {_MIN_LOG_LIKELIHOOD_RATIO}")
             .where(f"toxic / {toxic_share}D >= {_MIN_RATE_RATIO} * clean / {1 - toxic_share}D")
             .orderBy(F.expr(strength).desc(), "stem", "term")
-            .limit(MAX_LEARNED_TERMS)
+            .limit(max_terms)
             .toArrow()
         )
     stems, terms = learned["stem"].to_numpy(), learned["term"].to_numpy().view(np.uint64)
