@@ -329,12 +329,15 @@ class VersionedTable:
         rows.write.partitionBy(*subfolders).parquet(f"{self.root}/{folder}")
 
     def _bucket_folders(self, folders: Sequence[str | None], buckets: Sequence[int]) -> list[str]:
-        """Those subfolders of versions and bases that exist for the given buckets."""
+        """The parts of versions and bases that hold the given buckets, in as few paths as possible."""
         wanted, found = {f"_bucket={bucket}" for bucket in buckets}, []
         for folder in filter(None, folders):
             inside = Folder(self.spark, self._locate(folder)).names()
-            found += [f"{folder}/{name}" for name in inside if name in wanted]
-            found += self._bucket_folders([f"{folder}/{n}" for n in inside if n.startswith("_type=")], buckets)
+            if wanted.issuperset(inside):
+                found.append(folder)
+            else:
+                found += [f"{folder}/{name}" for name in inside if name in wanted]
+                found += self._bucket_folders([f"{folder}/{n}" for n in inside if n.startswith("_type=")], buckets)
         return found
 
     def _folders_until(self, ordinal: int) -> tuple[str | None, list[str]]:
