@@ -16,7 +16,7 @@ from math import log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.sql import all_of, array_of, count_of, exprs, quoted
+from snapledger.functions.sql import array_of, count_of, exprs, quoted
 from snapledger.functions.text import folded
 from snapledger.operators.series import SnapshotSeries, last_per_group
 from snapledger.operators.skew import join_lookup

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.hashing import FINGERPRINT, hash_halves
-from snapledger.functions.sql import array_of, exprs, listed, literal, quoted
+from snapledger.functions.sql import array_of, exprs, listed, quoted
 from snapledger.operators.series import Calendar, SnapshotSeries, last_per_group
 from snapledger.operators.skew import join_lookup
 from snapledger.sources.workspace import Workspace

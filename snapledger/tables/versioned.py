@@ -9,7 +9,7 @@ from functools import reduce
 from itertools import count, islice
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from snapledger.functions.sql import array_of, listed, quoted
 from snapledger.layout import Layout
@@ -142,7 +142,9 @@ class VersionedTable:
         base, later = self._folders_until(self.history.latest)
         folders = [base, *later]
         if self.bucketing and set(self.bucketing.columns) <= set(keys):
-            buckets = wanted.selectExpr(self.bucketing.bucket).distinct()
+            # Hashes depend on the type, so the keys are hashed as they are stored.
+            typed = (f"try_cast({quoted(n)} AS {self.schema[n].dataType.simpleString()}) AS {quoted(n)}" for n in keys)
+            buckets = wanted.selectExpr(*typed).selectExpr(self.bucketing.bucket).distinct()
             touched = [bucket for (bucket,) in collect_metadata(buckets, "buckets", self.bucketing.count)]
             folders = self._bucket_folders(folders, touched)
         log = self._log_of(folders)
