@@ -8,13 +8,15 @@ is arranged to move about nine bytes for each n-gram:
    arrays. Even an n-gram that makes up a third of the corpus is thus sent once per batch.
 3. Each partition explodes those rows, sums them into its part of the count table, and joins that
    with the exploded rows. Neither step shuffles again.
-4. Only the totals of n-grams found in several batches go back, by position in the batch's list.
+4. Only the totals of n-grams found in several batches go back, by their position in the batch's
+   list and again as one row per batch and partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,9 @@ Extractor = Callable[[pa.Array], np.ndarray]
 """Turns texts into the unsigned 64-bit hashes of the n-grams to be counted, one per occurrence."""
 
 BATCH_BYTES = 4 * 2**20
+
+_CODEC = "zstd"
+_ANSWERS = "batch BIGINT, extractor INT, bytes INT, content BINARY"
 _STORED_BYTES_PER_PARTITION = 2**20
 """Compressed text that yields about half a million n-grams: a count table of some 50 MB."""
 _MAX_PARTITIONS = 2**15
@@ -40,17 +45,19 @@ _MAX_PARTITIONS = 2**15
 class CorpusCounts:
     """The corpus-wide counts that one batch has asked for."""
 
-    def __init__(self, totals: pa.Table):
-        self._extractors, self._positions, self._totals = (
-            totals[name].to_numpy() for name in ("extractor", "position", "total")
-        )
+    def __init__(self, answers: pa.Table):
+        self._answers = answers.select(["extractor", "bytes", "content"]).to_pylist()
 
     def of(self, ngrams: np.ndarray, extractor: int = 0) -> np.ndarray:
         """The count of each n-gram. ``ngrams`` must be what that extractor gives for the batch."""
         order = np.argsort(ngrams)
         local = np.diff(run_offsets(ngrams[order]))
-        totals, answered = local.copy(), self._extractors == extractor
-        totals[self._positions[answered]] = self._totals[answered]
+        totals = local.copy()
+        for answer in self._answers:
+            if answer["extractor"] == extractor:
+                content = pa.decompress(answer["content"], answer["bytes"], _CODEC)
+                gaps, answered = np.frombuffer(content, "<i8").reshape(2, -1)
+                totals[np.cumsum(gaps)] = answered
         counts = np.empty(len(ngrams), np.int64)
         counts[order] = np.repeat(totals, local)
         return counts
@@ -72,15 +79,15 @@ def map_with_counts(
     batches = staging.write(stored.selectExpr("monotonically_increasing_id() AS batch", "content"), "batches")
     # By default Spark shuffles again for a join on more columns than its input is partitioned by.
     with settings.configured(rows.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
-        totals = [
-            staging.write(_shared_totals(batches, extractor), "totals").selectExpr("*", f"{index}Y AS extractor")
+        answers = [
+            staging.write(map_partitions(_shared_totals(batches, extractor), partial(_answers, index), _ANSWERS))
             for index, extractor in enumerate(extractors)
         ]
 
-    def apply(batch: pa.Table, answers: pa.Table) -> Columns:
-        return function(_decompress(batch["content"][0]), CorpusCounts(answers))
+    def apply(batch: pa.Table, its_answers: pa.Table) -> Columns:
+        return function(_decompress(batch["content"][0]), CorpusCounts(its_answers))
 
-    return map_cogroups(batches, reduce(DataFrame.union, totals), ["batch"], apply, schema)
+    return map_cogroups(batches, reduce(DataFrame.union, answers), ["batch"], apply, schema)
 
 
 def _shared_totals(batches: DataFrame, extractor: Extractor) -> DataFrame:
@@ -103,7 +110,9 @@ def _shared_totals(batches: DataFrame, extractor: Extractor) -> DataFrame:
         .where("places > 1")
     )
     joined = exploded.join(count_table.hint("shuffle_hash" if partitions == in_memory else "merge"), ["part", "ngram"])
-    return joined.where("total > count").select("batch", "position", "total")
+    totals = joined.where("total > count").select("batch", "position", "total")
+    # A hash join leaves the rows of each batch together, as they came.
+    return totals if partitions == in_memory else totals.sortWithinPartitions("batch", "position")
 
 
 def _shares(extractor: Extractor, partitions: int, stored: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -117,9 +126,19 @@ def _shares(extractor: Extractor, partitions: int, stored: Iterator[pa.RecordBat
             yield parts[firsts], np.full(len(firsts), batch), firsts, *lists
 
 
+def _answers(extractor: int, totals: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each run of one batch's totals as one compressed row: the gaps between positions, then the totals."""
+    for rows in totals:
+        batches, positions, counts = (column.to_numpy() for column in rows.columns)
+        runs = run_offsets(batches)
+        parts = [np.array([np.diff(positions[a:b], prepend=0), counts[a:b]], "<i8") for a, b in pairwise(runs)]
+        contents = [pa.compress(part.tobytes(), _CODEC, asbytes=True) for part in parts]
+        yield batches[runs[:-1]], [extractor] * len(parts), [part.nbytes for part in parts], contents
+
+
 def _compress(rows: pa.RecordBatch) -> Columns:
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=_CODEC, use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
         stream.write_batch(rows)
     return [[sink.getvalue().to_pybytes()]]
