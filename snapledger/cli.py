@@ -165,7 +165,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command is None:
         for name, job in JOBS.items():
-            print(f"{name:34}{job.__doc__.splitlines()[0]}")
+            print(f"{name:35} {job.__doc__.splitlines()[0]}")
         return
 
     logging.basicConfig(format="%(levelname)s %(message)s")

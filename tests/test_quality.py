@@ -182,7 +182,7 @@ def test_a_feed_is_ingested_from_its_spec_alone(spark, tmp_path, either_scale):
     assert bag(published.drop("account")) == bag(result.accepted.drop("account"))
     accounts = {row.account for row in published.collect()}
     assert len(accounts) == 4 and accounts.isdisjoint({1, 2, 8, 9})
-    assert published.schema["account"].metadata == {"confidentiality_level": 4}
+    assert published.schema["account"].metadata == {"table_level": 2, "confidentiality_level": 4, "anonymised": True}
     assert list((tmp_path / "out" / "accounts_clean").rglob("*.orc"))
 
 
