@@ -62,10 +62,12 @@ def map_cogroups(
     """Apply a function to both sides' rows of each key. The caller must bound their number."""
     arrow_schema = _prepare(left.sparkSession, schema)
 
-    def run(one, other):
-        return pa.table(list(function(one, other)), schema=arrow_schema)
+    def run(left_rows, right_rows):
+        return pa.table(list(function(left_rows, right_rows)), schema=arrow_schema)
 
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, schema)
+    # Renaming gives fresh columns; Spark refuses a cogroup of sides that share one.
+    one, other = (side.toDF(*side.columns).groupBy(*keys) for side in (left, right))
+    return one.cogroup(other).applyInArrow(run, schema)
 
 
 def text_struct(spark: SparkSession, function: Callable[[pa.Array], Columns], schema: str) -> Column:
