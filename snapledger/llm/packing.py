@@ -44,7 +44,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int
 
 
 def _cut(file: Broadcast, end_id: int, capacity: int, rows: pa.RecordBatch) -> Columns:
-    ids, offsets = worker_cache(file.value).encode(rows["text"])
+    ids, offsets = worker_cache(file).encode(rows["text"])
     ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
     counts = -(-totals // capacity)
     owners, numbers = np.repeat(np.arange(len(rows)), counts), ranges(0, counts)

@@ -41,7 +41,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, table_size: int = 2**16)
 
 
 def _count(file: Broadcast, frequent: Broadcast, texts: pa.Array) -> Columns:
-    cache = worker_cache(file.value)
+    cache = worker_cache(file)
     pretokens = cache.vocabulary.pretokens(texts)
     lengths = frequent.value.get(pretokens.hashes)
     missed = np.flatnonzero(lengths < 0)
@@ -61,7 +61,7 @@ def _frequent_lengths(documents: DataFrame, file: Broadcast, size: int) -> HashT
 
 
 def _nominate(file: Broadcast, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    cache, counts, seen = worker_cache(file.value), Counter(), 0
+    cache, counts, seen = worker_cache(file), Counter(), 0
     for texts in (batch["text"][part] for batch in batches for part in text_slices(batch["text"])):
         pretokens = cache.vocabulary.pretokens(texts)
         hashes, first, times = np.unique(pretokens.hashes.view(np.int64), return_index=True, return_counts=True)

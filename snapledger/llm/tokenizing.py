@@ -11,12 +11,13 @@ import json
 import os
 from array import array
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -188,8 +189,16 @@ class EncodingCache:
         return starts, offsets[entries + 1] - starts
 
 
-@lru_cache(maxsize=1)
-def worker_cache(file: TokenizerFile) -> EncodingCache:
-    """The cache of this Python worker, which Spark keeps alive from task to task."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return EncodingCache(Vocabulary(file))
+_caches: WeakKeyDictionary[Broadcast, EncodingCache] = WeakKeyDictionary()
+
+
+def worker_cache(file: Broadcast) -> EncodingCache:
+    """This Python worker's cache for a broadcast :class:`TokenizerFile`.
+
+    A worker keeps a broadcast for as long as its tasks use it. The cache lives just as long, so it
+    serves task after task of one job and takes no memory from the next.
+    """
+    if file not in _caches:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        _caches[file] = EncodingCache(Vocabulary(file.value))
+    return _caches[file]
