@@ -19,7 +19,7 @@ from snapledger.layout import Layout
 from snapledger.operators import records
 from snapledger.operators.diff import net_as_changes, per_distinct_row, row_difference
 from snapledger.operators.rowlog import SIGN
-from snapledger.operators.skew import HotKeys, join_lookup, with_group_totals
+from snapledger.operators.skew import HotKeys, estimated_bytes, join_lookup, with_group_totals
 from snapledger.sources.small import local_frame
 from snapledger.sources.workspace import side_by_side
 from snapledger.streaming.inbox import StreamJob
@@ -29,6 +29,8 @@ from snapledger.tables.versioned import Bucketing, VersionedTable
 KEY_BUCKETS = 16
 """The default for new state tables. Choose enough buckets that a typical batch touches few of them."""
 
+_BUCKET_BYTES, _MIN_BUCKETS, _MAX_BUCKETS = 128 * 2**20, 4, 2**16
+
 
 def _day_of(moment: str) -> str:
     return time_slot(moment, 24 * 60)
@@ -205,9 +207,13 @@ class Upserter(StreamJob):
 
     @classmethod
     def create(
-        cls, spark: SparkSession, root: str, initial: DataFrame, keys: Sequence[str], buckets: int = KEY_BUCKETS
+        cls, spark: SparkSession, root: str, initial: DataFrame, keys: Sequence[str], buckets: int | None = None
     ) -> Upserter:
-        """Open the job, first copying the rows ``initial`` into key buckets as version 0 if it is new."""
+        """Open the job, first copying the rows ``initial`` into key buckets as version 0 if it is new.
+
+        By default there are as many buckets as those rows fill. Ask for more if the table will grow much.
+        """
+        buckets = buckets or min(max(estimated_bytes(initial) // _BUCKET_BYTES, _MIN_BUCKETS), _MAX_BUCKETS)
         stamped = StructType([*initial.schema, *StructType.fromDDL(cls._STAMP)])
         table = VersionedTable.create(spark, f"{root}/table", stamped, keys, bucketing=Bucketing(keys, buckets))
         unchanged = "NULL AS changed_at", "NULL AS change_id", "false AS is_deleted", "'INSERT' AS _change_type"

@@ -128,7 +128,7 @@ def test_a_small_batch_with_a_very_late_row_reads_only_the_parts_it_touches(spar
     for module in (sharded, versioned):
         monkeypatch.setattr(module, "read_folders", recording)
     job.handle(edits(spark, (-1, 0, "very late"), (500, 19 * 24 * 60, "recent")), 1)
-    assert 1 <= len(opened) <= 3, "two of the twenty days, and one of the sixteen buckets"
+    assert 1 <= len(opened) <= 3, "two of the twenty days, and one bucket"
 
 
 def test_a_shard_of_many_small_batches_is_merged(spark, tmp_path, monkeypatch):
