@@ -226,6 +226,20 @@ def join_salted(
     return join("inner").unionByName(unmatched, allowMissingColumns=True)
 
 
+def join_spread(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], *, probed: DataFrame | None = None
+) -> DataFrame:
+    """An inner join of distinct, possibly skewed ``rows`` with a table that :func:`join_lookup` cannot take.
+
+    ``other`` may have several rows per key, or rows of any size, because those of hot keys are copied
+    to each salt and not broadcast. ``probed`` has the same keys as ``rows`` and is cheaper to read.
+    """
+    if will_broadcast(other):
+        return rows.join(other, list(keys))
+    hot = HotKeys.find(rows if probed is None else probed, keys)
+    return join_salted(rows, other, keys, hot_left=hot, hot_right=HotKeys(tuple(keys)))
+
+
 def _counted_fanouts(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: int) -> DataFrame:
     """For every key, into how many parts to deal each side, for when hot keys are too many to list."""
     names = [quoted(key) for key in keys]

@@ -9,7 +9,7 @@ from snapledger.operators import skew
 from snapledger.operators.graph import connected_components, follow_chains
 from snapledger.operators.ordering import FILE_POSITION, sorted_evenly, with_rank
 from snapledger.operators.records import change_intervals
-from snapledger.operators.skew import HotKeys, join_lookup, join_salted, repeat_rows
+from snapledger.operators.skew import HotKeys, join_lookup, join_salted, join_spread, repeat_rows
 from snapledger.settings import configured
 from snapledger.sources.small import local_frame
 from snapledger.sources.workspace import Scratch, Workspace
@@ -55,6 +55,13 @@ def test_a_big_key_is_hot_only_if_it_outgrows_a_task_or_gets_multiplied(spark, s
             assert HotKeys.find(rows.coalesce(1), ["k"], multiplied=True)
 
 
+def test_a_spread_join_is_a_plain_join_with_even_tasks(spark, skewed):
+    other = spark.range(ROWS).selectExpr("id DIV 2 AS k", "id AS found")
+    joined = join_spread(skewed, other, ["k"]).select("k", "id", "found")
+    assert bag(joined) == bag(skewed.join(other, "k"))
+    assert biggest_task_share(joined) < 0.3 < biggest_task_share(skewed.join(other, "k"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_is_a_plain_join_with_even_tasks(spark, skewed, listed, how):
     lookup = spark.range(0, ROWS, 4).selectExpr("int(id) AS k", "id + 1 AS found")
