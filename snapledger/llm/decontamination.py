@@ -1,7 +1,8 @@
 """Finding and removing benchmark text in training documents, with Spark SQL functions only.
 
 The hashes of all windows of the benchmark are broadcast as a set. Each document's windows are
-probed against it in the scan, and the few hits are verified by their words.
+probed against it in the scan, and the hits are verified by their words, in a join that salts the
+passages which very many documents quote.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from snapledger.functions.sql import array_of, literal
 from snapledger.functions.text import ascii_lower
 from snapledger.llm import documents as docs
 from snapledger.llm.staging import Staging, keep
+from snapledger.operators.bloom import split_by_filter
+from snapledger.operators.skew import join_spread
 from snapledger.sources.small import collect_metadata
 
 SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
@@ -30,7 +33,7 @@ def mark_contamination(
 
     Words are runs of ASCII letters, digits and characters outside ASCII, with A-Z lower-cased. A
     window is ``window`` consecutive words of an item, or all words of a shorter item. With more
-    than ``max_broadcast`` windows the hashes are joined by a shuffle, with the same result.
+    than ``max_broadcast`` windows a filter of fixed size stands in for the set, with the same result.
 
     Returns every row with ``n_words``, ``n_hit``, ``hit_spans`` (word ranges), ``item_ids``
     (sorted) and ``clean_text``, the text without the hit words. These replace columns of the
@@ -68,15 +71,13 @@ def _findings(documents: DataFrame, benchmark: DataFrame, window: int, max_broad
     with Staging(documents.sparkSession) as staging:
         wanted = staging.write(_item_windows(benchmark, window), "windows")
         by_length = dict(collect_metadata(wanted.groupBy("length").count(), "window lengths"))
-        hashes = wanted.select("hash").distinct()
+        windows, hashes = _document_windows(documents, sorted(by_length)), wanted.select("hash")
         if sum(by_length.values()) <= max_broadcast:
-            hashes = F.broadcast(hashes)
-        hits = (
-            _document_windows(documents, sorted(by_length))
-            .join(hashes, "hash", "left_semi")
-            .selectExpr("row_key", "start", "start + length AS end", "array_join(ngram, ' ') AS phrase")
-            .join(wanted.select("phrase", "item_id"), "phrase")
-        )
+            suspects = windows.join(F.broadcast(hashes.distinct()), "hash", "left_semi")
+        else:
+            suspects, _ = split_by_filter(windows, hashes, ["hash"])
+        phrases = suspects.selectExpr("row_key", "start", "start + length AS end", "array_join(ngram, ' ') AS phrase")
+        hits = join_spread(staging.write(phrases, "suspects"), wanted.select("phrase", "item_id"), ["phrase"])
         return keep(docs.merged_spans(hits, "sort_array(collect_set(item_id)) AS item_ids"), "contamination")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.sql import exprs, literal, quoted
 from snapledger.operators.bloom import FILTER_WORDS, split_by_filter
+from snapledger.operators.skew import HotKeys, task_count
 
 ROW_KEY = "concat_ws(':', hex(xxhash64(text)), doc_id) AS row_key"
 """Never null, and equal only for rows with the same id and text, which get the same findings."""
@@ -33,11 +34,24 @@ def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
     Findings grow with the corpus and are never broadcast. A filter of fixed size lets the documents
     that have none pass without a shuffle, for as long as there are too few findings to fill it.
     """
-    rows, merged = wrapped(documents), findings.hint("merge")
+    rows = wrapped(documents)
+    # A row repeats no more often than its id, so the texts are only probed if some id is hot.
+    hot_ids = HotKeys.find(documents.select("doc_id"), ["doc_id"])
+    hot = HotKeys.find(rows, ["row_key"]) if hot_ids else HotKeys(("row_key",))
     if findings.count() > _FINDINGS_PER_FILTER_WORD * FILTER_WORDS:
-        return rows.join(merged, "row_key", "left")
+        return _join_findings(rows, findings, hot)
     suspects, clean = split_by_filter(rows, findings, ["row_key"])
-    return suspects.join(merged, "row_key", "left").unionByName(clean, allowMissingColumns=True)
+    return _join_findings(suspects, findings, hot).unionByName(clean, allowMissingColumns=True)
+
+
+def _join_findings(rows: DataFrame, findings: DataFrame, hot: HotKeys) -> DataFrame:
+    """A left join in which the copies of a hot row, having no content to differ by, are salted by their split."""
+    if not hot:
+        return rows.join(findings.hint("merge"), "row_key", "left")
+    salts = f"IF({hot.condition}, {task_count(rows.sparkSession)}, 1)"
+    dealt = rows.selectExpr("*", f"spark_partition_id() % {salts} AS salt")
+    copied = findings.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
+    return dealt.join(copied.hint("merge"), ["row_key", "salt"], "left").drop("salt")
 
 
 def unwrapped(rows: DataFrame, added: Mapping[str, str]) -> DataFrame:

@@ -7,6 +7,7 @@ also share a prefix token under each further order, and only then are the sets c
 
 Equal sets are joined as one. A shingle that only one document has comes first in every order and
 can be in no intersection, so most documents are ruled out where they lie and never shuffled.
+A big group of copies is a hot key in every later join, by set, token or component, and each splits it.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from snapledger.llm.staging import Staging, keep
 from snapledger.llm.tasks import Columns
 from snapledger.llm.words import Words, window_hashes
 from snapledger.operators.graph import connected_components
+from snapledger.operators.skew import join_lookup, join_spread
 
 _TILE_SIDE = 256
 
@@ -77,7 +79,8 @@ class JaccardJoin:
             profiles, sets = self._distinct_sets(documents, staging)
             entries = self._index(sets, staging).selectExpr("*", "set_id AS component")
             links = self._verified(self._pairs_across_components(entries, staging), sets, staging)
-            members = profiles.select("doc_id", "fingerprint").join(sets, "fingerprint", "left")
+            set_ids = sets.select("fingerprint", "set_id")
+            members = join_lookup(profiles.select("doc_id", "fingerprint"), set_ids, ["fingerprint"])
             return (
                 keep(links.toDF("set_id", "other_set_id", "similarity"), "links"),
                 keep(members.select("doc_id", "set_id"), "members"),
@@ -86,10 +89,9 @@ class JaccardJoin:
     def _grouped(self, documents: DataFrame) -> DataFrame:
         with Staging(documents.sparkSession) as staging:
             profiles, sets = self._distinct_sets(documents, staging)
-            placed = _with_component(sets.select("set_id", "fingerprint", "first"), self._roots(sets, staging))
-            firsts = staging.write(placed.groupBy("component").agg(F.expr("min(first) AS first")), "firsts")
-            labels = placed.select("fingerprint", "component").join(firsts, "component")
-            grouped = profiles.join(labels, "fingerprint", "left").selectExpr(
+            labels = _first_rows(sets, self._roots(sets, staging), staging)
+            rows = profiles.select("row_key", "doc_id", "size", "fingerprint")
+            grouped = join_lookup(rows, labels, ["fingerprint"]).selectExpr(
                 "row_key",
                 "doc_id",
                 "size AS n_shingles",
@@ -185,7 +187,7 @@ class JaccardJoin:
         )
         centre = "min(struct(size - rest AS rarer, set_id, size, rest)) AS centre"
         tokens = postings.groupBy("token").agg(*exprs(centre, "min(size) AS least_size", "count(*) AS sets"))
-        entries = postings.join(staging.write(tokens.where("sets > 1"), "tokens"), "token")
+        entries = join_lookup(postings, staging.write(tokens.where("sets > 1"), "tokens"), ["token"], "inner")
         viable = entries.where(self._reaches("rest", "size + least_size"))
         return staging.write(viable.drop("least_size", "sets"), "entries")
 
@@ -203,7 +205,7 @@ class JaccardJoin:
             .agg(*exprs("max_by(component, count) AS main", "sum(count) AS sets", "max(count) AS in_main"))
             .where("sets > in_main")
         )
-        members = entries.join(staging.write(mixed, "mixed"), "token")
+        members = join_lookup(entries, staging.write(mixed, "mixed"), ["token"], "inner")
         tiles = {"row": f"ceil((sets - in_main) / {_TILE_SIDE})", "column": f"ceil(sets / {_TILE_SIDE})"}
 
         def side(rows: DataFrame, name: str, dealt: str, copied: str) -> DataFrame:
@@ -224,7 +226,8 @@ class JaccardJoin:
 
     def _verified(self, candidates: DataFrame, sets: DataFrame, staging: Staging) -> DataFrame:
         """The links (``node``, ``other``, ``similarity``) among pairs of set ids, which may repeat."""
-        pairs = candidates.toDF("a", "b").selectExpr("least(a, b) AS node", "greatest(a, b) AS other").distinct()
+        ordered = candidates.toDF("a", "b").selectExpr("least(a, b) AS node", "greatest(a, b) AS other")
+        pairs = staging.write(ordered.distinct(), "pairs")
         prefixes = [f"prefix_{order}" for order in range(1, self.orders)]
         in_all_orders = all_of(f"arrays_overlap(a.{prefix}, b.{prefix})" for prefix in prefixes)
         filtered = _with_sides(pairs, sets, ["size", *prefixes]).where(in_all_orders).select("node", "other")
@@ -237,9 +240,21 @@ class JaccardJoin:
 
 
 def _with_sides(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFrame:
-    """Add those columns of both sets of each pair, as the structs ``a`` and ``b``."""
+    """Add those columns of both sets of each pair, as the structs ``a`` and ``b``.
+
+    The centre of a group is in as many pairs as the group has members, on either side.
+    """
     sides = sets.select("set_id", F.struct(*columns))
-    return pairs.join(sides.toDF("node", "a"), "node").join(sides.toDF("other", "b"), "other")
+    with_one = join_spread(pairs, sides.toDF("node", "a"), ["node"])
+    return join_spread(with_one, sides.toDF("other", "b"), ["other"], probed=pairs)
+
+
+def _first_rows(sets: DataFrame, roots: DataFrame, staging: Staging) -> DataFrame:
+    """For the ``fingerprint`` of each set, the ``first`` row of its whole component."""
+    placed = staging.write(_with_component(sets.select("set_id", "fingerprint", "first"), roots), "placed")
+    firsts = staging.write(placed.groupBy("component").agg(F.expr("min(first) AS first")), "firsts")
+    labels = join_lookup(placed.select("fingerprint", "component"), firsts, ["component"], "inner")
+    return staging.write(labels.drop("component"), "labels")
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from snapledger.llm.counting import CorpusCounts, map_with_counts
 from snapledger.llm.staging import Staging, keep
 from snapledger.llm.tasks import Columns, map_partitions
 from snapledger.llm.words import Words, window_hashes
+from snapledger.operators.skew import join_lookup
 
 SEPARATORS = r"\x20\x09-\x0D"
 
@@ -85,7 +86,7 @@ def _repeats(passages: DataFrame, window: int, max_subtree: int, staging: Stagin
         if crowded.isEmpty():
             return
         leaves = staging.write(crowded.groupBy("leaf").agg(F.expr("min(doc_id) AS first_id")), "leaves")
-        merged = crowded.join(leaves, "leaf")
+        merged = join_lookup(crowded, leaves, ["leaf"], "inner")
         yield merged.where("doc_id > first_id").select("row_key", "start", "end")
         passages = merged.where("doc_id = first_id").select("row_key", "doc_id", "text", "start")
 

@@ -16,7 +16,7 @@ from snapledger.functions.sql import literal
 from snapledger.functions.text import ascii_lower
 from snapledger.llm import documents as docs
 from snapledger.llm.staging import Staging, keep
-from snapledger.operators.skew import task_count
+from snapledger.operators.skew import join_lookup, task_count
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -46,7 +46,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         targets = staging.write(parsed.select("host", "path").distinct(), "targets")
         best = keep(_best_rules(targets, staging.write(_canonical(rules), "rules"), staging), "url_rules")
     return docs.unwrapped(
-        parsed.join(best, ["host", "path"], "left"),
+        join_lookup(parsed, best, ["host", "path"]),
         {"host": "host", "path": "path", "rule": "rule.text", "verdict": f"coalesce(rule.verdict, {literal(default)})"},
     )
 

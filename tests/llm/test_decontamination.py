@@ -32,7 +32,7 @@ def marked_by_hand(doc_id: int | None, text: str | None, items, window: int) ->
     return doc_id, len(words), len(hit), tuple(sorted(found - {None})), kept
 
 
-@pytest.mark.parametrize("max_broadcast", [10_000, 0], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("max_broadcast", [10_000, 0], ids=["hash set", "filter"])
 def test_exactly_the_words_of_benchmark_windows_are_hit(spark, at_scale, max_broadcast):
     tangled = tangled_corpus(1, 160, 25, 30)
     items = [*tangled[-12:], (900, "VERY, same!"), (900, "ΟΔΟΣ straße"), (None, "one"), (901, None), (902, "?!")]
