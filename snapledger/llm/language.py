@@ -30,6 +30,7 @@ MAX_LANGUAGES = 512
 
 _NGRAM_LENGTHS = (2, 3, 4)
 _BITS_PER_NGRAM = 16
+_HELD_NGRAMS = 2**20
 _BORROWED_RATIO = 8
 """An n-gram that another language uses this many times as often counts as quoted from that one."""
 # Odd 32-bit multipliers: one to chain the characters of an n-gram, and one for each probe.
@@ -162,17 +163,30 @@ def _ngrams(letters: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarr
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Each batch's counts per language and n-gram, so that frequent ones are shuffled only once."""
+    """A task's counts per language and n-gram, added up until they fill the room that they are given."""
+    held: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+
+    def drained() -> Iterator[Columns]:
+        while held:
+            language, (ngrams, counts) = held.popitem()
+            yield pa.repeat(language, len(ngrams)), ngrams.view(np.int32), counts
+
     for batch in batches:
-        for language in pc.unique(batch["lang"]):
+        for language in pc.unique(batch["lang"]).to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             counted = [
                 np.unique(ngrams[within_text], return_counts=True)
                 for part in text_slices(texts)
                 for ngrams, within_text in _ngrams(*_letters(texts[part]))
             ]
-            ngrams, counts = map(np.concatenate, zip(*counted))
-            order = np.argsort(ngrams)
-            runs = run_offsets(ngrams[order])
-            distinct = ngrams[order[runs[:-1]]].view(np.int32)
-            yield pa.repeat(language, len(distinct)), distinct, sums_of(counts[order], runs)
+            held[language] = _added_up([*counted, held[language]] if language in held else counted)
+        if sum(len(ngrams) for ngrams, _ in held.values()) > _HELD_NGRAMS:
+            yield from drained()
+    yield from drained()
+
+
+def _added_up(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    ngrams, counts = map(np.concatenate, zip(*counted))
+    order = np.argsort(ngrams)
+    runs = run_offsets(ngrams[order])
+    return ngrams[order[runs[:-1]]], sums_of(counts[order], runs)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -35,6 +37,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -81,6 +84,13 @@ def text_struct(spark: SparkSession, function: Callable[[pa.Array], Columns], sc
     return F.arrow_udf(run, StructType.fromDDL(schema))(F.expr("make_valid_utf8(text)"))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would each keep their highest peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     ship_library(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
