@@ -26,7 +26,7 @@ from snapledger import settings
 from snapledger.functions.sql import exprs
 from snapledger.llm.arrays import list_array, run_offsets
 from snapledger.llm.staging import Staging
-from snapledger.llm.tasks import Columns, map_cogroups, map_partitions, map_texts
+from snapledger.llm.tasks import Columns, map_cogroups, map_partitions, map_texts, sliced
 from snapledger.operators.skew import estimated_bytes, task_count
 
 Extractor = Callable[[pa.Array], np.ndarray]
@@ -118,7 +118,8 @@ def _shared_totals(batches: DataFrame, extractor: Extractor) -> DataFrame:
 def _shares(extractor: Extractor, partitions: int, stored: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for rows in stored:
         for batch, content in zip(rows["batch"].to_pylist(), rows["content"]):
-            ngrams, counts = np.unique(extractor(_decompress(content)["text"]), return_counts=True)
+            extracted = np.concatenate([extractor(part["text"]) for part in sliced([_decompress(content)])])
+            ngrams, counts = np.unique(extracted, return_counts=True)
             parts = (ngrams >> 32) * partitions >> 32
             offsets = run_offsets(parts)
             firsts = offsets[:-1]

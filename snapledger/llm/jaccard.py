@@ -27,7 +27,7 @@ from snapledger.llm import documents as docs
 from snapledger.llm.arrays import list_array, mix, offsets_of, owners_of, ranges, run_starts, sums_of
 from snapledger.llm.counting import CorpusCounts, map_with_counts
 from snapledger.llm.staging import Staging, keep
-from snapledger.llm.tasks import Columns
+from snapledger.llm.tasks import Columns, text_slices
 from snapledger.llm.words import Words, window_hashes
 from snapledger.operators.graph import connected_components
 from snapledger.operators.skew import join_lookup, join_spread
@@ -130,7 +130,7 @@ class JaccardJoin:
         schema = "row_key STRING, doc_id BIGINT, fingerprint BINARY, size BIGINT, n_shared BIGINT, "
         schema += ", ".join(f"{name} ARRAY<BIGINT>" for name in lists)
         with Staging(documents.sparkSession) as counting:
-            shingles = [lambda texts: self._shingle_sets(texts)[0]]
+            shingles = [lambda texts: self._shingles(texts)[0]]
             counted = map_with_counts(docs.keyed_texts(documents), shingles, self._profile, schema, counting)
             profiles = staging.write(counted, "profiles")
         first = "min(struct(doc_id IS NULL AS nameless, doc_id, row_key)) AS first"
@@ -138,8 +138,8 @@ class JaccardJoin:
         sets = profiles.where("n_shared > 0").groupBy("fingerprint").agg(*exprs(first, *alike))
         return profiles, staging.write(sets.selectExpr("monotonically_increasing_id() AS set_id", "*"), "sets")
 
-    def _shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted, distinct shingles of each text laid end to end, and their offsets."""
+    def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted, distinct shingles of each text laid end to end, and how many each text has."""
         words = Words.split(pc.ascii_lower(texts))
         # Blanks after each text fill up the one shingle of a text that is too short.
         origins = offsets_of(words.counts + self.shingle_words)
@@ -151,12 +151,13 @@ class JaccardJoin:
         for start, end in pairwise(offsets.tolist()):
             shingles[start:end].sort()
         distinct = run_starts(shingles, owners_of(offsets))
-        return shingles[distinct], offsets_of(sums_of(distinct, offsets, np.int64))
+        return shingles[distinct], sums_of(distinct, offsets, np.int64)
 
     def _profile(self, rows: pa.RecordBatch, counts: CorpusCounts) -> Columns:
         """Each set's shared shingles and prefixes; none if its prefix holds only unshared ones."""
-        shingles, offsets = self._shingle_sets(rows["text"])
-        sizes, frequencies = np.diff(offsets), counts.of(shingles)
+        parts = (self._shingles(rows["text"][part]) for part in text_slices(rows["text"]))
+        shingles, sizes = map(np.concatenate, zip(*parts))
+        offsets, frequencies = offsets_of(sizes), counts.of(shingles)
         halves = np.column_stack([sums_of(mix(shingles, seed), offsets) for seed in (0, 1)])
         numerator, denominator = self._ratio
         least_overlaps = np.maximum(-(-sizes * numerator // denominator), 1)

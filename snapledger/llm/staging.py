@@ -15,8 +15,6 @@ _WRITE_SETTINGS = {
     # Nothing reads a step's shuffle once its table is written. Left to the garbage collector,
     # the shuffles of all steps would pile up on the executors' disks.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # On its way to Python a batch is held several times over, all outside the executor's heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 

@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm import documents as docs
-from snapledger.llm.arrays import list_array, owners_of, run_offsets
+from snapledger.llm.arrays import list_array, offsets_of, owners_of, run_offsets, sums_of
 from snapledger.llm.counting import CorpusCounts, map_with_counts
 from snapledger.llm.staging import Staging, keep
-from snapledger.llm.tasks import Columns, map_partitions
+from snapledger.llm.tasks import Columns, map_partitions, sliced
 from snapledger.llm.words import Words, window_hashes
 from snapledger.operators.skew import join_lookup
 
@@ -138,23 +138,31 @@ def _shared_suffixes(passages: DataFrame, window: int, length: int, staging: Sta
 
 
 def _list_suffixes(window: int, length: int, passages: pa.RecordBatch, counts: CorpusCounts) -> Columns:
+    parts = (_locate_suffixes(window, length, part) for part in sliced([passages]))
+    per_passage, prefixes, *places = map(np.concatenate, zip(*parts))
+    siblings = counts.of(prefixes)
+    fields = [field[siblings > 1] for field in (prefixes.view(np.int64), siblings, *places)]
+    offsets = offsets_of(sums_of(siblings > 1, offsets_of(per_passage), np.int64))
+    suffixes = list_array(pa.StructArray.from_arrays(fields, _SUFFIX_FIELDS), offsets)
+    return passages["row_key"], passages["doc_id"], passages["text"], suffixes
+
+
+def _locate_suffixes(window: int, length: int, passages: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """How many suffixes each passage has, then their prefixes, and where they lie in words and in bytes."""
     words = Words.split(passages["text"])
-    sampled = _Suffixes.of(words, window, length)
-    siblings = counts.of(sampled.prefixes)
-    prefixes, heads, starts, ends, siblings = (column[siblings > 1] for column in (*sampled, siblings))
+    prefixes, heads, starts, ends = _Suffixes.of(words, window, length)
     offsets = np.searchsorted(heads, words.offsets)
     owners = owners_of(offsets)
     shift = (passages["start"].to_numpy() - words.offsets[:-1])[owners]
     in_words = starts + shift, ends + shift, heads - starts
     in_bytes = words.starts[starts] - words.text_offsets[owners], words.ends[ends - 1] - words.starts[starts]
-    suffixes = pa.StructArray.from_arrays([prefixes.view(np.int64), siblings, *in_words, *in_bytes], _SUFFIX_FIELDS)
-    return passages["row_key"], passages["doc_id"], passages["text"], list_array(suffixes, offsets)
+    return np.diff(offsets), prefixes, *in_words, *in_bytes
 
 
 def _search_subtrees(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Take suffixes sorted by prefix, and work on as many whole subtrees as one batch holds."""
+    """Take suffixes sorted by prefix, and work on as many whole subtrees as one slice holds."""
     unfinished: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in sliced(batches):
         suffixes = pa.concat_batches([*unfinished, batch])
         last_subtree = run_offsets(suffixes["prefix"].to_numpy())[-2]
         unfinished = [suffixes[last_subtree:]]

@@ -23,12 +23,25 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 SLICE_BYTES = 2**20
 """How much text is worked on at once. The arrays made from it are some tens of times as big."""
 
+BUFFER_SETTINGS = {
+    # On its way to Python a batch is held several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Each thread of a vectored read keeps a buffer as big as the longest column chunk that it has met.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+"""Bounds on the buffers outside the heap, where an executor shares its room with the Python workers."""
+
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive texts of at most ``limit`` bytes together. A longer text stands alone, whole."""
     return slices_of(np.diff(utf8_of(texts)[1]), limit)
 
 
+def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in the same order, cut by :func:`text_slices` of their ``text``."""
+    return (batch[part] for batch in batches for part in text_slices(batch["text"], limit))
+
+
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -46,13 +59,7 @@ def map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, limit: int = SLICE_BYTES
 ) -> DataFrame:
     """Apply a function to slices of rows that hold about ``limit`` bytes of ``text``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for part in text_slices(batch["text"], limit):
-                yield function(batch[part])
-
-    return map_partitions(rows, run, schema)
+    return map_partitions(rows, lambda batches: map(function, sliced(batches, limit)), schema)
 
 
 def map_cogroups(
@@ -84,6 +91,13 @@ def text_struct(spark: SparkSession, function: Callable[[pa.Array], Columns], sc
     return F.arrow_udf(run, StructType.fromDDL(schema))(F.expr("make_valid_utf8(text)"))
 
 
+def bound_buffers(spark: SparkSession) -> None:
+    """Give the session those ``BUFFER_SETTINGS`` that nobody has set. They stay, as results are computed lazily."""
+    for name, value in BUFFER_SETTINGS.items():
+        if all(spark.conf.get(key, None) is None for key in (name, f"spark.hadoop.{name}")):
+            spark.conf.set(name, value)
+
+
 def _release_memory() -> None:
     """Hand freed memory back to the system. Workers are reused, and would each keep their highest peak."""
     pa.default_memory_pool().release_unused()
@@ -93,4 +107,5 @@ def _release_memory() -> None:
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     ship_library(spark)
+    bound_buffers(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
