@@ -37,7 +37,7 @@ BATCH_BYTES = 4 * 2**20
 _CODEC = "zstd"
 _ANSWERS = "batch BIGINT, extractor INT, bytes INT, content BINARY"
 _STORED_BYTES_PER_PARTITION = 2**20
-"""Compressed text that yields about half a million n-grams: a count table of some 50 MB."""
+"""Compressed text of about half a million words, whose n-grams make a count table of some 50 MB."""
 _MAX_PARTITIONS = 2**15
 """Beyond this, or the session's own number, partitions grow instead and are joined by a sort that can spill."""
 
@@ -69,19 +69,22 @@ def map_with_counts(
     function: Callable[[pa.RecordBatch, CorpusCounts], Columns],
     schema: str,
     staging: Staging,
+    per_word: float = 1.0,
 ) -> DataFrame:
     """Count the n-grams of all ``text``, then apply a function to each batch of rows and its counts.
 
     Each extractor has a count table of its own, made one after the other to bound the disk in
-    use. The result reads from ``staging`` and must be written before that ends.
+    use. The result reads from ``staging`` and must be written before that ends. ``per_word`` is
+    about how many n-grams an extractor gives for each word; it only sizes the partitions.
     """
     stored = map_texts(rows, _compress, "content BINARY", BATCH_BYTES)
     batches = staging.write(stored.selectExpr("monotonically_increasing_id() AS batch", "content"), "batches")
     # By default Spark shuffles again for a join on more columns than its input is partitioned by.
     with settings.configured(rows.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+        totals = (_shared_totals(batches, extractor, per_word) for extractor in extractors)
         answers = [
-            staging.write(map_partitions(_shared_totals(batches, extractor), partial(_answers, index), _ANSWERS))
-            for index, extractor in enumerate(extractors)
+            staging.write(map_partitions(shared, partial(_answers, index), _ANSWERS))
+            for index, shared in enumerate(totals)
         ]
 
     def apply(batch: pa.Table, its_answers: pa.Table) -> Columns:
@@ -90,10 +93,11 @@ def map_with_counts(
     return map_cogroups(batches, reduce(DataFrame.union, answers), ["batch"], apply, schema)
 
 
-def _shared_totals(batches: DataFrame, extractor: Extractor) -> DataFrame:
+def _shared_totals(batches: DataFrame, extractor: Extractor, per_word: float) -> DataFrame:
     """For each n-gram in each ``batch`` that others hold too: its ``position`` there and ``total``."""
     spark = batches.sparkSession
-    in_memory = max(spark.sparkContext.defaultParallelism, estimated_bytes(batches) // _STORED_BYTES_PER_PARTITION)
+    needed = int(estimated_bytes(batches) * per_word / _STORED_BYTES_PER_PARTITION)
+    in_memory = max(spark.sparkContext.defaultParallelism, needed)
     partitions = min(in_memory, max(_MAX_PARTITIONS, task_count(spark)))
     shares = map_partitions(
         batches,

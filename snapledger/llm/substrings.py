@@ -124,8 +124,11 @@ def _shared_suffixes(passages: DataFrame, window: int, length: int, staging: Sta
     def prefixes(texts: pa.Array) -> np.ndarray:
         return _Suffixes.of(Words.split(texts), window, length).prefixes
 
+    # The least of n hashes changes at two of every n + 1 steps.
+    per_word = 2 / (window - length + 2)
     with Staging(passages.sparkSession) as counting:
-        listed = map_with_counts(passages, [prefixes], partial(_list_suffixes, window, length), _SUFFIXES, counting)
+        list_shared = partial(_list_suffixes, window, length)
+        listed = map_with_counts(passages, [prefixes], list_shared, _SUFFIXES, counting, per_word)
         suffixes = listed.selectExpr("row_key", "doc_id", "text", "inline(suffixes)").selectExpr(
             "row_key",
             "doc_id",
