@@ -9,6 +9,10 @@ prefix has the least hash. Equal windows choose alike and so meet in the same su
 neighbouring windows mostly share their suffix, which carries the words of all of them. A repeat
 is then an internal node whose depth, together with the words that its leaves have in common to
 the left, reaches the length of a window.
+
+Text that goes round in a short loop, such as one phrase over and over, has the same suffix at
+every turn. Equal suffixes that overlap are therefore one leaf, whose ``stretch`` is the distance
+from the first to the last. They share every verdict, so a repeat in the first ends that much later.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm import documents as docs
-from snapledger.llm.arrays import list_array, offsets_of, owners_of, run_offsets, sums_of
+from snapledger.llm.arrays import list_array, mix, offsets_of, owners_of, run_offsets, sums_of
 from snapledger.llm.counting import CorpusCounts, map_with_counts
 from snapledger.llm.staging import Staging, keep
 from snapledger.llm.tasks import Columns, map_partitions, sliced
@@ -32,7 +36,7 @@ from snapledger.operators.skew import join_lookup
 
 SEPARATORS = r"\x20\x09-\x0D"
 
-_SUFFIX_FIELDS = ("prefix", "siblings", "start", "end", "lead", "first_byte", "bytes")
+_SUFFIX_FIELDS = ("prefix", "siblings", "start", "end", "lead", "stretch", "first_byte", "bytes")
 _SUFFIXES = f"""row_key STRING, doc_id BIGINT, text BINARY,
                 suffixes ARRAY<STRUCT<{', '.join(f'{name}: BIGINT' for name in _SUFFIX_FIELDS)}>>"""
 _REPEATS = "row_key STRING, start INT, end INT"
@@ -53,7 +57,7 @@ def remove_repeats(documents: DataFrame, window: int = 50, max_subtree: int = 10
     """
     if window < 1 or max_subtree < 1:
         raise ValueError("the window and the size of a subtree must be positive")
-    passages = docs.keyed_texts(documents).where("doc_id IS NOT NULL").selectExpr("*", "0 AS start")
+    passages = docs.keyed_texts(documents).where("doc_id IS NOT NULL").selectExpr("*", "0 AS start", "0 AS stretch")
     with Staging(documents.sparkSession) as staging:
         repeats = reduce(DataFrame.union, _repeats(passages, window, max_subtree, staging))
         found = keep(docs.merged_spans(repeats), "repeats")
@@ -87,17 +91,18 @@ def _repeats(passages: DataFrame, window: int, max_subtree: int, staging: Stagin
             return
         leaves = staging.write(crowded.groupBy("leaf").agg(F.expr("min(doc_id) AS first_id")), "leaves")
         merged = join_lookup(crowded, leaves, ["leaf"], "inner")
-        yield merged.where("doc_id > first_id").select("row_key", "start", "end")
-        passages = merged.where("doc_id = first_id").select("row_key", "doc_id", "text", "start")
+        yield merged.where("doc_id > first_id").selectExpr("row_key", "start", "end + stretch AS end")
+        passages = merged.where("doc_id = first_id").select("row_key", "doc_id", "text", "start", "stretch")
 
 
 class _Suffixes(NamedTuple):
-    """Sampled suffixes: their prefix, first word, and the range of words that their windows cover."""
+    """Sampled suffixes: their prefix, first word, the range of words that their windows cover, and stretch."""
 
     prefixes: np.ndarray
     heads: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    stretches: np.ndarray
 
     @classmethod
     def of(cls, words: Words, window: int, length: int) -> _Suffixes:
@@ -112,7 +117,27 @@ class _Suffixes(NamedTuple):
         heads = (least[starts] & 0xFFFFFFFF).astype(np.int64)
         runs = run_offsets(heads)
         first, last = runs[:-1], runs[1:] - 1
-        return cls(prefixes[heads[first]], heads[first], starts[first], starts[last] + window)
+        heads, starts, ends = heads[first], starts[first], starts[last] + window
+
+        # A suffix is shorter than two windows, so a few prefixes laid end to end hash all its words.
+        contents = (ends - starts).astype(np.uint64)
+        for step in range(0, 2 * window - length, length):
+            contents = mix(contents ^ prefixes[np.minimum(starts + step, ends - length)])
+        kept, stretches = _fold_loops(contents, starts, window)
+        return cls(prefixes[heads[kept]], heads[kept], starts[kept], ends[kept], stretches)
+
+
+def _fold_loops(contents: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each chain of equal suffixes less than a window apart: the index of its first, and its stretch.
+
+    Suffixes of different texts are at least a window apart, so no chain leaves its text.
+    """
+    order = np.argsort(contents, kind="stable")
+    places = starts[order]
+    chains = run_offsets(contents[order], np.cumsum(np.diff(places, prepend=0) >= window))
+    first, last = chains[:-1], chains[1:] - 1
+    in_text_order = np.argsort(order[first])
+    return order[first][in_text_order], (places[last] - places[first])[in_text_order]
 
 
 def _shared_suffixes(passages: DataFrame, window: int, length: int, staging: Staging) -> DataFrame:
@@ -134,7 +159,7 @@ def _shared_suffixes(passages: DataFrame, window: int, length: int, staging: Sta
             "doc_id",
             "prefix",
             "siblings",
-            *(f"CAST({name} AS INT) AS {name}" for name in ("start", "end", "lead")),
+            *(f"CAST({name} AS INT) AS {name}" for name in ("start", "end", "lead", "stretch")),
             "CAST(substring(text, first_byte + 1, bytes) AS STRING) AS text",
         )
         return staging.write(suffixes, "suffixes")
@@ -153,11 +178,11 @@ def _list_suffixes(window: int, length: int, passages: pa.RecordBatch, counts: C
 def _locate_suffixes(window: int, length: int, passages: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """How many suffixes each passage has, then their prefixes, and where they lie in words and in bytes."""
     words = Words.split(passages["text"])
-    prefixes, heads, starts, ends = _Suffixes.of(words, window, length)
+    prefixes, heads, starts, ends, stretches = _Suffixes.of(words, window, length)
     offsets = np.searchsorted(heads, words.offsets)
     owners = owners_of(offsets)
     shift = (passages["start"].to_numpy() - words.offsets[:-1])[owners]
-    in_words = starts + shift, ends + shift, heads - starts
+    in_words = starts + shift, ends + shift, heads - starts, stretches + passages["stretch"].to_numpy()[owners]
     in_bytes = words.starts[starts] - words.text_offsets[owners], words.ends[ends - 1] - words.starts[starts]
     return np.diff(offsets), prefixes, *in_words, *in_bytes
 
@@ -199,7 +224,7 @@ class _Tree:
 def _deep_repeats(suffixes: pa.RecordBatch, window: int) -> Columns:
     """For each suffix with windows that an earlier document has too, the words that they cover."""
     words = Words.split(suffixes["text"])
-    ids, leads, starts = (suffixes[name].to_numpy() for name in ("doc_id", "lead", "start"))
+    ids, leads, starts, stretches = (suffixes[name].to_numpy() for name in ("doc_id", "lead", "start", "stretch"))
     heads, depths = words.offsets[:-1] + leads, words.counts - leads
     forward, backward = _Tree(words.hashes, heads, depths, 1), _Tree(words.hashes, heads - 1, leads, -1)
 
@@ -215,5 +240,5 @@ def _deep_repeats(suffixes: pa.RecordBatch, window: int) -> Columns:
 
     # All windows of a suffix hold its first word, so together they cover a single range.
     found = np.flatnonzero(most_lead >= 0)
-    covered = starts + leads - most_lead, starts + leads - least_lead + window
+    covered = starts + leads - most_lead, starts + leads - least_lead + window + stretches
     return suffixes["row_key"].take(found), *(bound[found] for bound in covered)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
+from snapledger.llm import substrings
 from snapledger.llm.substrings import remove_repeats
 from snapledger.settings import configured
 from tests.llm.corpus import ODD_DOCUMENTS, documents, tangled_corpus, windows_of, words_of
@@ -39,6 +42,37 @@ def test_exactly_the_covered_words_are_removed(spark, window, vocabulary, max_su
     assert bag(found) == bag(removed_by_hand(rows, window))
 
 
+@pytest.mark.parametrize("max_subtree", [2, 1024])
+def test_loops_of_any_period_lose_exactly_the_covered_words(spark, max_subtree):
+    rng, window = random.Random(1), 9
+
+    def loop() -> list[str]:
+        period, phase = rng.randint(1, window + 3), rng.randrange(window)
+        size = rng.choice([window - 1, window, window + 1, 7 * window])
+        return [f"p{period}w{(phase + step) % period}" for step in range(size)]
+
+    # Made-up texts, each of a few loops. Some hold just one window of a loop that others hold whole.
+    rows = [(n, " ".join(word for _ in range(rng.randint(1, 3)) for word in loop())) for n in range(120)]
+    result = remove_repeats(documents(spark, rows), window, max_subtree).collect()
+    found = [(r.doc_id, r.n_words, r.n_removed, tuple(words_of(r.text))) for r in result]
+    assert bag(found) == bag(removed_by_hand(rows, window))
+
+
+def test_a_longer_loop_sends_no_more_rows_to_the_leaves(spark, monkeypatch):
+    join_lookup, joined = substrings.join_lookup, {100: 0, 1000: 0}
+
+    def recording(rows, *arguments):
+        joined[turns] += rows.count()
+        return join_lookup(rows, *arguments)
+
+    monkeypatch.setattr(substrings, "join_lookup", recording)
+    for turns in joined:
+        # Made-up texts that repeat one pair of words.
+        cut = remove_repeats(documents(spark, [(n, "tick tock " * turns) for n in range(20)]), max_subtree=8)
+        assert bag(cut.select("doc_id", "n_removed")) == bag((n, 2 * turns * (n > 0)) for n in range(20))
+    assert 0 < joined[100] == joined[1000] <= 3 * 20
+
+
 def test_the_rest_of_a_text_and_other_columns_stay_as_they_are(spark):
     rows = [(1, "a b c a b c"), (2, " Keep\tthis a  b\nc\nand this a b c "), (3, None)]
     result = remove_repeats(documents(spark, rows), window=3).orderBy("doc_id").collect()
