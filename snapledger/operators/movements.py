@@ -89,27 +89,39 @@ def vanished_shares(counted: DataFrame, group: str, limit: float) -> DataFrame:
 def change_totals(series: SnapshotSeries, group: str) -> DataFrame:
     """The changes and their distinct keys by date, group and code, with every subtotal.
 
-    ``total_level`` adds 4 if the date is left out, 2 for the group and 1 for the code. The
-    subtotals are formed per key first, where the rows already lie, so unlike ``cube`` with a
-    distinct count this shuffles only counts.
+    ``total_level`` adds 4 if the date is left out, 2 for the group and 1 for the code.
+
+    A key changes at most once per date, and in a total over all dates only its first change there
+    counts it. Those firsts are marked where the key's rows already lie. Distinct counts then add
+    up like any others, so no aggregation holds an entry per key and only counts are shuffled.
     """
     name = quoted(group)
-    cell = ["total_level", "snapshot_date", name, "cdc"]
-    return (
+    so_far = f"OVER ({series.along_key} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    is_first = {
+        4: "NOT exists(_earlier, e -> e._group <=> _group AND e.cdc = cdc)",
+        5: "NOT exists(_earlier, e -> e._group <=> _group)",
+        6: "NOT exists(_earlier, e -> e.cdc = cdc)",
+        7: "size(_earlier) = 0",
+    }
+    key_counts = ", ".join(f"count_if({is_first.get(level, 'true')})" for level in range(8))
+    finest = (
         series.digested(group)
         .changes()
-        .selectExpr("*", "explode(sequence(0, 7)) AS total_level")
-        .selectExpr(
-            *series.layout.quoted_keys,
-            "total_level",
-            series.dated("IF(total_level & 4 = 0, position, NULL)"),
-            f"IF(total_level & 2 = 0, IF(present, after.{name}, before.{name}), NULL) AS {name}",
-            "IF(total_level & 1 = 0, cdc, NULL) AS cdc",
-        )
-        .groupBy(*series.layout.quoted_keys, *cell)
-        .count()
+        .selectExpr(*series.layout.quoted_keys, "position", "cdc", f"IF(present, after, before).{name} AS _group")
+        .selectExpr("*", f"collect_set(struct(_group, cdc)) {so_far} AS _earlier")
+        .groupBy("position", "_group", "cdc")
+        .agg(*exprs("count(*) AS change_count", f"array({key_counts}) AS key_counts"))
+    )
+    cell = exprs(
+        "total_level",
+        series.dated("IF(total_level & 4 = 0, position, NULL)"),
+        f"IF(total_level & 2 = 0, _group, NULL) AS {name}",
+        "IF(total_level & 1 = 0, cdc, NULL) AS cdc",
+    )
+    return (
+        finest.selectExpr("*", "posexplode(key_counts) AS (total_level, key_count)")
         .groupBy(*cell)
-        .agg(*exprs("sum(count) AS change_count", "count(*) AS key_count"))
+        .agg(*exprs("sum(change_count) AS change_count", "sum(key_count) AS key_count"))
     )
 
 

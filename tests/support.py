@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
@@ -103,14 +104,23 @@ def final_plan(rows: DataFrame) -> str:
 
 def shuffled_rows(rows: DataFrame) -> int:
     """How many rows all shuffles of a plan write when it runs."""
+    return _metric_total(rows, "Exchange", "shuffleRecordsWritten")
+
+
+def aggregated_groups(rows: DataFrame) -> int:
+    """How many groups all aggregations of a plan form when it runs."""
+    return _metric_total(rows, r"\w+Aggregate", "numOutputRows")
+
+
+def _metric_total(rows: DataFrame, node_name: str, metric: str) -> int:
     with settings.configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         rows.collect()
     total, pending = 0, [rows._jdf.queryExecution().executedPlan()]
     while pending:
         node = pending.pop()
         pending += [node.children().apply(index) for index in range(node.children().size())]
-        if node.nodeName() == "Exchange":
-            total += node.metrics().apply("shuffleRecordsWritten").value()
+        if re.fullmatch(node_name, node.nodeName()):
+            total += node.metrics().apply(metric).value()
     return total
 
 

@@ -9,11 +9,12 @@ from types import SimpleNamespace
 import pytest
 
 from snapledger import settings
+from snapledger.operators.movements import change_totals
 from snapledger.plans.catalogue import JOBS
 from snapledger.settings import configured
 from snapledger.sources.small import collect_metadata
 from snapledger.sources.workspace import Scratch, Workspace
-from tests.support import final_plan
+from tests.support import aggregated_groups, bag, final_plan, month, people_series
 
 
 @pytest.fixture
@@ -60,6 +61,21 @@ def test_a_top_list_is_trimmed_before_its_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit \[entity_id.*Partial", plan_of("most_changed_customers"))
 
 
+def test_change_totals_count_distinct_keys_without_a_group_per_key(spark):
+    # Made-up people who go through every sequence of two cities, no city and absence, three times each.
+    cities, count = ("Oslo", "Rome", None), 3 * 4**5
+    snapshots = {
+        month(at + 1): [(str(n), "Ann", cities[n // 4**at % 4]) for n in range(count) if n // 4**at % 4 < 3]
+        for at in range(5)
+    }
+    series = people_series(spark, snapshots)
+    changes = series.changes().selectExpr("id", series.dated(), "IF(present, after.city, before.city) AS city", "cdc")
+    cube = """SELECT grouping_id(), snapshot_date, city, cdc, count(*), count(DISTINCT id)
+              FROM {changes} GROUP BY CUBE (snapshot_date, city, cdc)"""
+    assert bag(change_totals(series, "city")) == bag(spark.sql(cube, changes=changes))
+    assert 0 < aggregated_groups(change_totals(series, "city")) < count / 2
+
+
 def test_metadata_beyond_its_limit_fails_instead_of_being_cut(spark):
     assert len(collect_metadata(spark.range(3), "things", limit=3)) == 3
     with pytest.raises(ValueError, match="more than 3 things"):
