document_perplexities (op5): count and join n-grams as arrays

Symptom: Scoring a corpus took 796 CPU seconds per GB, more than half of it in the stages that build the n-gram count tables.
Evidence: Every n-gram was exploded twice and passed two hash aggregates and a hash join, though most are distinct; the bigram and trigram stages took 212 of about 390 task seconds on 0.51 GB.
Fix: Each hash partition now builds its count table and joins it with one sort of the arrays it receives, and a task takes a few fixed-size partitions in turn. Counts stay exact and unpruned. Near-duplicate and repeated-passage removal share this step.
Effect: at 0.6 GB of input CPU 956 -> 455 s, shuffle 2.99 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 134 -> 102 MB; at 6 GB of input CPU 8190 -> 4233 s, shuffle 31.80 -> 33.38 GB, spill 0.00 -> 0.00 GB, read 30.15 -> 30.07 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 0.6 GB of input CPU 395 -> 192 s, shuffle 0.82 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.74 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 84 -> 67 MB.

@@ -6,8 +6,9 @@ is arranged to move about nine bytes for each n-gram:
 1. The texts are stored in batches of a few megabytes.
 2. Each batch counts its own n-grams, and sends every hash partition its share as one row of
    arrays. Even an n-gram that makes up a third of the corpus is thus sent once per batch.
-3. Each partition explodes those rows, sums them into its part of the count table, and joins that
-   with the exploded rows. Neither step shuffles again.
+3. Each partition sums those arrays into its part of the count table, and joins that with them.
+   One sort serves both steps. As rows, the n-grams would cost Spark several times the CPU, since
+   most are distinct and each would pass through two hash aggregates and a hash join.
 4. Only the totals of n-grams found in several batches go back, by their position in the batch's
    list and again as one row per batch and partition.
 """
@@ -17,16 +18,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from snapledger import settings
-from snapledger.functions.sql import exprs
-from snapledger.llm.arrays import list_array, run_offsets
+from snapledger.llm.arrays import list_array, ranges, run_offsets
 from snapledger.llm.staging import Staging
-from snapledger.llm.tasks import Columns, map_cogroups, map_partitions, map_texts, sliced
+from snapledger.llm.tasks import Columns, map_cogroups, map_groups, map_partitions, map_texts, sliced
 from snapledger.operators.skew import estimated_bytes, task_count
 
 Extractor = Callable[[pa.Array], np.ndarray]
@@ -35,11 +36,13 @@ Extractor = Callable[[pa.Array], np.ndarray]
 BATCH_BYTES = 4 * 2**20
 
 _CODEC = "zstd"
-_ANSWERS = "batch BIGINT, extractor INT, bytes INT, content BINARY"
+_ANSWERS = "batch BIGINT, bytes INT, content BINARY"
 _STORED_BYTES_PER_PARTITION = 2**20
-"""Compressed text of about half a million words, whose n-grams make a count table of some 50 MB."""
+"""Compressed text of about half a million words, whose n-grams and counts take some 5 MB."""
+_PARTITIONS_PER_TASK = 4
+"""Starting a Python task costs more than counting one hash partition, so a task takes a few in turn."""
 _MAX_PARTITIONS = 2**15
-"""Beyond this, or the session's own number, partitions grow instead and are joined by a sort that can spill."""
+"""Beyond so many tasks, or the session's own number, each takes more hash partitions of the same size."""
 
 
 class CorpusCounts:
@@ -79,13 +82,10 @@ def map_with_counts(
     """
     stored = map_texts(rows, _compress, "content BINARY", BATCH_BYTES)
     batches = staging.write(stored.selectExpr("monotonically_increasing_id() AS batch", "content"), "batches")
-    # By default Spark shuffles again for a join on more columns than its input is partitioned by.
-    with settings.configured(rows.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
-        totals = (_shared_totals(batches, extractor, per_word) for extractor in extractors)
-        answers = [
-            staging.write(map_partitions(shared, partial(_answers, index), _ANSWERS))
-            for index, shared in enumerate(totals)
-        ]
+    answers = [
+        staging.write(_shared_totals(batches, extractor, per_word)).selectExpr("*", f"{index} AS extractor")
+        for index, extractor in enumerate(extractors)
+    ]
 
     def apply(batch: pa.Table, its_answers: pa.Table) -> Columns:
         return function(_decompress(batch["content"][0]), CorpusCounts(its_answers))
@@ -94,29 +94,17 @@ def map_with_counts(
 
 
 def _shared_totals(batches: DataFrame, extractor: Extractor, per_word: float) -> DataFrame:
-    """For each n-gram in each ``batch`` that others hold too: its ``position`` there and ``total``."""
+    """Per ``batch`` and hash partition, the :func:`_answers` for the n-grams that other batches hold too."""
     spark = batches.sparkSession
     needed = int(estimated_bytes(batches) * per_word / _STORED_BYTES_PER_PARTITION)
-    in_memory = max(spark.sparkContext.defaultParallelism, needed)
-    partitions = min(in_memory, max(_MAX_PARTITIONS, task_count(spark)))
+    wanted_tasks = max(spark.sparkContext.defaultParallelism, ceil(needed / _PARTITIONS_PER_TASK))
+    tasks = min(wanted_tasks, max(_MAX_PARTITIONS, task_count(spark)))
     shares = map_partitions(
         batches,
-        partial(_shares, extractor, partitions),
+        partial(_shares, extractor, max(tasks, needed)),
         "part INT, batch BIGINT, first INT, ngrams ARRAY<BIGINT>, counts ARRAY<INT>",
-    ).repartitionById(partitions, "part")
-    exploded = shares.selectExpr("*", "posexplode(ngrams) AS (i, ngram)").selectExpr(
-        "part", "ngram", "batch", "first + i AS position", "counts[i] AS count"
-    )
-    # Both sides of the join use every column, and so share one shuffle instead of making two.
-    count_table = (
-        exploded.groupBy("part", "ngram")
-        .agg(*exprs("sum(count) AS total", "count(batch, position) AS places"))
-        .where("places > 1")
-    )
-    joined = exploded.join(count_table.hint("shuffle_hash" if partitions == in_memory else "merge"), ["part", "ngram"])
-    totals = joined.where("total > count").select("batch", "position", "total")
-    # A hash join leaves the rows of each batch together, as they came.
-    return totals if partitions == in_memory else totals.sortWithinPartitions("batch", "position")
+    ).repartitionById(tasks, "part")
+    return map_groups(shares, ["part"], _count_and_join, _ANSWERS)
 
 
 def _shares(extractor: Extractor, partitions: int, stored: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -131,14 +119,28 @@ def _shares(extractor: Extractor, partitions: int, stored: Iterator[pa.RecordBat
             yield parts[firsts], np.full(len(firsts), batch), firsts, *lists
 
 
-def _answers(extractor: int, totals: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _count_and_join(shares: pa.Table) -> Columns:
+    """Make one hash partition's count table, and look up in it every n-gram that a batch has sent."""
+    sizes = pc.list_value_length(shares["ngrams"]).to_numpy()
+    counts = pc.list_flatten(shares["counts"]).to_numpy().astype(np.int64)
+    distinct, entries = np.unique(pc.list_flatten(shares["ngrams"]).to_numpy(), return_inverse=True)
+    count_table = np.zeros(len(distinct), np.int64)
+    np.add.at(count_table, entries, counts)
+    totals = count_table[entries]
+    shared = np.flatnonzero(totals > counts)
+    batches = np.repeat(shares["batch"].to_numpy(), sizes)[shared]
+    return _answers(batches, ranges(shares["first"].to_numpy(), sizes)[shared], totals[shared])
+
+
+def _answers(batches: np.ndarray, positions: np.ndarray, totals: np.ndarray) -> Columns:
     """Each run of one batch's totals as one compressed row: the gaps between positions, then the totals."""
-    for rows in totals:
-        batches, positions, counts = (column.to_numpy() for column in rows.columns)
-        runs = run_offsets(batches)
-        parts = [np.array([np.diff(positions[a:b], prepend=0), counts[a:b]], "<i8") for a, b in pairwise(runs)]
-        contents = [pa.compress(part.tobytes(), _CODEC, asbytes=True) for part in parts]
-        yield batches[runs[:-1]], [extractor] * len(parts), [part.nbytes for part in parts], contents
+    runs = run_offsets(batches)
+    firsts = runs[:-1]
+    gaps = np.diff(positions, prepend=0)
+    gaps[firsts] = positions[firsts]
+    parts = [np.array([gaps[a:b], totals[a:b]], "<i8") for a, b in pairwise(runs)]
+    contents = [pa.compress(part.tobytes(), _CODEC, asbytes=True) for part in parts]
+    return batches[firsts], [part.nbytes for part in parts], contents
 
 
 def _compress(rows: pa.RecordBatch) -> Columns:

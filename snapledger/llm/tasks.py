@@ -62,6 +62,16 @@ def map_texts(
     return map_partitions(rows, lambda batches: map(function, sliced(batches, limit)), schema)
 
 
+def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    """Apply a function to the rows of each key, one key at a time. The caller must bound their size."""
+    arrow_schema = _prepare(rows.sparkSession, schema)
+
+    def run(group):
+        return pa.table(list(function(group)), schema=arrow_schema)
+
+    return rows.groupBy(*keys).applyInArrow(run, schema)
+
+
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,
