snapshot_value_drift: bound the values that each task counts

Symptom: Measuring drift filled task memory with value counters, so that larger snapshots spilled to disk.
Evidence: A reading task kept counters for all ten columns at once, 185 MB for 208,000 rows, because few values repeat within an entity. The tasks that add them up did not multiply with the input.
Fix: Spread the counting over smaller tasks: each reading task takes one column, and the number of adding tasks follows the number of cells. Common values are still combined before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 463 -> 447 s, shuffle 1.28 -> 1.06 GB, spill 0.14 -> 0.00 GB, read 0.35 -> 0.51 GB, longest task 43 -> 5 s, peak JVM execution memory of a task 940 -> 268 MB; at 6 GB of input CPU 3086 -> 1763 s, shuffle 6.11 -> 5.84 GB, spill 5.14 -> 0.00 GB, read 2.10 -> 3.02 GB, longest task 81 -> 7 s, peak JVM execution memory of a task 1141 -> 839 MB; with hot keys, at 1 GB of input CPU 415 -> 454 s, shuffle 1.30 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.50 GB, longest task 24 -> 4 s, peak JVM execution memory of a task 738 -> 268 MB.

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapledger import settings
 from snapledger.functions.hashing import FINGERPRINT, hash_halves
 from snapledger.functions.sql import array_of, exprs, listed, quoted
 from snapledger.operators.series import Calendar, SnapshotSeries, last_per_group
-from snapledger.operators.skew import join_lookup
+from snapledger.operators.skew import join_lookup, task_count
 from snapledger.sources.workspace import Workspace
 
 _DATES_PER_BLOCK = 8
+_CELLS_PER_TASK = 2**20
+"""Even if no two of so many cells are equal, the counters of short values take only some 200 MB."""
 
 
 def value_counts(rows: DataFrame, calendar: Calendar, columns: Sequence[str]) -> DataFrame:
@@ -26,13 +31,16 @@ def value_counts(rows: DataFrame, calendar: Calendar, columns: Sequence[str]) ->
 
 
 def count_frequencies(
-    rows: DataFrame, calendar: Calendar, columns: Sequence[str], group: Sequence[str] = ()
+    rows: DataFrame, calendar: Calendar, columns: Sequence[str], group: Sequence[str] = (), *, by_column: bool = False
 ) -> DataFrame:
     """:func:`value_counts` per group, for questions that do not need the values themselves.
 
     Values with the same counts come as one row, with ``value_count`` and ``is_null``.
+
+    With ``by_column`` each column is read by tasks of its own, which hold only that column's values.
+    This suits ``rows`` that come straight from columnar files; others would be computed once per column.
     """
-    alike = _counters(rows, calendar, columns, group).groupBy(
+    alike = _counters(rows, calendar, columns, group, by_column).groupBy(
         *exprs(*map(quoted, group), "_column", "_block", "_counts", "value IS NULL AS is_null")
     )
     return _by_position(alike.agg(F.expr("count(*) AS value_count")), calendar, columns)
@@ -42,7 +50,9 @@ def _block_width(calendar: Calendar) -> int:
     return max(1, min(_DATES_PER_BLOCK, len(calendar)))
 
 
-def _counters(rows: DataFrame, calendar: Calendar, columns: Sequence[str], group: Sequence[str]) -> DataFrame:
+def _counters(
+    rows: DataFrame, calendar: Calendar, columns: Sequence[str], group: Sequence[str], by_column: bool = False
+) -> DataFrame:
     """Give each value one counter per date, in blocks of a few dates that overlap by one.
 
     That puts neighbouring dates side by side in a single aggregation, with no window or
@@ -52,15 +62,16 @@ def _counters(rows: DataFrame, calendar: Calendar, columns: Sequence[str], group
     block = f"int(position DIV {width})"
     opens_next = f"position % {width} = {width - 1} AND position < {calendar.last}"
     blocks = f"IF({opens_next}, array({block}, {block} + 1), array({block}))"
-    cells = f"posexplode(CAST(array({listed(columns)}) AS ARRAY<STRING>)) AS (_column, value)"
+    dated = rows.selectExpr("*", f"{calendar.position_of('snapshot_date')} AS position")
+    in_blocks = dated.selectExpr("*", f"explode({blocks}) AS _block")
+    place = [*names, "_block", f"position - _block * {width} AS _slot"]
+    if by_column and columns:
+        scans = [(f"{at} AS _column", f"CAST({quoted(name)} AS STRING) AS value") for at, name in enumerate(columns)]
+    else:
+        scans = [(f"posexplode(CAST(array({listed(columns)}) AS ARRAY<STRING>)) AS (_column, value)",)]
+    cells = reduce(DataFrame.union, (in_blocks.selectExpr(*place, *scan) for scan in scans))
     counters = ", ".join(f"count_if(_slot = {slot})" for slot in range(-1, width))
-    return (
-        rows.selectExpr("*", f"{calendar.position_of('snapshot_date')} AS position")
-        .selectExpr("*", f"explode({blocks}) AS _block")
-        .selectExpr(*names, "_block", f"position - _block * {width} AS _slot", cells)
-        .groupBy(*names, "_column", "value", "_block")
-        .agg(F.expr(f"array({counters}) AS _counts"))
-    )
+    return cells.groupBy(*names, "_column", "value", "_block").agg(F.expr(f"array({counters}) AS _counts"))
 
 
 def _by_position(counters: DataFrame, calendar: Calendar, columns: Sequence[str]) -> DataFrame:
@@ -107,7 +118,11 @@ def column_profile(rows: DataFrame, calendar: Calendar, columns: Sequence[str])
 def value_drift(
     rows: DataFrame, calendar: Calendar, columns: Sequence[str], group: str, workspace: Workspace
 ) -> DataFrame:
-    """Per group and column, the total variation distance between consecutive snapshots."""
+    """Per group and column, the total variation distance between consecutive snapshots.
+
+    Few values repeat within one group, so a task would hold counters for most cells that it reads.
+    Hence the columns are read one by one, and the number of tasks that add them up follows the input.
+    """
     name = quoted(group)
     over = f"OVER (PARTITION BY {name} ORDER BY position)"
     sizes = (
@@ -116,12 +131,15 @@ def value_drift(
         .selectExpr(
             "*", f"IF(lag(position) {over} = position - 1, lag(size_now) {over}, NULL) AS size_earlier"
         )
-        .where("size_earlier IS NOT NULL")
     )
-    alike = count_frequencies(rows, calendar, columns, [group])
-    written_sizes = workspace.write(sizes, "group_sizes")
+    spark, written_sizes = rows.sparkSession, workspace.write(sizes, "group_sizes")
+    cells = (written_sizes.agg(F.sum("size_now")).first()[0] or 0) * len(columns)
+    tasks = max(task_count(spark), ceil(cells / _CELLS_PER_TASK))
+    with settings.configured(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        alike = workspace.write(count_frequencies(rows, calendar, columns, [group], by_column=True), "frequencies")
+    paired_sizes = written_sizes.where("size_earlier IS NOT NULL")
     return (
-        join_lookup(alike, written_sizes, [group, "position"], "inner", null_safe=True)
+        join_lookup(alike, paired_sizes, [group, "position"], "inner", null_safe=True)
         .groupBy(F.expr(f"{calendar.date_at('position')} AS snapshot_date"), name, "column_name")
         .agg(
             *exprs(
