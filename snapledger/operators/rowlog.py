@@ -44,6 +44,8 @@ class RowLog:
     """Whether a commit may delete and insert the very same row. Ruling it out saves shuffles."""
     probed: DataFrame | None = None
     """The stored rows that the feed is derived from, which are cheaper to probe for hot keys."""
+    marked_updates: bool = False
+    """Whether a commit has per key either one row, or a DELETE and an INSERT that ``_is_update`` marks."""
 
     @classmethod
     def of_raw(cls, raw: DataFrame, layout: Layout, history: History) -> RowLog:
@@ -228,7 +230,15 @@ class RowLog:
     def details(self) -> DataFrame:
         """Per commit: rows added, removed and carried over, and keys inserted, updated, deleted."""
         keys = self.layout.quoted_keys
-        if not self.carry_overs:
+        if self.marked_updates:
+            # An update's INSERT stands for both halves, so no key has to be shuffled to pair them.
+            per_key = self.feed.where("_change_type = 'INSERT' OR NOT _is_update").selectExpr(
+                "_change_ordinal",
+                "IF(_change_type = 'INSERT', 1, 0) AS _added",
+                "IF(_change_type = 'DELETE' OR _is_update, 1, 0) AS _removed",
+                "0 AS _carried",
+            )
+        elif not self.carry_overs:
             per_key = self.feed.groupBy("_change_ordinal", *keys).agg(*exprs(*MOVES, "0 AS _carried"))
         else:
             per_key = (

@@ -171,7 +171,7 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         table = VersionedTable(spark, table.root)
         loading.load_snapshots(table, series)
-    return reports.tagged_details(table).selectExpr(
+    return reports.tagged_details(table, only_loads=True).selectExpr(
         "tag_name", "ordinal", "inserted", "updated", "deleted", "net_rows AS total_rows"
     )
 

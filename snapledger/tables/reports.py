@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -36,9 +37,14 @@ def change_feed(table: VersionedTable, order_by: str) -> DataFrame:
     return table.changes().selectExpr(*table.layout.quoted_columns, *FEED_COLUMNS).orderBy(*order)
 
 
-def tagged_details(table: VersionedTable) -> DataFrame:
-    """The details of each tagged version; ``net_rows`` is the table's size there."""
-    return table.log().details().join(table.history.tag_frame(table.spark), "ordinal")
+def tagged_details(table: VersionedTable, *, only_loads: bool = False) -> DataFrame:
+    """The details of each tagged version; ``net_rows`` is the table's size there.
+
+    ``only_loads`` promises that nothing but loads of snapshots or files wrote to the table. They
+    mark their updates, which saves a table with unique keys the shuffle of all changed keys.
+    """
+    log = replace(table.log(), marked_updates=only_loads and table.unique_keys)
+    return log.details().join(table.history.tag_frame(table.spark), "ordinal")
 
 
 def file_sizes(table: VersionedTable) -> DataFrame:

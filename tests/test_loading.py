@@ -16,7 +16,7 @@ from snapledger.plans.evolution_sql import SCHEMA_EVOLUTION_LOAD
 from snapledger.sources.headed import HeadedFeed
 from snapledger.sources.inputs import read_input
 from snapledger.sources.workspace import Workspace
-from snapledger.tables import loading
+from snapledger.tables import loading, reports
 from snapledger.tables.evolving import EvolvingTable
 from tests.support import assert_matches_sql, bag, final_plan, month, people, people_series, people_table
 
@@ -90,6 +90,26 @@ def test_a_stopped_load_shows_only_whole_versions_and_resumes(spark, tmp_path):
     assert at_all_tags(resumed) == bag(expected)
 
 
+@pytest.mark.parametrize("comparison", Comparison)
+def test_marked_updates_give_the_same_details_as_pairing_by_key(spark, tmp_path, comparison):
+    # Made-up people with null, empty and repeated keys; one date has no keyed row and one no change.
+    snapshots = {
+        month(1): [("1", None, None), ("2", "Bo", ""), ("2", "Bo", ""), ("", "Cy", None), (None, "Di", "Ulm")],
+        month(2): [("1", None, None), ("2", "Bo", None), ("2", "Bo", "Ulm")],
+        month(3): [("1", None, None), ("2", None, "Bo"), ("", None, None)],
+        month(4): [(None, None, None)],
+        month(5): [("1", "", "")],
+        month(6): [("1", "", "")],
+    }
+    series, table = people_series(spark, snapshots), people_table(spark, tmp_path, unique_keys=True)
+    load_snapshots(table, series.only([month(1), month(2)]), comparison)
+    load_snapshots(table, series, comparison)
+    details = reports.tagged_details(table, only_loads=True)
+    assert bag(details) == bag(reports.tagged_details(table))
+    counts = details.orderBy("ordinal").select("inserted", "updated", "deleted", "net_rows").collect()
+    assert counts == [(3, 0, 0, 3), (0, 1, 1, 2), (1, 1, 0, 3), (0, 0, 3, 0), (1, 0, 0, 1), (0, 0, 0, 1)]
+
+
 def test_a_snapshot_older_than_the_table_is_refused(spark, tmp_path):
     series = people_series(spark, random_snapshots(seed=5, months=2))
     table = people_table(spark, tmp_path, unique_keys=True)

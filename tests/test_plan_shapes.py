@@ -76,6 +76,10 @@ def test_change_totals_count_distinct_keys_without_a_group_per_key(spark):
     assert 0 < aggregated_groups(change_totals(series, "city")) < count / 2
 
 
+def test_the_history_of_a_resumed_load_is_counted_without_shuffling_keys(plan_of):
+    assert "customer_number" not in plan_of("load_restart_after_stop")
+
+
 def test_metadata_beyond_its_limit_fails_instead_of_being_cut(spark):
     assert len(collect_metadata(spark.range(3), "things", limit=3)) == 3
     with pytest.raises(ValueError, match="more than 3 things"):
